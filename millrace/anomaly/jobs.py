@@ -60,14 +60,13 @@ def anomaly_model_training(
     log.info("readings: %s", overview)
 
     split = _split(readings, seed)
-    model = classifier.fit(split.where(~F.col("held_out")), trees, max_depth, seed)
-    report = classification_report(classifier.with_scores(model, split.where("held_out")))
+    fitted = classifier.fit(split.where(~F.col("held_out")), trees, max_depth, seed)
+    saved = classifier.save(spark, fitted, model_folder or scratch_folder(spark, "model"))
+    report = classification_report(classifier.with_scores(saved.model, split.where("held_out")))
     scores = report.collect()
     for row in scores:
         log.info("held out: %s", row.asDict())
-
-    note = {"readings": overview, "held_out": [row.asDict() for row in scores]}
-    classifier.save(spark, model, model_folder or scratch_folder(spark, "model"), note)
+    saved.publish({"readings": overview, "held_out": [row.asDict() for row in scores]})
     return summary_frame(spark, scores, report.schema.toDDL())
 
 

@@ -6,10 +6,12 @@ import csv
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.text import exported_value
-from millrace.sources.files import Folder
+from millrace.operators.frames import summary_frame
+from millrace.sources.files import Entry, Folder
 
 _DIALECT = {
     "header": True,
@@ -19,6 +21,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_LINES_PER_FILE = 2**33
 
 
 class ExportError(Exception):
@@ -37,11 +40,14 @@ def with_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return text.select(*(exported_value(name, type_).alias(name) for name, type_ in types.items()))
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
+def read_csv_text(
+    spark: SparkSession, path: str, columns: Sequence[str] = (), position: str | None = None
+) -> DataFrame:
     """Read the named columns, or all, of a CSV file or a folder of them, as they were written.
 
-    Quoted text may hold line breaks, so Spark cannot split a file: large exports should come
-    as many files. All must have the same header, in which columns may stand in any order.
+    If the files have no column ``position``, it is added, and rises with the file name and then
+    with the line. Quoted text may hold line breaks, so Spark cannot split a file: large exports
+    should come as many files. All must have the same header, in any order of columns.
     """
     files = [entry for entry in Folder(spark, path).entries() if not entry.is_folder]
     if not files:
@@ -51,15 +57,29 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] = ()) -
             raise ExportError(f"{file.path} is empty")
 
     header, line_end = _header(spark, files[0].path)
-    absent = [name for name in columns if name not in header]
+    absent = [name for name in columns if name not in (*header, position)]
     if absent:
         raise ExportError(f"{files[0].path} lacks the columns {', '.join(absent)}")
     schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
     text = reader.csv(path, lineSep=line_end)
+    if position and position not in header:
+        text = _with_file_order(text, files, position)
     return text.select(*columns) if columns else text
 
 
+def _with_file_order(text: DataFrame, files: list[Entry], position: str) -> DataFrame:
+    # A task reads each of its files whole and in order, and numbers its rows in the low 33 bits.
+    line = F.monotonically_increasing_id() % _LINES_PER_FILE
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    starts = [(file.name, number * _LINES_PER_FILE) for number, file in enumerate(files)]
+    return (
+        text.withColumns({"_file": name, "_line": line})
+        .join(summary_frame(text.sparkSession, starts, "_file string, _start bigint"), "_file")
+        .select(*text.columns, (F.col("_start") + F.col("_line")).cast("string").alias(position))
+    )
+
+
 def _header(spark: SparkSession, file: str) -> tuple[list[str], str | None]:
     """The column names of a file, and its line end if Spark must be told.
 

@@ -60,12 +60,15 @@ def value_of(field: Field) -> Column:
 
 
 def open_export(spark: SparkSession, raw_folder: str, table: Table) -> Export:
-    """Open ``<table>.parquet`` or else ``<table>.csv`` in ``raw_folder``."""
+    """Open ``<table>.parquet`` or else ``<table>.csv`` in ``raw_folder``.
+
+    CSV files without an export position are taken in the order of their names and lines.
+    """
     folder = Folder(spark, raw_folder)
     parquet, csv = f"{table.name}.parquet", f"{table.name}.csv"
     if folder.exists(parquet):
         return Export(table, spark.read.schema(table.export_schema).parquet(f"{folder.path}/{parquet}"))
     if folder.exists(csv):
-        text = read_csv_text(spark, f"{folder.path}/{csv}", list(table.export_types))
+        text = read_csv_text(spark, f"{folder.path}/{csv}", list(table.export_types), position=SEQUENCE)
         return Export(table, text, is_text=True)
     raise ExportError(f"{folder.path} holds neither {parquet} nor {csv}")

@@ -75,7 +75,7 @@ class MergeTable:
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
         version, written, size = self._write(Changes(*(rows.select(*typed) for rows in changes)).signed())
         note = before | {"later_bytes": before["later_bytes"] + size, "bookmark": bookmark, "compacted": False}
-        self.versions.publish(version, note | {kind: before[kind] + written[kind] for kind in written})
+        self._publish(version, note | {kind: before[kind] + written[kind] for kind in written})
         # Waiting until the commits outweigh the base keeps all rewriting proportional to them.
         if len(before["added"]) >= self.max_parts and note["later_bytes"] >= note["base_bytes"]:
             self.compact()
@@ -85,7 +85,7 @@ class MergeTable:
         rows = self.read().repartitionByRange(*self.key).withColumn(CHANGE, F.lit(ADDED))
         version, written, size = self._write(rows)
         sizes = {"base_bytes": size, "later_bytes": 0, "compacted": True}
-        self.versions.publish(version, self._note() | written | sizes)
+        self._publish(version, self._note() | written | sizes)
 
     def bookmark(self) -> int:
         """What the last commit recorded, such as how far it had read another table's changes."""
@@ -101,6 +101,9 @@ class MergeTable:
         added, withdrawn = ([version] if version in note[kind] else [] for kind in ("added", "withdrawn"))
         return Changes(self._parts(added, ADDED).drop(_VERSION), self._parts(withdrawn, WITHDRAWN).drop(_VERSION))
 
+    def _publish(self, version: int, note: dict) -> None:
+        self.versions.publish(version, note | {"parts": sorted({*note["added"], *note["withdrawn"]})})
+
     def _note(self) -> dict:
         current = self.versions.current()
         return self.versions.note(current) if current else _EMPTY

@@ -9,12 +9,13 @@ note has been published for it::
     shipments/published/v000001.json
 
 A table expects one writer at a time. Replaced versions stay readable until they are expired from
-outside; :meth:`TableStore.superseded` lists them.
+outside; :meth:`Versions.superseded` lists them.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
@@ -58,6 +59,14 @@ class Versions:
     def note(self, version: int) -> dict[str, Any]:
         return self.folder.read_json(f"{_PUBLISHED}/v{version:06d}.json")
 
+    def superseded(self, pinned: Collection[int] = ()) -> list[str]:
+        """The folders that neither the current version nor a ``pinned`` one is made of."""
+        current = self.current()
+        if current is None:
+            return []
+        needed = {current, *pinned, *self.note(current).get("parts", ())}
+        return [self.path(version) for version in self.written() if version < current and version not in needed]
+
     def _numbers(self, subfolder: str) -> list[int]:
         matches = (_VERSION.fullmatch(entry.name) for entry in self.folder.entries(subfolder))
         return sorted(int(match[1]) for match in matches if match)
@@ -122,9 +131,3 @@ class TableStore:
         note = versions.note(version)
         paths = [] if note.get("empty") else [versions.path(version)]
         return self.spark.read.schema(T.StructType.fromJson(note["schema"])).parquet(*paths)
-
-    def superseded(self, name: str) -> list[str]:
-        """Folders older than the current version of ``name``, which a retention job may remove."""
-        versions = self.versions(name)
-        current = versions.current() or 0
-        return [versions.path(version) for version in versions.written() if version < current]

@@ -26,10 +26,9 @@ from millrace.sources.exports import Export, open_export, value_of
 from millrace.sources.scratch import checkpoint
 from millrace.sources.store import Draft, TableStore
 from millrace.tables import SNAPSHOT_DATE, TABLES, Computed, Field, Table
-from millrace.warehouse.layout import aligned, record_completed_load
+from millrace.warehouse.layout import QUARANTINE, aligned, record_completed_load
 from millrace.warehouse.load import LoadError
 
-QUARANTINE = "quarantine"
 REASON = "reject_reason"
 
 # A row is refused for the first kind of rule that it breaks, in this order.

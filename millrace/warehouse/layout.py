@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import without_markers
+from millrace.sources.files import Folder
 from millrace.sources.plant import StoredPlant
 from millrace.sources.store import TableStore
 from millrace.tables import PURCHASE_ORDER_LINES, TABLES, TEXT, Field, Table
 
 COMPLETED_LOADS = "completed_loads"
+QUARANTINE = "quarantine"
 
 
 def aligned(table: Table, rows: DataFrame) -> DataFrame:
@@ -47,6 +49,23 @@ def last_completed_load(warehouse: TableStore) -> dict[str, int]:
     return loads.note(current) if (current := loads.current()) else {}
 
 
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The version folders under ``folder`` that nothing needs any more, once no job is running.
+
+    ``folder`` may be a warehouse or any other folder of stored tables or models. The library
+    removes nothing itself; this is the list for a retention job.
+    """
+    store = TableStore(spark, folder)
+    pinned = last_completed_load(store)
+    names = [entry.name for entry in Folder(spark, folder).entries() if entry.is_folder]
+    names += [f"{QUARANTINE}/{name}" for name in TABLES] + [""]
+    return [path for name in names for path in store.versions(name).superseded([pinned.get(name)])]
+
+
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    return bool(last_completed_load(TableStore(spark, folder)))
+
+
 def open_warehouse(spark: SparkSession, warehouse_folder: str) -> StoredPlant:
     """The warehouse as the last completed load left it, whatever is loaded meanwhile or later."""
     warehouse = TableStore(spark, warehouse_folder)

@@ -1,12 +1,11 @@
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from millrace.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_exports
+from tests.support import PlantUnderTest, spread_out, write_exports
 
 
 @pytest.fixture(scope="session")
@@ -25,27 +24,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def configured(spark):
-    """A context manager that changes session settings for the length of a block."""
-
-    @contextmanager
-    def with_settings(settings):
-        before = {key: spark.conf.get(key) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
-
-    return with_settings
-
-
-@pytest.fixture
-def many_partitions(configured):
-    """Keep Spark from merging small partitions, so that small data is spread out like large data."""
-    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+def many_partitions(spark):
+    with spread_out(spark):
         yield
 
 
@@ -64,9 +44,7 @@ def empty_plant(spark, tmp_path_factory):
     return write_exports(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_plant", "awkward_plant", "empty_plant"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def any_plant(request):
-    """Each of the three plants in turn; the awkward one with its rows spread over partitions."""
-    if request.param == "awkward_plant":
-        request.getfixturevalue("many_partitions")
-    return request.getfixturevalue(request.param)
+    """Each of the three plants in turn; the awkward one is to be spread over many partitions."""
+    return PlantUnderTest(request.getfixturevalue(f"{request.param}_plant"), request.param == "awkward")

@@ -2,20 +2,57 @@
 
 from __future__ import annotations
 
+import csv
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, wait
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from millrace.operators.frames import summary_frame
+from millrace.session import job_pool
 from millrace.tables import SEQUENCE, TABLES
 
 
+class PlantUnderTest(NamedTuple):
+    folder: str
+    spread: bool
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def spread_out(spark: SparkSession, spread: bool = True):
+    """Keep Spark from merging small partitions, so that small data is spread out like large data."""
+    return configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": str(not spread).lower()})
+
+
+def results_of(spark: SparkSession, plant: PlantUnderTest, jobs: Mapping[str, Callable]) -> dict[str, Future]:
+    """Run ``jobs`` on ``plant`` side by side. Each future holds a result as Arrow, or its failure."""
+    with spread_out(spark, plant.spread), job_pool(spark) as submit:
+        futures = {name: submit(lambda job: job(spark, plant.folder).toArrow(), job) for name, job in jobs.items()}
+        wait(futures.values())
+    return futures
+
+
 def query(folder: str | Path, sql: str) -> pa.Table:
     """The result of ``sql`` over the Parquet exports in ``folder``."""
     with duckdb.connect() as connection:
@@ -67,6 +104,27 @@ def write_exports(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def csv_copy(plant: str, folder: Path, without: str = "") -> str:
+    """The Parquet exports in ``plant`` as CSV files, written without Spark."""
+    folder.mkdir(parents=True)
+    for name in TABLES.keys() - {without}:
+        table = pq.read_table(Path(plant, f"{name}.parquet"))
+        with (folder / f"{name}.csv").open("w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, table.column_names)
+            writer.writeheader()
+            writer.writerows(table.to_pylist())
+    return str(folder)
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small frame in several partitions."""
+    return summary_frame(spark, rows, schema).repartition(3)
+
+
+def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
+    assert_same(actual.toArrow(), expected.toArrow())
+
+
 def by_key(rows: DataFrame, *key: str) -> dict:
     """The rows of a small frame under the value, or the tuple of values, of ``key``."""
     collected = rows.collect()

@@ -1,32 +1,94 @@
+from datetime import date, datetime
+from decimal import Decimal
 from importlib import import_module
 
 import pytest
 
 from millrace.functions import fragments_sql as q
+from millrace.reports import executive, machines, maintenance, production, sensors
 from millrace.reports.catalog import REPORTS
-from tests.support import assert_matches_sql, by_key, query
+from tests.support import assert_same, by_key, query, results_of, write_exports
 
 ESTIMATES = {"orders_served_approx"}
 
 
-def cross_check_of(name):
-    return getattr(import_module(REPORTS[name].function.__module__ + "_sql"), name.upper())
+@pytest.fixture(scope="module")
+def results(spark, any_plant):
+    return results_of(spark, any_plant, {name: report.run for name, report in REPORTS.items()})
 
 
 @pytest.mark.parametrize("name", [name for name in REPORTS if name not in ESTIMATES])
-def test_report_agrees_with_plain_sql(spark, any_plant, name):
-    assert_matches_sql(REPORTS[name].run(spark, any_plant), any_plant, cross_check_of(name))
+def test_report_agrees_with_plain_sql(results, any_plant, name):
+    sql = getattr(import_module(REPORTS[name].function.__module__ + "_sql"), name.upper())
+    assert_same(results[name].result(), query(any_plant.folder, sql))
 
 
-def test_orders_served_estimate_is_close(spark, any_plant):
-    estimates = by_key(REPORTS["orders_served_approx"].run(spark, any_plant), "machine_id")
+def test_orders_served_estimate_is_close(results, any_plant):
+    estimates = {row["machine_id"]: row for row in results["orders_served_approx"].result().to_pylist()}
     exact = query(
-        any_plant,
+        any_plant.folder,
         f"""SELECT machine_id, count(*) AS logs, count(DISTINCT production_order_id) AS orders
         FROM {q.LOGS} WHERE machine_id IS NOT NULL GROUP BY 1""",
     ).to_pylist()
     assert len(estimates) == len(exact)
     for machine in exact:
         estimate = estimates[machine["machine_id"]]
-        assert estimate.log_count == machine["logs"]
-        assert estimate.orders_estimate == pytest.approx(machine["orders"], rel=0.05, abs=2)
+        assert estimate["log_count"] == machine["logs"]
+        assert estimate["orders_estimate"] == pytest.approx(machine["orders"], rel=0.05, abs=2)
+
+
+def test_first_export_is_chosen_before_any_filter(spark, tmp_path):
+    day = date(2025, 5, 1)
+    delivered = {"shipment_status": "Delivered", "estimated_arrival_date": day, "actual_arrival_date": day}
+    shipments = [
+        {"shipment_id": 1, "export_seq": 9, **delivered},
+        {"shipment_id": 1, "export_seq": 2, "shipment_status": "InTransit"},
+        {"shipment_id": 2, "export_seq": 3, **delivered},
+    ]
+    rate = executive.on_time_delivery_rate(spark, write_exports(tmp_path, shipments=shipments))
+    assert rate.collect() == [(1, 1, Decimal("100.00"))]
+
+
+def test_as_of_date_moves_the_watchlist(spark, tmp_path):
+    order = {"production_order_id": 1, "order_status": "OnHold", "scheduled_end_date": date(2025, 6, 1)}
+    plant = write_exports(tmp_path, production_orders=[order])
+    for as_of, expected in ((date(2025, 6, 1), (0, "On Track")), (date(2025, 6, 2), (1, "At Risk"))):
+        row = production.schedule_risk_watchlist(spark, plant, as_of).first()
+        assert (row.days_past_due, row.risk_flag) == expected
+
+
+def test_equal_health_scores_tie_although_their_parts_differ(spark, tmp_path):
+    def readings(machine, vibrations, temperatures):
+        return [
+            {"reading_id": machine * 10 + n, "machine_id": machine, "vibration": Decimal(v), "temperature": Decimal(t)}
+            for n, (v, t) in enumerate(zip(vibrations, temperatures))
+        ]
+
+    # Both lose a third of a point: 1/6 + 1/6 and 1/3 + 0.
+    rows = readings(1, "100", "500") + readings(2, "200", "000") + readings(3, "9", "9")
+    ranked = by_key(sensors.machine_health_score(spark, write_exports(tmp_path, sensor_readings=rows)), "machine_id")
+    assert [ranked[machine].health_rank for machine in (1, 2, 3)] == [1, 1, 2]
+    assert ranked[1].health_score == Decimal("99.67")
+
+
+def test_a_service_counts_from_its_very_start(spark, tmp_path):
+    service = datetime(2025, 3, 9, 2, 30)
+    job = {"machine_id": 1, "maintenance_status": "Completed", "start_time": service}
+    times = [datetime(2025, 3, 9, 2, 29, 59), service, datetime(2025, 7, 7, 23), datetime(2025, 7, 8), datetime(2025, 9, 6)]
+    plant = write_exports(
+        tmp_path,
+        maintenance_logs=[{"maintenance_log_id": number, **job} for number in (1, 2)],
+        sensor_readings=[{"reading_id": n, "machine_id": 1, "reading_time": t} for n, t in enumerate(times)],
+    )
+    bands = by_key(maintenance.anomalies_by_service_age(spark, plant), "age_band")
+    counts = {band: row.reading_count for band, row in bands.items()}
+    assert counts == {"never serviced": 1, "0-120": 2, "121-180": 1, "over 180": 1}
+
+
+def test_paired_totals_are_products_of_the_true_ones(spark, tmp_path):
+    plant = write_exports(
+        tmp_path,
+        production_logs=[{"production_log_id": n, "machine_id": 1, "downtime_minutes": 1000} for n in (1, 2)],
+        sensor_readings=[{"reading_id": n, "machine_id": 1, "is_anomaly": n % 2} for n in (1, 2, 3)],
+    )
+    assert machines.machine_risk_classes(spark, plant).collect() == [(1, 2000, 2, "Low Risk", 6000, 4, "High Risk")]

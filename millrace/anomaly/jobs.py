@@ -17,7 +17,7 @@ from millrace.anomaly.profile import LABEL
 from millrace.operators.frames import summary_frame
 from millrace.operators.splitting import with_holdout
 from millrace.sources.plant import Source, open_plant
-from millrace.sources.scratch import checkpoint, scratch_folder
+from millrace.sources.scratch import checkpoint, measured_checkpoint, scratch_folder
 from millrace.sources.store import TableStore
 from millrace.tables import MEASURES
 
@@ -55,8 +55,13 @@ def anomaly_model_training(
 
     The counts of rows, gaps and classes are logged and, like the scores, kept with the model.
     """
-    readings = checkpoint(open_plant(spark, source).records("sensor_readings", *MEASURES, LABEL))
-    overview = _overview(readings)
+    readings, overview = measured_checkpoint(
+        open_plant(spark, source).records("sensor_readings", *MEASURES, LABEL),
+        F.count("*").alias("rows"),
+        *(F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in (*MEASURES, LABEL)),
+        F.count_if(F.col(LABEL) == 0).alias("normal"),
+        F.count_if(F.col(LABEL) == 1).alias("anomalous"),
+    )
     log.info("readings: %s", overview)
 
     split = _split(readings, seed)
@@ -70,16 +75,6 @@ def anomaly_model_training(
     return summary_frame(spark, scores, report.schema.toDDL())
 
 
-def _overview(readings: DataFrame) -> dict[str, int]:
-    counts = readings.agg(
-        F.count("*").alias("rows"),
-        *(F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in (*MEASURES, LABEL)),
-        F.count_if(F.col(LABEL) == 0).alias("normal"),
-        F.count_if(F.col(LABEL) == 1).alias("anomalous"),
-    )
-    return counts.collect()[0].asDict()
-
-
 def anomaly_model_scoring(
     spark: SparkSession, source: Source, model_folder: str | None = None, output_folder: str | None = None
 ) -> DataFrame:

@@ -42,12 +42,8 @@ def totals_in_intervals(
     )
     # A probe sorts before the events of its own instant, so it sees only earlier ones.
     probed = with_running_totals(
-        timeline,
-        {f"_{name}": name for name in summed},
-        within=[key],
-        order_by=[time, "_is_event", "_id"],
-        keep=~F.col("_is_event"),
-    )
+        timeline, {f"_{name}": name for name in summed}, within=[key], order_by=[time, "_is_event", "_id"]
+    ).where(~F.col("_is_event"))
     return probed.groupBy(F.col("_id").alias(interval_id)).agg(
         *(F.sum(F.col(f"_{name}") * F.col("_sign")).alias(name) for name in summed)
     )

@@ -1,124 +1,86 @@
 """Ranks, running totals and previous values over sequences too long for one task.
 
 A window function puts each of its groups, or the whole table, into a single task. These operators
-give the same answers in three steps:
+give the same answers with one shuffle of the rows, however they are grouped:
 
-1. Cut the ordered rows into ranges of about equal size. A large group or a long run of ties
-   simply spans several ranges.
-2. Run the ordinary window function inside each range, and checkpoint the result, because Spark
-   samples the range boundaries anew on every run.
-3. Hand each range what the ranges before it add up to. Only the group in which a range ends can
-   go on into the next, so this is one row per range, however large the data is.
+1. Checkpoint and count the rows, and draw one row in every few hundred thousand as a cut. The cuts
+   divide the order into ranges. A large group or a long run of ties simply spans several.
+2. Run the ordinary window function inside each range.
+3. Hand each range what the ranges before it add up to. Only the group that a cut falls in can
+   cross it, so this is one row per range, however large the data is.
 
-A plain window remains the right tool where a group is bounded, as one row per month is.
+Rows that the count shows to fit in one range need neither cuts nor the last step. A plain window
+remains the right tool where a group is bounded by its nature, as one row per month is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import KW_ONLY, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import whole_quotient
-from millrace.sources.scratch import checkpoint
+from millrace.sources.scratch import counted_checkpoint
 
-_RANGE, _GROUP, _POSITION, _ENDS_GROUP = "_range", "_group", "_position", "_ends_group"
-_CARRY, _ROW_COUNT = "_carry", "_row_count"
+# The session setting for the mean length of a range. It changes no result.
+RANGE_ROWS_SETTING = "spark.millrace.rowsPerRange"
+RANGE_ROWS = 250_000
 
+# Every task gets a copy of the cuts, so beyond this many ranges they grow longer instead.
+MAX_RANGES = 16_384
 
-def with_ranks(
-    rows: DataFrame,
-    by: str,
-    *,
-    ties: Sequence[str],
-    within: Sequence[str] = (),
-    descending: bool = True,
-    rank: str | None = None,
-    dense_rank: str | None = None,
-    position: str | None = None,
-    quartile: str | None = None,
-) -> DataFrame:
-    """Add the rankings of ``rows`` by the column ``by`` under the names given; nulls come last.
+_RANGE, _KEY, _CUT, _CARRY = "_range", "_key", "_cut", "_carry"
 
-    ``ties`` must make the order unique within a group. It decides ``position`` and ``quartile``
-    among equal values, which share their ``rank`` and ``dense_rank``.
+
+@dataclass(frozen=True)
+class Ranking:
+    """An order by the numeric column ``by``, nulls last, and the names of the columns to make from it.
+
+    Equal values share their ``rank`` and ``dense_rank``, but not their ``position``, and a
+    ``quartile`` may end among them.
     """
-    if quartile and within:
-        raise ValueError("quartiles are cut over all rows, not within groups")
-    value = F.col(by)
-    order = value.desc_nulls_last() if descending else value.asc_nulls_last()
-
-    def in_range(window: WindowSpec) -> dict[str, Column]:
-        by_value = _each_part().orderBy(order)
-        return {
-            "_rank": F.rank().over(by_value),
-            "_dense": F.dense_rank().over(by_value),
-            "_opener": F.first(value).over(_up_to_here(window)),
-        }
-
-    scanned = _scan(rows, within, [order, *ties], in_range)
-
-    # A range "continues" if it opens with the value on which the range before it ended.
-    ranges = _each_group().orderBy(_RANGE)
-    continues = F.lag(F.struct(value.alias("v"))).over(ranges).eqNullSafe(
-        F.struct(F.col("_opener").alias("v"))
-    )
-    ends = _range_ends(scanned, by, "_rank", "_dense", "_opener").withColumns(
-        {"_continues": continues, "_rows": F.sum(_POSITION).over(ranges)}
-    )
-    last_value_starts_here = (F.col("_rank") > 1) | ~F.col("_continues")
-    last_rank = F.when(last_value_starts_here, F.col("_rows") - F.col(_POSITION) + F.col("_rank"))
-    carried = {
-        "rows": F.col("_rows"),
-        "values": F.sum(F.col("_dense") - F.col("_continues").cast("int")).over(ranges),
-        "last_value": value,
-        "last_rank": F.max(last_rank).over(ranges),
-    }
 
-    carry = F.col(_CARRY)
-    before = F.zeroifnull(carry["rows"])
-    continued = carry.isNotNull() & F.col("_opener").eqNullSafe(carry["last_value"])
-    results = {
-        rank: F.when(continued & (F.col("_rank") == 1), carry["last_rank"]).otherwise(
-            before + F.col("_rank")
-        ),
-        dense_rank: F.zeroifnull(carry["values"]) + F.col("_dense") - continued.cast("int"),
-        position: before + F.col(_POSITION),
-        quartile: _quartile(before + F.col(_POSITION), F.col(_ROW_COUNT)),
-    }
-    added = (result.alias(name) for name, result in results.items() if name)
-    return _with_carry(scanned, ends, carried).select(*rows.columns, *added)
+    by: str
+    _: KW_ONLY
+    descending: bool = True
+    rank: str | None = None
+    dense_rank: str | None = None
+    position: str | None = None
+    quartile: str | None = None
+
+
+def with_ranks(rows: DataFrame, *rankings: Ranking, ties: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Add the columns of each ranking. ``ties`` must make the order unique within a group."""
+    if within and any(ranking.quartile for ranking in rankings):
+        raise ValueError("quartiles are cut over all rows, not within groups")
+    stored, size = _stored(rows)
+    ranked = stored
+    for ranking in rankings:
+        value = F.col(ranking.by)
+        sortable = F.struct(value.isNull(), -value if ranking.descending else value).alias("value")
+        ranked = _with_ranking(ranked, ranking, ties, _Ranges(stored, size, within, [sortable, F.struct(*ties)]))
+    return ranked.drop(_RANGE)
 
 
 def with_running_totals(
-    rows: DataFrame,
-    totals: Mapping[str, str],
-    *,
-    order_by: Sequence[str],
-    within: Sequence[str] = (),
-    keep: Column | None = None,
+    rows: DataFrame, totals: Mapping[str, str], *, order_by: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add, for each name in ``totals``, the sum of its column up to and including the row.
 
-    Nulls count as 0. ``order_by`` should be unique within a group. With ``keep``, all rows are
-    summed but only those that satisfy it are stored and returned.
+    Nulls count as 0. ``order_by`` should be unique within a group.
     """
-
-    def in_range(window: WindowSpec) -> dict[str, Column]:
-        frame = _up_to_here(window)
-        return {name: F.zeroifnull(F.sum(summed).over(frame)) for name, summed in totals.items()}
-
-    scanned = _scan(rows, within, order_by, in_range, keep)
-    carried = {name: F.sum(name).over(_each_group().orderBy(_RANGE)) for name in totals}
-    joined = _with_carry(scanned, _range_ends(scanned, *totals), carried)
-    added = (
-        (F.col(name) + F.zeroifnull(F.col(_CARRY)[name]))
-        .cast(scanned.schema[name].dataType)
-        .alias(name)
-        for name in totals
+    stored, size = _stored(rows)
+    ranges = _Ranges(stored, size, within, [F.struct(*order_by)])
+    so_far = ranges.window(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned, before = ranges.scan(
+        stored,
+        inside={name: F.zeroifnull(F.sum(summed).over(so_far)) for name, summed in totals.items()},
+        carried={name: _Carried(F.sum(F.when(_at_cut("group"), F.col(summed)))) for name, summed in totals.items()},
     )
-    return (joined if keep is None else joined.where(keep)).select(*rows.columns, *added)
+    added = ((before[name] + F.col(name)).cast(scanned.schema[name].dataType).alias(name) for name in totals)
+    return scanned.select(*rows.columns, *added)
 
 
 def with_previous(
@@ -133,80 +95,140 @@ def with_previous(
 
     ``order_by`` must be unique within a group. ``position`` names the row's number, from 1.
     """
-
-    def in_range(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lag(source).over(window) for name, source in previous.items()}
-
-    scanned = _scan(rows, within, order_by, in_range)
-    carried = {name: F.col(source) for name, source in previous.items()}
-    carried[_POSITION] = F.sum(_POSITION).over(_each_group().orderBy(_RANGE))
-    carry, opens_range = F.col(_CARRY), F.col(_POSITION) == 1
-    added = [F.when(opens_range, carry[name]).otherwise(F.col(name)).alias(name) for name in previous]
-    if position:
-        added.append((F.zeroifnull(carry[_POSITION]) + F.col(_POSITION)).alias(position))
-    ends = _range_ends(scanned, *set(previous.values()))
-    return _with_carry(scanned, ends, carried).select(*rows.columns, *added)
-
-
-def _each_part() -> WindowSpec:
-    return Window.partitionBy(_RANGE, _GROUP)
-
-
-def _each_group() -> WindowSpec:
-    return Window.partitionBy(_GROUP)
-
-
-def _up_to_here(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _scan(
-    rows: DataFrame,
-    within: Sequence[str],
-    order_by: Sequence[Column | str],
-    in_range: Callable[[WindowSpec], dict[str, Column]],
-    keep: Column | None = None,
-) -> DataFrame:
-    """Steps 1 and 2: the rows with their range and the window results inside it."""
-    group = F.struct(*within) if within else F.lit(0)
-    ranges = rows.repartitionByRange(*within, *order_by).withColumns(
-        {_RANGE: F.spark_partition_id(), _GROUP: group}
+    stored, size = _stored(rows)
+    # Here a cut is the last row of its range, and so holds what the first row of the next one needs.
+    values = F.struct(*(F.col(source).alias(name) for name, source in previous.items())).alias("values")
+    ranges = _Ranges(stored, size, within, [F.struct(*order_by), values], cut_is_last=True)
+    window = ranges.window(*order_by)
+    inside = {name: F.lag(source).over(window) for name, source in previous.items()}
+    scanned, before = ranges.scan(
+        stored,
+        inside=inside | {"_position": F.row_number().over(window)},
+        carried={"rows": _Carried(F.count_if(_at_cut("group")))},
     )
-    window = _each_part().orderBy(*order_by)
-    scanned = ranges.withColumns(
-        {
-            _POSITION: F.row_number().over(window).cast("bigint"),
-            _ENDS_GROUP: F.lead(_RANGE).over(window).isNull(),
-            **in_range(window),
-        }
-    )
-    return checkpoint(scanned if keep is None else scanned.where(keep | F.col(_ENDS_GROUP)))
+    if ranges.several:
+        opens_range, cut = F.col("_position") == 1, F.col(f"{_CARRY}.{_CUT}.values")
+        scanned = scanned.withColumns({name: F.when(opens_range, cut[name]).otherwise(F.col(name)) for name in inside})
+    numbered = [(before["rows"] + F.col("_position")).alias(position)] if position else []
+    return scanned.select(*rows.columns, *previous, *numbered)
 
 
-def _range_ends(scanned: DataFrame, *columns: str) -> DataFrame:
-    """The last row of each range: no more rows than shuffle partitions, so one task takes them."""
-    last = F.max(F.struct(_GROUP, _POSITION, *columns)).alias("last")
-    ends = scanned.where(F.col(_ENDS_GROUP)).groupBy(_RANGE).agg(last)
-    return ends.select(_RANGE, "last.*").coalesce(1)
+def _stored(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, as yet all in range 0, and their number. Each step reads them, and must see the same."""
+    return counted_checkpoint(rows.withColumn(_RANGE, F.lit(0)))
 
 
-def _with_carry(scanned: DataFrame, ends: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
-    """Step 3: give each row ``carried`` as of the end of the range before, if of its own group."""
-    handed_on = F.struct(_GROUP, *(value.alias(name) for name, value in carried.items()))
-    ranges = Window.orderBy(_RANGE)
-    everything = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carries = ends.withColumn(_CARRY, handed_on).select(
-        _RANGE,
-        F.lag(_CARRY).over(ranges).alias(_CARRY),
-        F.sum(_POSITION).over(everything).alias(_ROW_COUNT),
+def _with_ranking(rows: DataFrame, ranking: Ranking, ties: Sequence[str], ranges: _Ranges) -> DataFrame:
+    value = F.col(ranking.by)
+    order = value.desc_nulls_last() if ranking.descending else value.asc_nulls_last()
+    # A range opens with its cut, whose value may have begun earlier and is counted where it ends.
+    carried = {
+        "rows": _Carried(F.count_if(_at_cut("group"))),
+        "tied": _Carried(F.count_if(_at_cut("group") & _at_cut("value")), along=("group", "value")),
+    }
+    if ranking.dense_rank:
+        carried["values"] = _Carried(F.count_distinct(F.when(_at_cut("group") & ~_at_cut("value"), value)))
+    inside = {
+        "_position": F.row_number().over(ranges.window(order, *ties)),
+        "_rank": F.rank().over(ranges.window(order)),
+        "_dense_rank": F.dense_rank().over(ranges.window(order)),
+    }
+    scanned, before = ranges.scan(rows, inside, carried)
+
+    rank, position = F.col("_rank"), before["rows"] + F.col("_position")
+    results = (
+        (ranking.rank, before["rows"] + rank - F.when(rank == 1, before["tied"]).otherwise(0)),
+        (ranking.dense_rank, F.col("_dense_rank") + before.get("values", 0)),
+        (ranking.position, position),
+        (ranking.quartile, _quartile(position, ranges.size)),
     )
-    same_group = F.col(_CARRY)[_GROUP] == F.col(_GROUP)
-    joined = scanned.join(F.broadcast(carries), _RANGE)
-    return joined.withColumn(_CARRY, F.when(same_group, F.col(_CARRY)))
+    return scanned.select(*rows.columns, *(result.alias(name) for name, result in results if name))
 
 
-def _quartile(position: Column, row_count: Column) -> Column:
+def _quartile(position: Column, rows: int) -> Column:
     """NTILE(4): four groups whose sizes differ by at most one, the larger ones first."""
-    size, larger = whole_quotient(row_count, F.lit(4)), row_count % 4
-    passed = [(position > size * cut + F.least(larger, F.lit(cut))).cast("int") for cut in (1, 2, 3)]
-    return sum(passed, F.lit(1))
+    size, larger = divmod(rows, 4)
+    first, second, third = (size * groups + min(larger, groups) for groups in (1, 2, 3))
+    return F.when(position <= first, 1).when(position <= second, 2).when(position <= third, 3).otherwise(4)
+
+
+class _Carried(NamedTuple):
+    """An aggregate of one range, summed on through the next ones while their cuts agree in ``along``."""
+
+    aggregate: Column
+    along: tuple[str, ...] = ("group",)
+
+
+def _at_cut(field: str) -> Column:
+    """Inside a carried aggregate: whether a row's key agrees in ``field`` with the cut that ends its range."""
+    return F.col(f"{_KEY}.{field}") == F.col(f"{_CUT}.{field}")
+
+
+class _Ranges:
+    """The ranges of the ``size`` rows of a checkpoint, ascending by group and then by ``order``."""
+
+    def __init__(
+        self, stored: DataFrame, size: int, within: Sequence[str], order: Sequence[Column], cut_is_last: bool = False
+    ):
+        self.stored, self.size, self.within, self.cut_is_last = stored, size, within, cut_is_last
+        self.key = F.struct((F.struct(*within) if within else F.lit(0)).alias("group"), *order)
+        wanted = int(stored.sparkSession.conf.get(RANGE_ROWS_SETTING, str(RANGE_ROWS)))
+        self.length = max(wanted, 2 * size // MAX_RANGES + 1)
+        self.several = size > self.length
+
+    def window(self, *order: Column | str) -> WindowSpec:
+        return Window.partitionBy(*self.within, _RANGE).orderBy(*order)
+
+    def scan(
+        self, rows: DataFrame, inside: dict[str, Column], carried: Mapping[str, _Carried]
+    ) -> tuple[DataFrame, dict[str, Column]]:
+        """``rows`` with the window results ``inside`` their range, and for each of ``carried`` a
+        column with its sum over the earlier ranges of a row's group.
+        """
+        if not self.several:
+            return rows.withColumns(inside), dict.fromkeys(carried, F.lit(0).cast("bigint"))
+
+        # A search of this many steps has room for at least twice the cuts that are expected.
+        steps = (2 * self.size // self.length).bit_length()
+        cuts = self._cuts(at_most=2**steps - 1)
+        carries = self._carries(self._placed(self.stored, cuts, steps), cuts, carried)
+        of_own_group = F.col(f"{_CARRY}.{_CUT}.group") == self.key["group"]
+        scanned = (
+            self._placed(rows, cuts, steps)
+            .withColumns(inside)
+            .join(F.broadcast(carries), _RANGE, "left")
+            .withColumn(_CARRY, F.when(of_own_group, F.col(_CARRY)))
+        )
+        return scanned, {name: F.zeroifnull(F.col(_CARRY)[name]) for name in carried}
+
+    def _cuts(self, at_most: int) -> Column:
+        """The sorted keys of the cuts. They are drawn by hash, so every use finds the same ones."""
+        drawn = self.stored.select(self.key.alias(_KEY)).where(F.pmod(F.xxhash64(_KEY), self.length) == 0)
+        return drawn.distinct().orderBy(_KEY).limit(at_most).agg(F.sort_array(F.collect_list(_KEY))).scalar()
+
+    def _placed(self, rows: DataFrame, cuts: Column, steps: int) -> DataFrame:
+        """``rows`` with their range, which is the number of cuts before them, by binary search."""
+        key, passed = F.col(_KEY), F.col(_RANGE)
+        rows = rows.withColumns({_KEY: self.key, _RANGE: F.lit(0)})
+        for stride in (2**step for step in reversed(range(steps))):
+            cut = F.get(cuts, passed + (stride - 1))
+            beyond = key > cut if self.cut_is_last else key >= cut
+            rows = rows.withColumn(_RANGE, passed + F.when(beyond, stride).otherwise(0))
+        return rows
+
+    @staticmethod
+    def _carries(placed: DataFrame, cuts: Column, carried: Mapping[str, _Carried]) -> DataFrame:
+        """For each range but the first, the cut before it and the sums that cross that cut."""
+        ending = F.get(cuts, F.col(_RANGE))
+        sums = (
+            F.sum(name).over(Window.partitionBy(*(f"{_CUT}.{field}" for field in along)).orderBy(_RANGE)).alias(name)
+            for name, (_, along) in carried.items()
+        )
+        return (
+            placed.withColumn(_CUT, ending)
+            .groupBy(_RANGE)
+            .agg(*(aggregate.alias(name) for name, (aggregate, _) in carried.items()))
+            .withColumn(_CUT, ending)
+            .select(_RANGE, _CUT, *sums)
+            .select((F.col(_RANGE) + 1).alias(_RANGE), F.struct(_CUT, *carried).alias(_CARRY))
+        )

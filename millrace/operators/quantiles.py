@@ -50,12 +50,12 @@ def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
 
 def _histogram(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's distinct values, their ``copies``, and the values up ``through`` them."""
-    counts = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value")
+    # Columns go by their number until they are counted, which keeps the grouping key short.
+    values = F.array(*(F.col(name).cast("double") for name in columns))
+    counts = rows.select(F.posexplode(values).alias("number", "value")).groupBy("number", "value")
     histogram = counts.agg(F.count("*").alias("copies"), F.count("value").alias("counted"))
-    accumulated = with_running_totals(
-        histogram, {"through": "counted"}, within=["column_name"], order_by=["value"]
-    )
-    return accumulated.withColumn("value", F.col("value").cast("double"))
+    accumulated = with_running_totals(histogram, {"through": "counted"}, within=["number"], order_by=["value"])
+    return accumulated.withColumn("column_name", F.get(F.lit(list(columns)), F.col("number")))
 
 
 def _quantile(q: float) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.ordered import with_ranks
+from millrace.operators.ordered import Ranking, with_ranks
 
 _DRAW, _SLOT, _CUT = "_draw", "_slot", "_cut"
 _SLOT_BITS = 12
@@ -39,11 +39,9 @@ def with_holdout(
     )
     contenders = with_ranks(
         slotted.join(F.broadcast(last_slots), [label, _SLOT]),
-        _DRAW,
+        Ranking(_DRAW, descending=False, position="_place"),
         ties=[row_id],
         within=[label],
-        descending=False,
-        position="_place",
     )
     ticket = F.struct(_DRAW, row_id)
     cuts = contenders.where(F.col("_place") == F.col("_open_places")).select(label, ticket.alias(_CUT))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.tables import SEQUENCE
@@ -12,21 +12,25 @@ def first_versions(rows: DataFrame, key: str) -> DataFrame:
     """For each ``key``, the row with the lowest export position.
 
     This is an aggregation rather than a window: each input task reduces the copies it holds, so
-    an id that is repeated a billion times still reaches its reducer as one row per task.
+    an id that is repeated a billion times still reaches its reducer as one row per task. Columns
+    are chosen one by one, so those that a later step does not use are neither read nor shuffled.
     """
-    return rows.groupBy(key).agg(*_earliest(rows, key))
+    # Rows that tie on the position are copies, so the columns cannot come from different rows.
+    earliest = (F.expr(f"min_by(`{name}`, {SEQUENCE}) AS `{name}`") for name in rows.columns if name != key)
+    return rows.groupBy(key).agg(*earliest)
 
 
-def counted_first_versions(rows: DataFrame, key: str, count: str) -> DataFrame:
-    """:func:`first_versions` plus ``count``, the id's distinct rows, export position aside."""
-    distinct = rows.groupBy(*(name for name in rows.columns if name != SEQUENCE)).agg(
-        F.min(SEQUENCE).alias(SEQUENCE)
-    )
-    return distinct.groupBy(key).agg(*_earliest(rows, key), F.count("*").alias(count))
+def whole_first_versions(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """:func:`first_versions` for when all columns are used, followed by ``aggregates`` of each id.
+
+    The row travels as one value, which is about a third faster but cannot be pruned.
+    """
+    row = F.struct(*(name for name in rows.columns if name != key))
+    chosen = rows.groupBy(key).agg(F.min_by(row, SEQUENCE).alias("_row"), *aggregates)
+    return chosen.select(key, "_row.*", *chosen.columns[2:])
 
 
-def _earliest(rows: DataFrame, key: str) -> list:
-    # Rows that tie on the position are copies, so the columns cannot come from different rows.
-    return [
-        F.expr(f"min_by(`{name}`, {SEQUENCE}) AS `{name}`") for name in rows.columns if name != key
-    ]
+def counted_first_versions(rows: DataFrame, key: str, count: str) -> DataFrame:
+    """The whole first versions plus ``count``, the id's distinct rows, export position aside."""
+    distinct = rows.groupBy(*(name for name in rows.columns if name != SEQUENCE)).agg(F.min(SEQUENCE).alias(SEQUENCE))
+    return whole_first_versions(distinct, key, F.count("*").alias(count))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import share, total, whole_mean, zero_filled
 from millrace.functions.times import days_between
-from millrace.operators.ordered import with_previous, with_ranks
+from millrace.operators.ordered import Ranking, with_previous, with_ranks
 from millrace.reports.common import QUANTITY_TOTAL, equals, labelled, monthly, over_time, per_key
 from millrace.sources.plant import Plant, Source, open_plant
 
@@ -40,7 +40,7 @@ def customer_planned_demand_trend(spark: SparkSession, source: Source) -> DataFr
         )
     )
     return with_ranks(
-        demand, "planned_demand", ties=["customer_id", "demand_month"], quartile="demand_quartile"
+        demand, Ranking("planned_demand", quartile="demand_quartile"), ties=["customer_id", "demand_month"]
     )
 
 
@@ -57,8 +57,12 @@ def customer_shipment_ranking(spark: SparkSession, source: Source) -> DataFrame:
         .join(_shipped_per_customer(plant), "customer_id", "left")
         .fillna({"shipment_count": 0})
     )
-    ranked = with_ranks(customers, "shipment_count", ties=["customer_id"], dense_rank="frequency_rank")
-    ranked = with_ranks(ranked, "total_quantity", ties=["customer_id"], dense_rank="quantity_rank")
+    ranked = with_ranks(
+        customers,
+        Ranking("shipment_count", dense_rank="frequency_rank"),
+        Ranking("total_quantity", dense_rank="quantity_rank"),
+        ties=["customer_id"],
+    )
     return ranked.select(
         "customer_id",
         "customer_name",
@@ -86,10 +90,8 @@ def customer_production_profile(spark: SparkSession, source: Source) -> DataFram
     )
     return with_ranks(
         plant.customers().join(record, "customer_id"),
-        "total_production",
+        Ranking("total_production", dense_rank="production_rank", quartile="demand_quartile"),
         ties=["customer_id"],
-        dense_rank="production_rank",
-        quartile="demand_quartile",
     )
 
 
@@ -102,7 +104,7 @@ def shipments_by_country(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("country")
         .agg(total("shipment_count"), F.sum("total_quantity").cast(QUANTITY_TOTAL).alias("total_quantity"))
     )
-    return with_ranks(countries, "total_quantity", ties=["country"], dense_rank="country_rank")
+    return with_ranks(countries, Ranking("total_quantity", dense_rank="country_rank"), ties=["country"])
 
 
 def customer_growth(spark: SparkSession, source: Source) -> DataFrame:

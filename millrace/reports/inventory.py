@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import ratio, rounded_mean, total, zero_filled
 from millrace.functions.times import days_between
-from millrace.operators.ordered import with_ranks
+from millrace.operators.ordered import Ranking, with_ranks
 from millrace.reports.common import QUANTITY_TOTAL, labelled, monthly, over_time, per_key
 from millrace.sources.plant import Plant, Source, open_plant
 from millrace.tables import SNAPSHOT_DATE
@@ -63,7 +63,7 @@ def inventory_aging(spark: SparkSession, source: Source, as_of: date = SNAPSHOT_
     items = open_plant(spark, source).records("inventory_items", *_ITEM, "created_at")
     aged = items.withColumn("age_days", days_between("created_at", F.lit(as_of)))
     reached = (F.when(F.col("age_days") > days, name) for name, days in AGE_CATEGORIES)
-    return with_ranks(aged, "age_days", ties=["item_id"], quartile="aging_quartile").withColumn(
+    return with_ranks(aged, Ranking("age_days", quartile="aging_quartile"), ties=["item_id"]).withColumn(
         "aging_category", F.coalesce(*reached, F.lit("Recent (< 6 Months)"))
     )
 
@@ -111,14 +111,14 @@ def reorder_priority(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("Healthy")
     )
     short = items.withColumns({"shortage": level - stock, "stock_status": status})
-    return with_ranks(short, "shortage", ties=["item_id"], dense_rank="priority_rank")
+    return with_ranks(short, Ranking("shortage", dense_rank="priority_rank"), ties=["item_id"])
 
 
 def inventory_value_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Item categories ranked by the value of their stock."""
     items = _stock(open_plant(spark, source), labelled("item_category"))
     categories = items.groupBy("item_category").agg(*_holdings())
-    return _in_cents(with_ranks(categories, "inventory_value", ties=["item_category"], rank="value_rank"))
+    return _in_cents(with_ranks(categories, Ranking("inventory_value", rank="value_rank"), ties=["item_category"]))
 
 
 def stock_by_location(spark: SparkSession, source: Source) -> DataFrame:
@@ -143,6 +143,10 @@ def supplier_inventory_concentration(spark: SparkSession, source: Source) -> Dat
     plant = open_plant(spark, source)
     items = _stock(plant, F.col("primary_supplier_id").alias("supplier_id"))
     suppliers = plant.suppliers().join(per_key(items, "supplier_id").agg(*_holdings()), "supplier_id")
-    ranked = with_ranks(suppliers, "inventory_value", ties=["supplier_id"], dense_rank="value_rank")
-    ranked = with_ranks(ranked, "item_count", ties=["supplier_id"], dense_rank="concentration_rank")
+    ranked = with_ranks(
+        suppliers,
+        Ranking("inventory_value", dense_rank="value_rank"),
+        Ranking("item_count", dense_rank="concentration_rank"),
+        ties=["supplier_id"],
+    )
     return _in_cents(ranked)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import percent, ratio, total, zero_filled
-from millrace.operators.ordered import with_ranks
+from millrace.operators.ordered import Ranking, with_ranks
 from millrace.reports.common import anomalous, monthly, over_time, per_key, shift_minutes
 from millrace.sources.plant import Plant, Source, open_plant
 
@@ -58,15 +58,14 @@ def machine_output_efficiency(spark: SparkSession, source: Source) -> DataFrame:
         "downtime_minutes",
         (units.cast("double") / F.col("log_count")).alias("avg_units"),
     )
-    by_output = with_ranks(
-        machines, "units_produced", ties=["machine_id"], rank="output_rank", quartile="output_quartile"
-    )
-    scored = by_output.withColumns(
-        {"efficiency_score": ratio(units, minutes), "exact_score": F.try_divide(units, minutes)}
-    )
-    return with_ranks(scored, "exact_score", ties=["machine_id"], rank="efficiency_rank").drop(
-        "exact_score"
+    ranked = with_ranks(
+        machines.withColumn("exact_score", F.try_divide(units, minutes)),
+        Ranking("units_produced", rank="output_rank", quartile="output_quartile"),
+        Ranking("exact_score", rank="efficiency_rank"),
+        ties=["machine_id"],
     )
+    score = ratio(units, minutes).alias("efficiency_score")
+    return ranked.select(*machines.columns, "output_rank", "output_quartile", score, "efficiency_rank")
 
 
 def machine_utilization(spark: SparkSession, source: Source) -> DataFrame:
@@ -92,11 +91,11 @@ def machine_performance_ranking(spark: SparkSession, source: Source) -> DataFram
     plant = open_plant(spark, source)
     load = _machine_load(plant).select("machine_id", "units_produced", "downtime_minutes")
     fleet = plant.records("machines", *_DESCRIPTION).join(load, "machine_id")
-    by_output = with_ranks(
-        fleet, "units_produced", ties=["machine_id"], dense_rank="output_rank", quartile="output_quartile"
-    )
     return with_ranks(
-        by_output, "downtime_minutes", ties=["machine_id"], descending=False, dense_rank="reliability_rank"
+        fleet,
+        Ranking("units_produced", dense_rank="output_rank", quartile="output_quartile"),
+        Ranking("downtime_minutes", descending=False, dense_rank="reliability_rank"),
+        ties=["machine_id"],
     ).select(*fleet.columns, "output_rank", "reliability_rank", "output_quartile")
 
 
@@ -110,7 +109,7 @@ def machine_downtime_trend(spark: SparkSession, source: Source) -> DataFrame:
         "machine_id", "downtime_month", *_NAMES, "downtime_minutes", prior.alias("prior_downtime_minutes")
     )
     return with_ranks(
-        trend, "downtime_minutes", ties=["machine_id"], within=["downtime_month"], rank="rank_in_month"
+        trend, Ranking("downtime_minutes", rank="rank_in_month"), ties=["machine_id"], within=["downtime_month"]
     )
 
 
@@ -145,8 +144,12 @@ def production_bottlenecks(spark: SparkSession, source: Source) -> DataFrame:
     fleet = plant.records("machines", *_NAMES).join(
         load.drop("log_count", "shift_minutes"), "machine_id"
     )
-    ranked = with_ranks(fleet, "downtime_minutes", ties=["machine_id"], quartile="by_downtime")
-    ranked = with_ranks(ranked, "orders_served", ties=["machine_id"], quartile="by_orders")
+    ranked = with_ranks(
+        fleet,
+        Ranking("downtime_minutes", quartile="by_downtime"),
+        Ranking("orders_served", quartile="by_orders"),
+        ties=["machine_id"],
+    )
     stops_most, serves_most = F.col("by_downtime") == 1, F.col("by_orders") == 1
     flag = (
         F.when(stops_most & serves_most, "Critical Bottleneck")

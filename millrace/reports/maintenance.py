@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import mean, share, whole_mean, whole_quotient, zero_filled
 from millrace.functions.times import clock_units_between, day_of, days_between
 from millrace.operators.lookup import lookup
-from millrace.operators.ordered import with_previous, with_ranks
+from millrace.operators.ordered import Ranking, with_previous, with_ranks
 from millrace.reports.common import MONEY_TOTAL, anomalous, completed_service, per_key
 from millrace.sources.plant import Plant, Source, open_plant
-from millrace.sources.scratch import checkpoint
+from millrace.sources.scratch import counted_checkpoint
 from millrace.tables import SNAPSHOT_DATE
 
 # The anomaly rates, in percent, and the days without service that raise a machine's risk tier.
@@ -119,7 +119,7 @@ def maintenance_cost_and_duration(spark: SparkSession, source: Source) -> DataFr
         whole_mean("minutes").alias("avg_minutes"),
         F.max("minutes").alias("longest_minutes"),
     )
-    return with_ranks(machines, "total_cost", ties=["machine_id"], rank="cost_rank").select(
+    return with_ranks(machines, Ranking("total_cost", rank="cost_rank"), ties=["machine_id"]).select(
         "machine_id",
         "job_count",
         "total_cost",
@@ -140,7 +140,7 @@ def anomalies_by_service_age(spark: SparkSession, source: Source) -> DataFrame:
     """
     plant = open_plant(spark, source)
     machine_day = ["machine_id", "day"]
-    service_days = checkpoint(
+    service_days, size = counted_checkpoint(
         _services(plant)
         .groupBy("machine_id", day_of("serviced_at").alias("day"))
         .agg(F.min("serviced_at").alias("first_service"))
@@ -154,7 +154,7 @@ def anomalies_by_service_age(spark: SparkSession, source: Source) -> DataFrame:
     # The steps of a day: readings before its first service, that service, readings from then on.
     step = F.when(F.col("reading_time") >= F.col("first_service"), 2).otherwise(0)
     reading_days = (
-        lookup(readings, service_days, machine_day, row_id="reading_id")
+        lookup(readings, service_days, machine_day, row_id="reading_id", dimension_rows=size)
         .groupBy(*machine_day, step.alias("step"))
         .agg(F.count("*").alias("reading_count"), F.count_if("anomalous").alias("anomaly_count"))
     )

@@ -17,10 +17,10 @@ from millrace.functions.numbers import (
 )
 from millrace.functions.times import days_between
 from millrace.operators.lookup import lookup
-from millrace.operators.ordered import with_ranks
+from millrace.operators.ordered import Ranking, with_ranks
 from millrace.reports.common import MONEY_TOTAL, equals, monthly, over_time, per_key, status_mix
 from millrace.sources.plant import Plant, Source, open_plant
-from millrace.sources.scratch import checkpoint
+from millrace.sources.scratch import counted_checkpoint
 from millrace.tables import OPEN_PURCHASE_STATUSES, SNAPSHOT_DATE
 
 # A supplier's risk rises with a rating below these marks, or with more delayed orders than these.
@@ -76,9 +76,7 @@ def supplier_overdue_ranking(
         .join(record, "supplier_id")
         .withColumn("overdue_pct", share("overdue_orders", "order_count"))
     )
-    return with_ranks(
-        suppliers, "overdue_pct", ties=["supplier_id"], descending=False, rank="on_time_rank"
-    )
+    return with_ranks(suppliers, Ranking("overdue_pct", descending=False, rank="on_time_rank"), ties=["supplier_id"])
 
 
 def supplier_risk_scorecard(
@@ -109,7 +107,7 @@ def order_line_fulfillment(spark: SparkSession, source: Source) -> DataFrame:
     """How much has arrived of each line of a purchase order that was not cancelled."""
     plant = open_plant(spark, source)
     orders = plant.records("purchase_orders", equals("order_status", "Cancelled", "cancelled"))
-    live_orders = checkpoint(orders.where(~F.col("cancelled")).select("purchase_order_id"))
+    live_orders, size = counted_checkpoint(orders.where(~F.col("cancelled")).select("purchase_order_id"))
     lines = plant.records(
         "purchase_order_lines",
         "purchase_order_id",
@@ -123,7 +121,9 @@ def order_line_fulfillment(spark: SparkSession, source: Source) -> DataFrame:
         .when(received >= ordered, "Fully Received")
         .otherwise("Partially Received")
     )
-    live_lines = lookup(lines, live_orders, ["purchase_order_id"], row_id="order_line_id", how="semi")
+    live_lines = lookup(
+        lines, live_orders, ["purchase_order_id"], row_id="order_line_id", how="semi", dimension_rows=size
+    )
     return live_lines.select(
         *lines.columns,
         percent(received, ordered).alias("fulfillment_pct"),
@@ -155,8 +155,12 @@ def supplier_spend_and_frequency(spark: SparkSession, source: Source) -> DataFra
     orders = plant.records("purchase_orders", "supplier_id", zero_filled("total_amount"))
     record = per_key(orders, "supplier_id").agg(F.count("*").alias("order_count"), _total_spend())
     suppliers = plant.suppliers().join(record, "supplier_id", "left").fillna({"order_count": 0})
-    ranked = with_ranks(suppliers, "order_count", ties=["supplier_id"], dense_rank="frequency_rank")
-    ranked = with_ranks(ranked, "total_spend", ties=["supplier_id"], dense_rank="spend_rank")
+    ranked = with_ranks(
+        suppliers,
+        Ranking("order_count", dense_rank="frequency_rank"),
+        Ranking("total_spend", dense_rank="spend_rank"),
+        ties=["supplier_id"],
+    )
     return ranked.select(
         "supplier_id",
         "supplier_name",
@@ -189,7 +193,7 @@ def supplier_quality_ranking(spark: SparkSession, source: Source) -> DataFrame:
     suppliers = _active_suppliers(
         open_plant(spark, source), _supplier_code(), "country", "quality_rating"
     ).select("supplier_id", "supplier_code", "supplier_name", "country", "quality_rating")
-    return with_ranks(suppliers, "quality_rating", ties=["supplier_id"], dense_rank="quality_rank")
+    return with_ranks(suppliers, Ranking("quality_rating", dense_rank="quality_rank"), ties=["supplier_id"])
 
 
 def purchase_order_fulfillment(spark: SparkSession, source: Source) -> DataFrame:
@@ -227,7 +231,7 @@ def purchase_spend_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     orders = open_plant(spark, source).records(
         "purchase_orders", "po_number", "supplier_id", zero_filled("total_amount")
     )
-    return with_ranks(orders, "total_amount", ties=["purchase_order_id"], quartile="spend_quartile")
+    return with_ranks(orders, Ranking("total_amount", quartile="spend_quartile"), ties=["purchase_order_id"])
 
 
 def procurement_dashboard(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import mean, ratio, total, whole_mean, whole_quotient, zero_filled
 from millrace.functions.times import days_between
-from millrace.operators.ordered import with_ranks, with_running_totals
+from millrace.operators.ordered import Ranking, with_ranks, with_running_totals
 from millrace.reports.common import (
     QUANTITY_TOTAL,
     labelled,
@@ -75,7 +75,7 @@ def operator_rank_in_shift(spark: SparkSession, source: Source) -> DataFrame:
     """Operators ranked by good units among the colleagues on their own shift."""
     operators = _operator_output(open_plant(spark, source)).drop("log_count", "downtime_minutes")
     return with_ranks(
-        operators, "units_produced", ties=["operator_id"], within=["work_shift"], rank="rank_in_shift"
+        operators, Ranking("units_produced", rank="rank_in_shift"), ties=["operator_id"], within=["work_shift"]
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import mean, ratio, rounded_mean, rounded_stddev, share, zero_filled
 from millrace.functions.times import day_of
 from millrace.operators.intervals import totals_in_intervals
-from millrace.operators.ordered import with_ranks
+from millrace.operators.ordered import Ranking, with_ranks
 from millrace.reports.common import anomalous, over_time, per_key, stability_status
 from millrace.sources.plant import Source, open_plant
 from millrace.tables import MEASURES
@@ -81,7 +81,7 @@ def machine_health_score(spark: SparkSession, source: Source) -> DataFrame:
         _anomaly_pct(),
         score.alias("health_score"),
     )
-    ranked = with_ranks(machines, "health_score", ties=["machine_id"], dense_rank="health_rank")
+    ranked = with_ranks(machines, Ranking("health_score", dense_rank="health_rank"), ties=["machine_id"])
     return ranked.withColumn("health_score", F.col("health_score").cast("decimal(10,2)"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import mean, rounded_mean, share, whole_mean, zero_filled
 from millrace.functions.times import days_between
-from millrace.operators.ordered import with_ranks
+from millrace.operators.ordered import Ranking, with_ranks
 from millrace.reports.common import QUANTITY_TOTAL, equals, labelled, monthly, over_time
 from millrace.sources.plant import Source, open_plant
 
@@ -52,9 +52,11 @@ def carrier_rankings(spark: SparkSession, source: Source) -> DataFrame:
         F.count("actual_arrival_date").alias("arrived_shipments"),
         whole_mean("transit_days").cast("int").alias("avg_delivery_days"),
     )
-    ranked = with_ranks(carriers, "total_quantity", ties=["carrier"], dense_rank="volume_rank")
     ranked = with_ranks(
-        ranked, "avg_delivery_days", ties=["carrier"], descending=False, dense_rank="speed_rank"
+        carriers,
+        Ranking("total_quantity", dense_rank="volume_rank"),
+        Ranking("avg_delivery_days", descending=False, dense_rank="speed_rank"),
+        ties=["carrier"],
     )
     return ranked.select(
         "carrier",

@@ -8,9 +8,9 @@ costs as much as its changes, whatever the size of the table, and the table doub
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,22 +21,38 @@ from millrace.sources.store import Versions
 CHANGE = "change"
 ADDED, WITHDRAWN = 1, -1
 
+# Below this size, reading a whole table costs less than working out which of its rows are wanted.
+SEARCH_FROM_BYTES = 32 * 2**20
+
 _VERSION = "_version"
 _KEY_RANGES = 16
 _EMPTY = {"added": [], "withdrawn": [], "base_bytes": 0, "later_bytes": 0, "bookmark": 0}
 
 
-class Changes(NamedTuple):
-    added: DataFrame
-    withdrawn: DataFrame
+@dataclass(frozen=True)
+class Changes:
+    """Rows to add and rows to withdraw, told apart by the column ``change``, which is 1 or -1."""
+
+    signed: DataFrame
+
+    @classmethod
+    def of(cls, added: DataFrame, withdrawn: DataFrame) -> Changes:
+        signed = added.withColumn(CHANGE, F.lit(ADDED))
+        return cls(signed.unionByName(withdrawn.withColumn(CHANGE, F.lit(WITHDRAWN))))
 
-    def where(self, condition: Column) -> Changes:
-        return Changes(self.added.where(condition), self.withdrawn.where(condition))
+    @classmethod
+    def replacing(cls, pairs: DataFrame, old: Column, new: Column) -> Changes:
+        """Withdraw the struct ``old`` and add the struct ``new`` of each pair. Either may be null."""
+        both = pairs.select(F.posexplode(F.array(old, new)).alias("is_new", "row")).where(F.col("row").isNotNull())
+        return cls(both.select("row.*", F.when(F.col("is_new") == 1, ADDED).otherwise(WITHDRAWN).alias(CHANGE)))
 
-    def signed(self) -> DataFrame:
-        """Both kinds of rows together, told apart by ``change``, which is 1 or -1."""
-        added = self.added.withColumn(CHANGE, F.lit(ADDED))
-        return added.unionByName(self.withdrawn.withColumn(CHANGE, F.lit(WITHDRAWN)))
+    @property
+    def added(self) -> DataFrame:
+        return self.signed.where(F.col(CHANGE) == ADDED).drop(CHANGE)
+
+    @property
+    def withdrawn(self) -> DataFrame:
+        return self.signed.where(F.col(CHANGE) == WITHDRAWN).drop(CHANGE)
 
 
 class MergeTable:
@@ -59,12 +75,15 @@ class MergeTable:
             rows = rows.join(gone, [*same_key, rows[_VERSION] < gone[_VERSION]], "anti")
         return rows.drop(_VERSION)
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The present rows whose key is in ``keys``, which should be cheap to read several times."""
-        rows = self.read()
-        if not self._note()["added"]:
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The present rows whose key is in ``keys`` or, while the table is small, simply all.
+
+        ``keys`` should be cheap to read several times.
+        """
+        rows, note = self.read(), self._note()
+        if note["base_bytes"] + note["later_bytes"] <= SEARCH_FROM_BYTES:
             return rows
-        return rows.where(_covering(keys, self.key[0])).join(keys.select(*self.key), self.key, "semi")
+        return rows.where(_covering(keys, self.key[0])).join(keys.select(*self.key).distinct(), self.key, "semi")
 
     def commit(self, changes: Changes, bookmark: int = 0) -> None:
         """Apply ``changes`` as a whole or not at all, and keep ``bookmark`` with them.
@@ -72,8 +91,8 @@ class MergeTable:
         Only present rows may be withdrawn, and a key that stays present may not be added.
         """
         before = self._note()
-        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        version, written, size = self._write(Changes(*(rows.select(*typed) for rows in changes)).signed())
+        typed = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema)
+        version, written, size = self._write(changes.signed.selectExpr(*typed, CHANGE))
         note = before | {"later_bytes": before["later_bytes"] + size, "bookmark": bookmark, "compacted": False}
         self._publish(version, note | {kind: before[kind] + written[kind] for kind in written})
         # Waiting until the commits outweigh the base keeps all rewriting proportional to them.
@@ -99,7 +118,7 @@ class MergeTable:
         """What the commit ``version`` added and withdrew."""
         note = self.versions.note(version)
         added, withdrawn = ([version] if version in note[kind] else [] for kind in ("added", "withdrawn"))
-        return Changes(self._parts(added, ADDED).drop(_VERSION), self._parts(withdrawn, WITHDRAWN).drop(_VERSION))
+        return Changes.of(self._parts(added, ADDED).drop(_VERSION), self._parts(withdrawn, WITHDRAWN).drop(_VERSION))
 
     def _publish(self, version: int, note: dict) -> None:
         self.versions.publish(version, note | {"parts": sorted({*note["added"], *note["withdrawn"]})})

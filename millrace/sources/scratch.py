@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,3 +41,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, so that every later use sees the same rows."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def measured_checkpoint(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A :func:`checkpoint` and, from the same pass, the named ``aggregates`` of its rows.
+
+    They are observed in the stage that writes, where Spark counts a repeated task only once.
+    """
+    measured = Observation()
+    return checkpoint(rows.observe(measured, *aggregates)), measured.get
+
+
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored, measured = measured_checkpoint(rows, F.count("*").alias("rows"))
+    return stored, measured["rows"]

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import share, total
+from millrace.functions.numbers import share
 from millrace.functions.times import day_of
 from millrace.reports.common import anomalous
 from millrace.sources.merge_table import CHANGE, Changes, MergeTable
-from millrace.sources.scratch import checkpoint
 from millrace.streaming.feed import DerivedFeedJob
 
 _KEY = ["reading_date", "machine_id"]
@@ -33,32 +32,36 @@ class DailyAnomalies(DerivedFeedJob):
 
     def derive(self, readings: Changes) -> Changes:
         sign, temperature = F.col(CHANGE), F.col("temperature")
-        steps = checkpoint(
-            readings.signed()
-            .dropna(subset=["machine_id", "reading_time"])
-            .groupBy(day_of("reading_time").alias("reading_date"), "machine_id")
-            .agg(
-                F.sum(sign).alias("reading_count"),
-                F.sum(F.when(anomalous(), sign)).alias("anomaly_count"),
-                F.sum(sign * temperature).alias("temperature_sum"),
-                F.sum(F.when(temperature.isNotNull(), sign)).alias("temperature_count"),
-            )
+        steps = readings.signed.dropna(subset=["machine_id", "reading_time"]).select(
+            day_of("reading_time").alias("reading_date"),
+            "machine_id",
+            sign.alias("reading_count"),
+            F.when(anomalous(), sign).alias("anomaly_count"),
+            (sign * temperature).alias("temperature_sum"),
+            F.when(temperature.isNotNull(), sign).alias("temperature_count"),
+            F.lit(False).alias("stored"),
         )
-        before = checkpoint(self.table.matching(steps))
-        after = (
-            before.select(*steps.columns)
-            .unionByName(steps)
+        before = self.table.near(steps).select(*_KEY, *_SUMS, F.lit(True).alias("stored"))
+        days = (
+            before.unionByName(steps)
             .groupBy(*_KEY)
-            .agg(*map(total, _SUMS))
-            .where(F.col("reading_count") > 0)
-            .withColumns(
-                {
-                    "anomaly_pct": share("anomaly_count", "reading_count"),
-                    "avg_temperature": F.try_divide(F.col("temperature_sum").cast("double"), "temperature_count"),
-                }
+            .agg(
+                *(F.expr(f"coalesce(sum({name}) FILTER (WHERE stored), 0) AS old_{name}") for name in _SUMS),
+                *(F.expr(f"coalesce(sum({name}), 0) AS new_{name}") for name in _SUMS),
+                F.bool_or(~F.col("stored")).alias("touched"),
             )
         )
-        return Changes(added=after, withdrawn=before)
+        return Changes.replacing(days.where("touched"), old=_day("old"), new=_day("new"))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("temperature_sum", "temperature_count")
+
+
+def _day(prefix: str) -> Column:
+    """The table's row for the sums whose names start with ``prefix``; null for a day without readings."""
+    readings, anomalies, temperature_sum, temperatures = (F.col(f"{prefix}_{name}").alias(name) for name in _SUMS)
+    rates = (
+        share(anomalies, readings).alias("anomaly_pct"),
+        F.try_divide(temperature_sum.cast("double"), temperatures).alias("avg_temperature"),
+    )
+    return F.when(readings > 0, F.struct(*_KEY, readings, anomalies, temperature_sum, temperatures, *rates))

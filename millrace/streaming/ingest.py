@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.lookup import lookup
-from millrace.sources.merge_table import Changes, MergeTable
-from millrace.sources.scratch import checkpoint
+from millrace.sources.merge_table import CHANGE, WITHDRAWN, Changes, MergeTable
+from millrace.sources.scratch import checkpoint, counted_checkpoint
 from millrace.streaming.feed import FeedJob
 from millrace.tables import SENSOR_READINGS, SEQUENCE
 from millrace.warehouse.deliveries import first_version_changes
@@ -27,26 +27,33 @@ class SensorIngest(FeedJob):
         key, schema = [SENSOR_READINGS.id], SENSOR_READINGS.export_schema
         self.readings = MergeTable(spark, f"{self.folder}/readings", key, schema)
         self.quarantine = MergeTable(spark, f"{self.folder}/quarantine", key, f"{schema}, {REASON} string")
-        self._machines = checkpoint(machines.select("machine_id").distinct().withColumn("known", F.lit(True)))
-        self._machine_count = self._machines.count()
+        known = machines.select("machine_id").distinct().withColumn("known", F.lit(True))
+        self._machines, self._machine_count = counted_checkpoint(known)
 
     def apply(self, batch: DataFrame) -> None:
+        stored = self.readings.near(batch).unionByName(self.quarantine.near(batch), allowMissingColumns=True)
+        changes = checkpoint(self._judged(first_version_changes(stored, batch, SENSOR_READINGS.id).signed, batch))
         # The two commits need not be one: a repeated batch completes whichever is missing.
-        added, withdrawn = first_version_changes(batch, SENSOR_READINGS.id, self._stored)
-        changes = Changes(checkpoint(self._judged(added)), withdrawn)
-        self.readings.commit(changes.where(F.col(REASON).isNull()))
-        self.quarantine.commit(changes.where(F.col(REASON).isNotNull()))
+        self.readings.commit(Changes(changes.where(F.col(REASON).isNull())))
+        self.quarantine.commit(Changes(changes.where(F.col(REASON).isNotNull())))
 
     def read(self) -> DataFrame:
         """Both tables together; ``reject_reason`` is null for the accepted readings."""
         return self.readings.read().unionByName(self.quarantine.read(), allowMissingColumns=True).drop(SEQUENCE)
 
-    def _stored(self, keys: DataFrame) -> DataFrame:
-        return self.readings.matching(keys).unionByName(self.quarantine.matching(keys), allowMissingColumns=True)
-
-    def _judged(self, readings: DataFrame) -> DataFrame:
+    def _judged(self, changes: DataFrame, batch: DataFrame) -> DataFrame:
+        """Give the added rows their reason. A withdrawn row keeps the one that it was stored under."""
         placed = lookup(
-            readings, self._machines, ["machine_id"], row_id=SENSOR_READINGS.id, dimension_rows=self._machine_count
+            changes,
+            self._machines,
+            ["machine_id"],
+            row_id=SENSOR_READINGS.id,
+            dimension_rows=self._machine_count,
+            keys_like=batch,
+        )
+        reason = (
+            F.when(F.col(CHANGE) == WITHDRAWN, F.col(REASON))
+            .when(F.col("reading_time").isNull(), "no_time")
+            .when(F.col("known").isNull(), "unknown_machine")
         )
-        reason = F.when(F.col("reading_time").isNull(), "no_time").when(F.col("known").isNull(), "unknown_machine")
-        return placed.select(*readings.columns, reason.alias(REASON)).fillna({"is_anomaly": 0})
+        return placed.withColumn(REASON, reason).drop("known").fillna({"is_anomaly": 0})

@@ -10,7 +10,7 @@ from millrace.operators.frames import stacked
 from millrace.operators.lookup import lookup
 from millrace.reports.common import anomalous, stability_status
 from millrace.sources.merge_table import ADDED, CHANGE, Changes, MergeTable
-from millrace.sources.scratch import checkpoint
+from millrace.sources.scratch import measured_checkpoint
 from millrace.streaming.feed import DerivedFeedJob
 
 _READING = ("reading_id", "reading_time", "temperature", "vibration")
@@ -33,32 +33,37 @@ class LatestState(DerivedFeedJob):
 
     def derive(self, readings: Changes) -> Changes:
         sign = F.col(CHANGE)
-        steps = checkpoint(_per_machine(_contributions(readings.signed(), sign == ADDED, sign)))
+        steps = _contributions(readings.signed, sign == ADDED, sign)
         overruled = readings.withdrawn.select(F.col("reading_id").alias("last_reading_id"), F.lit(True).alias("stale"))
-        before = checkpoint(self.table.matching(steps).join(overruled, "last_reading_id", "left"))
-        stored = F.struct(*(F.col(f"last_{name}").alias(name) for name in _READING))
+        before, found = measured_checkpoint(
+            self.table.near(steps).join(overruled, "last_reading_id", "left"), F.count("stale").alias("stale")
+        )
+        stored_newest = F.struct(*(F.col(f"last_{name}").alias(name) for name in _READING))
         parts = [
             steps,
             before.select(
-                "machine_id", F.when(F.col("stale").isNull(), stored).alias("newest"), "reading_count", "anomaly_count"
+                "machine_id",
+                F.when(F.col("stale").isNull(), stored_newest).alias("newest"),
+                "reading_count",
+                "anomaly_count",
+                F.struct(*self.table.schema.names).alias("old"),
             ),
         ]
-        stale = before.where("stale").select("machine_id")
-        if stale_count := stale.count():
+        if found["stale"]:
+            stale = before.where("stale").select("machine_id")
             history = lookup(
-                self.ledger.read(), stale, ["machine_id"], row_id="reading_id", how="semi", dimension_rows=stale_count
+                self.ledger.read(), stale, ["machine_id"], row_id="reading_id", how="semi", dimension_rows=found["stale"]
             )
             parts.append(_contributions(history, F.lit(True), F.lit(0)))
 
-        after = _per_machine(stacked(parts)).where(F.col("reading_count") > 0)
-        described = after.select(
+        new = F.struct(
             "machine_id",
             *(F.col("newest")[name].alias(f"last_{name}") for name in _READING),
             "reading_count",
             "anomaly_count",
             stability_status(share("anomaly_count", "reading_count")).alias("stability_status"),
         )
-        return Changes(added=described, withdrawn=before)
+        return Changes.replacing(_touched_machines(parts), old=F.col("old"), new=F.when(F.col("reading_count") > 0, new))
 
 
 def _contributions(readings: DataFrame, may_be_newest: Column, weight: Column) -> DataFrame:
@@ -68,12 +73,23 @@ def _contributions(readings: DataFrame, may_be_newest: Column, weight: Column) -
         F.when(may_be_newest, F.struct(*_READING)).alias("newest"),
         weight.alias("reading_count"),
         F.when(anomalous(), weight).alias("anomaly_count"),
+        F.lit(None).alias("old"),
     )
 
 
-def _per_machine(contributions: DataFrame) -> DataFrame:
-    newest = F.col("newest")
+def _touched_machines(contributions: list[DataFrame]) -> DataFrame:
+    """The machines to which more than their stored row contributes, each beside that ``old`` row."""
+    newest, old = F.col("newest"), F.col("old")
     recency = F.when(newest.isNotNull(), F.struct(newest["reading_time"], F.bitwise_not(newest["reading_id"])))
-    return contributions.groupBy("machine_id").agg(
-        F.max_by(newest, recency).alias("newest"), total("reading_count"), total("anomaly_count")
+    return (
+        stacked(contributions)
+        .groupBy("machine_id")
+        .agg(
+            F.max_by(newest, recency).alias("newest"),
+            total("reading_count"),
+            total("anomaly_count"),
+            F.first(old, ignorenulls=True).alias("old"),
+            F.bool_or(old.isNull()).alias("touched"),
+        )
+        .where("touched")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import zero_filled
-from millrace.operators.versions import first_versions
+from millrace.operators.versions import whole_first_versions
 from millrace.sources.exports import open_export
 from millrace.sources.plant import open_plant
 from millrace.sources.scratch import checkpoint
@@ -38,7 +38,7 @@ def purchase_order_total_backfill(
 
     Orders are booked at list prices, so their totals are seldom what their lines add up to.
     """
-    orders = first_versions(open_export(spark, raw_folder, PURCHASE_ORDERS).rows, PURCHASE_ORDERS.id)
+    orders = whole_first_versions(open_export(spark, raw_folder, PURCHASE_ORDERS).rows, PURCHASE_ORDERS.id)
     lines = open_plant(spark, raw_folder).records(
         "purchase_order_lines", "purchase_order_id", "quantity_ordered", "unit_price"
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import start_of
 from millrace.operators.frames import summary_frame
 from millrace.operators.lookup import LookupLimits, lookup
-from millrace.operators.versions import first_versions
+from millrace.operators.versions import whole_first_versions
 from millrace.quality.rules import bound_by, check_rules, length_rules, required_rules
 from millrace.session import job_pool, run_each
 from millrace.sources.exports import Export, open_export, value_of
@@ -85,7 +85,7 @@ def _screen(
     export: Export, warehouse: TableStore, snapshot: date, others: Mapping[str, Future], limits: LookupLimits
 ) -> _Screened:
     table = export.table
-    offered = first_versions(export.rows, table.id)
+    offered = whole_first_versions(export.rows, table.id)
     judged = _with_row_verdict(table, offered, snapshot)
     for field in table.foreign_keys:
         parent = others[field.parent.table].result().accepted

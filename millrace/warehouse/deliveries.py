@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.versions import first_versions
 from millrace.sources.merge_table import Changes, MergeTable
-from millrace.sources.scratch import checkpoint
 from millrace.tables import SEQUENCE, Table
 
 
@@ -25,23 +21,22 @@ def merge_delivery(stored: MergeTable, delivery: DataFrame) -> None:
     rows again changes nothing, so a merge that was stopped is simply run again.
     """
     (key,) = stored.key
-    stored.commit(first_version_changes(delivery.select(*stored.schema.names), key, stored.matching))
+    stored.commit(first_version_changes(stored.near(delivery), delivery.select(*stored.schema.names), key))
 
 
-def first_version_changes(delivery: DataFrame, key: str, matching: Callable[[DataFrame], DataFrame]) -> Changes:
-    """The delivered rows that are new or earlier than the stored ones, and the rows they displace.
+def first_version_changes(stored: DataFrame, delivery: DataFrame, key: str) -> Changes:
+    """The delivered rows that are new or earlier than the ``stored`` ones, and the rows they displace.
 
-    ``matching`` gives the stored rows for a frame of keys. The changes are computed from
-    checkpoints, so they stay the same while the tables behind ``matching`` are being changed.
+    One aggregation both drops the repeats within the delivery and pairs it with the stored rows.
+    Stored columns that the delivery lacks are null in the added rows.
     """
-    arrivals = checkpoint(first_versions(delivery, key))
-    known = checkpoint(matching(arrivals))
-
-    def positions(rows: DataFrame) -> DataFrame:
-        return rows.select(F.col(key).alias("_key"), F.col(SEQUENCE).alias("_position"))
-
-    same_id, position, other = F.col(key) == F.col("_key"), F.col(SEQUENCE), F.col("_position")
-    return Changes(
-        added=arrivals.join(positions(known), same_id & (other <= position), "anti"),
-        withdrawn=known.join(positions(arrivals), same_id & (other < position), "semi"),
+    rows = stored.withColumn("_stored", F.lit(True)).unionByName(
+        delivery.withColumn("_stored", F.lit(False)), allowMissingColumns=True
+    )
+    row, is_stored = F.struct(*stored.columns), F.col("_stored")
+    pairs = rows.groupBy(key).agg(
+        F.min_by(row, F.when(is_stored, F.col(SEQUENCE))).alias("old"),
+        F.min_by(row, F.when(~is_stored, F.col(SEQUENCE))).alias("new"),
     )
+    old, new = F.col("old"), F.col("new")
+    return Changes.replacing(pairs.where(old.isNull() | (new[SEQUENCE] < old[SEQUENCE])), old, new)

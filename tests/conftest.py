@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from millrace.session import build_session
+from millrace.sources import merge_table, scratch
 from tests.awkward import awkward_tables
 from tests.support import PlantUnderTest, spread_out, write_exports
 
@@ -13,12 +14,13 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Plant times have no zone, so no result may notice a zone with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get(scratch.CHECKPOINT_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
@@ -29,6 +31,18 @@ def many_partitions(spark):
         yield
 
 
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Search merge tables for the rows that are wanted, as is otherwise only done in large ones."""
+    monkeypatch.setattr(merge_table, "SEARCH_FROM_BYTES", 0)
+
+
+@pytest.fixture(params=["small", "large"])
+def tables_of_any_size(request):
+    if request.param == "large":
+        request.getfixturevalue("large_tables")
+
+
 @pytest.fixture(scope="session")
 def sample_plant():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

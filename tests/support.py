@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.operators.frames import summary_frame
+from millrace.operators.ordered import RANGE_ROWS_SETTING
 from millrace.session import job_pool
 from millrace.tables import SEQUENCE, TABLES
 
@@ -30,19 +31,23 @@ class PlantUnderTest(NamedTuple):
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def spread_out(spark: SparkSession, spread: bool = True):
-    """Keep Spark from merging small partitions, so that small data is spread out like large data."""
-    return configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": str(not spread).lower()})
+    """Spread small data out like large data: in many partitions, and in many ranges when it is ordered."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", RANGE_ROWS_SETTING: "12"}
+    return configured(spark, settings if spread else {})
 
 
 def results_of(spark: SparkSession, plant: PlantUnderTest, jobs: Mapping[str, Callable]) -> dict[str, Future]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.operators import ordered
 from millrace.operators.intervals import totals_in_intervals
 from millrace.operators.lookup import LookupLimits, lookup
+from millrace.operators.ordered import RANGE_ROWS_SETTING, Ranking
 from millrace.operators.quantiles import describe, medians
 from millrace.operators.splitting import with_holdout
 from millrace.operators.versions import counted_first_versions, first_versions
@@ -43,18 +44,30 @@ def test_ranks_over_all_rows(spark, size, descending):
             "q": F.ntile(4).over(by_row),
         }
     )
-    names = {"rank": "r", "dense_rank": "d", "position": "p", "quartile": "q"}
-    assert_same_frames(ordered.with_ranks(rows, "value", ties=["id"], descending=descending, **names), expected)
+    ranking = Ranking("value", descending=descending, rank="r", dense_rank="d", position="p", quartile="q")
+    assert_same_frames(ordered.with_ranks(rows, ranking, ties=["id"]), expected)
 
 
-@pytest.mark.parametrize("partitions", ["1", "5", "41"])
-def test_sequences_within_groups(spark, partitions):
-    rows = frame(spark, lopsided(300, seed=int(partitions)), SCHEMA)
+def test_several_rankings_do_not_disturb_each_other(spark):
+    rows = frame(spark, lopsided(300), SCHEMA).withColumn("other", F.col("id") % 11 / -2)
+    expected = rows.withColumns(
+        {
+            "a": F.dense_rank().over(Window.orderBy(F.desc_nulls_last("value"))).cast("bigint"),
+            "b": F.rank().over(Window.orderBy("other")).cast("bigint"),
+        }
+    )
+    rankings = Ranking("value", dense_rank="a"), Ranking("other", descending=False, rank="b")
+    assert_same_frames(ordered.with_ranks(rows, *rankings, ties=["id"]), expected)
+
+
+@pytest.mark.parametrize("range_rows", ["1", "7", "60", "300"])
+def test_sequences_within_groups(spark, range_rows):
+    rows = frame(spark, lopsided(300, seed=int(range_rows)), SCHEMA)
     group = Window.partitionBy("grp")
     by_value, by_row = group.orderBy(F.desc_nulls_last("value")), group.orderBy("value", "id")
-    with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+    with configured(spark, {RANGE_ROWS_SETTING: range_rows}):
         assert_same_frames(
-            ordered.with_ranks(rows, "value", ties=["id"], within=["grp"], rank="r", dense_rank="d"),
+            ordered.with_ranks(rows, Ranking("value", rank="r", dense_rank="d"), ties=["id"], within=["grp"]),
             rows.withColumns(
                 {"r": F.rank().over(by_value).cast("bigint"), "d": F.dense_rank().over(by_value).cast("bigint")}
             ),
@@ -71,7 +84,7 @@ def test_sequences_within_groups(spark, partitions):
 
 def test_one_group_with_one_value_is_still_spread_over_tasks(spark):
     rows = spark.range(8000).withColumns({"grp": F.lit("hot"), "value": F.lit(5)})
-    ranked = ordered.with_ranks(rows, "value", ties=["id"], within=["grp"], rank="r", position="p")
+    ranked = ordered.with_ranks(rows, Ranking("value", rank="r", position="p"), ties=["id"], within=["grp"])
     assert ranked.agg(F.max("r"), F.max("p"), F.count_distinct("p")).first() == (1, 8000, 8000)
     per_task = ranked.groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 8000 * 0.6

@@ -128,32 +128,39 @@ def test_a_version_is_published_only_once(spark, tmp_path):
         draft.publish()
 
 
-def test_merge_table_follows_a_dictionary_through_commits_and_compaction(spark, tmp_path):
+def test_merge_table_follows_a_dictionary_through_commits_and_compaction(spark, tmp_path, large_tables):
     schema = "k bigint, v string"
     table, model = MergeTable(spark, str(tmp_path), ["k"], schema, max_parts=2), {}
     far = 2**62
     for step, (put, drop) in enumerate([([1, 2, -far, far], []), ([2, 3], [1]), ([], []), ([1], [far]), ([2], [3])], 1):
-        withdrawn = table.matching(frame(spark, [(key,) for key in (*put, *drop)], "k bigint"))
+        withdrawn = table.near(frame(spark, [(key,) for key in (*put, *drop)], "k bigint"))
         added = {key: f"step {step}" for key in put}
-        table.commit(Changes(frame(spark, added.items(), schema), withdrawn), bookmark=step)
+        table.commit(Changes.of(frame(spark, added.items(), schema), withdrawn), bookmark=step)
         model = {key: value for key, value in model.items() if key not in drop} | added
         assert sorted(table.read().collect()) == sorted(model.items())
         assert table.bookmark() == step
 
     commits = table.commits_after(0)
     assert len(commits) == 5 < len(table.versions.published())
-    assert sorted(table.changes(commits[-1]).signed().collect()) == [(2, "step 2", -1), (2, "step 5", 1), (3, "step 2", -1)]
+    assert sorted(table.changes(commits[-1]).signed.collect()) == [(2, "step 2", -1), (2, "step 5", 1), (3, "step 2", -1)]
     table.compact()
     assert sorted(table.read().collect()) == sorted(model.items())
     assert len(table.versions.superseded()) == len(table.versions.written()) - 1
 
 
-def test_checkpoints_go_to_the_configured_folder(spark):
-    folder = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
-    before = len(list(folder.glob("*/rdd-*")))
-    scratch.checkpoint(spark.range(3))
-    assert len(list(folder.glob("*/rdd-*"))) == before + 1
-    assert Path(scratch.scratch_folder(spark, "any")).parent == folder
+def test_checkpoints_and_scratch_go_to_the_shared_folder(spark):
+    folder = Path(scratch.shared_folder(spark).removeprefix("file:"))
+    before = len(list(folder.rglob("rdd-*")))
+    assert scratch.counted_checkpoint(spark.range(3))[1] == 3
+    assert len(list(folder.rglob("rdd-*"))) == before + 1
+    assert Path(scratch.scratch_folder(spark, "any").removeprefix("file:")).parent == folder
+
+
+def test_the_shared_folder_is_the_one_that_the_cluster_names():
+    used = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=used.append)
+    session = SimpleNamespace(sparkContext=context, conf={scratch.CHECKPOINT_SETTING: "hdfs:///shared"})
+    assert [scratch.shared_folder(session)] == used == ["hdfs:///shared"]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

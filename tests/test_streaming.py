@@ -44,6 +44,7 @@ def feed_with_a_crash(new_job, plant: str, inbox: Path, monkeypatch, crashing_ta
     return job
 
 
+@pytest.mark.usefixtures("tables_of_any_size")
 def test_ingest(spark, awkward_plant, tmp_path, monkeypatch):
     def new_job():
         return SensorIngest(spark, str(tmp_path / "state"), open_export(spark, awkward_plant, MACHINES).rows)
@@ -62,6 +63,7 @@ def test_ingest(spark, awkward_plant, tmp_path, monkeypatch):
     ],
     ids=["daily", "latest"],
 )
+@pytest.mark.usefixtures("tables_of_any_size")
 def test_aggregates(spark, awkward_plant, tmp_path, monkeypatch, job_class, table, sql):
     job = feed_with_a_crash(
         lambda: job_class(spark, str(tmp_path / "state")), awkward_plant, tmp_path / "inbox", monkeypatch, table

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.cleaning.single_tables import process_table
+from millrace.functions import fragments_sql as q
 from millrace.operators.lookup import LookupLimits
 from millrace.session import run_each
 from millrace.sources.csv import ExportError
@@ -19,7 +20,6 @@ from millrace.warehouse.checked_load import warehouse_checked_load
 from millrace.warehouse.deliveries import delivered_table, merge_delivery
 from millrace.warehouse.layout import open_warehouse, superseded_folders
 from millrace.warehouse.load import Mode, discover, load_tables, load_warehouse
-from millrace.functions import fragments_sql as q
 from tests.support import assert_matches_sql, assert_same_frames, by_key, query, spread_out
 
 
@@ -122,6 +122,7 @@ def test_backfill_agrees_with_plain_sql_and_is_stable(spark, any_plant, tmp_path
 
 
 @pytest.mark.parametrize("seed", [1, 2])
+@pytest.mark.usefixtures("tables_of_any_size")
 def test_deliveries_may_come_in_any_order_twice_or_stopped(spark, awkward_plant, tmp_path, monkeypatch, seed):
     logs = open_export(spark, awkward_plant, PRODUCTION_LOGS).rows
     parts = [logs.where(F.pmod(F.xxhash64("export_seq", F.lit(seed)), 3) == part) for part in (0, 1, 2, 0, 3)]

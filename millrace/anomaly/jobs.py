@@ -85,6 +85,7 @@ def anomaly_model_scoring(
     if model_folder is None:
         model_folder = scratch_folder(spark, "model")
         anomaly_model_training(spark, source, model_folder)
-    readings = open_plant(spark, source).records("sensor_readings", "machine_id", "reading_time", LABEL, *MEASURES)
-    scored = classifier.with_scores(classifier.load(spark, model_folder), readings).drop(*MEASURES)
-    return TableStore.at(spark, output_folder, "scores").write(SCORED_TABLE, scored)
+    plant = open_plant(spark, source)
+    readings = plant.records("sensor_readings", "machine_id", "reading_time", LABEL, *MEASURES)
+    scored = classifier.with_scores(classifier.load(spark, model_folder), readings, plant.rows("sensor_readings"))
+    return TableStore.at(spark, output_folder, "scores").write(SCORED_TABLE, scored.drop(*MEASURES))

@@ -18,21 +18,24 @@ from millrace.tables import MEASURES, SENSOR_READINGS
 
 LABEL = "is_anomaly"
 
-# An estimated quantile is off by at most one in this many ranks.
-QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size is off by less than 0.04% in rank in 99 of 100 cases.
+SKETCH_SIZE = 8_192
+
+# The sketches of all input tasks are merged in this many groups before they meet in one task.
+SKETCH_GROUPS = 256
 
 
 def _feed(spark: SparkSession, raw_folder: str) -> DataFrame:
     return open_export(spark, raw_folder, SENSOR_READINGS).rows
 
 
-def _per_measure(feed: DataFrame, figures: Callable[[Column], dict[str, Column]]) -> DataFrame:
-    """One row of aggregate ``figures`` for each measure, from a single scan."""
-    rows = (
+def _per_measure(rows: DataFrame, figures: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """One row of aggregate ``figures`` for each measure's column, from a single scan."""
+    each_measure = (
         F.struct(F.lit(name).alias("measure_name"), *(v.alias(k) for k, v in figures(F.col(name)).items()))
         for name in MEASURES
     )
-    return feed.agg(F.array(*rows).alias("measures")).select(F.inline("measures"))
+    return rows.agg(F.array(*each_measure).alias("measures")).select(F.inline("measures"))
 
 
 def sensor_profile(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -44,14 +47,21 @@ def sensor_profile(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 
 def sensor_quartiles_approx(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """Estimated quartiles of each measure: one scan and no shuffle of values, for very large feeds."""
-
-    def figures(measure: Column) -> dict[str, Column]:
-        estimates = F.percentile_approx(measure.cast("double"), list(QUARTILES.values()), QUANTILE_ACCURACY)
-        return {"value_count": F.count(measure), "estimates": estimates}
+    """Estimated quartiles of each measure: one scan and no shuffle of values, for very large feeds.
 
-    quartiles = (F.col("estimates")[index].alias(name) for index, name in enumerate(QUARTILES))
-    return _per_measure(_feed(spark, raw_folder), figures).select("measure_name", "value_count", *quartiles)
+    The sketches are randomized, so two runs may differ within their error.
+    """
+    groups = _feed(spark, raw_folder).withColumn("group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("group")
+    sketches = groups.agg(
+        *(F.kll_sketch_agg_double(F.col(name).cast("double"), SKETCH_SIZE).alias(name) for name in MEASURES)
+    )
+    merged = _per_measure(sketches, lambda sketch: {"sketch": F.kll_merge_agg_double(sketch, SKETCH_SIZE)})
+    count = F.kll_sketch_get_n_double("sketch")
+    quartiles = (
+        F.when(count > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(q))).alias(name)
+        for name, q in QUARTILES.items()
+    )
+    return merged.select("measure_name", count.alias("value_count"), *quartiles)
 
 
 def sensor_label_correlation(spark: SparkSession, raw_folder: str) -> DataFrame:

@@ -54,10 +54,12 @@ def share(part: Column | str, whole: Column | str) -> Column:
 
 def _quotient(numerator: Column | str, denominator: Column | str, type_: str, shift: int) -> Column:
     digits = int(type_.rstrip(")").split(",")[1]) + 1
+    # In millionths both are whole numbers. Dividing bigints, where they fit, is many times faster.
     scaled = column(numerator).cast(_OPERAND) * 10 ** (digits + shift)
     divisor = column(denominator).cast(_OPERAND)
-    cut_off = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
-    return (cut_off.cast("decimal(28,0)") * Decimal(1).scaleb(-digits)).cast(type_)
+    small = whole_quotient(*(F.try_multiply(value, F.lit(10**6)).try_cast("bigint") for value in (scaled, divisor)))
+    large = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor).cast("decimal(28,0)")
+    return (F.coalesce(small, large) * Decimal(1).scaleb(-digits)).cast(type_)
 
 
 def whole_quotient(numerator: Column | str, denominator: Column | str) -> Column:

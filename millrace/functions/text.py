@@ -41,28 +41,25 @@ def without_markers(name: str) -> Column:
 
 def typed_number(name: str) -> Column:
     """The plain decimal number in the text column ``name`` as a double, else null."""
-    text = F.col(name)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.expr(f"CASE WHEN `{name}` RLIKE r'{NUMBER_PATTERN}' THEN try_cast(`{name}` AS double) END")
 
 
 def typed_time(name: str) -> Column:
     """The ISO date or date and time in the text column ``name``, else null."""
-    text = F.col(name)
-    year = F.substring(F.ltrim(text), 1, 4)
-    plausible = text.rlike(TIME_PATTERN) & year.between(str(FIRST_YEAR), str(LAST_YEAR))
-    return F.when(plausible, text.try_cast("timestamp_ntz"))
+    year = f"substring(ltrim(`{name}`), 1, 4)"
+    plausible = f"`{name}` RLIKE r'{TIME_PATTERN}' AND {year} >= '{FIRST_YEAR}' AND {year} <= '{LAST_YEAR}'"
+    return F.expr(f"CASE WHEN {plausible} THEN try_cast(`{name}` AS timestamp_ntz) END")
 
 
 def exported_value(name: str, type_: str) -> Column:
     """The machine-written CSV field ``name`` as a value of ``type_``, or null if it is not one."""
-    text = F.col(name)
     if type_ in ("int", "bigint"):
         # Tools without nullable integers write 12 as 12.0 in a column that has gaps.
-        return F.coalesce(
-            text.try_cast(type_), F.regexp_replace(text, r"\.0+ *\z", "").try_cast(type_)
-        )
+        without_fraction = rf"regexp_replace(`{name}`, r'\.0+ *\z', '')"
+        return F.expr(f"coalesce(try_cast(`{name}` AS {type_}), try_cast({without_fraction} AS {type_}))")
     if type_ in ("date", "timestamp_ntz"):
         # A bare cast would take '2024' for New Year's Day.
-        whole_date = text.rlike(r"\A *\d{4}-\d\d-\d\d")
-        return F.when(whole_date, text.try_cast("timestamp_ntz").cast(type_))
-    return without_markers(name).try_cast(type_)
+        whole_date = rf"`{name}` RLIKE r'\A *\d{{4}}-\d\d-\d\d'"
+        return F.expr(f"CASE WHEN {whole_date} THEN CAST(try_cast(`{name}` AS timestamp_ntz) AS {type_}) END")
+    # No marker reads as a decimal, whereas 'NaN' does as a double.
+    return (F.col(name) if type_.startswith("decimal") else without_markers(name)).try_cast(type_)

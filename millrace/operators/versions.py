@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.tables import SEQUENCE
 
 
-def first_versions(rows: DataFrame, key: str) -> DataFrame:
+def first_versions(rows: DataFrame, *key: str) -> DataFrame:
     """For each ``key``, the row with the lowest export position.
 
     This is an aggregation rather than a window: each input task reduces the copies it holds, so
@@ -16,8 +16,8 @@ def first_versions(rows: DataFrame, key: str) -> DataFrame:
     are chosen one by one, so those that a later step does not use are neither read nor shuffled.
     """
     # Rows that tie on the position are copies, so the columns cannot come from different rows.
-    earliest = (F.expr(f"min_by(`{name}`, {SEQUENCE}) AS `{name}`") for name in rows.columns if name != key)
-    return rows.groupBy(key).agg(*earliest)
+    earliest = (F.expr(f"min_by(`{name}`, {SEQUENCE}) AS `{name}`") for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*earliest)
 
 
 def whole_first_versions(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

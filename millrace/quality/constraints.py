@@ -13,41 +13,47 @@ from pyspark.sql import functions as F
 
 from millrace.operators.frames import stacked, summary_frame
 from millrace.operators.versions import first_versions
-from millrace.quality.rules import RowRule, bound_by, check_rules, length_rules, required_rules
+from millrace.quality.rules import RowRule, bound_by, check_rules, default_rules, length_rules, required_rules
 from millrace.sources.exports import open_export
-from millrace.tables import SEQUENCE, TABLES, Computed, Parent, Table, Unique
+from millrace.tables import SEQUENCE, TABLES, Parent, Table, Unique
 
+# A row's verdict on each rule of its table takes two bits of one bigint.
+_BROKEN, _UNDECIDED = 1, 2
+_MAX_RULES = 31
 
-def _first(spark: SparkSession, raw_folder: str, table: Table, *columns: Column | str) -> DataFrame:
-    """Each ``id`` with ``columns``, worked out before the shuffle so that little goes through it."""
-    values = open_export(spark, raw_folder, table).values
-    return first_versions(values.select(F.col(table.id).alias("id"), *columns, SEQUENCE), "id")
+
+def _versions(spark: SparkSession, raw_folder: str, table: Table, *columns: Column | str) -> DataFrame:
+    """Every exported row as its ``id``, ``columns`` and position, so that little has to be shuffled."""
+    return open_export(spark, raw_folder, table).values.select(F.col(table.id).alias("id"), *columns, SEQUENCE)
+
+
+def _label(number: str, labels: list[str], alias: str) -> Column:
+    """Tables and rules go through the shuffles as numbers, and get their names afterwards."""
+    return F.get(F.lit(labels), F.col(number)).alias(alias)
 
 
 def dq_primary_keys(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Ids that were exported more than once. One version means plain repeats, more a conflict."""
 
-    def repeated(table: Table) -> DataFrame:
+    def distinct_rows(number: int, table: Table) -> DataFrame:
         versions = (
             open_export(spark, raw_folder, table)
             .rows.groupBy(*table.columns)
             .agg(F.count("*").alias("copies"), F.min(SEQUENCE).alias("first"), F.max(SEQUENCE).alias("last"))
         )
-        return versions.select(
-            F.lit(table.name).alias("table_name"), F.col(table.id).alias("id_value"), "copies", "first", "last"
-        )
+        return versions.selectExpr(f"{number} AS source", f"{table.id} AS id_value", "copies", "first", "last")
 
-    return (
-        stacked(map(repeated, TABLES.values()))
-        .groupBy("table_name", "id_value")
+    ids = (
+        stacked(distinct_rows(number, table) for number, table in enumerate(TABLES.values()))
+        .groupBy("source", "id_value")
         .agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("version_count"),
             F.min("first").alias("first_export_seq"),
             F.max("last").alias("last_export_seq"),
         )
-        .where(F.col("row_count") > 1)
     )
+    return ids.where(F.col("row_count") > 1).select(_label("source", list(TABLES), "table_name"), *ids.columns[1:])
 
 
 def dq_unique_values(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -55,20 +61,24 @@ def dq_unique_values(spark: SparkSession, raw_folder: str) -> DataFrame:
 
     As in a SQL Server unique index, all absent values are one value. A pair is shown as ``a:b``.
     """
+    rules = [(table, rule) for table in TABLES.values() for rule in table.unique]
 
-    def claims(table: Table, rule: Unique) -> DataFrame:
+    def claims(number: int, table: Table, rule: Unique) -> DataFrame:
         parts = [F.col(name).cast("string") for name in rule.columns]
         value = parts[0] if len(parts) == 1 else F.concat_ws(":", *(F.coalesce(p, F.lit("")) for p in parts))
-        records = _first(spark, raw_folder, table, value.alias("shared_value"), bound_by(rule).alias("bound"))
-        return records.where("bound").select(
-            F.lit(table.name).alias("table_name"), F.lit(rule.name).alias("rule_name"), "shared_value", "id"
-        )
+        columns = F.lit(number).alias("rule"), value.alias("shared_value"), bound_by(rule).alias("bound")
+        return _versions(spark, raw_folder, table, *columns)
 
-    return (
-        stacked(claims(table, rule) for table in TABLES.values() for rule in table.unique)
-        .groupBy("table_name", "rule_name", "shared_value")
+    values = (
+        first_versions(stacked(claims(number, *rule) for number, rule in enumerate(rules)), "id", "rule")
+        .where("bound")
+        .groupBy("rule", "shared_value")
         .agg(F.count("*").alias("id_count"), F.min("id").alias("lowest_id"), F.max("id").alias("highest_id"))
-        .where(F.col("id_count") > 1)
+    )
+    return values.where(F.col("id_count") > 1).select(
+        _label("rule", [table.name for table, _ in rules], "table_name"),
+        _label("rule", [rule.name for _, rule in rules], "rule_name"),
+        *values.columns[1:],
     )
 
 
@@ -95,12 +105,12 @@ def dq_foreign_keys(spark: SparkSession, raw_folder: str) -> DataFrame:
             )
             for field in table.foreign_keys
         )
-        records = _first(spark, raw_folder, table, *(field.name for field in table.foreign_keys))
-        return records.select(F.inline(F.array(*each_key)))
+        versions = _versions(spark, raw_folder, table, *(field.name for field in table.foreign_keys))
+        return first_versions(versions, "id").select(F.inline(F.array(*each_key)))
 
     def parent_ids(parent: Parent) -> DataFrame:
         eligible = F.col("company_role") == parent.role if parent.role else F.lit(True)
-        records = _first(spark, raw_folder, TABLES[parent.table], eligible.alias("found"))
+        records = first_versions(_versions(spark, raw_folder, TABLES[parent.table], eligible.alias("found")), "id")
         target = F.lit(targets.index(parent)).alias("target")
         return records.where("found").select(target, F.col("id").alias("value"), "found")
 
@@ -125,26 +135,48 @@ def dq_foreign_keys(spark: SparkSession, raw_folder: str) -> DataFrame:
 def _row_rule_report(
     spark: SparkSession, raw_folder: str, rules_of: Callable[[Table], list[RowRule]]
 ) -> DataFrame:
-    """One row per rule, from one pass over each table that has any."""
+    """One row per rule, from one scan of each table that has any and one shuffle for them all.
 
-    def findings(table: Table, rules: list[RowRule]) -> DataFrame:
-        flags = [f"broken_{number}" for number in range(len(rules))]
-        records = _first(spark, raw_folder, table, *(r.broken.alias(f) for r, f in zip(rules, flags)))
-        each_rule = (
-            F.struct(
-                F.lit(table.name).alias("table_name"),
-                F.lit(rule.column).alias("column_name"),
-                F.lit(rule.kind).alias("kind"),
-                F.count("*").alias("rows_checked"),
-                (F.count("*") - F.count(flag)).alias("undecided_rows"),
-                F.count_if(flag).alias("violations"),
-                F.min(F.when(F.col(flag), F.col("id"))).alias("first_violating_id"),
-            )
-            for rule, flag in zip(rules, flags)
+    A row is reduced to its verdicts before repeats are dropped. Rows are then counted by their
+    combination of verdicts, and only those combinations are taken apart into single rules.
+    """
+    judged = [(table, rules) for table in TABLES.values() if (rules := rules_of(table))]
+
+    def verdicts(number: int, table: Table, rules: list[RowRule]) -> DataFrame:
+        if len(rules) > _MAX_RULES:
+            raise ValueError(f"{table.name} has more than {_MAX_RULES} rules for one report")
+        each_rule = (f"coalesce(int({r.broken}), {_UNDECIDED}) * {4**place}L" for place, r in enumerate(rules))
+        packed = F.expr(" + ".join(each_rule)).alias("verdicts")
+        return _versions(spark, raw_folder, table, F.lit(number).alias("source"), packed)
+
+    combinations = (
+        first_versions(stacked(verdicts(number, *entry) for number, entry in enumerate(judged)), "id", "source")
+        .groupBy("source", "verdicts")
+        .agg(F.count("*").alias("rows"), F.min("id").alias("id"))
+    )
+    place = F.explode(F.sequence(F.lit(0), F.lit(_MAX_RULES - 1))).alias("place")
+    verdict, rows = F.expr("shiftright(verdicts, 2 * place) & 3"), F.col("rows")
+    findings = (
+        combinations.select("*", place)
+        .groupBy("source", "place")
+        .agg(
+            F.sum(rows).alias("rows_checked"),
+            F.sum(F.when(verdict == _UNDECIDED, rows)).alias("undecided_rows"),
+            F.sum(F.when(verdict == _BROKEN, rows)).alias("violations"),
+            F.min(F.when(verdict == _BROKEN, F.col("id"))).alias("first_violating_id"),
         )
-        return records.agg(F.array(*each_rule).alias("rules")).select(F.inline("rules"))
-
-    return stacked(findings(table, rules) for table in TABLES.values() if (rules := rules_of(table)))
+    )
+    declared = summary_frame(
+        spark,
+        [
+            (number, place, table.name, rule.column, rule.kind)
+            for number, (table, rules) in enumerate(judged)
+            for place, rule in enumerate(rules)
+        ],
+        "source int, place int, table_name string, column_name string, kind string",
+    )
+    report = declared.join(findings, ["source", "place"], "left").drop("source", "place")
+    return report.fillna(0, ["rows_checked", "undecided_rows", "violations"])
 
 
 def dq_check_rules(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -160,13 +192,5 @@ def dq_required_and_lengths(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def dq_default_values(spark: SparkSession, raw_folder: str) -> DataFrame:
     """The rows in which each declared default would stand in for a missing or unreadable value."""
-
-    def default_rules(table: Table) -> list[RowRule]:
-        return [
-            RowRule(f.name, "now" if f.default is Computed.NOW else str(f.default), F.col(f.name).isNull())
-            for f in table.fields
-            if f.default is not None
-        ]
-
     names = {"kind": "default_value", "violations": "defaulted_rows", "first_violating_id": "first_defaulted_id"}
     return _row_rule_report(spark, raw_folder, default_rules).drop("undecided_rows").withColumnsRenamed(names)

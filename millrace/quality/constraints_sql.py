@@ -61,9 +61,9 @@ DQ_CHECK_RULES = _all(
         table,
         field,
         field.check.kind,
-        f"NOT ({field.check.template.format(field.name)})",
+        f"NOT ({field.check.condition(field.name)})",
         "check_kind violations first_violating_id",
-        f"{q.count_where(f'({field.check.template.format(field.name)}) IS NULL')} AS undecided_rows,",
+        f"{q.count_where(f'({field.check.condition(field.name)}) IS NULL')} AS undecided_rows,",
     )
     for table, field in _FIELDS
     if field.check

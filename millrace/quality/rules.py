@@ -7,28 +7,37 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.tables import Table, Unique
+from millrace.tables import Computed, Table, Unique
 
 
 class RowRule(NamedTuple):
-    """``broken`` is true if a row breaks the rule, and null if a value that it needs is absent."""
+    """The SQL ``broken`` is true if a row breaks the rule, and null if a value that it needs is absent."""
 
     column: str
     kind: str
-    broken: Column
+    broken: str
 
 
 def required_rules(table: Table) -> list[RowRule]:
-    return [RowRule(f.name, "required", F.col(f.name).isNull()) for f in table.fields if f.required]
+    return [RowRule(f.name, "required", f"{f.name} IS NULL") for f in table.fields if f.required]
 
 
 def length_rules(table: Table) -> list[RowRule]:
     """Lengths are counted in Unicode code points."""
-    return [RowRule(f.name, "length", F.length(f.name) > f.max_length) for f in table.fields if f.max_length]
+    return [RowRule(f.name, "length", f"length({f.name}) > {f.max_length}") for f in table.fields if f.max_length]
 
 
 def check_rules(table: Table) -> list[RowRule]:
-    return [RowRule(f.name, f.check.kind, ~f.check.holds(f.name)) for f in table.fields if f.check]
+    return [RowRule(f.name, f.check.kind, f"NOT ({f.check.condition(f.name)})") for f in table.fields if f.check]
+
+
+def default_rules(table: Table) -> list[RowRule]:
+    """A column with a default 'breaks' when it needs it. The rule's kind is that default, as text."""
+    return [
+        RowRule(f.name, "now" if f.default is Computed.NOW else str(f.default), f"{f.name} IS NULL")
+        for f in table.fields
+        if f.default is not None
+    ]
 
 
 def bound_by(rule: Unique) -> Column:

@@ -24,6 +24,10 @@ class Plant(ABC):
         """
         return self._records(TABLES[table], columns)
 
+    @abstractmethod
+    def rows(self, table: str) -> DataFrame:
+        """The typed rows of ``table`` with any repeats, for a pass that they cannot harm. It needs no shuffle."""
+
     def customers(self, *columns: Column | str) -> DataFrame:
         """``customer_id``, ``customer_name`` and ``columns`` of every customer."""
         return self._companies(CUSTOMER, "customer", columns)
@@ -49,11 +53,13 @@ class ExportedPlant(Plant):
         self.spark = spark
         self.raw_folder = raw_folder
 
+    def rows(self, table: str) -> DataFrame:
+        rows = open_export(self.spark, self.raw_folder, TABLES[table]).rows
+        typed = {field.name: value_of(field) for field in TABLES[table].fields if field.hand_typed}
+        return rows.withColumns(typed) if typed else rows
+
     def _records(self, table: Table, columns: tuple[Column | str, ...]) -> DataFrame:
-        rows = open_export(self.spark, self.raw_folder, table).rows
-        if typed := {field.name: value_of(field) for field in table.fields if field.hand_typed}:
-            rows = rows.withColumns(typed)
-        return first_versions(rows.select(table.id, *columns, SEQUENCE), table.id).drop(SEQUENCE)
+        return first_versions(self.rows(table.name).select(table.id, *columns, SEQUENCE), table.id).drop(SEQUENCE)
 
 
 class StoredPlant(Plant):
@@ -62,10 +68,12 @@ class StoredPlant(Plant):
     def __init__(self, tables: Mapping[str, DataFrame]):
         self.tables = dict(tables)
 
+    def rows(self, table: str) -> DataFrame:
+        numbers = [field.name for field in TABLES[table].fields if field.hand_typed and not field.is_time]
+        return self.tables[table].withColumns({name: F.col(name).cast("double") for name in numbers})
+
     def _records(self, table: Table, columns: tuple[Column | str, ...]) -> DataFrame:
-        numbers = [field.name for field in table.fields if field.hand_typed and not field.is_time]
-        rows = self.tables[table.name].withColumns({n: F.col(n).cast("double") for n in numbers})
-        return rows.select(table.id, *columns)
+        return self.rows(table.name).select(table.id, *columns)
 
 
 Source = Plant | str

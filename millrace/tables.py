@@ -10,9 +10,6 @@ from dataclasses import dataclass
 from datetime import date
 from enum import Enum
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The day on which ages and delays are measured unless a job is given another one.
 SNAPSHOT_DATE = date(2026, 1, 1)
 
@@ -51,8 +48,8 @@ class Check:
     kind: str
     template: str
 
-    def holds(self, column: str) -> Column:
-        return F.expr(self.template.format(column))
+    def condition(self, column: str) -> str:
+        return self.template.format(column)
 
 
 def bound(comparison: str) -> Check:

@@ -11,7 +11,7 @@ from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from operator import add, or_
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from millrace.operators.versions import whole_first_versions
 from millrace.quality.rules import bound_by, check_rules, length_rules, required_rules
 from millrace.session import job_pool, run_each
 from millrace.sources.exports import Export, open_export, value_of
-from millrace.sources.scratch import checkpoint
+from millrace.sources.scratch import checkpoint, measured_checkpoint
 from millrace.sources.store import Draft, TableStore
 from millrace.tables import SNAPSHOT_DATE, TABLES, Computed, Field, Table
 from millrace.warehouse.layout import QUARANTINE, aligned, record_completed_load
@@ -90,22 +90,23 @@ def _screen(
     for field in table.foreign_keys:
         parent = others[field.parent.table].result().accepted
         judged = _refuse_orphans(judged, table, field, parent, export.rows, limits)
-    judged = checkpoint(judged)
     if table.unique:
-        judged = checkpoint(_refuse_repeated_values(judged, table))
+        judged = _refuse_repeated_values(checkpoint(judged), table)
 
     passed = F.col(REASON).isNull()
+    judged, counts = measured_checkpoint(
+        judged,
+        F.count("*").alias("offered"),
+        *(F.count_if(F.col(REASON) == reason).alias(reason) for reason in REASONS),
+        F.sum(F.when(passed, F.col(_DEFAULTS))).alias("defaults"),
+    )
     accepted = warehouse.draft(table.name, aligned(table, judged.where(passed).select(*_values(table, snapshot))))
     refused = warehouse.draft(f"{QUARANTINE}/{table.name}", judged.where(~passed).drop(_DEFAULTS))
-    *refusals, defaults = judged.agg(
-        F.count("*"),
-        *(F.count_if(F.col(REASON) == reason) for reason in REASONS),
-        F.zeroifnull(F.sum(F.when(passed, F.col(_DEFAULTS)))),
-    ).collect()[0]
     loaded = accepted.rows.count()
-    if loaded + refused.rows_sent != refusals[0]:
-        raise LoadError(f"{table.name}: loaded and refused rows do not add up to the {refusals[0]} offered")
-    return _Screened(accepted, refused, (*refusals, loaded, defaults))
+    if loaded + refused.rows_sent != counts["offered"]:
+        raise LoadError(f"{table.name}: loaded and refused rows do not add up to the {counts['offered']} offered")
+    refusals = (counts[reason] for reason in REASONS)
+    return _Screened(accepted, refused, (counts["offered"], *refusals, loaded, counts["defaults"] or 0))
 
 
 def _values(table: Table, snapshot: date) -> list[Column]:
@@ -124,7 +125,7 @@ def _with_row_verdict(table: Table, rows: DataFrame, snapshot: date) -> DataFram
     """The exported rows with the defaults they need and the first row-level rule they break."""
     absent = (value_of(field).isNull().cast("int") for field in table.fields if field.default is not None)
     kinds = zip(REASONS, (required_rules(table), length_rules(table), check_rules(table)))
-    verdicts = (F.when(reduce(or_, (rule.broken for rule in rules)), reason) for reason, rules in kinds if rules)
+    verdicts = (F.when(F.expr(" OR ".join(rule.broken for rule in rules)), reason) for reason, rules in kinds if rules)
     return rows.select(
         F.struct(*rows.columns).alias("exported"), reduce(add, absent).alias(_DEFAULTS), *_values(table, snapshot)
     ).select("exported.*", _DEFAULTS, F.coalesce(*verdicts).alias(REASON))

@@ -39,7 +39,7 @@ def _judged(table: Table) -> str:
         SELECT *, CASE
             WHEN {any_of(f"{f.name} IS NULL" for f in fields if f.required)} THEN 'bad_required'
             WHEN {any_of(f"length({f.name}) > {f.max_length}" for f in fields if f.max_length)} THEN 'bad_length'
-            WHEN {any_of(f"NOT ({f.check.template.format(f.name)})" for f in fields if f.check)} THEN 'bad_check'
+            WHEN {any_of(f"NOT ({f.check.condition(f.name)})" for f in fields if f.check)} THEN 'bad_check'
             WHEN {any_of(map(_orphaned, table.foreign_keys))} THEN 'bad_reference' END AS fault
         FROM (SELECT {", ".join(map(_defaulted, fields))}, {defaults} AS defaults FROM {q.first_values(table)})))"""
 

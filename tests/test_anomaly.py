@@ -2,14 +2,25 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from millrace.anomaly import classifier, jobs, profile, profile_sql
 from millrace.anomaly.evaluation import classification_report
 from millrace.functions import fragments_sql as q
+from millrace.sources.plant import open_plant
 from millrace.sources.store import TableStore
 from millrace.tables import MEASURES
-from tests.support import assert_matches_sql, assert_same, by_key, frame, query, results_of, write_exports
+from tests.support import (
+    assert_matches_sql,
+    assert_same,
+    assert_same_frames,
+    by_key,
+    frame,
+    query,
+    results_of,
+    write_exports,
+)
 
 EXACT = ("sensor_profile", "sensor_label_correlation", "sensor_label_balance")
 
@@ -82,6 +93,18 @@ def test_the_saved_model_finds_anomalies_that_it_has_not_seen(spark, sample_plan
     assert by_key(classification_report(scored.join(test_set, "reading_id", "semi")), "report_row") == report
 
 
+def test_scores_are_the_forests_and_do_not_depend_on_the_partitioning(spark, awkward_plant, tmp_path):
+    readings = open_plant(spark, awkward_plant).records("sensor_readings", *MEASURES, "is_anomaly")
+    labelled = readings.where("is_anomaly IN (0, 1)")
+    one, other = (
+        classifier.save(spark, classifier.fit(labelled.repartition(parts), trees=5), str(tmp_path)).model
+        for parts in (1, 5)
+    )
+    walked = other.transform(readings).withColumn("anomaly_probability", vector_to_array("probability")[1])
+    columns = "reading_id", "anomaly_probability"
+    assert_same_frames(classifier.with_scores(one, readings).select(*columns), walked.select(*columns))
+
+
 def test_held_out_readings_are_not_learned(spark, tmp_path):
     """The labels are noise here, so only a model that saw the held-out readings could know them."""
     draw = np.random.default_rng(1)

@@ -10,8 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import share
-from millrace.operators.frames import summary_frame
+from millrace.operators.frames import summary_frame, with_share_of_total
 from millrace.operators.quantiles import QUARTILES, describe
 from millrace.sources.exports import open_export
 from millrace.tables import MEASURES, SENSOR_READINGS
@@ -85,4 +84,4 @@ def sensor_label_correlation(spark: SparkSession, raw_folder: str) -> DataFrame:
 def sensor_label_balance(spark: SparkSession, raw_folder: str) -> DataFrame:
     """How the feed's rows are spread over the label's values, null and odd ones included."""
     labels = _feed(spark, raw_folder).groupBy(LABEL).agg(F.count("*").alias("row_count"))
-    return labels.withColumn("row_pct", share("row_count", labels.select(F.sum("row_count")).scalar()))
+    return with_share_of_total(labels, "row_count", "row_pct")

@@ -7,33 +7,29 @@ what it wrote. Without that folder the table goes to a new scratch folder.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.cleaning.features import enriched
 from millrace.cleaning.filling import filled
 from millrace.cleaning.kpis import KPI_TABLE, kpi_summary
-from millrace.operators.versions import first_versions, whole_first_versions
+from millrace.operators.versions import first_versions
 from millrace.sources.exports import open_export
 from millrace.sources.store import TableStore
 from millrace.tables import SEQUENCE, SNAPSHOT_DATE, TABLES
 
 
-def cleaned_table(spark: SparkSession, raw_folder: str, name: str, whole: bool = False) -> DataFrame:
-    """The table ``name`` converted and filled, with only the first exported row of each id.
+def cleaned_table(spark: SparkSession, raw_folder: str, name: str) -> DataFrame:
+    """The table ``name`` converted and filled, with only the first exported row of each id."""
+    table = TABLES[name]
+    return first_versions(filled(open_export(spark, raw_folder, table)), table.id).drop(SEQUENCE)
 
-    ``whole`` says that all columns will be used, which allows a faster plan for the same rows.
-    """
-    table, choose = TABLES[name], whole_first_versions if whole else first_versions
-    return choose(filled(open_export(spark, raw_folder, table)), table.id).drop(SEQUENCE)
 
-
-def processed_table(
-    spark: SparkSession, raw_folder: str, name: str, snapshot: date = SNAPSHOT_DATE, whole: bool = False
-) -> DataFrame:
+def processed_table(spark: SparkSession, raw_folder: str, name: str, snapshot: date = SNAPSHOT_DATE) -> DataFrame:
     """The :func:`cleaned_table` ``name`` with its derived columns."""
-    rows = cleaned_table(spark, raw_folder, name, whole)
-    return enriched(name, rows, lambda other: cleaned_table(spark, raw_folder, other), snapshot)
+    cleaned = partial(cleaned_table, spark, raw_folder)
+    return enriched(name, cleaned(name), cleaned, snapshot)
 
 
 def process_table(
@@ -44,7 +40,7 @@ def process_table(
     snapshot: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Process the table ``name`` and write it."""
-    rows = processed_table(spark, raw_folder, name, snapshot, whole=True)
+    rows = processed_table(spark, raw_folder, name, snapshot)
     return TableStore.at(spark, processed_folder, "processed").write(name, rows)
 
 

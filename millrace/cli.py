@@ -191,7 +191,7 @@ def parser() -> argparse.ArgumentParser:
             sub.add_argument(folder, help=_HELP[folder])
         if dated:
             sub.add_argument(
-                "--as-of", type=date.fromisoformat, default=SNAPSHOT_DATE, help=f"snapshot date (default {SNAPSHOT_DATE})"
+                "--as-of", type=date.fromisoformat, default=SNAPSHOT_DATE, help="snapshot date (default %(default)s)"
             )
         return sub
 

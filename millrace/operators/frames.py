@@ -7,15 +7,29 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from millrace.functions.numbers import share
+from millrace.sources.scratch import measured_checkpoint
+
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, which have the same columns."""
     return reduce(DataFrame.unionByName, frames)
 
 
+def with_share_of_total(groups: DataFrame, count: str, name: str) -> DataFrame:
+    """Add ``name``: each group's ``count`` in percent of that of all groups.
+
+    The total is taken while the groups are stored. A subquery would compute them a second time,
+    and a window would gather them in one task.
+    """
+    stored, measured = measured_checkpoint(groups, F.zeroifnull(F.sum(count)).alias("total"))
+    return stored.withColumn(name, share(count, F.lit(measured["total"])))
+
+
 def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few rows that a job reports, such as one per table.
 

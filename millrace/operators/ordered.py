@@ -3,7 +3,7 @@
 A window function puts each of its groups, or the whole table, into a single task. These operators
 give the same answers with one shuffle of the rows, however they are grouped:
 
-1. Checkpoint and count the rows, and draw one row in every few hundred thousand as a cut. The cuts
+1. Checkpoint and count the rows, and take evenly spaced rows of a small sample as cuts. The cuts
    divide the order into ranges. A large group or a long run of ties simply spans several.
 2. Run the ordinary window function inside each range.
 3. Hand each range what the ranges before it add up to. Only the group that a cut falls in can
@@ -15,6 +15,7 @@ remains the right tool where a group is bounded by its nature, as one row per mo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.sources.scratch import counted_checkpoint
+from millrace.sources.scratch import checkpoint, counted_checkpoint
 
 # The session setting for the mean length of a range. It changes no result.
 RANGE_ROWS_SETTING = "spark.millrace.rowsPerRange"
@@ -31,6 +32,9 @@ RANGE_ROWS = 250_000
 # Every task gets a copy of the cuts, so beyond this many ranges they grow longer instead.
 MAX_RANGES = 16_384
 
+# With one draw per range, the longest range would be about ten times the mean; with these, about twice.
+DRAWS_PER_RANGE = 16
+
 _RANGE, _KEY, _CUT, _CARRY = "_range", "_key", "_cut", "_carry"
 
 
@@ -202,12 +206,19 @@ class _Ranges:
         return scanned, {name: F.zeroifnull(F.col(_CARRY)[name]) for name in carried}
 
     def _cuts(self, at_most: int) -> Column:
-        """The sorted keys of the cuts. They are drawn by hash, so every use finds the same ones."""
-        drawn = self.stored.select(self.key.alias(_KEY)).where(F.pmod(F.xxhash64(_KEY), self.length) == 0)
-        return drawn.distinct().orderBy(_KEY).limit(at_most).agg(F.sort_array(F.collect_list(_KEY))).scalar()
+        """The sorted keys of the cuts, as one array that every task can search."""
+        draws = min(DRAWS_PER_RANGE, self.length)
+        is_drawn = F.pmod(F.xxhash64(_KEY), math.ceil(self.length / draws)) == 0
+        sample = self.stored.select(self.key.alias(_KEY)).where(is_drawn).distinct().orderBy(_KEY)
+        numbered = sample.limit(at_most * draws).withColumn("number", F.row_number().over(Window.orderBy(_KEY)))
+        cuts = numbered.where(F.col("number") % draws == 0)
+        return checkpoint(cuts.agg(F.sort_array(F.collect_list(_KEY)))).scalar()
 
     def _placed(self, rows: DataFrame, cuts: Column, steps: int) -> DataFrame:
-        """``rows`` with their range, which is the number of cuts before them, by binary search."""
+        """``rows`` with their range, which is the number of cuts before them, by binary search.
+
+        Do not filter on the range: Spark would push the filter down and double it at every step.
+        """
         key, passed = F.col(_KEY), F.col(_RANGE)
         rows = rows.withColumns({_KEY: self.key, _RANGE: F.lit(0)})
         for stride in (2**step for step in reversed(range(steps))):

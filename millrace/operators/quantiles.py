@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.operators.ordered import with_running_totals
@@ -23,23 +23,21 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     is no whole number. Without rows the result has none either.
     """
     value, copies, n = F.col("value"), F.col("copies"), F.col("value_count")
-    histogram = _histogram(rows, columns)
-    sizes = histogram.groupBy("column_name").agg(
-        F.zeroifnull(F.sum(F.when(value.isNull(), copies))).alias("null_count"),
-        F.sum("counted").alias("value_count"),
-        F.try_divide(F.sum(value * copies), F.sum("counted")).alias("mean_value"),
-    )
     squares = F.sum(copies * F.pow(value - F.col("mean_value"), 2))
-    return (
-        histogram.join(F.broadcast(sizes), "column_name")
-        .groupBy(*sizes.columns)
+    described = (
+        _histogram(rows, columns)
+        .groupBy("column_name", "value_count", "mean_value")
         .agg(
+            F.sum(copies - F.col("counted")).alias("null_count"),
             F.when(n > 1, F.sqrt(F.try_divide(squares, n - 1))).alias("stddev_value"),
             F.min(value).alias("min_value"),
             *(_quantile(q).alias(name) for name, q in QUARTILES.items()),
             F.max(value).alias("max_value"),
         )
     )
+    return described.select(
+        "column_name", "null_count", "value_count", "mean_value", "stddev_value", "min_value", *QUARTILES, "max_value"
+    )
 
 
 def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -49,13 +47,38 @@ def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
 
 
 def _histogram(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's distinct values, their ``copies``, and the values up ``through`` them."""
+    """Each column's distinct values with their ``copies`` and the number of values up ``through`` them.
+
+    Every row also has its column's ``value_count`` and ``mean_value``.
+    """
     # Columns go by their number until they are counted, which keeps the grouping key short.
+    number, numbers = F.col("number"), range(len(columns))
     values = F.array(*(F.col(name).cast("double") for name in columns))
-    counts = rows.select(F.posexplode(values).alias("number", "value")).groupBy("number", "value")
-    histogram = counts.agg(F.count("*").alias("copies"), F.count("value").alias("counted"))
-    accumulated = with_running_totals(histogram, {"through": "counted"}, within=["number"], order_by=["value"])
-    return accumulated.withColumn("column_name", F.get(F.lit(list(columns)), F.col("number")))
+    histogram = (
+        rows.select(F.posexplode(values).alias("number", "value"))
+        .groupBy("number", "value")
+        .agg(F.count("*").alias("copies"), F.count("value").alias("counted"))
+    )
+
+    # Running totals begin by storing their input, and that pass yields the totals of each column.
+    amounts, totals = {"size": "counted", "sum": "value * counted"}, Observation()
+    each_total = (
+        F.expr(f"coalesce(sum(if(number = {n}, {amount}, 0)), 0) AS {name}{n}")
+        for name, amount in amounts.items()
+        for n in numbers
+    )
+    accumulated = with_running_totals(
+        histogram.observe(totals, *each_total), {"through": "counted"}, within=["number"], order_by=["value"]
+    )
+    measured = totals.get
+    size, total = (F.get(F.lit([measured[f"{name}{n}"] for n in numbers]), number) for name in amounts)
+    return accumulated.withColumns(
+        {
+            "column_name": F.get(F.lit(list(columns)), number),
+            "value_count": size.cast("bigint"),
+            "mean_value": F.try_divide(total, size),
+        }
+    )
 
 
 def _quantile(q: float) -> Column:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.ordered import Ranking, with_ranks
 
-_DRAW, _SLOT, _CUT = "_draw", "_slot", "_cut"
+_DRAW, _SLOT = "_draw", "_slot"
 _SLOT_BITS = 12
 
 
@@ -43,7 +46,10 @@ def with_holdout(
         ties=[row_id],
         within=[label],
     )
-    ticket = F.struct(_DRAW, row_id)
-    cuts = contenders.where(F.col("_place") == F.col("_open_places")).select(label, ticket.alias(_CUT))
-    held_out = F.coalesce(ticket <= F.col(_CUT), F.lit(False))
-    return drawn.join(F.broadcast(cuts), label, "left").select(*rows.columns, held_out.alias(flag))
+    last_in = contenders.where(F.col("_place") == F.col("_open_places")).select(label, _DRAW, row_id).collect()
+    draw = F.col(_DRAW)
+    in_each_class = (
+        (F.col(label) == class_) & ((draw < last_draw) | ((draw == last_draw) & (F.col(row_id) <= last_id)))
+        for class_, last_draw, last_id in last_in
+    )
+    return drawn.select(*rows.columns, reduce(or_, in_each_class, F.lit(False)).alias(flag))

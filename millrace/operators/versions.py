@@ -2,35 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.tables import SEQUENCE
 
+_PLACE = "_place"
 
-def first_versions(rows: DataFrame, *key: str) -> DataFrame:
-    """For each ``key``, the row with the lowest export position.
 
-    This is an aggregation rather than a window: each input task reduces the copies it holds, so
-    an id that is repeated a billion times still reaches its reducer as one row per task. Columns
-    are chosen one by one, so those that a later step does not use are neither read nor shuffled.
-    """
-    # Rows that tie on the position are copies, so the columns cannot come from different rows.
-    earliest = (F.expr(f"min_by(`{name}`, {SEQUENCE}) AS `{name}`") for name in rows.columns if name not in key)
-    return rows.groupBy(*key).agg(*earliest)
+def leading_rows(rows: DataFrame, groups: WindowSpec, places: int) -> DataFrame:
+    """The first few rows of each of the ordered ``groups``, however large a group is.
 
+    Spark plans this as a ``WindowGroupLimit`` on both sides of the shuffle. Every input task keeps
+    only its own leaders, so a group of a billion rows arrives as ``places`` rows per input task.
+    """
+    return rows.withColumn(_PLACE, F.row_number().over(groups)).where(F.col(_PLACE) <= places).drop(_PLACE)
 
-def whole_first_versions(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """:func:`first_versions` for when all columns are used, followed by ``aggregates`` of each id.
 
-    The row travels as one value, which is about a third faster but cannot be pruned.
-    """
-    row = F.struct(*(name for name in rows.columns if name != key))
-    chosen = rows.groupBy(key).agg(F.min_by(row, SEQUENCE).alias("_row"), *aggregates)
-    return chosen.select(key, "_row.*", *chosen.columns[2:])
+def first_versions(rows: DataFrame, *key: str) -> DataFrame:
+    """For each ``key``, the row with the lowest export position. Rows that tie on it are copies."""
+    return leading_rows(rows, Window.partitionBy(*key).orderBy(SEQUENCE), places=1)
 
 
 def counted_first_versions(rows: DataFrame, key: str, count: str) -> DataFrame:
-    """The whole first versions plus ``count``, the id's distinct rows, export position aside."""
+    """The first versions plus ``count``, the id's distinct rows, export position aside.
+
+    Both steps are aggregations with a map-side part, so an id's copies never meet in one task.
+    """
     distinct = rows.groupBy(*(name for name in rows.columns if name != SEQUENCE)).agg(F.min(SEQUENCE).alias(SEQUENCE))
-    return whole_first_versions(distinct, key, F.count("*").alias(count))
+    row = F.struct(*(name for name in rows.columns if name != key))
+    chosen = distinct.groupBy(key).agg(F.min_by(row, SEQUENCE).alias("_row"), F.count("*").alias(count))
+    return chosen.select(key, "_row.*", count)

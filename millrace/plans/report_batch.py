@@ -38,7 +38,10 @@ def run_reports(
     def compute(report: Report) -> Draft:
         return output.draft(report.name, report.sorted(report.run(spark, plant, as_of)))
 
-    index = []
-    for report, draft in zip(reports, run_each(spark, compute, reports)):
-        index.append((report.name, as_of, draft.rows_sent, len(draft.publish().columns), report.purpose))
+    drafts = run_each(spark, compute, reports)
+    run_each(spark, Draft.publish, drafts)
+    index = [
+        (report.name, as_of, draft.rows_sent, len(draft.rows.columns), report.purpose)
+        for report, draft in zip(reports, drafts)
+    ]
     return output.write(INDEX_TABLE, summary_frame(spark, index, INDEX_SCHEMA).coalesce(1))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import percent, share, zero_filled
+from millrace.functions.numbers import percent, zero_filled
 from millrace.functions.times import clock_units_between, month_of
+from millrace.operators.frames import with_share_of_total
 from millrace.sources.plant import Plant
 
 QUANTITY_TOTAL = "decimal(24,3)"
@@ -65,26 +66,21 @@ def over_time(period: str | list[str], *series: str) -> WindowSpec:
     return Window.partitionBy(*series).orderBy(period)
 
 
-def monthly(rows: DataFrame, day: str, month: str, *series: str):
+def monthly(rows: DataFrame, day: str, month: str, *series: str) -> GroupedData:
     """Group the rows that have a ``day`` by ``series`` and by the month of that day."""
     return rows.where(F.col(day).isNotNull()).groupBy(*series, month_of(day).alias(month))
 
 
-def per_key(rows: DataFrame, key: str):
+def per_key(rows: DataFrame, key: str) -> GroupedData:
     """Group the rows that have a ``key`` by it."""
     return rows.where(F.col(key).isNotNull()).groupBy(key)
 
 
-def with_share_of_orders(groups: DataFrame) -> DataFrame:
-    """Add ``order_pct``: each group's ``order_count`` in percent of that of all groups."""
-    all_orders = groups.select(F.sum("order_count")).scalar()
-    return groups.withColumn("order_pct", share("order_count", all_orders))
-
-
 def status_mix(plant: Plant, table: str) -> DataFrame:
     """The number and the share of a table's orders in each status."""
     orders = plant.records(table, labelled("order_status"))
-    return with_share_of_orders(orders.groupBy("order_status").agg(F.count("*").alias("order_count")))
+    statuses = orders.groupBy("order_status").agg(F.count("*").alias("order_count"))
+    return with_share_of_total(statuses, "order_count", "order_pct")
 
 
 def log_units(plant: Plant, *columns: Column | str) -> DataFrame:

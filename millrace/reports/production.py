@@ -7,17 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import mean, ratio, total, whole_mean, whole_quotient, zero_filled
 from millrace.functions.times import days_between
+from millrace.operators.frames import with_share_of_total
 from millrace.operators.ordered import Ranking, with_ranks, with_running_totals
-from millrace.reports.common import (
-    QUANTITY_TOTAL,
-    labelled,
-    log_units,
-    monthly,
-    over_time,
-    per_key,
-    scrap_pct,
-    with_share_of_orders,
-)
+from millrace.reports.common import QUANTITY_TOTAL, labelled, log_units, monthly, over_time, per_key, scrap_pct
 from millrace.sources.plant import Plant, Source, open_plant
 from millrace.tables import OPEN_PRODUCTION_STATUSES, SNAPSHOT_DATE
 
@@ -45,7 +37,7 @@ def priority_profile(spark: SparkSession, source: Source) -> DataFrame:
         F.min("cycle_days").alias("min_cycle_days"),
         F.max("cycle_days").alias("max_cycle_days"),
     )
-    return with_share_of_orders(priorities).select(
+    return with_share_of_total(priorities, "order_count", "order_pct").select(
         "priority", "order_count", "order_pct", *priorities.columns[2:]
     )
 

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run of many reports or stream batches compiles far more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise a stream leaves the checkpoints of every batch behind in the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

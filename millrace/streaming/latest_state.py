@@ -49,11 +49,9 @@ class LatestState(DerivedFeedJob):
                 F.struct(*self.table.schema.names).alias("old"),
             ),
         ]
-        if found["stale"]:
-            stale = before.where("stale").select("machine_id")
-            history = lookup(
-                self.ledger.read(), stale, ["machine_id"], row_id="reading_id", how="semi", dimension_rows=found["stale"]
-            )
+        if size := found["stale"]:
+            ledger, stale = self.ledger.read(), before.where("stale").select("machine_id")
+            history = lookup(ledger, stale, ["machine_id"], row_id="reading_id", how="semi", dimension_rows=size)
             parts.append(_contributions(history, F.lit(True), F.lit(0)))
 
         new = F.struct(
@@ -63,7 +61,8 @@ class LatestState(DerivedFeedJob):
             "anomaly_count",
             stability_status(share("anomaly_count", "reading_count")).alias("stability_status"),
         )
-        return Changes.replacing(_touched_machines(parts), old=F.col("old"), new=F.when(F.col("reading_count") > 0, new))
+        has_readings = F.col("reading_count") > 0
+        return Changes.replacing(_touched_machines(parts), old=F.col("old"), new=F.when(has_readings, new))
 
 
 def _contributions(readings: DataFrame, may_be_newest: Column, weight: Column) -> DataFrame:

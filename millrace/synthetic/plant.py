@@ -40,7 +40,14 @@ ROWS = {
 }
 
 # How often each listed value occurs, in percent.
-PURCHASE_STATUSES = {"Pending": 10, "Approved": 15, "Shipped": 15, "PartiallyReceived": 10, "Received": 45, "Cancelled": 5}
+PURCHASE_STATUSES = {
+    "Pending": 10,
+    "Approved": 15,
+    "Shipped": 15,
+    "PartiallyReceived": 10,
+    "Received": 45,
+    "Cancelled": 5,
+}
 MACHINE_STATUSES = {"Operational": 72, "Idle": 15, "UnderMaintenance": 10, "Decommissioned": 3}
 ORDER_STATUSES = {"Scheduled": 15, "InProgress": 20, "Completed": 50, "OnHold": 10, "Cancelled": 5}
 PRIORITIES = {"Low": 25, "Medium": 40, "High": 25, "Critical": 10}
@@ -59,7 +66,12 @@ UNIT_COSTS = {
     "Consumable": (2, 100),
 }
 JOB_HOURS = {"Preventive": (1, 6), "Corrective": (2, 12), "Predictive": (1, 8), "Emergency": (4, 24)}
-JOB_COSTS = {"Preventive": (200, 1500), "Corrective": (800, 6000), "Predictive": (500, 4000), "Emergency": (2000, 15000)}
+JOB_COSTS = {
+    "Preventive": (200, 1500),
+    "Corrective": (800, 6000),
+    "Predictive": (500, 4000),
+    "Emergency": (2000, 15000),
+}
 PART_RECEIVED = {"Received": (1, 1), "PartiallyReceived": (0.2, 0.85)}
 PART_MADE = {"Completed": (0.9, 1.0), "InProgress": (0.1, 0.7), "OnHold": (0.1, 0.7)}
 

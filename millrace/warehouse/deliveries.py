@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.sources.merge_table import Changes, MergeTable
+from millrace.operators.versions import leading_rows
+from millrace.sources.merge_table import ADDED, CHANGE, WITHDRAWN, Changes, MergeTable
 from millrace.tables import SEQUENCE, Table
 
 
@@ -27,16 +28,15 @@ def merge_delivery(stored: MergeTable, delivery: DataFrame) -> None:
 def first_version_changes(stored: DataFrame, delivery: DataFrame, key: str) -> Changes:
     """The delivered rows that are new or earlier than the ``stored`` ones, and the rows they displace.
 
-    One aggregation both drops the repeats within the delivery and pairs it with the stored rows.
-    Stored columns that the delivery lacks are null in the added rows.
+    One shuffle drops the repeats within the delivery and brings each id's earliest row to its stored
+    one. An id may be stored twice if a job was stopped while moving it between two tables; the later
+    row is then withdrawn. Stored columns that the delivery lacks are null in the added rows.
     """
-    rows = stored.withColumn("_stored", F.lit(True)).unionByName(
-        delivery.withColumn("_stored", F.lit(False)), allowMissingColumns=True
+    rows = stored.withColumn(CHANGE, F.lit(WITHDRAWN)).unionByName(
+        delivery.withColumn(CHANGE, F.lit(ADDED)), allowMissingColumns=True
     )
-    row, is_stored = F.struct(*stored.columns), F.col("_stored")
-    pairs = rows.groupBy(key).agg(
-        F.min_by(row, F.when(is_stored, F.col(SEQUENCE))).alias("old"),
-        F.min_by(row, F.when(~is_stored, F.col(SEQUENCE))).alias("new"),
-    )
-    old, new = F.col("old"), F.col("new")
-    return Changes.replacing(pairs.where(old.isNull() | (new[SEQUENCE] < old[SEQUENCE])), old, new)
+    each_id, is_delivered = Window.partitionBy(key), F.col(CHANGE) == ADDED
+    rivals = leading_rows(rows, each_id.orderBy(CHANGE, SEQUENCE), places=3)
+    # The earliest row wins and, of copies, the stored one.
+    wins = F.row_number().over(each_id.orderBy(SEQUENCE, CHANGE)) == 1
+    return Changes(rivals.withColumn("_wins", wins).where(F.col("_wins") == is_delivered).drop("_wins"))

@@ -130,6 +130,10 @@ def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
     assert_same(actual.toArrow(), expected.toArrow())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def by_key(rows: DataFrame, *key: str) -> dict:
     """The rows of a small frame under the value, or the tuple of values, of ``key``."""
     collected = rows.collect()

@@ -64,14 +64,16 @@ def test_a_constant_measure_has_no_correlation(spark, tmp_path):
     readings = [
         {"reading_id": n, "temperature": Decimal("0.1"), "rpm": Decimal(-n), "is_anomaly": n} for n in range(3)
     ]
-    found = by_key(profile.sensor_label_correlation(spark, write_exports(tmp_path, sensor_readings=readings)), "measure_name")
+    plant = write_exports(tmp_path, sensor_readings=readings)
+    found = by_key(profile.sensor_label_correlation(spark, plant), "measure_name")
     assert [found[name][1:] for name in ("temperature", "pressure")] == [(3, None), (0, None)]
     assert found["rpm"].label_correlation == pytest.approx(-1)
 
 
 def test_classification_report_by_hand(spark):
     outcomes = [(0, 0)] * 6 + [(0, 1)] * 2 + [(1, 0)] + [(1, 1)]
-    report = by_key(classification_report(frame(spark, outcomes, "is_anomaly int, predicted_anomaly int")), "report_row")
+    scored = frame(spark, outcomes, "is_anomaly int, predicted_anomaly int")
+    report = by_key(classification_report(scored), "report_row")
     assert report["0"][1:] == pytest.approx((8, 6, 2, 6 / 7, 0.75, 0.8, 0.7))
     assert report["1"][1:] == pytest.approx((2, 1, 1, 1 / 3, 0.5, 0.4, 0.7))
     assert report["macro avg"][1:] == pytest.approx((10, 7, 3, 25 / 42, 0.625, 0.6, 0.7))
@@ -93,14 +95,13 @@ def test_the_saved_model_finds_anomalies_that_it_has_not_seen(spark, sample_plan
     assert by_key(classification_report(scored.join(test_set, "reading_id", "semi")), "report_row") == report
 
 
-def test_scores_are_the_forests_and_do_not_depend_on_the_partitioning(spark, awkward_plant, tmp_path):
+def test_scores_are_the_forests_whatever_the_partitioning_and_after_saving(spark, awkward_plant, tmp_path):
     readings = open_plant(spark, awkward_plant).records("sensor_readings", *MEASURES, "is_anomaly")
     labelled = readings.where("is_anomaly IN (0, 1)")
-    one, other = (
-        classifier.save(spark, classifier.fit(labelled.repartition(parts), trees=5), str(tmp_path)).model
-        for parts in (1, 5)
-    )
-    walked = other.transform(readings).withColumn("anomaly_probability", vector_to_array("probability")[1])
+    one, other = (classifier.fit(labelled.repartition(parts), trees=5) for parts in (1, 5))
+    classifier.save(spark, other, str(tmp_path), note={})
+    loaded = classifier.load(spark, str(tmp_path))
+    walked = loaded.transform(readings).withColumn("anomaly_probability", vector_to_array("probability")[1])
     columns = "reading_id", "anomaly_probability"
     assert_same_frames(classifier.with_scores(one, readings).select(*columns), walked.select(*columns))
 

@@ -24,7 +24,9 @@ def half_away(value: Fraction, places: int) -> Decimal:
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_quotients_are_rounded_once_and_exactly(spark, ansi):
     draw = random.Random(3)
-    pairs = [(Decimal(draw.randint(-(10**9), 10**9)) / 1000, Decimal(draw.randint(1, 10**7)) / 1000) for _ in range(300)]
+    pairs = [
+        (Decimal(draw.randint(-(10**9), 10**9)) / 1000, Decimal(draw.randint(1, 10**7)) / 1000) for _ in range(300)
+    ]
     pairs += [(Decimal(1), Decimal(8)), (Decimal(1), Decimal(-8)), (Decimal("99999999999.999"), Decimal("0.001"))]
     # A hair below a half, further out than a decimal division in Spark keeps digits.
     pairs += [(Decimal(125 * 10**17) - Decimal("0.001"), Decimal(10**20)), (Decimal(5), Decimal(0)), (None, Decimal(1))]

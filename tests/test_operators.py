@@ -107,9 +107,11 @@ SHUFFLED = LookupLimits(broadcast_rows=0, rows_per_task=40, hot_keys=2, sample_o
 @pytest.mark.parametrize("limits", [LookupLimits(), SHUFFLED], ids=["broadcast", "salted"])
 def test_lookup_is_a_plain_join(spark, how, limits):
     rows = frame(spark, lopsided(900), SCHEMA)
-    dimension = frame(spark, [("hot", 5, 1.0), ("hot", 3, 2.0), ("a", 5, 3.0), ("z", 0, 4.0)], "grp string, value int, w double")
+    weights = [("hot", 5, 1.0), ("hot", 3, 2.0), ("a", 5, 3.0), ("z", 0, 4.0)]
+    dimension = frame(spark, weights, "grp string, value int, w double")
     keys = ["grp", "value"]
-    assert_same_frames(lookup(rows, dimension, keys, row_id="id", how=how, limits=limits), rows.join(dimension, keys, how))
+    looked_up = lookup(rows, dimension, keys, row_id="id", how=how, limits=limits)
+    assert_same_frames(looked_up, rows.join(dimension, keys, how))
 
 
 @pytest.mark.parametrize("hot_key", [7, None])

@@ -11,7 +11,7 @@ from millrace.sources.store import TableStore
 from millrace.synthetic.plant import generate_exports
 from millrace.warehouse.checked_load import REASONS, warehouse_checked_load
 from millrace.warehouse.layout import open_warehouse
-from tests.support import assert_matches_sql, assert_same, by_key, query
+from tests.support import assert_matches_sql, assert_same, by_key, physical_plan, query
 
 AS_OF = date(2025, 6, 30)
 
@@ -46,7 +46,7 @@ def test_the_batch_gives_what_each_report_gives_on_the_exports(spark, sound_plan
 
 def test_reports_on_the_warehouse_read_few_columns_and_drop_no_repeats(spark, sound_plant):
     report = REPORTS["plant_scrap_yield"].run(spark, open_warehouse(spark, sound_plant[1]))
-    plan = report._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(report)
     assert "hashpartitioning" not in plan
     assert "ReadSchema: struct<units_produced:decimal(14,3),units_scrapped:decimal(14,3)>" in plan
 

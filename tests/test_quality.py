@@ -39,7 +39,8 @@ def test_findings_in_a_plant_made_by_hand(spark, tmp_path):
     column = ("table_name", "column_name")
     assert constraints.dq_primary_keys(spark, plant).collect() == [("purchase_orders", 4, 2, 2, 4, 5)]
     assert by_key(constraints.dq_unique_values(spark, plant), "rule_name")["email"][2:] == (None, 2, 1, 2)
-    assert by_key(constraints.dq_foreign_keys(spark, plant), *column)["purchase_orders", "supplier_id"][3:] == (4, 1, 2, 1)
+    foreign_keys = by_key(constraints.dq_foreign_keys(spark, plant), *column)
+    assert foreign_keys["purchase_orders", "supplier_id"][3:] == (4, 1, 2, 1)
     checks = by_key(constraints.dq_check_rules(spark, plant), *column)
     assert checks["purchase_orders", "expected_delivery_date"][2:] == ("date_order", 4, 2, 1, 2)
     assert checks["purchase_orders", "order_status"][2:] == ("list", 4, 3, 1, 3)

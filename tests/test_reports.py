@@ -74,7 +74,8 @@ def test_equal_health_scores_tie_although_their_parts_differ(spark, tmp_path):
 def test_a_service_counts_from_its_very_start(spark, tmp_path):
     service = datetime(2025, 3, 9, 2, 30)
     job = {"machine_id": 1, "maintenance_status": "Completed", "start_time": service}
-    times = [datetime(2025, 3, 9, 2, 29, 59), service, datetime(2025, 7, 7, 23), datetime(2025, 7, 8), datetime(2025, 9, 6)]
+    times = [datetime(2025, 3, 9, 2, 29, 59), service]
+    times += [datetime(2025, 7, 7, 23), datetime(2025, 7, 8), datetime(2025, 9, 6)]
     plant = write_exports(
         tmp_path,
         maintenance_logs=[{"maintenance_log_id": number, **job} for number in (1, 2)],

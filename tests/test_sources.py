@@ -1,5 +1,6 @@
 import csv
 import gzip
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -16,12 +17,37 @@ from millrace.sources.exports import open_export
 from millrace.sources.merge_table import Changes, MergeTable
 from millrace.sources.store import TableStore
 from millrace.tables import PRODUCTION_LOGS
-from tests.support import assert_same_frames, by_key, frame
+from tests.support import assert_same_frames, by_key, frame, query
 
 # Made-up notes with everything that tends to split or merge the rows of a CSV file.
 NOTES = ["a,b", 'say "hi"', '"', '""', "ends in \\", '\\"', "two\nlines", "old\r\nlines", "lone\rreturn", "\n", " pad "]
 NOTES += ["#hash", "nul\0", "größe ⚠ 😀", "x" * 50_000]
 
+# The file names and headers of the classic tables that hold no supplier ids.
+CLASSIC_FILES = {
+    "machines": """Machines.csv
+        MachineID MachineCode MachineName MachineType Manufacturer InstallationDate Status Location CreatedAt""",
+    "operators": "Operators.csv OperatorID EmployeeCode FullName Shift Certification HireDate IsActive CreatedAt",
+    "purchase_order_lines": """PurchaseOrderLines.csv
+        PurchaseOrderLineID PurchaseOrderID ItemID QuantityOrdered QuantityReceived UnitPrice""",
+    "production_orders": """ProductionOrders.csv
+        ProductionOrderID ProductionOrderNumber ItemID CustomerID PlannedQuantity ActualQuantity
+        ScheduledStartDate ScheduledEndDate Status Priority CreatedAt""",
+    "sensor_readings": """MachineSensorData.csv
+        SensorReadingID MachineID ReadingTimestamp Temperature Vibration Pressure RPM PowerConsumptionKW IsAnomaly""",
+    "production_logs": """ProductionLogs.csv
+        ProductionLogID ProductionOrderID MachineID OperatorID LogDate ShiftStartTime ShiftEndTime
+        UnitsProduced UnitsScrapped DowntimeMinutes Notes""",
+    "quality_inspections": """QualityInspections.csv
+        InspectionID ProductionOrderID InspectorOperatorID InspectionDate InspectionType Result
+        DefectCategory DefectCount Remarks""",
+    "maintenance_logs": """MaintenanceLogs.csv
+        MaintenanceLogID MachineID OperatorID MaintenanceType StartTime EndTime DescriptionOfWork Cost Status""",
+    "shipments": """Shipments.csv
+        ShipmentID ShipmentNumber ProductionOrderID CustomerID ShippedQuantity ShipmentDate
+        EstimatedArrivalDate ActualArrivalDate Carrier TrackingNumber Status""",
+}
+
 
 def write_file(path: Path, rows, line_end="\n", encoding="utf-8") -> str:
     path.parent.mkdir(exist_ok=True)
@@ -64,7 +90,9 @@ def test_compressed_files_are_read(spark, tmp_path):
     assert read_csv(spark, str(tmp_path), {"id": "int"}).collect() == [(1,)]
 
 
-@pytest.mark.parametrize("files", [{}, {"a.csv": ""}, {"a.csv": "\n"}, {"a.csv": "id\n1\n", "b.csv": ""}, {"a.csv": "other\n1\n"}])
+@pytest.mark.parametrize(
+    "files", [{}, {"a.csv": ""}, {"a.csv": "\n"}, {"a.csv": "id\n1\n", "b.csv": ""}, {"a.csv": "other\n1\n"}]
+)
 def test_missing_empty_or_foreign_input_is_refused(spark, tmp_path, files):
     for name, content in files.items():
         (tmp_path / name).write_text(content)
@@ -95,9 +123,11 @@ def test_classic_layout_becomes_raw_exports(spark, tmp_path):
     blank, classic, raw = [""] * 5, tmp_path / "classic", str(tmp_path / "raw")
     customers = [(1, "C1", name, *blank, 1, "2024-01-01") for name in ("First, Ltd", "Second")]
     write_file(classic / "Customers.csv", [company_file("Customer"), *customers])
-    write_file(classic / "Suppliers.csv", [company_file("Supplier", "QualityRating"), (1, "S1", "Steel", *blank, 4.5, 0, "")])
+    suppliers = [(1, "S1", "Steel", *blank, 4.5, 0, "")]
+    write_file(classic / "Suppliers.csv", [company_file("Supplier", "QualityRating"), *suppliers])
     header = "PurchaseOrderID PONumber SupplierID OrderDate ExpectedDeliveryDate Status TotalAmount CreatedAt"
-    write_file(classic / "PurchaseOrders.csv", [header.split(), (7, "P7", 1, "2025-12-01", "2025-12-30", "Shipped", 9.5, "")])
+    orders = [(7, "P7", 1, "2025-12-01", "2025-12-30", "Shipped", 9.5, "")]
+    write_file(classic / "PurchaseOrders.csv", [header.split(), *orders])
 
     assert import_classic(spark, str(classic), raw) == ["companies", "purchase_orders"]
     companies = by_key(etl_companies(spark, raw).select("company_id", "company_name", "quality_rating"), "company_id")
@@ -107,6 +137,23 @@ def test_classic_layout_becomes_raw_exports(spark, tmp_path):
     assert (order.supplier_id, order.order_status, order.supplier_delay_days) == (supplier, "Shipped", 2)
 
 
+def test_every_classic_table_is_imported_column_for_column(spark, awkward_plant, tmp_path):
+    classic, raw = tmp_path / "classic", str(tmp_path / "raw")
+    exported = {name: f"SELECT * EXCLUDE (export_seq) FROM {name}" for name in CLASSIC_FILES}
+    for name, layout in CLASSIC_FILES.items():
+        file, *header = layout.split()
+        rows = [row.values() for row in query(awkward_plant, exported[name]).to_pylist()]
+        write_file(classic / file, [header, *rows])
+
+    def as_in_csv(folder, name):
+        rows = query(folder, exported[name]).to_pylist()
+        return Counter(tuple(None if value == "" else value for value in row.values()) for row in rows)
+
+    assert import_classic(spark, str(classic), raw) == list(CLASSIC_FILES)
+    for name in CLASSIC_FILES:
+        assert as_in_csv(raw, name) == as_in_csv(awkward_plant, name)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     first = store.write("t", spark.range(5))
@@ -142,7 +189,8 @@ def test_merge_table_follows_a_dictionary_through_commits_and_compaction(spark,
 
     commits = table.commits_after(0)
     assert len(commits) == 5 < len(table.versions.published())
-    assert sorted(table.changes(commits[-1]).signed.collect()) == [(2, "step 2", -1), (2, "step 5", 1), (3, "step 2", -1)]
+    last_changes = table.changes(commits[-1]).signed
+    assert sorted(last_changes.collect()) == [(2, "step 2", -1), (2, "step 5", 1), (3, "step 2", -1)]
     table.compact()
     assert sorted(table.read().collect()) == sorted(model.items())
     assert len(table.versions.superseded()) == len(table.versions.written()) - 1

@@ -72,10 +72,10 @@ def test_aggregates(spark, awkward_plant, tmp_path, monkeypatch, job_class, tabl
 
 
 def test_alerts_are_what_one_batch_run_flags(spark, awkward_plant, tmp_path, monkeypatch):
-    model = str(tmp_path / "model")
+    model, state = str(tmp_path / "model"), str(tmp_path / "state")
     jobs.anomaly_model_training(spark, awkward_plant, model, trees=5)
     job = feed_with_a_crash(
-        lambda: AnomalyAlerts(spark, str(tmp_path / "state"), model), awkward_plant, tmp_path / "inbox", monkeypatch, "/alerts"
+        lambda: AnomalyAlerts(spark, state, model), awkward_plant, tmp_path / "inbox", monkeypatch, "/alerts"
     )
     flagged = jobs.anomaly_model_scoring(spark, awkward_plant, model).where("predicted_anomaly = 1")
     assert not flagged.isEmpty()

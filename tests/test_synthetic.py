@@ -43,7 +43,8 @@ def test_children_agree_with_their_parents(export):
     assert shipments.where("customer_id != buyer OR shipment_date <= scheduled_end_date").isEmpty()
 
     lines = export("purchase_order_lines").groupBy("purchase_order_id").agg(
-        F.sum(F.col("quantity_ordered") * F.col("unit_price")).alias("worth"), F.sum("quantity_received").alias("received")
+        F.sum(F.col("quantity_ordered") * F.col("unit_price")).alias("worth"),
+        F.sum("quantity_received").alias("received"),
     )
     purchases = export("purchase_orders").join(lines, "purchase_order_id", "left")
     assert purchases.where("worth IS NULL OR abs(worth - total_amount) > 0.1").isEmpty()

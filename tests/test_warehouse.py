@@ -92,17 +92,19 @@ def test_checked_load_agrees_with_plain_sql(spark, any_plant, tmp_path):
         report = warehouse_checked_load(spark, any_plant.folder, warehouse.path, limits=limits)
     assert_matches_sql(report, any_plant.folder, checked_load_sql.WAREHOUSE_CHECKED_LOAD)
 
+    def judged(name, columns, reason):
+        return f"{checked_load_sql.JUDGED_ROWS} SELECT {columns} FROM judged_{name} WHERE reason IS {reason}"
+
     for name, table in TABLES.items():
-        judged = f"{checked_load_sql.JUDGED_ROWS} SELECT {{}} FROM judged_{name} WHERE reason IS {{}}"
         refused = warehouse.read(f"quarantine/{name}").select(table.id, "reject_reason")
-        assert_matches_sql(refused, any_plant.folder, judged.format(f"{table.id}, reason AS reject_reason", "NOT NULL"))
+        assert_matches_sql(refused, any_plant.folder, judged(name, f"{table.id}, reason AS reject_reason", "NOT NULL"))
         typed = ", ".join(
             f"CAST({f'trunc({f.name})' if f.type == 'int' else f.name} AS {f.type.removesuffix('_ntz')}) AS {f.name}"
             for f in table.fields
             if f.name != "quality_rating"
         )
         loaded = warehouse.read(name).drop("line_total", "quality_rating")
-        assert_matches_sql(loaded, any_plant.folder, judged.format(typed, "NULL"))
+        assert_matches_sql(loaded, any_plant.folder, judged(name, typed, "NULL"))
 
 
 def test_every_kind_of_refusal_occurs_in_the_awkward_plant(awkward_plant):
@@ -114,7 +116,8 @@ def test_backfill_agrees_with_plain_sql_and_is_stable(spark, any_plant, tmp_path
     result = purchase_order_total_backfill(spark, any_plant.folder, str(tmp_path))
     assert_matches_sql(result, any_plant.folder, backfill_sql.PURCHASE_ORDER_TOTAL_BACKFILL)
     written = TableStore(spark, str(tmp_path)).read("purchase_orders")
-    assert_matches_sql(written.drop("total_amount"), any_plant.folder, f"SELECT * EXCLUDE (total_amount) FROM {q.PURCHASES}")
+    unchanged = f"SELECT * EXCLUDE (total_amount) FROM {q.PURCHASES}"
+    assert_matches_sql(written.drop("total_amount"), any_plant.folder, unchanged)
     lines = open_plant(spark, any_plant.folder).records(
         "purchase_order_lines", "purchase_order_id", "quantity_ordered", "unit_price"
     )

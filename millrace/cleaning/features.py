@@ -79,9 +79,7 @@ def with_stock_status(items: DataFrame) -> DataFrame:
         .when(cover <= ADEQUATE_STOCK_COVER, "Adequate")
         .otherwise("Overstock")
     )
-    return items.withColumns(
-        {"inventory_status": status, "inventory_value": half_even(stock * F.col("unit_cost"), 2)}
-    )
+    return items.withColumns({"inventory_status": status, "inventory_value": half_even(stock * F.col("unit_cost"), 2)})
 
 
 def with_supplier_delay(orders: DataFrame, snapshot: date) -> DataFrame:

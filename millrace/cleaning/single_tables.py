@@ -57,9 +57,7 @@ def etl_companies(spark: SparkSession, raw_folder: str, processed_folder: str |
     return process_table(spark, raw_folder, "companies", processed_folder)
 
 
-def etl_inventory_items(
-    spark: SparkSession, raw_folder: str, processed_folder: str | None = None
-) -> DataFrame:
+def etl_inventory_items(spark: SparkSession, raw_folder: str, processed_folder: str | None = None) -> DataFrame:
     """Items with their stock status and value. An item without a cost gets the median cost."""
     return process_table(spark, raw_folder, "inventory_items", processed_folder)
 
@@ -71,9 +69,7 @@ def etl_purchase_orders(
     return process_table(spark, raw_folder, "purchase_orders", processed_folder, snapshot)
 
 
-def etl_purchase_order_lines(
-    spark: SparkSession, raw_folder: str, processed_folder: str | None = None
-) -> DataFrame:
+def etl_purchase_order_lines(spark: SparkSession, raw_folder: str, processed_folder: str | None = None) -> DataFrame:
     """Purchase order lines with their value and the part of them that was received."""
     return process_table(spark, raw_folder, "purchase_order_lines", processed_folder)
 
@@ -90,37 +86,27 @@ def etl_operators(spark: SparkSession, raw_folder: str, processed_folder: str |
     return process_table(spark, raw_folder, "operators", processed_folder)
 
 
-def etl_production_orders(
-    spark: SparkSession, raw_folder: str, processed_folder: str | None = None
-) -> DataFrame:
+def etl_production_orders(spark: SparkSession, raw_folder: str, processed_folder: str | None = None) -> DataFrame:
     """Production orders with the finish that their shift logs show, their delay and completion."""
     return process_table(spark, raw_folder, "production_orders", processed_folder)
 
 
-def etl_sensor_readings(
-    spark: SparkSession, raw_folder: str, processed_folder: str | None = None
-) -> DataFrame:
+def etl_sensor_readings(spark: SparkSession, raw_folder: str, processed_folder: str | None = None) -> DataFrame:
     """Sensor readings, with each gap in a measure filled by that measure's exact plant-wide median."""
     return process_table(spark, raw_folder, "sensor_readings", processed_folder)
 
 
-def etl_production_logs(
-    spark: SparkSession, raw_folder: str, processed_folder: str | None = None
-) -> DataFrame:
+def etl_production_logs(spark: SparkSession, raw_folder: str, processed_folder: str | None = None) -> DataFrame:
     """Shift logs with their length, downtime flag, utilization and scrap rate."""
     return process_table(spark, raw_folder, "production_logs", processed_folder)
 
 
-def etl_quality_inspections(
-    spark: SparkSession, raw_folder: str, processed_folder: str | None = None
-) -> DataFrame:
+def etl_quality_inspections(spark: SparkSession, raw_folder: str, processed_folder: str | None = None) -> DataFrame:
     """Inspections with their hand-typed times and defect counts read, and a pass flag."""
     return process_table(spark, raw_folder, "quality_inspections", processed_folder)
 
 
-def etl_maintenance_logs(
-    spark: SparkSession, raw_folder: str, processed_folder: str | None = None
-) -> DataFrame:
+def etl_maintenance_logs(spark: SparkSession, raw_folder: str, processed_folder: str | None = None) -> DataFrame:
     """Maintenance jobs with their duration and a flag for unplanned work."""
     return process_table(spark, raw_folder, "maintenance_logs", processed_folder)
 

@@ -23,6 +23,7 @@ from millrace.session import build_session, run_each
 from millrace.sources.classic_layout import import_classic
 from millrace.sources.csv import write_csv
 from millrace.sources.exports import open_export
+from millrace.sources.merge_table import read_stored
 from millrace.sources.plant import Source
 from millrace.sources.store import TableStore
 from millrace.streaming.alerts import AnomalyAlerts
@@ -149,7 +150,7 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def export(spark: SparkSession, args: Arguments) -> None:
     """Copy a stored table or report to a new folder of CSV files."""
-    write_csv(TableStore(spark, args.folder).read(args.name), args.output)
+    write_csv(read_stored(spark, args.folder, args.name), args.output)
 
 
 def superseded(spark: SparkSession, args: Arguments) -> None:

@@ -64,9 +64,7 @@ def whole_mean(value: str, type_: str = "INTEGER") -> str:
 
 def ratio(numerator: str, denominator: str, precision: int = 20, scale: int = 2) -> str:
     """The quotient rounded half away from zero, in whole-number arithmetic."""
-    top, bottom = (
-        f"CAST(CAST({value} AS DECIMAL(30,6)) * 1000000 AS HUGEINT)" for value in (numerator, denominator)
-    )
+    top, bottom = (f"CAST(CAST({value} AS DECIMAL(30,6)) * 1000000 AS HUGEINT)" for value in (numerator, denominator))
     units = f"(2 * abs({top}) * {10**scale} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     signed = f"CAST(sign({top}) * sign({bottom}) * ({units}) AS DECIMAL(30,0))"
     return f"CAST({signed} * {10.0**-scale:.{scale}f} AS DECIMAL({precision},{scale}))"

@@ -51,9 +51,7 @@ def lookup(
     # A null key matches nothing, so its rows may go anywhere.
     matchable = reduce(and_, (F.col(key).isNotNull() for key in keys))
     deal = F.xxhash64(row_id)
-    dealt = rows.join(hot, keys, "left").withColumn(
-        _SALT, F.when(matchable, F.pmod(deal, fanout)).otherwise(deal)
-    )
+    dealt = rows.join(hot, keys, "left").withColumn(_SALT, F.when(matchable, F.pmod(deal, fanout)).otherwise(deal))
     copies = dimension.join(hot, keys, "left").withColumn(
         _SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), fanout - 1))
     )

@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 
 from millrace.sources.scratch import checkpoint, counted_checkpoint
 
-# The session setting for the mean length of a range. It changes no result.
+# The session setting for the greatest mean length of a range. It changes no result.
 RANGE_ROWS_SETTING = "spark.millrace.rowsPerRange"
 RANGE_ROWS = 250_000
 
-# Every task gets a copy of the cuts, so beyond this many ranges they grow longer instead.
-MAX_RANGES = 16_384
+# Ranges go to tasks by hash, which spreads too few of them unevenly. Every task gets a copy of the
+# cuts, so beyond the maximum the ranges grow longer instead.
+MIN_RANGES, MAX_RANGES = 30, 65_536
 
 # With one draw per range, the longest range would be about ten times the mean; with these, about twice.
 DRAWS_PER_RANGE = 16
@@ -177,8 +178,8 @@ class _Ranges:
         self.stored, self.size, self.within, self.cut_is_last = stored, size, within, cut_is_last
         self.key = F.struct((F.struct(*within) if within else F.lit(0)).alias("group"), *order)
         wanted = int(stored.sparkSession.conf.get(RANGE_ROWS_SETTING, str(RANGE_ROWS)))
-        self.length = max(wanted, 2 * size // MAX_RANGES + 1)
-        self.several = size > self.length
+        self.several = size > wanted
+        self.length = max(min(wanted, size // MIN_RANGES + 1), 2 * size // MAX_RANGES + 1)
 
     def window(self, *order: Column | str) -> WindowSpec:
         return Window.partitionBy(*self.within, _RANGE).orderBy(*order)

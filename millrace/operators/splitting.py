@@ -14,9 +14,7 @@ _DRAW, _SLOT = "_draw", "_slot"
 _SLOT_BITS = 12
 
 
-def with_holdout(
-    rows: DataFrame, flag: str, *, row_id: str, label: str, fraction: float, seed: int
-) -> DataFrame:
+def with_holdout(rows: DataFrame, flag: str, *, row_id: str, label: str, fraction: float, seed: int) -> DataFrame:
     """Add ``flag``, true for ``fraction`` of each class's rows, to the nearest whole number.
 
     Each row draws a hash of its id and the lowest draws of a class are held out, so the choice

@@ -132,9 +132,7 @@ def dq_foreign_keys(spark: SparkSession, raw_folder: str) -> DataFrame:
     return declared.join(counts, "key", "left").drop("key").fillna(0)
 
 
-def _row_rule_report(
-    spark: SparkSession, raw_folder: str, rules_of: Callable[[Table], list[RowRule]]
-) -> DataFrame:
+def _row_rule_report(spark: SparkSession, raw_folder: str, rules_of: Callable[[Table], list[RowRule]]) -> DataFrame:
     """One row per rule, from one scan of each table that has any and one shuffle for them all.
 
     A row is reduced to its verdicts before repeats are dropped. Rows are then counted by their

@@ -12,14 +12,10 @@ from millrace.sources.plant import Plant, Source, open_plant
 
 def _monthly_demand(plant: Plant, quantity: str, demand: str) -> DataFrame:
     """Each customer's monthly sum of ``quantity`` beside that of its months before and after."""
-    orders = plant.records(
-        "production_orders", "customer_id", "scheduled_start_date", F.col(quantity).alias(demand)
-    )
+    orders = plant.records("production_orders", "customer_id", "scheduled_start_date", F.col(quantity).alias(demand))
     months = monthly(orders, "scheduled_start_date", "demand_month", "customer_id").agg(total(demand))
     series = over_time("demand_month", "customer_id")
-    return months.withColumns(
-        {"prior_demand": F.lag(demand).over(series), "next_demand": F.lead(demand).over(series)}
-    )
+    return months.withColumns({"prior_demand": F.lag(demand).over(series), "next_demand": F.lead(demand).over(series)})
 
 
 def _shipped_per_customer(plant: Plant) -> DataFrame:
@@ -35,9 +31,7 @@ def customer_planned_demand_trend(spark: SparkSession, source: Source) -> DataFr
     demand = (
         _monthly_demand(plant, "planned_quantity", "planned_demand")
         .join(plant.customers(), "customer_id")
-        .select(
-            "customer_id", "demand_month", "customer_name", "planned_demand", "prior_demand", "next_demand"
-        )
+        .select("customer_id", "demand_month", "customer_name", "planned_demand", "prior_demand", "next_demand")
     )
     return with_ranks(
         demand, Ranking("planned_demand", quartile="demand_quartile"), ties=["customer_id", "demand_month"]

@@ -4,15 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import percent, share, total, whole_mean
-from millrace.reports.common import (
-    equals,
-    log_units,
-    monthly,
-    over_time,
-    per_key,
-    scrap_pct,
-    status_mix,
-)
+from millrace.reports.common import equals, log_units, monthly, over_time, per_key, scrap_pct, status_mix
 from millrace.sources.plant import Source, open_plant
 from millrace.tables import OPEN_PRODUCTION_STATUSES
 
@@ -47,9 +39,7 @@ def first_pass_yield(spark: SparkSession, source: Source) -> DataFrame:
     counts = inspections.where("final").agg(
         F.count("*").alias("final_inspections"), F.count_if("passed").alias("passed_inspections")
     )
-    return counts.withColumn(
-        "first_pass_yield_pct", share("passed_inspections", "final_inspections")
-    )
+    return counts.withColumn("first_pass_yield_pct", share("passed_inspections", "final_inspections"))
 
 
 def production_status_mix(spark: SparkSession, source: Source) -> DataFrame:
@@ -99,9 +89,7 @@ def plant_scrap_yield(spark: SparkSession, source: Source) -> DataFrame:
 
 def downtime_per_order(spark: SparkSession, source: Source) -> DataFrame:
     """Whole minutes of downtime for the average logged order, and how many orders had any."""
-    logs = open_plant(spark, source).records(
-        "production_logs", "production_order_id", "downtime_minutes"
-    )
+    logs = open_plant(spark, source).records("production_logs", "production_order_id", "downtime_minutes")
     orders = per_key(logs, "production_order_id").agg(total("downtime_minutes"))
     counts = orders.agg(
         F.count("*").alias("orders_logged"),

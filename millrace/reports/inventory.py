@@ -26,9 +26,7 @@ _ITEM = ("item_code", "item_name", "item_category")
 
 def _stock(plant: Plant, *columns: Column | str) -> DataFrame:
     """The items with ``columns``, their stock, its unit cost and its unrounded value."""
-    items = plant.records(
-        "inventory_items", *columns, zero_filled("quantity_on_hand"), zero_filled("unit_cost")
-    )
+    items = plant.records("inventory_items", *columns, zero_filled("quantity_on_hand"), zero_filled("unit_cost"))
     return items.withColumn("inventory_value", F.col("quantity_on_hand") * F.col("unit_cost"))
 
 
@@ -85,9 +83,7 @@ def category_consumption_trend(spark: SparkSession, source: Source) -> DataFrame
     """The quantity made per item category and month, as a measure of material consumed."""
     plant = open_plant(spark, source)
     orders = plant.records("production_orders", "item_id", "scheduled_start_date", "actual_quantity")
-    item_months = monthly(orders, "scheduled_start_date", "consumption_month", "item_id").agg(
-        total("actual_quantity")
-    )
+    item_months = monthly(orders, "scheduled_start_date", "consumption_month", "item_id").agg(total("actual_quantity"))
     consumed, prior = F.col("consumed_quantity"), F.col("prior_quantity")
     return (
         item_months.join(plant.records("inventory_items", labelled("item_category")), "item_id")

@@ -141,9 +141,7 @@ def production_bottlenecks(spark: SparkSession, source: Source) -> DataFrame:
     """Machines flagged for being in the fleet's top quarter by downtime, by orders, or by both."""
     plant = open_plant(spark, source)
     load = _machine_load(plant, F.count_distinct("production_order_id").alias("orders_served"))
-    fleet = plant.records("machines", *_NAMES).join(
-        load.drop("log_count", "shift_minutes"), "machine_id"
-    )
+    fleet = plant.records("machines", *_NAMES).join(load.drop("log_count", "shift_minutes"), "machine_id")
     ranked = with_ranks(
         fleet,
         Ranking("downtime_minutes", quartile="by_downtime"),

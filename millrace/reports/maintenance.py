@@ -25,9 +25,7 @@ def _services(plant: Plant, *columns) -> DataFrame:
     return jobs.dropna(subset=["machine_id", "serviced_at"])
 
 
-def predictive_maintenance_risk(
-    spark: SparkSession, source: Source, as_of: date = SNAPSHOT_DATE
-) -> DataFrame:
+def predictive_maintenance_risk(spark: SparkSession, source: Source, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Every machine's failure risk, from its anomaly rate and the days since its last service."""
     plant = open_plant(spark, source)
     rates = per_key(plant.records("sensor_readings", "machine_id", anomalous()), "machine_id").agg(

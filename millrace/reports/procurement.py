@@ -6,15 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import (
-    mean,
-    percent,
-    rounded_mean,
-    rounded_stddev,
-    share,
-    whole_mean,
-    zero_filled,
-)
+from millrace.functions.numbers import mean, percent, rounded_mean, rounded_stddev, share, whole_mean, zero_filled
 from millrace.functions.times import days_between
 from millrace.operators.lookup import lookup
 from millrace.operators.ordered import Ranking, with_ranks
@@ -50,9 +42,7 @@ def _active_suppliers(plant: Plant, *columns: Column | str) -> DataFrame:
     return plant.suppliers(*columns, active).where("active").drop("active")
 
 
-def supplier_overdue_ranking(
-    spark: SparkSession, source: Source, as_of: date = SNAPSHOT_DATE
-) -> DataFrame:
+def supplier_overdue_ranking(spark: SparkSession, source: Source, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Suppliers ranked by the share of their orders that is still open past the expected date.
 
     Cancelled orders do not count. The supplier with the smallest share ranks first.
@@ -79,9 +69,7 @@ def supplier_overdue_ranking(
     return with_ranks(suppliers, Ranking("overdue_pct", descending=False, rank="on_time_rank"), ties=["supplier_id"])
 
 
-def supplier_risk_scorecard(
-    spark: SparkSession, source: Source, as_of: date = SNAPSHOT_DATE
-) -> DataFrame:
+def supplier_risk_scorecard(spark: SparkSession, source: Source, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Every active supplier's risk tier, from its rating and its overdue orders.
 
     A supplier without a readable rating is judged by its orders alone.
@@ -173,9 +161,7 @@ def supplier_spend_and_frequency(spark: SparkSession, source: Source) -> DataFra
 
 def monthly_procurement(spark: SparkSession, source: Source) -> DataFrame:
     """Orders and spend per month, and the change in spend from the month before."""
-    orders = open_plant(spark, source).records(
-        "purchase_orders", "order_date", zero_filled("total_amount")
-    )
+    orders = open_plant(spark, source).records("purchase_orders", "order_date", zero_filled("total_amount"))
     return (
         monthly(orders, "order_date", "purchase_month")
         .agg(

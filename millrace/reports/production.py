@@ -90,13 +90,9 @@ def scrap_by_product(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's scrap rate over all its orders, and the risk class that follows from it."""
     plant = open_plant(spark, source)
     units = ("units_produced", "units_scrapped")
-    by_order = per_key(log_units(plant, "production_order_id"), "production_order_id").agg(
-        *map(total, units)
-    )
+    by_order = per_key(log_units(plant, "production_order_id"), "production_order_id").agg(*map(total, units))
     with_item = by_order.join(plant.records("production_orders", "item_id"), "production_order_id")
-    by_item = per_key(with_item, "item_id").agg(
-        *(F.sum(name).cast(QUANTITY_TOTAL).alias(name) for name in units)
-    )
+    by_item = per_key(with_item, "item_id").agg(*(F.sum(name).cast(QUANTITY_TOTAL).alias(name) for name in units))
     produced, scrapped = map(F.col, units)
     # The limits are whole numbers, so the truncated rate is below one just if the exact rate is.
     whole_pct = whole_quotient(scrapped * 100, produced + scrapped)
@@ -110,9 +106,7 @@ def scrap_by_product(spark: SparkSession, source: Source) -> DataFrame:
     return items.join(by_item, "item_id").select("*", scrap_pct(), risk.alias("scrap_risk"))
 
 
-def schedule_risk_watchlist(
-    spark: SparkSession, source: Source, as_of: date = SNAPSHOT_DATE
-) -> DataFrame:
+def schedule_risk_watchlist(spark: SparkSession, source: Source, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Open production orders and their days past due; those past their end date are at risk."""
     orders = open_plant(spark, source).records(
         "production_orders",
@@ -146,9 +140,7 @@ def production_forecast_baseline(spark: SparkSession, source: Source) -> DataFra
 
     The forecast for a month is the average of the three months before it.
     """
-    orders = open_plant(spark, source).records(
-        "production_orders", "scheduled_start_date", "actual_quantity"
-    )
+    orders = open_plant(spark, source).records("production_orders", "scheduled_start_date", "actual_quantity")
     months = monthly(orders, "scheduled_start_date", "production_month").agg(total("actual_quantity"))
 
     def average(first: int, last: int):

@@ -128,9 +128,7 @@ def shift_sensor_conditions(spark: SparkSession, source: Source) -> DataFrame:
         "vibration": F.col("vibration"),
         "vibrations": F.col("vibration").isNotNull().cast("int"),
     }
-    readings = plant.records(
-        "sensor_readings", "machine_id", "reading_time", "temperature", "vibration", "is_anomaly"
-    )
+    readings = plant.records("sensor_readings", "machine_id", "reading_time", "temperature", "vibration", "is_anomaly")
     during_shift = totals_in_intervals(
         logs,
         readings.withColumns(summed),

@@ -72,9 +72,7 @@ def carrier_rankings(spark: SparkSession, source: Source) -> DataFrame:
 
 def monthly_shipment_trend(spark: SparkSession, source: Source) -> DataFrame:
     """The quantity shipped per month, and the change from the month before."""
-    shipments = open_plant(spark, source).records(
-        "shipments", "shipment_date", zero_filled("shipped_quantity")
-    )
+    shipments = open_plant(spark, source).records("shipments", "shipment_date", zero_filled("shipped_quantity"))
     quantity, previous = F.col("total_quantity"), F.col("previous_quantity")
     return (
         monthly(shipments, "shipment_date", "shipment_month")

@@ -49,9 +49,7 @@ def job_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
         pool.shutdown(cancel_futures=True)
 
 
-def run_each(
-    spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_each(spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """``function`` of each item, run side by side. The first failure in item order is raised."""
     with job_pool(spark) as submit:
         return [future.result() for future in [submit(function, item) for item in items]]

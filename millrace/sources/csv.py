@@ -41,13 +41,16 @@ def with_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, columns: Sequence[str] = (), position: str | None = None
+    spark: SparkSession, path: str, columns: Sequence[str] = (), position: str | None = None, free_text: bool = True
 ) -> DataFrame:
     """Read the named columns, or all, of a CSV file or a folder of them, as they were written.
 
     If the files have no column ``position``, it is added, and rises with the file name and then
-    with the line. Quoted text may hold line breaks, so Spark cannot split a file: large exports
-    should come as many files. All must have the same header, in any order of columns.
+    with the line. All files must have the same header, in any order of columns.
+
+    Quoted text may hold line breaks, so Spark cannot split a file: large exports should come as
+    many files. The exception is a file of just ``columns`` that hold no ``free_text``. It is split
+    among many tasks, and a line of it that is no whole row is an error.
     """
     files = [entry for entry in Folder(spark, path).entries() if not entry.is_folder]
     if not files:
@@ -61,8 +64,12 @@ def read_csv_text(
     if absent:
         raise ExportError(f"{files[0].path} lacks the columns {', '.join(absent)}")
     schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
-    text = reader.csv(path, lineSep=line_end)
+    reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False)
+    if free_text or set(header) != set(columns):
+        text = reader.csv(path, multiLine=True, lineSep=line_end)
+    else:
+        # With pruning, the parser would not notice a short line.
+        text = reader.option("columnPruning", False).csv(path, mode="FAILFAST")
     if position and position not in header:
         text = _with_file_order(text, files, position)
     return text.select(*columns) if columns else text

@@ -30,9 +30,7 @@ class Export:
         if not self.is_text:
             return self.delivered
         types = self.table.export_types.items()
-        return self.delivered.withColumns(
-            {name: exported_value(name, type_) for name, type_ in types if type_ != TEXT}
-        )
+        return self.delivered.withColumns({name: exported_value(name, type_) for name, type_ in types if type_ != TEXT})
 
     @property
     def values(self) -> DataFrame:
@@ -69,6 +67,7 @@ def open_export(spark: SparkSession, raw_folder: str, table: Table) -> Export:
     if folder.exists(parquet):
         return Export(table, spark.read.schema(table.export_schema).parquet(f"{folder.path}/{parquet}"))
     if folder.exists(csv):
-        text = read_csv_text(spark, f"{folder.path}/{csv}", list(table.export_types), position=SEQUENCE)
+        types = table.export_types
+        text = read_csv_text(spark, f"{folder.path}/{csv}", list(types), SEQUENCE, free_text=TEXT in types.values())
         return Export(table, text, is_text=True)
     raise ExportError(f"{folder.path} holds neither {parquet} nor {csv}")

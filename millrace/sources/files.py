@@ -44,6 +44,15 @@ class Folder:
                 found.append(entry)
         return sorted(found)
 
+    def names(self, name: str = "") -> list[str]:
+        """The names in the folder ``name``. They leave the JVM in one call, however many there are."""
+        if not self.exists(name):
+            return []
+        jvm, child = self.spark._jvm, self._child(name)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(child))
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rsplit("/", 1)[-1] for path in listing.splitlines()]
+
     def size(self, name: str = "") -> int:
         """Bytes in all files under ``name``."""
         return self._fs.getContentSummary(self._child(name)).getLength()

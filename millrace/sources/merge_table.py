@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.sources.store import Versions
+from millrace.sources.store import TableStore, Versions
 
 CHANGE = "change"
 ADDED, WITHDRAWN = 1, -1
@@ -61,6 +61,7 @@ class MergeTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str, max_parts: int = 32):
         self.spark = spark
         self.key = list(key)
+        self.columns = schema
         self.schema = T.StructType.fromDDL(schema)
         self.max_parts = max_parts
         self.versions = Versions(spark, path)
@@ -121,7 +122,8 @@ class MergeTable:
         return Changes.of(self._parts(added, ADDED).drop(_VERSION), self._parts(withdrawn, WITHDRAWN).drop(_VERSION))
 
     def _publish(self, version: int, note: dict) -> None:
-        self.versions.publish(version, note | {"parts": sorted({*note["added"], *note["withdrawn"]})})
+        layout = {"key": self.key, "columns": self.columns, "parts": sorted({*note["added"], *note["withdrawn"]})}
+        self.versions.publish(version, note | layout)
 
     def _note(self) -> dict:
         current = self.versions.current()
@@ -147,6 +149,16 @@ class MergeTable:
         return version, written, folder.size(path)
 
 
+def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``name`` that any job keeps in ``folder``, whether by replacing it or by merging into it."""
+    store = TableStore(spark, folder)
+    versions = store.versions(name)
+    note = versions.note(current) if (current := versions.current()) else {}
+    if "key" in note:
+        return MergeTable(spark, versions.folder.path, note["key"], note["columns"]).read()
+    return store.read(name)
+
+
 def _covering(rows: DataFrame, name: str) -> Column:
     """A few ranges that hold every value of the whole-number or date column ``name``.
 

@@ -68,7 +68,7 @@ class Versions:
         return [self.path(version) for version in self.written() if version < current and version not in needed]
 
     def _numbers(self, subfolder: str) -> list[int]:
-        matches = (_VERSION.fullmatch(entry.name) for entry in self.folder.entries(subfolder))
+        matches = map(_VERSION.fullmatch, self.folder.names(subfolder))
         return sorted(int(match[1]) for match in matches if match)
 
 

@@ -297,9 +297,7 @@ PRODUCTION_ORDERS = Table(
         Field("planned_quantity", QUANTITY, required=True, check=bound("> 0")),
         _amount("actual_quantity", QUANTITY),
         Field("scheduled_start_date", DATE, required=True),
-        Field(
-            "scheduled_end_date", DATE, required=True, check=date_order(">= scheduled_start_date")
-        ),
+        Field("scheduled_end_date", DATE, required=True, check=date_order(">= scheduled_start_date")),
         _status("order_status", "Scheduled", "InProgress", "Completed", "OnHold", "Cancelled"),
         Field(
             "priority",

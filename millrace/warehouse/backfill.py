@@ -31,9 +31,7 @@ def with_recomputed_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def purchase_order_total_backfill(
-    spark: SparkSession, raw_folder: str, output_folder: str | None = None
-) -> DataFrame:
+def purchase_order_total_backfill(spark: SparkSession, raw_folder: str, output_folder: str | None = None) -> DataFrame:
     """Write the purchase orders with recomputed totals, and return each old total beside the new.
 
     Orders are booked at list prices, so their totals are seldom what their lines add up to.

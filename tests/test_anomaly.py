@@ -61,9 +61,7 @@ def test_split_holds_out_a_fifth_of_each_class(results, any_plant):
 
 
 def test_a_constant_measure_has_no_correlation(spark, tmp_path):
-    readings = [
-        {"reading_id": n, "temperature": Decimal("0.1"), "rpm": Decimal(-n), "is_anomaly": n} for n in range(3)
-    ]
+    readings = [{"reading_id": n, "temperature": Decimal("0.1"), "rpm": Decimal(-n), "is_anomaly": n} for n in range(3)]
     plant = write_exports(tmp_path, sensor_readings=readings)
     found = by_key(profile.sensor_label_correlation(spark, plant), "measure_name")
     assert [found[name][1:] for name in ("temperature", "pressure")] == [(3, None), (0, None)]

@@ -1,6 +1,8 @@
+import shutil
+
 import pytest
 
-from millrace.cli import main
+from millrace.cli import QUALITY_REPORTS, main
 
 
 @pytest.fixture
@@ -24,6 +26,27 @@ def test_from_generated_csv_to_an_exported_report(run, tmp_path):
     assert next((tmp_path / "csv").glob("*.csv")).read_text().startswith("work_shift,log_count")
 
 
+def test_checking_and_amending_exports(run, awkward_plant, tmp_path):
+    run("check", awkward_plant, tmp_path / "findings")
+    assert {path.name for path in (tmp_path / "findings").iterdir()} == {report.__name__ for report in QUALITY_REPORTS}
+    for _ in range(2):
+        assert "booked_amount" in run("backfill", awkward_plant, tmp_path / "amended")
+    assert run("superseded", tmp_path / "amended").split() == [f"{tmp_path}/amended/purchase_orders/v000001"]
+    run("merge", awkward_plant, tmp_path / "merged", "--table", "shipments")
+    assert list((tmp_path / "merged" / "shipments").rglob("*.parquet"))
+
+
+def test_profiling_and_streaming_the_sensor_feed(run, awkward_plant, tmp_path):
+    assert "label_correlation" in run("profile", awkward_plant, "--approximate")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    shutil.copy(f"{awkward_plant}/sensor_readings.parquet", inbox)
+    assert "stability_status" in run("stream", "latest", inbox, tmp_path / "state")
+
+    run("export", tmp_path / "state", "machines", tmp_path / "csv")
+    assert next((tmp_path / "csv").glob("*.csv")).read_text().startswith("machine_id,last_reading_id")
+
+
 def test_a_failure_ends_with_status_1(run, tmp_path):
     run("clean", tmp_path / "nothing", tmp_path / "processed", status=1)
     run("load", tmp_path / "nothing", tmp_path / "warehouse", status=1)

@@ -65,7 +65,7 @@ def test_the_ranges_of_one_group_are_about_equally_long(spark):
         per_task = totals.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("total") == F.col("id") + 1)).collect()
     lengths = [length for _, length in per_task]
     assert sum(lengths) == 40_000
-    assert max(lengths) < 2.5 * 4000
+    assert max(lengths) < 40_000 / 6
 
 
 def test_plans_stay_small_with_the_greatest_number_of_ranges(spark):

@@ -16,13 +16,15 @@ from millrace.sources.csv import ExportError, read_csv, read_csv_text, write_csv
 from millrace.sources.exports import open_export
 from millrace.sources.merge_table import Changes, MergeTable
 from millrace.sources.store import TableStore
-from millrace.tables import PRODUCTION_LOGS
-from tests.support import assert_same_frames, by_key, frame, query
+from millrace.tables import PRODUCTION_LOGS, PURCHASE_ORDER_LINES
+from tests.support import assert_same_frames, by_key, configured, frame, query
 
 # Made-up notes with everything that tends to split or merge the rows of a CSV file.
 NOTES = ["a,b", 'say "hi"', '"', '""', "ends in \\", '\\"', "two\nlines", "old\r\nlines", "lone\rreturn", "\n", " pad "]
 NOTES += ["#hash", "nul\0", "größe ⚠ 😀", "x" * 50_000]
 
+ORDER_LINE_HEADER = list(PURCHASE_ORDER_LINES.export_types)
+
 # The file names and headers of the classic tables that hold no supplier ids.
 CLASSIC_FILES = {
     "machines": """Machines.csv
@@ -85,6 +87,23 @@ def test_unreadable_values_become_null_and_keep_their_row(spark, tmp_path):
     assert read[1:] == [(None,) * 5] * 2
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_export_without_text_is_read_by_many_tasks(spark, tmp_path, line_end):
+    lines = [(n, n % 7, None, Decimal("1.5"), None, Decimal(n), n) for n in range(2000)]
+    write_file(tmp_path / "purchase_order_lines.csv", [ORDER_LINE_HEADER, *lines], line_end, "utf-8-sig")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        read = open_export(spark, str(tmp_path), PURCHASE_ORDER_LINES).rows
+        assert sorted(read.collect()) == lines
+        assert read.select(F.spark_partition_id()).distinct().count() > 5
+
+
+def test_a_line_break_in_a_number_does_not_become_two_rows(spark, tmp_path):
+    # The quantity is made up, and corrupted on purpose.
+    write_file(tmp_path / "purchase_order_lines.csv", [ORDER_LINE_HEADER, (1, 1, 1, "1\n2", 1, 1, 1)])
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        open_export(spark, str(tmp_path), PURCHASE_ORDER_LINES).rows.select("order_line_id").collect()
+
+
 def test_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"id\n1\n"))
     assert read_csv(spark, str(tmp_path), {"id": "int"}).collect() == [(1,)]
@@ -198,9 +217,9 @@ def test_merge_table_follows_a_dictionary_through_commits_and_compaction(spark,
 
 def test_checkpoints_and_scratch_go_to_the_shared_folder(spark):
     folder = Path(scratch.shared_folder(spark).removeprefix("file:"))
-    before = len(list(folder.rglob("rdd-*")))
+    before = set(folder.rglob("rdd-*"))
     assert scratch.counted_checkpoint(spark.range(3))[1] == 3
-    assert len(list(folder.rglob("rdd-*"))) == before + 1
+    assert len(set(folder.rglob("rdd-*")) - before) == 1
     assert Path(scratch.scratch_folder(spark, "any").removeprefix("file:")).parent == folder
 
 

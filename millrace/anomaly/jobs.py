@@ -47,9 +47,7 @@ def anomaly_model_training(
     spark: SparkSession,
     source: Source,
     model_folder: str | None = None,
-    trees: int = classifier.TREES,
-    max_depth: int = classifier.MAX_DEPTH,
-    seed: int = classifier.SEED,
+    forest: classifier.Forest = classifier.Forest(),
 ) -> DataFrame:
     """Train the classifier, save it in ``model_folder`` and return its scores on held-out readings.
 
@@ -64,8 +62,8 @@ def anomaly_model_training(
     )
     log.info("readings: %s", overview)
 
-    split = _split(readings, seed)
-    model = classifier.fit(split.where(~F.col("held_out")), trees, max_depth, seed)
+    split = _split(readings, forest.seed)
+    model = classifier.fit(split.where(~F.col("held_out")), forest)
     report = classification_report(classifier.with_scores(model, split.where("held_out")))
     scores = report.collect()
     for row in scores:
@@ -85,7 +83,6 @@ def anomaly_model_scoring(
     if model_folder is None:
         model_folder = scratch_folder(spark, "model")
         anomaly_model_training(spark, source, model_folder)
-    plant = open_plant(spark, source)
-    readings = plant.records("sensor_readings", "machine_id", "reading_time", LABEL, *MEASURES)
-    scored = classifier.with_scores(classifier.load(spark, model_folder), readings, plant.rows("sensor_readings"))
+    readings = open_plant(spark, source).records("sensor_readings", "machine_id", "reading_time", LABEL, *MEASURES)
+    scored = classifier.with_scores(classifier.load(spark, model_folder), readings)
     return TableStore.at(spark, output_folder, "scores").write(SCORED_TABLE, scored.drop(*MEASURES))

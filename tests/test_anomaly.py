@@ -6,6 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from millrace.anomaly import classifier, jobs, profile, profile_sql
+from millrace.anomaly.classifier import Forest
 from millrace.anomaly.evaluation import classification_report
 from millrace.functions import fragments_sql as q
 from millrace.sources.plant import open_plant
@@ -96,7 +97,7 @@ def test_the_saved_model_finds_anomalies_that_it_has_not_seen(spark, sample_plan
 def test_scores_are_the_forests_whatever_the_partitioning_and_after_saving(spark, awkward_plant, tmp_path):
     readings = open_plant(spark, awkward_plant).records("sensor_readings", *MEASURES, "is_anomaly")
     labelled = readings.where("is_anomaly IN (0, 1)")
-    one, other = (classifier.fit(labelled.repartition(parts), trees=5) for parts in (1, 5))
+    one, other = (classifier.fit(labelled.repartition(parts), Forest(trees=5)) for parts in (1, 5))
     classifier.save(spark, other, str(tmp_path), note={})
     loaded = classifier.load(spark, str(tmp_path))
     walked = loaded.transform(readings).withColumn("anomaly_probability", vector_to_array("probability")[1])
@@ -112,13 +113,33 @@ def test_held_out_readings_are_not_learned(spark, tmp_path):
         for n in range(500)
     ]
     plant = write_exports(tmp_path, sensor_readings=readings * 2)
-    report = jobs.anomaly_model_training(spark, plant, trees=15, max_depth=14)
+    report = jobs.anomaly_model_training(spark, plant, forest=Forest(trees=15, max_depth=14))
     assert report.first().accuracy < 0.65
 
 
 def test_training_copes_with_one_class_and_an_empty_measure_but_needs_labels(spark, empty_plant, tmp_path):
     readings = [{"reading_id": n, "temperature": Decimal(n), "is_anomaly": 0} for n in range(10)]
-    report = jobs.anomaly_model_training(spark, write_exports(tmp_path, sensor_readings=readings), trees=3)
+    report = jobs.anomaly_model_training(spark, write_exports(tmp_path, sensor_readings=readings), forest=Forest(3))
     assert by_key(report, "report_row")["1"][1:] == (0, 0, 0, 0, 0, 0, 1)
     with pytest.raises(ValueError, match="no labelled readings"):
         jobs.anomaly_model_training(spark, empty_plant)
+
+
+@pytest.mark.parametrize("cause", ["heat", "vibration"])
+def test_a_fine_limit_and_a_mostly_constant_measure_are_learned(spark, tmp_path, cause):
+    """Made-up feeds: anomalies are above 79 degrees, or are the only readings that vibrate, but for one error value."""
+    draw, readings = np.random.default_rng(2), []
+    for n, values in enumerate(draw.normal(70, 6, (20_000, len(MEASURES)))):
+        reading = {name: Decimal(f"{value:.2f}") for name, value in zip(MEASURES, values)}
+        anomalous = reading["temperature"] > 79 if cause == "heat" else n % 25 == 1
+        if cause == "vibration":
+            reading["vibration"] = Decimal(6 * anomalous if n else "-99.9")
+        readings.append(reading | {"reading_id": n, "is_anomaly": int(anomalous)})
+    report = jobs.anomaly_model_training(spark, write_exports(tmp_path, sensor_readings=readings))
+    assert by_key(report, "report_row")["1"].f1_score >= 0.9
+
+
+def test_a_bound_on_the_training_rows_keeps_the_balance_of_the_classes(spark):
+    readings = spark.range(5000).selectExpr("id AS reading_id", "int(id % 25 = 0) AS is_anomaly")
+    drawn = classifier.bounded(readings, 5000, Forest(max_rows=500))
+    assert sorted(drawn.groupBy("is_anomaly").count().collect()) == [(0, 480), (1, 20)]

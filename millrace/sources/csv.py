@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.text import exported_value
-from millrace.operators.frames import summary_frame
+from millrace.operators.frames import stacked, summary_frame
 from millrace.sources.files import Entry, Folder
 
 _DIALECT = {
@@ -22,6 +23,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _LINES_PER_FILE = 2**33
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 class ExportError(Exception):
@@ -41,16 +43,15 @@ def with_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, columns: Sequence[str] = (), position: str | None = None, free_text: bool = True
+    spark: SparkSession, path: str, columns: Sequence[str] = (), position: str | None = None
 ) -> DataFrame:
     """Read the named columns, or all, of a CSV file or a folder of them, as they were written.
 
     If the files have no column ``position``, it is added, and rises with the file name and then
-    with the line. All files must have the same header, in any order of columns.
+    with the line. All files must have the same header, but each may have its own line end.
 
-    Quoted text may hold line breaks, so Spark cannot split a file: large exports should come as
-    many files. The exception is a file of just ``columns`` that hold no ``free_text``. It is split
-    among many tasks, and a line of it that is no whole row is an error.
+    A file is split among many tasks, unless its rows must be numbered or a field in it holds a line
+    break. Large exports of that kind should come as many files.
     """
     files = [entry for entry in Folder(spark, path).entries() if not entry.is_folder]
     if not files:
@@ -59,47 +60,73 @@ def read_csv_text(
         if file.size == 0:
             raise ExportError(f"{file.path} is empty")
 
-    header, line_end = _header(spark, files[0].path)
+    header = _header(spark, files[0])
     absent = [name for name in columns if name not in (*header, position)]
     if absent:
         raise ExportError(f"{files[0].path} lacks the columns {', '.join(absent)}")
     schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False)
-    if free_text or set(header) != set(columns):
-        text = reader.csv(path, multiLine=True, lineSep=line_end)
-    else:
-        # With pruning, the parser would not notice a short line.
-        text = reader.option("columnPruning", False).csv(path, mode="FAILFAST")
-    if position and position not in header:
-        text = _with_file_order(text, files, position)
+    numbered = bool(position) and position not in header
+
+    def read_alike(has_crlf: bool, has_breaks: bool, names: set[str]) -> DataFrame:
+        paths = [_pattern(file) for file in files if file.name in names]
+        whole = has_breaks or numbered
+        # Left to find a CRLF line end itself, the parser also rewrites CRLF inside quoted text.
+        layout = {"multiLine": whole, "lineSep": "\r\n" if whole and has_crlf else None}
+        text = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False).csv(paths, **layout)
+        return _with_file_order(text, files, position) if numbered else text
+
+    text = stacked(read_alike(crlf, breaks, set(names)) for crlf, breaks, names in _layouts(spark, path).collect())
     return text.select(*columns) if columns else text
 
 
+def _layouts(spark: SparkSession, path: str) -> DataFrame:
+    """The names of the files, by whether their header ends in CRLF and whether a field holds a line break.
+
+    This pass only looks for line ends and quotes, so it is far cheaper than parsing, and splits any file.
+    """
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    is_broken = (quotes % 2 == 1) | (F.octet_length(F.substring_index(line, "\r", 1)) < F.octet_length(line) - 1)
+    number = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    lines = spark.read.text(path, lineSep="\n").select(line, _file_name().alias("file"), number.alias("number"))
+    layout = F.min_by(line.endswith("\r"), "number").alias("crlf"), F.bool_or(is_broken).alias("breaks")
+    return lines.groupBy("file").agg(*layout).groupBy("crlf", "breaks").agg(F.collect_list("file"))
+
+
+def _file_name() -> Column:
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def _pattern(file: Entry) -> str:
+    """The path of a file with nothing in it that Spark would take for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path)
+
+
 def _with_file_order(text: DataFrame, files: list[Entry], position: str) -> DataFrame:
     # A task reads each of its files whole and in order, and numbers its rows in the low 33 bits.
     line = F.monotonically_increasing_id() % _LINES_PER_FILE
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     starts = [(file.name, number * _LINES_PER_FILE) for number, file in enumerate(files)]
     return (
-        text.withColumns({"_file": name, "_line": line})
+        text.withColumns({"_file": _file_name(), "_line": line})
         .join(summary_frame(text.sparkSession, starts, "_file string, _start bigint"), "_file")
         .select(*text.columns, (F.col("_start") + F.col("_line")).cast("string").alias(position))
     )
 
 
-def _header(spark: SparkSession, file: str) -> tuple[list[str], str | None]:
-    """The column names of a file, and its line end if Spark must be told.
-
-    Left to find a CRLF line end itself, the parser also rewrites CRLF inside quoted text.
-    """
-    first = spark.read.text(file, lineSep="\n").head()
+def _header(spark: SparkSession, file: Entry) -> list[str]:
+    first = spark.read.text(_pattern(file)).head()
     line = first.value.lstrip("\ufeff") if first else ""
     if not line.strip():
-        raise ExportError(f"{file} is empty")
-    return next(csv.reader([line])), "\r\n" if line.endswith("\r") else None
+        raise ExportError(f"{file.path} is empty")
+    return next(csv.reader([line]))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` to a new folder of CSV files that :func:`read_csv` reads back unchanged."""
-    times = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    rows.write.options(**_DIALECT, timestampNTZFormat=times).csv(path)
+    """Write ``rows`` to a new folder of CSV files, with all their digits and spaces."""
+    rows.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT, lineSep="\n").csv(path)
+
+
+def read_written_csv(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Read back what :func:`write_csv` wrote. Only an empty field is null here, and a damaged one is an error."""
+    reader = spark.read.schema(schema).options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT)
+    return reader.csv(list(paths), multiLine=True, mode="FAILFAST")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.text import exported_value, typed_number, typed_time, without_markers
 from millrace.sources.csv import ExportError, read_csv_text
 from millrace.sources.files import Folder
+from millrace.sources.scratch import scratch_table
 from millrace.tables import SEQUENCE, TEXT, Field, Table
 
 
@@ -38,6 +39,10 @@ class Export:
         columns = (value_of(field).alias(field.name) for field in self.table.fields)
         return self.rows.select(*columns, SEQUENCE)
 
+    def parsed_once(self) -> Export:
+        """The same export for a job that makes several passes: CSV is first copied to Parquet, still as text."""
+        return replace(self, delivered=scratch_table(self.delivered, self.table.name)) if self.is_text else self
+
     def is_missing(self, field: Field) -> Column:
         """Over ``delivered``: the field is null or a missing-value marker."""
         as_text = self.is_text or field.export_type == TEXT
@@ -67,7 +72,6 @@ def open_export(spark: SparkSession, raw_folder: str, table: Table) -> Export:
     if folder.exists(parquet):
         return Export(table, spark.read.schema(table.export_schema).parquet(f"{folder.path}/{parquet}"))
     if folder.exists(csv):
-        types = table.export_types
-        text = read_csv_text(spark, f"{folder.path}/{csv}", list(types), SEQUENCE, free_text=TEXT in types.values())
+        text = read_csv_text(spark, f"{folder.path}/{csv}", list(table.export_types), SEQUENCE)
         return Export(table, text, is_text=True)
     raise ExportError(f"{folder.path} holds neither {parquet} nor {csv}")

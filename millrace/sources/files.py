@@ -29,6 +29,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def address(self) -> str:
+        """The path in full, for a record that a later run may read from another working folder."""
+        return self._fs.makeQualified(self._root).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 

@@ -1,16 +1,19 @@
 """A keyed Parquet table that is changed in small steps without being rewritten.
 
 Each commit is a version, as in :mod:`millrace.sources.store`, that holds only the rows it adds
-(``change=1``) and the rows it withdraws (``change=-1``). Changing a row is both. A commit therefore
-costs as much as its changes, whatever the size of the table, and the table doubles as a change feed.
+(``change=1``) and the rows it withdraws (``change=-1``). Changing a row is both, so the table doubles
+as a change feed. Spark partitions every version by ranges of the first key column::
+
+    v000007/key_range=12/change=1/part-*.parquet
+
+A lookup reads only the partitions of its keys, and a partition that too many commits have touched
+is rewritten on its own. So the cost of a batch depends on its keys and not on the table's history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +24,13 @@ from millrace.sources.store import TableStore, Versions
 CHANGE = "change"
 ADDED, WITHDRAWN = 1, -1
 
-# Below this size, reading a whole table costs less than working out which of its rows are wanted.
-SEARCH_FROM_BYTES = 32 * 2**20
+IDS_PER_PARTITION = 4_000_000
+DAYS_PER_PARTITION = 32
+
+_PARTITION, _VERSION = "key_range", "_version"
 
-_VERSION = "_version"
-_KEY_RANGES = 16
-_EMPTY = {"added": [], "withdrawn": [], "base_bytes": 0, "later_bytes": 0, "bookmark": 0}
+# The live folders of each partition, as version and kind of change.
+Parts = Mapping[int, Sequence[tuple[int, int]]]
 
 
 @dataclass(frozen=True)
@@ -56,97 +60,127 @@ class Changes:
 
 
 class MergeTable:
-    """The table at ``path``. Lookups by the first column of ``key`` skip most of its files."""
+    """The table at ``path``.
+
+    A partition holds ``span`` consecutive whole numbers, or days, of the first column of ``key``. No
+    more than ``max_parts`` versions hold its present rows.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str, max_parts: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: str,
+        span: int = IDS_PER_PARTITION,
+        max_parts: int = 16,
+    ):
         self.spark = spark
-        self.key = list(key)
-        self.columns = schema
+        self.key, self.span, self.max_parts = list(key), span, max(2, max_parts)
         self.schema = T.StructType.fromDDL(schema)
-        self.max_parts = max_parts
         self.versions = Versions(spark, path)
+        self._layout = {"key": self.key, "columns": schema, "span": span}
 
     def read(self) -> DataFrame:
         """The present rows. Later commits do not change the frame returned."""
-        note = self._note()
-        rows = self._parts(note["added"], ADDED)
-        if note["withdrawn"]:
-            gone = self._parts(note["withdrawn"], WITHDRAWN).select(*self.key, _VERSION)
-            same_key = [rows[name] == gone[name] for name in self.key]
-            rows = rows.join(gone, [*same_key, rows[_VERSION] < gone[_VERSION]], "anti")
-        return rows.drop(_VERSION)
+        return self._present(self.partitions())
 
     def near(self, keys: DataFrame) -> DataFrame:
-        """The present rows whose key is in ``keys`` or, while the table is small, simply all.
+        """The present rows that agree with a row of ``keys`` in all key columns that it has.
 
-        ``keys`` should be cheap to read several times.
+        It must have the first, and should be cheap to read twice.
         """
-        rows, note = self.read(), self._note()
-        if note["base_bytes"] + note["later_bytes"] <= SEARCH_FROM_BYTES:
-            return rows
-        return rows.where(_covering(keys, self.key[0])).join(keys.select(*self.key).distinct(), self.key, "semi")
+        names, parts = [name for name in self.key if name in keys.columns], self.partitions()
+        if not parts:
+            return self._present({})
+        limits = (F.array(F.min(name), F.max(name)) for name in names)
+        wanted, *ranges = keys.agg(F.collect_set(self._partition()), *limits).first()
+        rows = self._present({number: parts[number] for number in wanted if number in parts})
+        for name, (low, high) in zip(names, ranges):
+            rows = rows.where(F.col(name).between(low, high))
+        return rows.join(keys.select(*names).distinct(), names, "semi")
 
     def commit(self, changes: Changes, bookmark: int = 0) -> None:
         """Apply ``changes`` as a whole or not at all, and keep ``bookmark`` with them.
 
         Only present rows may be withdrawn, and a key that stays present may not be added.
         """
-        before = self._note()
+        sizes = {number: len({version for version, _ in parts}) for number, parts in self.partitions().items()}
+        if full := [number for number, size in sizes.items() if size >= self.max_parts]:
+            self.compact(full)
         typed = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema)
-        version, written, size = self._write(changes.signed.selectExpr(*typed, CHANGE))
-        note = before | {"later_bytes": before["later_bytes"] + size, "bookmark": bookmark, "compacted": False}
-        self._publish(version, note | {kind: before[kind] + written[kind] for kind in written})
-        # Waiting until the commits outweigh the base keeps all rewriting proportional to them.
-        if len(before["added"]) >= self.max_parts and note["later_bytes"] >= note["base_bytes"]:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the present rows as one part in key order, so that reading needs no join."""
-        rows = self.read().repartitionByRange(*self.key).withColumn(CHANGE, F.lit(ADDED))
-        version, written, size = self._write(rows)
-        sizes = {"base_bytes": size, "later_bytes": 0, "compacted": True}
-        self._publish(version, self._note() | written | sizes)
+        self._write(changes.signed.selectExpr(*typed, CHANGE), self.partitions(), bookmark, compacted=False)
+
+    def compact(self, numbers: Iterable[int] | None = None) -> None:
+        """Rewrite some partitions, or all, as one part each, so that reading them needs no join."""
+        others = self.partitions()
+        chosen = {number: others.pop(number) for number in list(others if numbers is None else numbers)}
+        self._write(self._present(chosen).withColumn(CHANGE, F.lit(ADDED)), others, self.bookmark(), compacted=True)
+
+    def partitions(self) -> dict[int, list[tuple[int, int]]]:
+        return _parts_in(self._note())
 
     def bookmark(self) -> int:
         """What the last commit recorded, such as how far it had read another table's changes."""
         return self._note()["bookmark"]
 
     def commits_after(self, version: int) -> list[int]:
-        later = (number for number in self.versions.published() if number > version)
+        later = filter(self.versions.is_published, range(version + 1, (self.versions.current() or 0) + 1))
         return [number for number in later if not self.versions.note(number)["compacted"]]
 
     def changes(self, version: int) -> Changes:
         """What the commit ``version`` added and withdrew."""
-        note = self.versions.note(version)
-        added, withdrawn = ([version] if version in note[kind] else [] for kind in ("added", "withdrawn"))
-        return Changes.of(self._parts(added, ADDED).drop(_VERSION), self._parts(withdrawn, WITHDRAWN).drop(_VERSION))
-
-    def _publish(self, version: int, note: dict) -> None:
-        layout = {"key": self.key, "columns": self.columns, "parts": sorted({*note["added"], *note["withdrawn"]})}
-        self.versions.publish(version, note | layout)
+        parts = _parts_in(self.versions.note(version))
+        own = {number: [part for part in parts[number] if part[0] == version] for number in parts}
+        return Changes.of(self._rows(own, ADDED).drop(_VERSION), self._rows(own, WITHDRAWN).drop(_VERSION))
 
     def _note(self) -> dict:
         current = self.versions.current()
-        return self.versions.note(current) if current else _EMPTY
+        note = self.versions.note(current) if current else self._layout | {"partitions": {}, "bookmark": 0}
+        if note["span"] != self.span:
+            raise ValueError(f"{self.versions.folder.path} has partitions of {note['span']} keys, not {self.span}")
+        return note
+
+    def _partition(self) -> Column:
+        name = self.key[0]
+        position = F.unix_date(name) if self.schema[name].dataType == T.DateType() else F.col(name)
+        return F.call_function("div", position, F.lit(self.span))
+
+    def _present(self, parts: Parts) -> DataFrame:
+        rows = self._rows(parts, ADDED)
+        if any(change == WITHDRAWN for own in parts.values() for _, change in own):
+            gone = self._rows(parts, WITHDRAWN).select(*self.key, _VERSION)
+            same_key = [rows[name] == gone[name] for name in self.key]
+            rows = rows.join(gone, [*same_key, rows[_VERSION] < gone[_VERSION]], "anti")
+        return rows.drop(_VERSION)
 
-    def _parts(self, versions: list[int], change: int) -> DataFrame:
-        schema = T.StructType([*self.schema, T.StructField(_VERSION, T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(
-            *(f"{self.versions.path(version)}/{CHANGE}={change}" for version in versions)
+    def _rows(self, parts: Parts, change: int) -> DataFrame:
+        folders = (
+            f"{self.versions.path(version)}/{_PARTITION}={number}/{CHANGE}={change}"
+            for number, own in parts.items()
+            for version, kind in own
+            if kind == change
         )
+        schema = T.StructType([*self.schema, T.StructField(_VERSION, T.IntegerType())])
+        return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, signed: DataFrame) -> tuple[int, dict[str, list[int]], int]:
-        """Write a new version; return its number, the kinds of rows that it holds, and its bytes."""
+    def _write(self, signed: DataFrame, kept: Parts, bookmark: int, compacted: bool) -> None:
+        """Write a new version, and publish its parts after those that are ``kept``."""
         version = self.versions.unused()
-        path = self.versions.path(version)
-        stamped = signed.withColumn(_VERSION, F.lit(version)).sortWithinPartitions(CHANGE, *self.key)
-        stamped.write.partitionBy(CHANGE).parquet(path)
-        folder = self.versions.folder
-        written = {
-            kind: [version] if folder.exists(f"{path}/{CHANGE}={change}") else []
-            for kind, change in (("added", ADDED), ("withdrawn", WITHDRAWN))
-        }
-        return version, written, folder.size(path)
+        path, folder = self.versions.name(version), self.versions.folder
+        stamped = signed.withColumns({_VERSION: F.lit(version), _PARTITION: self._partition()})
+        gathered = stamped.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, CHANGE, *self.key)
+        gathered.write.partitionBy(_PARTITION, CHANGE).parquet(self.versions.path(version))
+
+        def values_in(parent: str) -> list[int]:
+            return sorted(int(name.partition("=")[2]) for name in folder.names(parent) if "=" in name)
+
+        parts = dict(kept)
+        for number in values_in(path):
+            new = ((version, change) for change in values_in(f"{path}/{_PARTITION}={number}"))
+            parts[number] = [*parts.get(number, ()), *new]
+        note = {"partitions": parts, "bookmark": bookmark, "compacted": compacted}
+        self.versions.publish(version, self._layout | note)
 
 
 def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -155,21 +189,9 @@ def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     versions = store.versions(name)
     note = versions.note(current) if (current := versions.current()) else {}
     if "key" in note:
-        return MergeTable(spark, versions.folder.path, note["key"], note["columns"]).read()
+        return MergeTable(spark, versions.folder.path, note["key"], note["columns"], note["span"]).read()
     return store.read(name)
 
 
-def _covering(rows: DataFrame, name: str) -> Column:
-    """A few ranges that hold every value of the whole-number or date column ``name``.
-
-    Parquet can test ranges against its statistics. With a single range, one very late key would
-    bring all history back in.
-    """
-    value = F.col(name)
-    position = (F.unix_date(value) if rows.schema[name].dataType == T.DateType() else value).cast("double")
-    low, high = rows.agg(F.min(position), F.max(position)).collect()[0]
-    if low is None:
-        return F.lit(False)
-    slot = F.floor((position - low) * (_KEY_RANGES / (high - low + 1)))
-    ranges = rows.where(value.isNotNull()).groupBy(slot).agg(F.min(value), F.max(value)).collect()
-    return reduce(or_, (value.between(first, last) for _, first, last in ranges))
+def _parts_in(note: dict) -> dict[int, list[tuple[int, int]]]:
+    return {int(number): [tuple(part) for part in parts] for number, parts in note["partitions"].items()}

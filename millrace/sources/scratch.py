@@ -43,6 +43,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like a :func:`checkpoint`, but in Parquet, for rows of which each later use reads only some columns."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def measured_checkpoint(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """A :func:`checkpoint` and, from the same pass, the named ``aggregates`` of its rows.
 

@@ -23,8 +23,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.sources.csv import read_written_csv, write_csv
 from millrace.sources.files import Folder
 from millrace.sources.scratch import scratch_folder
+from millrace.tables import MONTH
+
+FORMATS = PARQUET, CSV = "parquet", "csv"
 
 _PUBLISHED = "published"
 _VERSION = re.compile(r"v(\d+)(\.json)?")
@@ -35,6 +39,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
+        self._last_published: int | None = None
 
     def written(self) -> list[int]:
         """Versions that have a folder, finished or not, oldest first."""
@@ -44,34 +49,52 @@ class Versions:
         return self._numbers(_PUBLISHED)
 
     def current(self) -> int | None:
-        return max(self.published(), default=None)
+        return self._own_newest() or max(self.published(), default=None)
+
+    def is_published(self, version: int) -> bool:
+        return self.folder.exists(_note_name(version))
 
     def unused(self) -> int:
         """The number for the next write. The folder of a stopped write is not used again."""
-        return max(self.written() + self.published(), default=0) + 1
+        return (self._own_newest() or max(self.written() + self.published(), default=0)) + 1
 
     def path(self, version: int) -> str:
-        return f"{self.folder.path}/v{version:06d}"
+        return f"{self.folder.path}/{self.name(version)}"
+
+    @staticmethod
+    def name(version: int) -> str:
+        return f"v{version:06d}"
 
     def publish(self, version: int, note: dict[str, Any]) -> None:
-        self.folder.write_json(f"{_PUBLISHED}/v{version:06d}.json", note)
+        self.folder.write_json(_note_name(version), note)
+        self._last_published = version
 
     def note(self, version: int) -> dict[str, Any]:
-        return self.folder.read_json(f"{_PUBLISHED}/v{version:06d}.json")
+        return self.folder.read_json(_note_name(version))
 
     def superseded(self, pinned: Collection[int] = ()) -> list[str]:
         """The folders that neither the current version nor a ``pinned`` one is made of."""
         current = self.current()
         if current is None:
             return []
-        needed = {current, *pinned, *self.note(current).get("parts", ())}
+        partitions = self.note(current).get("partitions", {})
+        needed = {current, *pinned, *(version for parts in partitions.values() for version, _ in parts)}
         return [self.path(version) for version in self.written() if version < current and version not in needed]
 
+    def _own_newest(self) -> int | None:
+        """What this writer published last, if nothing has followed. It spares a stream listing its history."""
+        last = self._last_published
+        return None if not last or self.folder.exists(self.name(last + 1)) or self.is_published(last + 1) else last
+
     def _numbers(self, subfolder: str) -> list[int]:
         matches = map(_VERSION.fullmatch, self.folder.names(subfolder))
         return sorted(int(match[1]) for match in matches if match)
 
 
+def _note_name(version: int) -> str:
+    return f"{_PUBLISHED}/{Versions.name(version)}.json"
+
+
 @dataclass(frozen=True)
 class Draft:
     """A version that is written in full but not yet visible, so that it can be checked first."""
@@ -80,23 +103,28 @@ class Draft:
     version: int
     rows: DataFrame
     rows_sent: int
+    file_format: str
 
-    def publish(self) -> DataFrame:
-        self.versions.publish(self.version, {"schema": self.rows.schema.jsonValue()})
+    def publish(self, **remarks: Any) -> DataFrame:
+        note = {"schema": self.rows.schema.jsonValue(), "format": self.file_format}
+        self.versions.publish(self.version, note | remarks)
         return self.rows
 
 
 class TableStore:
-    """Named Parquet tables under one folder."""
+    """Named tables under one folder. They are written in ``file_format``, and read in the one they have."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = PARQUET):
+        if file_format not in FORMATS:
+            raise ValueError(f"tables are stored as {' or '.join(FORMATS)}, not as {file_format}")
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.file_format = file_format
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str | None, purpose: str) -> TableStore:
+    def at(cls, spark: SparkSession, path: str | None, purpose: str, file_format: str = PARQUET) -> TableStore:
         """The store at ``path`` or, without one, a new store in the shared scratch folder."""
-        return cls(spark, path or scratch_folder(spark, purpose))
+        return cls(spark, path or scratch_folder(spark, purpose), file_format)
 
     def versions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.path}/{name}")
@@ -105,12 +133,17 @@ class TableStore:
         return self.versions(name).current() is not None
 
     def draft(self, name: str, rows: DataFrame) -> Draft:
+        """Write a new version. If ``rows`` have the column ``record_month``, Parquet files are partitioned by it."""
         versions = self.versions(name)
         version = versions.unused()
         sent = Observation()
-        rows.observe(sent, F.count("*").alias("rows")).write.parquet(versions.path(version))
-        written = self.spark.read.schema(rows.schema).parquet(versions.path(version))
-        return Draft(versions, version, written, sent.get["rows"])
+        counted, path = rows.observe(sent, F.count("*").alias("rows")), versions.path(version)
+        if self.file_format == CSV:
+            write_csv(counted, path)
+        else:
+            counted.write.parquet(path, partitionBy=MONTH if MONTH in rows.columns else None)
+        written = self._files([path], rows.schema, self.file_format)
+        return Draft(versions, version, written, sent.get["rows"], self.file_format)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` by ``rows`` and return it as stored."""
@@ -130,4 +163,9 @@ class TableStore:
             raise FileNotFoundError(f"no table {name} has been written to {self.path}")
         note = versions.note(version)
         paths = [] if note.get("empty") else [versions.path(version)]
-        return self.spark.read.schema(T.StructType.fromJson(note["schema"])).parquet(*paths)
+        return self._files(paths, T.StructType.fromJson(note["schema"]), note.get("format", PARQUET))
+
+    def _files(self, paths: list[str], schema: T.StructType, file_format: str) -> DataFrame:
+        if file_format == CSV:
+            return read_written_csv(self.spark, paths, schema)
+        return self.spark.read.schema(schema).parquet(*paths)

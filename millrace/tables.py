@@ -16,6 +16,9 @@ SNAPSHOT_DATE = date(2026, 1, 1)
 # A row's position in its export. Of several rows with one id, the lowest position counts.
 SEQUENCE = "export_seq"
 
+# The column, such as 202503, by which tables that grow with time are partitioned when they are stored.
+MONTH = "record_month"
+
 CUSTOMER = "Customer"
 SUPPLIER = "Supplier"
 MEASURES = ("temperature", "vibration", "pressure", "rpm", "power_kw")
@@ -92,7 +95,8 @@ class Field:
     ``type`` is the warehouse type; a ``hand_typed`` column is exported as free text instead.
     ``fill`` is what cleaning puts in a gap when 'Unknown' or 0 would be wrong, whereas
     ``default`` is what the checked warehouse load puts there. A column with a ``role`` only
-    has a meaning for companies of that role.
+    has a meaning for companies of that role. A row goes when its ``parent`` is purged if the
+    reference ``cascades``.
     """
 
     name: str
@@ -106,6 +110,7 @@ class Field:
     default: str | int | Computed | None = None
     check: Check | None = None
     parent: Parent | None = None
+    cascades: bool = False
 
     @property
     def export_type(self) -> str:
@@ -118,12 +123,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose first field is its id. Warehouse files are sorted by ``sorted_by``."""
+    """A table whose first field is its id.
+
+    In the warehouse it is partitioned by the month of ``dated_by``, and its files are sorted by ``sorted_by``.
+    """
 
     name: str
     fields: tuple[Field, ...]
     unique: tuple[Unique, ...] = ()
     sorted_by: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @property
     def id(self) -> str:
@@ -137,6 +146,12 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def key_columns(self) -> list[str]:
+        """The id, and the columns that references and unique rules depend on."""
+        named = {self.id, "company_role", *(name for rule in self.unique for name in rule.columns)}
+        return [field.name for field in self.fields if field.parent or field.name in named]
+
     @property
     def export_types(self) -> dict[str, str]:
         return {field.name: field.export_type for field in self.fields} | {SEQUENCE: ID}
@@ -165,6 +180,10 @@ def _required_key(name: str, table: str, role: str | None = None) -> Field:
     return Field(name, ID, required=True, parent=Parent(table, role))
 
 
+def _owner_key(name: str, table: str) -> Field:
+    return Field(name, ID, required=True, parent=Parent(table), cascades=True)
+
+
 def _recorded_at(name: str, hand_typed: bool = False) -> Field:
     return Field(name, TIME, hand_typed=hand_typed, required=True, default=Computed.NOW)
 
@@ -278,7 +297,7 @@ PURCHASE_ORDER_LINES = Table(
     "purchase_order_lines",
     (
         Field("order_line_id", ID),
-        _required_key("purchase_order_id", "purchase_orders"),
+        _owner_key("purchase_order_id", "purchase_orders"),
         _required_key("item_id", "inventory_items"),
         Field("quantity_ordered", QUANTITY, required=True, check=bound("> 0")),
         _amount("quantity_received", QUANTITY),
@@ -317,7 +336,7 @@ SENSOR_READINGS = Table(
     "sensor_readings",
     (
         Field("reading_id", ID),
-        _required_key("machine_id", "machines"),
+        _owner_key("machine_id", "machines"),
         _recorded_at("reading_time"),
         Field("temperature", "decimal(8,3)", fill=Computed.MEDIAN),
         Field("vibration", "decimal(8,3)", fill=Computed.MEDIAN),
@@ -327,13 +346,14 @@ SENSOR_READINGS = Table(
         Field("is_anomaly", INT, flag=True, required=True, default=0),
     ),
     sorted_by=("machine_id", "reading_time"),
+    dated_by="reading_time",
 )
 
 PRODUCTION_LOGS = Table(
     "production_logs",
     (
         Field("production_log_id", ID),
-        _required_key("production_order_id", "production_orders"),
+        _owner_key("production_order_id", "production_orders"),
         _required_key("machine_id", "machines"),
         _required_key("operator_id", "operators"),
         Field("log_date", DATE, required=True),
@@ -344,14 +364,15 @@ PRODUCTION_LOGS = Table(
         _amount("downtime_minutes", INT),
         Field("notes", TEXT, max_length=500, fill="None"),
     ),
-    sorted_by=("production_order_id",),
+    sorted_by=("machine_id", "log_date"),
+    dated_by="log_date",
 )
 
 QUALITY_INSPECTIONS = Table(
     "quality_inspections",
     (
         Field("inspection_id", ID),
-        _required_key("production_order_id", "production_orders"),
+        _owner_key("production_order_id", "production_orders"),
         _required_key("inspector_id", "operators"),
         _recorded_at("inspection_date", hand_typed=True),
         Field(
@@ -377,7 +398,7 @@ MAINTENANCE_LOGS = Table(
     "maintenance_logs",
     (
         Field("maintenance_log_id", ID),
-        _required_key("machine_id", "machines"),
+        _owner_key("machine_id", "machines"),
         Field("operator_id", ID, parent=Parent("operators")),
         Field(
             "maintenance_type",
@@ -411,6 +432,7 @@ SHIPMENTS = Table(
     ),
     unique=(unique("shipment_number"),),
     sorted_by=("customer_id",),
+    dated_by="shipment_date",
 )
 
 # Every table comes after its parents, which makes this the order of a warehouse load.

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.versions import leading_rows
-from millrace.sources.merge_table import ADDED, CHANGE, WITHDRAWN, Changes, MergeTable
+from millrace.sources.merge_table import ADDED, CHANGE, IDS_PER_PARTITION, WITHDRAWN, Changes, MergeTable
 from millrace.tables import SEQUENCE, Table
 
 
-def delivered_table(spark: SparkSession, folder: str, table: Table) -> MergeTable:
-    """The stored form of ``table`` under ``folder``: its exported columns, one row per id."""
-    return MergeTable(spark, f"{folder}/{table.name}", [table.id], table.export_schema)
+def delivered_table(spark: SparkSession, folder: str, table: Table, span: int = IDS_PER_PARTITION) -> MergeTable:
+    """The stored form of ``table`` under ``folder``: its exported columns, one row per id, ``span`` ids a partition."""
+    return MergeTable(spark, f"{folder}/{table.name}", [table.id], table.export_schema, span)
 
 
 def merge_delivery(stored: MergeTable, delivery: DataFrame) -> None:

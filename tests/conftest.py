@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from millrace.session import build_session
-from millrace.sources import merge_table, scratch
+from millrace.sources import scratch
 from tests.awkward import awkward_tables
 from tests.support import PlantUnderTest, spread_out, write_exports
 
@@ -31,20 +31,10 @@ def many_partitions(spark):
         yield
 
 
-@pytest.fixture
-def large_tables(monkeypatch):
-    """Search merge tables for the rows that are wanted, as is otherwise only done in large ones."""
-    monkeypatch.setattr(merge_table, "SEARCH_FROM_BYTES", 0)
-
-
-@pytest.fixture(params=["small", "large"])
-def tables_of_any_size(request):
-    if request.param == "large":
-        request.getfixturevalue("large_tables")
-
-
 @pytest.fixture(scope="session")
 def sample_plant():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

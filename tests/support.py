@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, wait
 from contextlib import contextmanager
@@ -140,3 +141,30 @@ def by_key(rows: DataFrame, *key: str) -> dict:
     keyed = {row[key[0]] if len(key) == 1 else tuple(row[k] for k in key): row for row in collected}
     assert len(keyed) == len(collected), f"{key} is not unique"
     return keyed
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the final plan of every query that ran in it."""
+    statuses, listeners = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def newest() -> int:
+        listeners.waitUntilEmpty()
+        return statuses.executionsList().last().executionId() if statuses.executionsCount() else -1
+
+    plans, before = [], newest()
+    settings = {"spark.sql.ui.explainMode": "formatted", "spark.sql.debug.maxToStringFields": "200"}
+    with configured(spark, settings):
+        yield plans
+    found = (statuses.execution(number) for number in range(before + 1, newest() + 1))
+    plans += [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
+
+
+def steps_of(plans: Iterable[str], kind: str) -> list[str]:
+    """The descriptions of the steps of one ``kind`` that ran in ``plans``."""
+    steps = []
+    for plan in plans:
+        tree, *details = plan.split("\n\n")
+        ran = set(re.findall(rf"- {kind} *\((\d+)\)", tree.split("== Initial Plan ==")[0]))
+        steps += [step for step in details if (number := re.match(r"\s*\((\d+)\)", step)) and number[1] in ran]
+    return steps

@@ -16,7 +16,7 @@ from millrace.sources.csv import ExportError, read_csv, read_csv_text, write_csv
 from millrace.sources.exports import open_export
 from millrace.sources.merge_table import Changes, MergeTable
 from millrace.sources.store import TableStore
-from millrace.tables import PRODUCTION_LOGS, PURCHASE_ORDER_LINES
+from millrace.tables import PRODUCTION_LOGS, PURCHASE_ORDER_LINES, TABLES
 from tests.support import assert_same_frames, by_key, configured, frame, query
 
 # Made-up notes with everything that tends to split or merge the rows of a CSV file.
@@ -97,11 +97,23 @@ def test_one_large_export_without_text_is_read_by_many_tasks(spark, tmp_path, li
         assert read.select(F.spark_partition_id()).distinct().count() > 5
 
 
-def test_a_line_break_in_a_number_does_not_become_two_rows(spark, tmp_path):
-    # The quantity is made up, and corrupted on purpose.
-    write_file(tmp_path / "purchase_order_lines.csv", [ORDER_LINE_HEADER, (1, 1, 1, "1\n2", 1, 1, 1)])
-    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
-        open_export(spark, str(tmp_path), PURCHASE_ORDER_LINES).rows.select("order_line_id").collect()
+@pytest.mark.parametrize("table", TABLES.values(), ids=TABLES)
+def test_a_line_break_in_a_number_or_time_keeps_its_row(spark, tmp_path, table):
+    # The values are made up, and corrupted on purpose.
+    broken = next(field.name for field in table.fields[1:] if field.type != "string")
+    for number, value in enumerate(["1\n2", "1\r2", "4,2"]):
+        row = dict.fromkeys(table.export_types) | {table.id: number, broken: value, "export_seq": number}
+        write_file(tmp_path / f"{table.name}.csv" / f"{number}.csv", [row, row.values()])
+    read = open_export(spark, str(tmp_path), table).values.select(table.id, broken, "export_seq")
+    assert sorted(read.collect()) == [(0, None, 0), (1, None, 1), (2, None, 2)]
+
+
+@pytest.mark.parametrize("line_ends", [("\n", "\r\n"), ("\r\n", "\n")])
+def test_files_may_differ_in_their_line_ends(spark, tmp_path, line_ends):
+    rows = [(number, note, note) for number, note in enumerate(note for note in NOTES for _ in line_ends)]
+    for row in rows:
+        write_file(tmp_path / f"[{row[0]:02}] {{a}}*.csv", [("id", "inner", "last"), row], line_ends[row[0] % 2])
+    assert sorted(read_csv(spark, str(tmp_path), {"id": "int", "inner": "string", "last": "string"}).collect()) == rows
 
 
 def test_compressed_files_are_read(spark, tmp_path):
@@ -194,7 +206,7 @@ def test_a_version_is_published_only_once(spark, tmp_path):
         draft.publish()
 
 
-def test_merge_table_follows_a_dictionary_through_commits_and_compaction(spark, tmp_path, large_tables):
+def test_merge_table_follows_a_dictionary_through_commits_and_compaction(spark, tmp_path):
     schema = "k bigint, v string"
     table, model = MergeTable(spark, str(tmp_path), ["k"], schema, max_parts=2), {}
     far = 2**62
@@ -215,6 +227,22 @@ def test_merge_table_follows_a_dictionary_through_commits_and_compaction(spark,
     assert len(table.versions.superseded()) == len(table.versions.written()) - 1
 
 
+def test_scattered_keys_read_only_their_partitions_and_parts_stay_bounded(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), ["id"], "id bigint", span=1000, max_parts=3)
+    table.commit(Changes.of(spark.range(20_000), spark.range(0)))
+    found = table.near(frame(spark, [(5,), (7_500,), (19_999,), (90_000,)], "id bigint"))
+    assert {Path(file).parts[-3] for file in found.inputFiles()} == {"key_range=0", "key_range=7", "key_range=19"}
+    assert sorted(found.collect()) == [(5,), (7_500,), (19_999,)]
+
+    for step in range(7):
+        table.commit(Changes.of(spark.range(20_000 + step, 20_001 + step), spark.range(step, step + 1)))
+        assert all(len({version for version, _ in parts}) <= 3 for parts in table.partitions().values())
+    assert all(table.partitions()[number] == [(1, 1)] for number in range(1, 20))
+    assert_same_frames(table.read(), spark.range(7, 20_007))
+    with pytest.raises(ValueError, match="partitions of 1000"):
+        MergeTable(spark, str(tmp_path), ["id"], "id bigint").read()
+
+
 def test_checkpoints_and_scratch_go_to_the_shared_folder(spark):
     folder = Path(scratch.shared_folder(spark).removeprefix("file:"))
     before = set(folder.rglob("rdd-*"))

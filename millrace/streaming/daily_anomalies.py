@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import share
 from millrace.functions.times import day_of
 from millrace.reports.common import anomalous
-from millrace.sources.merge_table import CHANGE, Changes, MergeTable
+from millrace.sources.merge_table import CHANGE, DAYS_PER_PARTITION, Changes, MergeTable
 from millrace.streaming.feed import DerivedFeedJob
 
 _KEY = ["reading_date", "machine_id"]
@@ -27,7 +27,7 @@ class DailyAnomalies(DerivedFeedJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        table = MergeTable(spark, f"{folder}/daily", _KEY, _SCHEMA)
+        table = MergeTable(spark, f"{folder}/daily", _KEY, _SCHEMA, DAYS_PER_PARTITION)
         super().__init__(spark, folder, ("machine_id", "reading_time", "temperature", "is_anomaly"), table)
 
     def derive(self, readings: Changes) -> Changes:
@@ -48,10 +48,9 @@ class DailyAnomalies(DerivedFeedJob):
             .agg(
                 *(F.expr(f"coalesce(sum({name}) FILTER (WHERE stored), 0) AS old_{name}") for name in _SUMS),
                 *(F.expr(f"coalesce(sum({name}), 0) AS new_{name}") for name in _SUMS),
-                F.bool_or(~F.col("stored")).alias("touched"),
             )
         )
-        return Changes.replacing(days.where("touched"), old=_day("old"), new=_day("new"))
+        return Changes.replacing(days, old=_day("old"), new=_day("new"))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("temperature_sum", "temperature_count")

@@ -76,7 +76,10 @@ class DerivedFeedJob(FeedJob):
     def apply(self, batch: DataFrame) -> None:
         merge_delivery(self.ledger, batch)
         for commit in self.ledger.commits_after(self.table.bookmark()):
-            self.table.commit(self.derive(self.ledger.changes(commit)), bookmark=commit)
+            self.take_in(commit)
+
+    def take_in(self, commit: int) -> None:
+        self.table.commit(self.derive(self.ledger.changes(commit)), bookmark=commit)
 
     def read(self) -> DataFrame:
         return self.table.read()

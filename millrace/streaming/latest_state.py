@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import share, total
+from millrace.functions.times import day_of
 from millrace.operators.frames import stacked
-from millrace.operators.lookup import lookup
 from millrace.reports.common import anomalous, stability_status
-from millrace.sources.merge_table import ADDED, CHANGE, Changes, MergeTable
-from millrace.sources.scratch import measured_checkpoint
+from millrace.sources.merge_table import ADDED, CHANGE, DAYS_PER_PARTITION, Changes, MergeTable
+from millrace.sources.scratch import checkpoint, counted_checkpoint, measured_checkpoint
 from millrace.streaming.feed import DerivedFeedJob
 
 _READING = ("reading_id", "reading_time", "temperature", "vibration")
@@ -18,41 +18,52 @@ _SCHEMA = (
     "machine_id bigint, last_reading_id bigint, last_reading_time timestamp_ntz, last_temperature decimal(8,3), "
     "last_vibration decimal(8,3), reading_count bigint, anomaly_count bigint, stability_status string"
 )
+_HISTORY_KEY = ("period", "machine_id", "reading_id")
+_HISTORY_SCHEMA = (
+    "period bigint, machine_id bigint, reading_id bigint, reading_time timestamp_ntz, temperature decimal(8,3), "
+    "vibration decimal(8,3), is_anomaly int"
+)
 
 
 class LatestState(DerivedFeedJob):
     """The newest reading is the one taken last, not the one that came last; a tie goes to the lower id.
 
-    A batch is compared with the stored rows of its machines. The ledger is only searched for the
-    rare machine whose newest reading has just been overruled by an earlier export of it.
+    A batch is compared with the stored rows of its machines. If an earlier export overrules a machine's
+    newest reading, the one before it is needed. For that, ``history`` keeps the readings by period and
+    machine, and is searched from the overruled reading's period backwards only until one is found.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         table = MergeTable(spark, f"{folder}/machines", ["machine_id"], _SCHEMA)
         super().__init__(spark, folder, ("machine_id", *_READING[1:], "is_anomaly"), table)
+        self.history = MergeTable(spark, f"{folder}/history", _HISTORY_KEY, _HISTORY_SCHEMA, span=1)
+
+    def take_in(self, commit: int) -> None:
+        if self.history.bookmark() < commit:
+            self.history.commit(Changes(_placed(self.ledger.changes(commit).signed)), bookmark=commit)
+        super().take_in(commit)
 
     def derive(self, readings: Changes) -> Changes:
-        sign = F.col(CHANGE)
-        steps = _contributions(readings.signed, sign == ADDED, sign)
-        overruled = readings.withdrawn.select(F.col("reading_id").alias("last_reading_id"), F.lit(True).alias("stale"))
+        sign, withdrawn = F.col(CHANGE), _placed(readings.withdrawn)
+        steps = _contributions(_placed(readings.signed), sign == ADDED, sign)
+        overruled = withdrawn.select(F.col("reading_id").alias("last_reading_id"), "period")
         before, found = measured_checkpoint(
-            self.table.near(steps).join(overruled, "last_reading_id", "left"), F.count("stale").alias("stale")
+            self.table.near(steps).join(overruled, "last_reading_id", "left"), F.count("period").alias("overruled")
         )
         stored_newest = F.struct(*(F.col(f"last_{name}").alias(name) for name in _READING))
         parts = [
             steps,
             before.select(
                 "machine_id",
-                F.when(F.col("stale").isNull(), stored_newest).alias("newest"),
+                F.when(F.col("period").isNull(), stored_newest).alias("newest"),
                 "reading_count",
                 "anomaly_count",
                 F.struct(*self.table.schema.names).alias("old"),
             ),
         ]
-        if size := found["stale"]:
-            ledger, stale = self.ledger.read(), before.where("stale").select("machine_id")
-            history = lookup(ledger, stale, ["machine_id"], row_id="reading_id", how="semi", dimension_rows=size)
-            parts.append(_contributions(history, F.lit(True), F.lit(0)))
+        if found["overruled"]:
+            bereft = before.dropna(subset="period").join(withdrawn.groupBy("machine_id").count(), "machine_id")
+            parts += self._earlier_readings(bereft.where(F.col("reading_count") > F.col("count")))
 
         new = F.struct(
             "machine_id",
@@ -62,12 +73,34 @@ class LatestState(DerivedFeedJob):
             stability_status(share("anomaly_count", "reading_count")).alias("stability_status"),
         )
         has_readings = F.col("reading_count") > 0
-        return Changes.replacing(_touched_machines(parts), old=F.col("old"), new=F.when(has_readings, new))
+        return Changes.replacing(_per_machine(stacked(parts)), old=F.col("old"), new=F.when(has_readings, new))
+
+    def _earlier_readings(self, machines: DataFrame) -> list[DataFrame]:
+        """The newest reading of each machine in its ``period`` or, failing that, in the last one before."""
+        periods = F.lit(sorted(self.history.partitions(), reverse=True)).cast("array<bigint>")
+        unread = F.filter(periods, lambda period: period <= F.col("period")).alias("unread")
+        seeking, count = counted_checkpoint(machines.select("machine_id", unread))
+        found = []
+        while count:
+            # Each step looks twice as far back, so that even a long silence takes few.
+            reach = 2 ** len(found)
+            wanted = seeking.select("machine_id", F.explode(F.slice("unread", 1, reach)).alias("period"))
+            found.append(checkpoint(_per_machine(_contributions(self.history.near(wanted), F.lit(True), F.lit(0)))))
+            further = seeking.where(F.size("unread") > reach).join(found[-1], "machine_id", "anti")
+            unread = F.slice("unread", reach + 1, F.size("unread"))
+            seeking, count = counted_checkpoint(further.withColumn("unread", unread))
+        return found
+
+
+def _placed(readings: DataFrame) -> DataFrame:
+    """The readings that have a machine and a time, with the number of their ``period``."""
+    period = F.floor(F.unix_date(day_of("reading_time")) / DAYS_PER_PARTITION)
+    return readings.dropna(subset=["machine_id", "reading_time"]).withColumn("period", period)
 
 
 def _contributions(readings: DataFrame, may_be_newest: Column, weight: Column) -> DataFrame:
     """What each reading offers its machine: itself as the newest, and ``weight`` on the counts."""
-    return readings.dropna(subset=["machine_id", "reading_time"]).select(
+    return readings.select(
         "machine_id",
         F.when(may_be_newest, F.struct(*_READING)).alias("newest"),
         weight.alias("reading_count"),
@@ -76,19 +109,13 @@ def _contributions(readings: DataFrame, may_be_newest: Column, weight: Column) -
     )
 
 
-def _touched_machines(contributions: list[DataFrame]) -> DataFrame:
-    """The machines to which more than their stored row contributes, each beside that ``old`` row."""
-    newest, old = F.col("newest"), F.col("old")
+def _per_machine(contributions: DataFrame) -> DataFrame:
+    """Each machine's contributions as one, which keeps its stored row as ``old``."""
+    newest = F.col("newest")
     recency = F.when(newest.isNotNull(), F.struct(newest["reading_time"], F.bitwise_not(newest["reading_id"])))
-    return (
-        stacked(contributions)
-        .groupBy("machine_id")
-        .agg(
-            F.max_by(newest, recency).alias("newest"),
-            total("reading_count"),
-            total("anomaly_count"),
-            F.first(old, ignorenulls=True).alias("old"),
-            F.bool_or(old.isNull()).alias("touched"),
-        )
-        .where("touched")
+    return contributions.groupBy("machine_id").agg(
+        F.max_by(newest, recency).alias("newest"),
+        total("reading_count"),
+        total("anomaly_count"),
+        F.first("old", ignorenulls=True).alias("old"),
     )

@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.anomaly import jobs
+from millrace.anomaly.classifier import Forest
 from millrace.sources.exports import open_export
 from millrace.sources.store import Versions
 from millrace.streaming import final_state_sql
@@ -44,7 +45,6 @@ def feed_with_a_crash(new_job, plant: str, inbox: Path, monkeypatch, crashing_ta
     return job
 
 
-@pytest.mark.usefixtures("tables_of_any_size")
 def test_ingest(spark, awkward_plant, tmp_path, monkeypatch):
     def new_job():
         return SensorIngest(spark, str(tmp_path / "state"), open_export(spark, awkward_plant, MACHINES).rows)
@@ -60,10 +60,10 @@ def test_ingest(spark, awkward_plant, tmp_path, monkeypatch):
     [
         (DailyAnomalies, "/daily", final_state_sql.MACHINE_DAILY_ANOMALIES),
         (LatestState, "/machines", final_state_sql.MACHINE_LATEST_STATE),
+        (LatestState, "/history", final_state_sql.MACHINE_LATEST_STATE),
     ],
-    ids=["daily", "latest"],
+    ids=["daily", "latest", "latest-history"],
 )
-@pytest.mark.usefixtures("tables_of_any_size")
 def test_aggregates(spark, awkward_plant, tmp_path, monkeypatch, job_class, table, sql):
     job = feed_with_a_crash(
         lambda: job_class(spark, str(tmp_path / "state")), awkward_plant, tmp_path / "inbox", monkeypatch, table
@@ -71,17 +71,42 @@ def test_aggregates(spark, awkward_plant, tmp_path, monkeypatch, job_class, tabl
     assert_matches_sql(job.read(), awkward_plant, sql)
 
 
-def test_alerts_are_what_one_batch_run_flags(spark, awkward_plant, tmp_path, monkeypatch):
+def test_alerts_are_what_one_batch_run_flags_despite_retraining(spark, awkward_plant, tmp_path, monkeypatch):
     model, state = str(tmp_path / "model"), str(tmp_path / "state")
-    jobs.anomaly_model_training(spark, awkward_plant, model, trees=5)
-    job = feed_with_a_crash(
-        lambda: AnomalyAlerts(spark, state, model), awkward_plant, tmp_path / "inbox", monkeypatch, "/alerts"
-    )
+    jobs.anomaly_model_training(spark, awkward_plant, model, Forest(trees=5))
     flagged = jobs.anomaly_model_scoring(spark, awkward_plant, model).where("predicted_anomaly = 1")
+
+    def new_job():
+        job = AnomalyAlerts(spark, state, model)
+        if Versions(spark, model).current() == 1:
+            jobs.anomaly_model_training(spark, awkward_plant, model, Forest(trees=1, max_depth=1))
+        return job
+
+    job = feed_with_a_crash(new_job, awkward_plant, tmp_path / "inbox", monkeypatch, "/alerts")
     assert not flagged.isEmpty()
     assert_same_frames(job.read(), flagged.drop("is_anomaly", "predicted_anomaly"))
 
 
+def test_an_overruled_reading_is_replaced_without_reading_all_history(spark, tmp_path, monkeypatch):
+    def batch(name, readings):
+        return open_export(spark, write_exports(tmp_path / name, sensor_readings=readings), SENSOR_READINGS).rows
+
+    def recorded(keys):
+        found = near(keys)
+        periods_read.update(Path(file).parts[-3] for file in found.inputFiles())
+        return found
+
+    job, start = LatestState(spark, str(tmp_path / "state")), datetime(2022, 1, 1)
+    history = [{"reading_id": n, "machine_id": n % 3, "reading_time": start + timedelta(40 * n)} for n in range(30)]
+    job.apply(batch("history", history))
+    periods_read, near = set(), job.history.near
+    monkeypatch.setattr(job.history, "near", recorded)
+    monkeypatch.setattr(job.ledger, "read", None)
+    job.apply(batch("overruling", [{"reading_id": 29, "export_seq": 0}]))
+    assert job.read().where("machine_id = 2").select("last_reading_id", "reading_count").collect() == [(26, 9)]
+    assert len(periods_read) == 7 and len(job.history.partitions()) == 30
+
+
 def test_an_earlier_export_takes_back_the_newest_reading(spark, tmp_path):
     def batch(name, *readings):
         rows = [

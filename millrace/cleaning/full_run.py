@@ -8,18 +8,17 @@ from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from millrace.cleaning.audit import column_audit
 from millrace.cleaning.features import NEEDS, enriched
 from millrace.cleaning.filling import filled
 from millrace.cleaning.kpis import KPI_TABLE, kpi_summary
 from millrace.operators.frames import summary_frame
-from millrace.operators.versions import counted_first_versions
+from millrace.operators.versions import count_distinct_rows, first_versions
 from millrace.session import job_pool, run_each
 from millrace.sources.exports import Export, open_export
-from millrace.sources.store import Draft, TableStore
+from millrace.sources.store import PARQUET, Draft, TableStore
 from millrace.tables import SEQUENCE, SNAPSHOT_DATE, TABLES
 
 log = logging.getLogger(__name__)
@@ -33,8 +32,6 @@ REPORT_SCHEMA = (
     "table_name string, rows_read bigint, exact_duplicates bigint, key_duplicates bigint, rows_written bigint"
 )
 
-_VERSIONS = "_versions"
-
 
 @dataclass(frozen=True)
 class _Processed:
@@ -51,18 +48,24 @@ class _Processed:
 
 
 def run_cleaning(
-    spark: SparkSession, raw_folder: str, processed_folder: str, snapshot: date = SNAPSHOT_DATE
+    spark: SparkSession,
+    raw_folder: str,
+    processed_folder: str,
+    snapshot: date = SNAPSHOT_DATE,
+    file_format: str = PARQUET,
+    partial_kpis: bool = True,
 ) -> DataFrame:
     """Process all twelve exports, then write the column audit and, last, the KPI summary.
 
     A missing or empty export stops the job before anything is written. The tables are worked on
-    side by side, and none replaces its earlier version until all have succeeded.
+    side by side, and none replaces its earlier version until all have succeeded. With
+    ``partial_kpis``, a KPI that then fails is left out, and the others are still written.
 
     Returns, per table, the rows read, the rows dropped as exact duplicates after conversion and
     filling, the rows dropped because their id came earlier with other values, and the rows written.
     """
     exports = run_each(spark, lambda table: open_export(spark, raw_folder, table), TABLES.values())
-    store = TableStore(spark, processed_folder)
+    store = TableStore(spark, processed_folder, file_format)
 
     # A table that needs another one is started after it, and reads it in its written form.
     pending: dict[str, Future] = {}
@@ -76,19 +79,18 @@ def run_cleaning(
         _log_findings(name, table)
     audit = [row for table in done.values() for row in table.audit]
     store.write(AUDIT_TABLE, summary_frame(spark, audit, AUDIT_SCHEMA).coalesce(1))
-    store.write(KPI_TABLE, kpi_summary(spark, lambda name: done[name].draft.rows))
+    store.write(KPI_TABLE, kpi_summary(spark, lambda name: done[name].draft.rows, partial_kpis))
     return summary_frame(spark, [(name, *table.counts) for name, table in done.items()], REPORT_SCHEMA)
 
 
 def _process(export: Export, store: TableStore, snapshot: date, others: Mapping[str, Future]) -> _Processed:
-    table = export.table
-    audit = column_audit(export).collect()
-    firsts = counted_first_versions(filled(export), table.id, _VERSIONS).drop(SEQUENCE)
+    table, export = export.table, export.parsed_once()
+    audit, complete = column_audit(export).collect(), filled(export)
+    distinct_rows = count_distinct_rows(complete, table.id)
+    firsts = first_versions(complete, table.id).drop(SEQUENCE)
     rows = enriched(table.name, firsts, lambda name: others[name].result().draft.rows, snapshot)
-    # Observed in the stage that writes, where Spark counts a repeated task only once.
-    seen = Observation()
-    draft = store.draft(table.name, rows.observe(seen, F.sum(_VERSIONS).alias("rows")).drop(_VERSIONS))
-    return _Processed(draft, audit, seen.get["rows"] or 0, draft.rows.count())
+    draft = store.draft(table.name, rows)
+    return _Processed(draft, audit, distinct_rows, draft.rows.count())
 
 
 def _log_findings(name: str, table: _Processed) -> None:

@@ -72,11 +72,11 @@ KPIS = {
 }
 
 
-def kpi_summary(spark: SparkSession, processed: Callable[[str], DataFrame]) -> DataFrame:
+def kpi_summary(spark: SparkSession, processed: Callable[[str], DataFrame], partial: bool = False) -> DataFrame:
     """One row per KPI, to two places, from the tables that ``processed`` supplies by name.
 
-    Each table is aggregated once and on its own. If that fails for some tables, the failure is
-    logged and the KPIs of the others are kept; if it fails for all, it is raised.
+    Each table is aggregated once and on its own, and any failure is raised. Only if a ``partial``
+    summary will do is it logged instead, as long as the KPIs of some table are left.
     """
 
     def figures(table: str) -> list[tuple]:
@@ -88,7 +88,7 @@ def kpi_summary(spark: SparkSession, processed: Callable[[str], DataFrame]) -> D
     rows, failures = [], []
     with job_pool(spark) as submit:
         for table, future in [(table, submit(figures, table)) for table in KPIS]:
-            if failure := future.exception():
+            if partial and (failure := future.exception()):
                 log.error("the KPIs of %s are left out", table, exc_info=failure)
                 failures.append(failure)
             else:

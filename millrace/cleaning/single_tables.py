@@ -16,7 +16,7 @@ from millrace.cleaning.filling import filled
 from millrace.cleaning.kpis import KPI_TABLE, kpi_summary
 from millrace.operators.versions import first_versions
 from millrace.sources.exports import open_export
-from millrace.sources.store import TableStore
+from millrace.sources.store import PARQUET, TableStore
 from millrace.tables import SEQUENCE, SNAPSHOT_DATE, TABLES
 
 
@@ -38,10 +38,11 @@ def process_table(
     name: str,
     processed_folder: str | None = None,
     snapshot: date = SNAPSHOT_DATE,
+    file_format: str = PARQUET,
 ) -> DataFrame:
     """Process the table ``name`` and write it."""
     rows = processed_table(spark, raw_folder, name, snapshot)
-    return TableStore.at(spark, processed_folder, "processed").write(name, rows)
+    return TableStore.at(spark, processed_folder, "processed", file_format).write(name, rows)
 
 
 def plant_kpi_summary(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.tables import SEQUENCE
@@ -24,12 +24,15 @@ def first_versions(rows: DataFrame, *key: str) -> DataFrame:
     return leading_rows(rows, Window.partitionBy(*key).orderBy(SEQUENCE), places=1)
 
 
-def counted_first_versions(rows: DataFrame, key: str, count: str) -> DataFrame:
-    """The first versions plus ``count``, the id's distinct rows, export position aside.
+def content_hash(rows: DataFrame) -> Column:
+    """Tells the versions of one id apart without shuffling them: 64 bits of all values but the export position.
 
-    Both steps are aggregations with a map-side part, so an id's copies never meet in one task.
+    Spark's hash passes over nulls, so which columns are null is hashed too.
     """
-    distinct = rows.groupBy(*(name for name in rows.columns if name != SEQUENCE)).agg(F.min(SEQUENCE).alias(SEQUENCE))
-    row = F.struct(*(name for name in rows.columns if name != key))
-    chosen = distinct.groupBy(key).agg(F.min_by(row, SEQUENCE).alias("_row"), F.count("*").alias(count))
-    return chosen.select(key, "_row.*", count)
+    values = [F.col(name) for name in rows.columns if name != SEQUENCE]
+    return F.xxhash64(*values, *(value.isNull() for value in values))
+
+
+def count_distinct_rows(rows: DataFrame, key: str) -> int:
+    """The rows that differ in more than their export position."""
+    return rows.select(key, content_hash(rows)).distinct().count()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.frames import stacked, summary_frame
-from millrace.operators.versions import first_versions
+from millrace.operators.versions import content_hash, first_versions
 from millrace.quality.rules import RowRule, bound_by, check_rules, default_rules, length_rules, required_rules
 from millrace.sources.exports import open_export
 from millrace.tables import SEQUENCE, TABLES, Parent, Table, Unique
@@ -35,16 +35,15 @@ def _label(number: str, labels: list[str], alias: str) -> Column:
 def dq_primary_keys(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Ids that were exported more than once. One version means plain repeats, more a conflict."""
 
-    def distinct_rows(number: int, table: Table) -> DataFrame:
-        versions = (
-            open_export(spark, raw_folder, table)
-            .rows.groupBy(*table.columns)
-            .agg(F.count("*").alias("copies"), F.min(SEQUENCE).alias("first"), F.max(SEQUENCE).alias("last"))
-        )
-        return versions.selectExpr(f"{number} AS source", f"{table.id} AS id_value", "copies", "first", "last")
+    def contents(number: int, table: Table) -> DataFrame:
+        rows = open_export(spark, raw_folder, table).rows
+        key = F.lit(number).alias("source"), F.col(table.id).alias("id_value")
+        return rows.select(*key, content_hash(rows).alias("content"), SEQUENCE)
 
     ids = (
-        stacked(distinct_rows(number, table) for number, table in enumerate(TABLES.values()))
+        stacked(contents(number, table) for number, table in enumerate(TABLES.values()))
+        .groupBy("source", "id_value", "content")
+        .agg(F.count("*").alias("copies"), F.min(SEQUENCE).alias("first"), F.max(SEQUENCE).alias("last"))
         .groupBy("source", "id_value")
         .agg(
             F.sum("copies").alias("row_count"),

@@ -1,7 +1,8 @@
 """Loading the warehouse from raw exports under its declared defaults and rules.
 
 A database refuses a whole batch for one bad row. This load lets in every row that the database
-would accept, and sets the others aside with the reason.
+would accept, and sets the others aside with the reason. Rows are judged by their keys and a
+verdict alone, which is joined back to them at the end.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from millrace.session import job_pool, run_each
 from millrace.sources.exports import Export, open_export, value_of
 from millrace.sources.scratch import checkpoint, measured_checkpoint
 from millrace.sources.store import Draft, TableStore
-from millrace.tables import SNAPSHOT_DATE, TABLES, Computed, Field, Table
+from millrace.tables import SEQUENCE, SNAPSHOT_DATE, TABLES, Computed, Field, Table
 from millrace.warehouse.layout import QUARANTINE, aligned, record_completed_load
 from millrace.warehouse.load import LoadError
 
@@ -84,14 +85,15 @@ def warehouse_checked_load(
 def _screen(
     export: Export, warehouse: TableStore, snapshot: date, others: Mapping[str, Future], limits: LookupLimits
 ) -> _Screened:
-    table = export.table
-    offered = first_versions(export.rows, table.id)
-    judged = _with_row_verdict(table, offered, snapshot)
+    table, export = export.table, export.parsed_once()
+    verdicts = first_versions(_row_verdicts(export, snapshot), table.id)
     for field in table.foreign_keys:
         parent = others[field.parent.table].result().accepted
-        judged = _refuse_orphans(judged, table, field, parent, export.rows, limits)
+        verdicts = _refuse_orphans(verdicts, table, field, parent, export.rows, limits)
     if table.unique:
-        judged = _refuse_repeated_values(checkpoint(judged), table)
+        verdicts = _refuse_repeated_values(checkpoint(verdicts), table)
+    # Whole rows are shuffled only here. Dropping their repeats leaves them partitioned as the join needs.
+    judged = first_versions(export.rows, table.id).join(verdicts.select(table.id, _DEFAULTS, REASON), table.id, "left")
 
     passed = F.col(REASON).isNull()
     judged, counts = measured_checkpoint(
@@ -121,14 +123,14 @@ def _values(table: Table, snapshot: date) -> list[Column]:
     return [defaulted(field).alias(field.name) for field in table.fields]
 
 
-def _with_row_verdict(table: Table, rows: DataFrame, snapshot: date) -> DataFrame:
-    """The exported rows with the defaults they need and the first row-level rule they break."""
+def _row_verdicts(export: Export, snapshot: date) -> DataFrame:
+    """For each exported row, the defaults it needs, the first row-level rule it breaks, and its keys."""
+    table = export.table
     absent = (value_of(field).isNull().cast("int") for field in table.fields if field.default is not None)
     kinds = zip(REASONS, (required_rules(table), length_rules(table), check_rules(table)))
     verdicts = (F.when(F.expr(" OR ".join(rule.broken for rule in rules)), reason) for reason, rules in kinds if rules)
-    return rows.select(
-        F.struct(*rows.columns).alias("exported"), reduce(add, absent).alias(_DEFAULTS), *_values(table, snapshot)
-    ).select("exported.*", _DEFAULTS, F.coalesce(*verdicts).alias(REASON))
+    values = export.rows.select(reduce(add, absent).alias(_DEFAULTS), *_values(table, snapshot), SEQUENCE)
+    return values.select(*table.key_columns, SEQUENCE, _DEFAULTS, F.coalesce(*verdicts).alias(REASON))
 
 
 def _refuse(rows: DataFrame, reason: str, condition: Column) -> DataFrame:
@@ -161,8 +163,7 @@ def _refuse_repeated_values(rows: DataFrame, table: Table) -> DataFrame:
     """
     sound = rows.where(F.col(REASON).isNull())
     for rule in table.unique:
-        values = (value_of(table.field(name)) for name in rule.columns)
-        holders = sound.where(bound_by(rule)).groupBy(*values).agg(F.min(table.id).alias(table.id))
+        holders = sound.where(bound_by(rule)).groupBy(*rule.columns).agg(F.min(table.id).alias(table.id))
         marked = rows.join(holders.select(table.id, F.lit(True).alias(_HIT)), table.id, "left")
         rows = _refuse(marked, "bad_unique", bound_by(rule) & F.col(_HIT).isNull())
     return rows

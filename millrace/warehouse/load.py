@@ -15,6 +15,7 @@ from millrace.cleaning.filling import cleaned_type
 from millrace.cleaning.full_run import AUDIT_TABLE
 from millrace.cleaning.kpis import KPI_TABLE
 from millrace.operators.frames import summary_frame
+from millrace.quality.processed import VIOLATIONS_TABLE
 from millrace.session import job_pool
 from millrace.sources.csv import ExportError, read_csv_text, with_types
 from millrace.sources.files import Folder
@@ -24,7 +25,7 @@ from millrace.warehouse.layout import aligned, record_completed_load
 
 log = logging.getLogger(__name__)
 
-REPORTING_TABLES = (KPI_TABLE, AUDIT_TABLE)
+REPORTING_TABLES = (KPI_TABLE, AUDIT_TABLE, VIOLATIONS_TABLE)
 REPORT_SCHEMA = (
     "table_name string, load_order int, load_action string, "
     "rows_before bigint, rows_inserted bigint, rows_in_table bigint, null_values bigint"

@@ -7,6 +7,7 @@ import pytest
 
 from millrace.cleaning import audit_sql, full_run_sql, single_tables, single_tables_sql
 from millrace.cleaning.audit import cleaning_audit
+from millrace.cleaning.csv_export import processed_csv_export
 from millrace.cleaning.full_run import AUDIT_TABLE, run_cleaning
 from millrace.cleaning.kpis import KPI_TABLE, kpi_summary
 from millrace.sources.csv import ExportError
@@ -70,11 +71,40 @@ def test_a_failing_kpi_does_not_take_the_others_with_it(spark, empty_plant):
     def processed(name):
         return spark.range(1) if name == "machines" else single_tables.processed_table(spark, empty_plant, name)
 
-    kept = by_key(kpi_summary(spark, processed), "kpi_name")
+    kept = by_key(kpi_summary(spark, processed, partial=True), "kpi_name")
     assert len(kept) == 17 and "MaintenanceOverdueRate" not in kept
     assert (kept["TotalPurchaseSpend"].kpi_value, kept["AverageScrapRate"].kpi_value) == (0, None)
 
 
+def test_the_kpi_job_fails_rather_than_replace_a_whole_summary_by_a_part(spark, empty_plant, tmp_path):
+    store = TableStore(spark, str(tmp_path / "processed"))
+    single_tables.plant_kpi_summary(spark, empty_plant, store.path)
+    with pytest.raises(ExportError, match="production_logs"):
+        single_tables.plant_kpi_summary(spark, csv_copy(empty_plant, tmp_path / "raw", "production_logs"), store.path)
+    assert store.read("kpi_summary").count() == 18
+
+
+def test_published_csv_files_hold_every_processed_value(spark, awkward_plant, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write("shipments", spark.range(3))
+    totals = by_key(processed_csv_export(spark, awkward_plant, store.path), "table_name", "column_name")
+    statements = {name: getattr(single_tables_sql, f"ETL_{name.upper()}") for name in TABLES}
+    for name, sql in (statements | {"kpi_summary": single_tables_sql.PLANT_KPI_SUMMARY}).items():
+        expected, versions = query(awkward_plant, sql), store.versions(name)
+        assert_same(store.read(name).toArrow(), expected)
+        file = next(Path(versions.path(versions.current())).glob("*.csv"))
+        assert file.read_text().startswith(",".join(expected.column_names) + "\n")
+        for position, column in enumerate(expected.column_names, 1):
+            values = expected[column].drop_null().to_pylist()
+            texts, numbers, times = ([v for v in values if isinstance(v, kind)] for kind in (str, int | float, date))
+            found = totals.pop((name, column))
+            assert found[2:5] == (position, len(expected), len(expected) - len(values))
+            assert found.text_length == (sum(map(len, texts)) if texts else None)
+            assert found.number_sum == (pytest.approx(sum(numbers)) if numbers else None)
+            assert found.latest_time == (datetime.fromisoformat(max(times).isoformat()) if times else None)
+    assert not totals
+
+
 def test_rating_median_counts_repeats_and_only_suppliers(spark, tmp_path):
     ratings = [(1, "1"), (1, "1"), (2, " 2.5 "), (3, "5"), (4, "4,2")]
     companies = [{"company_id": n, "company_role": "Supplier", "quality_rating": text} for n, text in ratings]

@@ -13,7 +13,7 @@ from millrace.operators.lookup import LookupLimits, lookup
 from millrace.operators.ordered import RANGE_ROWS_SETTING, Ranking
 from millrace.operators.quantiles import describe, medians
 from millrace.operators.splitting import with_holdout
-from millrace.operators.versions import counted_first_versions, first_versions
+from millrace.operators.versions import count_distinct_rows, first_versions
 from tests.support import assert_same_frames, by_key, configured, frame
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -97,7 +97,12 @@ def test_first_versions_keep_whole_rows_with_their_nulls(spark):
         "id bigint, a string, b int, export_seq bigint",
     )
     assert sorted(first_versions(rows, "id").collect()) == [(1, None, 1, 2), (2, "only", None, 3)]
-    assert sorted(counted_first_versions(rows, "id", "n").collect()) == [(1, None, 1, 2, 2), (2, "only", None, 3, 1)]
+    assert count_distinct_rows(rows, "id") == 3
+
+
+def test_rows_differ_in_which_column_is_null_or_where_text_is_divided(spark):
+    rows = [(1, "x", None, 1), (1, None, "x", 2), (1, "ab", "c", 3), (1, "a", "bc", 4), (1, "a", "bc", 5)]
+    assert count_distinct_rows(frame(spark, rows, "id bigint, a string, b string, export_seq bigint"), "id") == 4
 
 
 SHUFFLED = LookupLimits(broadcast_rows=0, rows_per_task=40, hot_keys=2, sample_one_in=2)

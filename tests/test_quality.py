@@ -2,8 +2,9 @@ from datetime import date
 
 import pytest
 
-from millrace.quality import constraints, constraints_sql
-from tests.support import assert_same, by_key, query, results_of, write_exports
+from millrace.quality import constraints, constraints_sql, processed_sql
+from millrace.quality.processed import dq_processed_rules
+from tests.support import assert_matches_sql, assert_same, by_key, query, results_of, write_exports
 
 REPORTS = {name: report for name, report in vars(constraints).items() if name.startswith("dq_")}
 
@@ -46,3 +47,21 @@ def test_findings_in_a_plant_made_by_hand(spark, tmp_path):
     assert checks["purchase_orders", "order_status"][2:] == ("list", 4, 3, 1, 3)
     lengths = by_key(constraints.dq_required_and_lengths(spark, plant), *column, "rule_kind")
     assert lengths["companies", "company_code", "length"][3:] == (3, 2, 2)
+
+
+def test_rules_of_the_processed_sample_agree_with_plain_sql(spark, sample_plant):
+    assert_matches_sql(dq_processed_rules(spark, sample_plant), sample_plant, processed_sql.DQ_PROCESSED_RULES)
+
+
+def test_fills_that_break_a_rule_are_found(spark, tmp_path):
+    roles = {1: "Supplier", 2: "Customer", 3: "Customer", 4: "Customer"}
+    items = [{"item_id": n, "primary_supplier_id": supplier} for n, supplier in ((5, 1), (6, None), (7, 2))]
+    companies = [{"company_id": n, "company_role": role} for n, role in roles.items()]
+    report = dq_processed_rules(spark, write_exports(tmp_path, companies=companies, inventory_items=items))
+    found = {row[:3]: row[3:] for row in report.collect()}
+    assert found["companies", "email", "unique"] == (4, 2, 3)
+    assert found["inventory_items", "primary_supplier_id", "reference"] == (3, 2, 6)
+    assert found["inventory_items", "item_category", "required"] == (3, 0, None)
+    assert found["inventory_items", "item_category", "list"] == found["inventory_items", "created_at", "required"]
+    assert found["inventory_items", "created_at", "required"] == (3, 3, 5)
+    assert found["purchase_order_lines", "item_id", "unique"] == (0, 0, None)

@@ -1,17 +1,22 @@
 """Properties of the plans that decide whether a job still runs on far more data, and on lopsided data."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.cleaning.full_run import run_cleaning
+from millrace.operators.lookup import LookupLimits
 from millrace.operators.ordered import RANGE_ROWS_SETTING, Ranking, with_previous, with_ranks, with_running_totals
 from millrace.operators.versions import first_versions
+from millrace.quality.constraints import dq_primary_keys
 from millrace.reports.catalog import REPORTS
 from millrace.session import run_each
 from millrace.sources import scratch
+from millrace.warehouse.checked_load import warehouse_checked_load
 from millrace.warehouse.deliveries import first_version_changes
-from tests.support import configured, physical_plan
+from tests.support import configured, csv_copy, executed_plans, physical_plan, steps_of
 
 # A limit on each group that is applied directly below a shuffle, and so in the input tasks.
 LIMIT_BEFORE_SHUFFLE = re.compile(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*, Partial")
@@ -74,3 +79,22 @@ def test_plans_stay_small_with_the_greatest_number_of_ranges(spark):
         ranked = with_ranks(rows, Ranking("id", rank="place"), ties=["id"], within=["grp"]).where("place < 9")
         linked = with_previous(rows, {"before": "id"}, within=["grp"], order_by=["id"]).where("before IS NOT NULL")
     assert all(len(physical_plan(result)) < 100_000 for result in (ranked, linked))
+
+
+@pytest.mark.parametrize(
+    "job", [run_cleaning, partial(warehouse_checked_load, limits=LookupLimits(0))], ids=["cleaning", "checked load"]
+)
+def test_csv_is_parsed_once_and_whole_rows_are_shuffled_once(spark, awkward_plant, tmp_path, job):
+    raw = csv_copy(awkward_plant, tmp_path / "raw")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
+        job(spark, raw, str(tmp_path / "output"))
+    assert len(steps_of(plans, "Scan csv")) == 12
+    for free_text in ("notes#", "remarks#", "address#", "tracking_number#"):
+        assert sum(free_text in shuffle for shuffle in steps_of(plans, "Exchange")) == 1
+
+
+def test_repeated_ids_are_found_without_shuffling_any_text(spark, awkward_plant):
+    with executed_plans(spark) as plans:
+        dq_primary_keys(spark, awkward_plant).collect()
+    shuffles = steps_of(plans, "Exchange")
+    assert len(shuffles) == 2 and not any("notes#" in shuffle for shuffle in shuffles)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import zero_filled
 from millrace.operators.versions import first_versions
 from millrace.sources.exports import open_export
+from millrace.sources.files import Folder
 from millrace.sources.plant import open_plant
 from millrace.sources.scratch import checkpoint
 from millrace.sources.store import TableStore
@@ -31,15 +32,26 @@ def with_recomputed_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def purchase_order_total_backfill(spark: SparkSession, raw_folder: str, output_folder: str | None = None) -> DataFrame:
+def purchase_order_total_backfill(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Write the purchase orders with recomputed totals, and return each old total beside the new.
 
-    Orders are booked at list prices, so their totals are seldom what their lines add up to.
+    Orders are booked at list prices, so their totals are seldom what their lines add up to. They are
+    written in their exported types, in which a total that is too large is null.
+
+    ``folder`` holds the raw exports or the output of an earlier backfill, which remembers where its lines are.
     """
-    orders = first_versions(open_export(spark, raw_folder, PURCHASE_ORDERS).rows, PURCHASE_ORDERS.id)
+    earlier = TableStore(spark, folder)
+    if version := earlier.versions(PURCHASE_ORDERS.name).current():
+        orders = earlier.read(PURCHASE_ORDERS.name, version)
+        raw_folder = earlier.versions(PURCHASE_ORDERS.name).note(version).get("raw_folder", folder)
+    else:
+        orders = first_versions(open_export(spark, folder, PURCHASE_ORDERS).rows, PURCHASE_ORDERS.id)
+        raw_folder = Folder(spark, folder).address
     lines = open_plant(spark, raw_folder).records(
         "purchase_order_lines", "purchase_order_id", "quantity_ordered", "unit_price"
     )
     amended = checkpoint(with_recomputed_totals(orders, lines))
-    TableStore.at(spark, output_folder, "backfill").write(PURCHASE_ORDERS.name, amended.select(*orders.columns))
+    as_exported = F.col("total_amount").try_cast(PURCHASE_ORDERS.field("total_amount").type)
+    written = amended.select(*orders.columns).withColumn("total_amount", as_exported)
+    TableStore.at(spark, output_folder, "backfill").draft(PURCHASE_ORDERS.name, written).publish(raw_folder=raw_folder)
     return amended.select("purchase_order_id", "line_count", "booked_amount", "total_amount")

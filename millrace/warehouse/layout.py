@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import without_markers
+from millrace.functions.times import day_of
 from millrace.sources.files import Folder
 from millrace.sources.plant import StoredPlant
 from millrace.sources.store import TableStore
-from millrace.tables import PURCHASE_ORDER_LINES, TABLES, TEXT, Field, Table
+from millrace.tables import MONTH, PURCHASE_ORDER_LINES, TABLES, TEXT, Field, Table
 
 COMPLETED_LOADS = "completed_loads"
 QUARANTINE = "quarantine"
@@ -19,8 +22,7 @@ def aligned(table: Table, rows: DataFrame) -> DataFrame:
     """``rows`` in the columns, order and types that the warehouse declares for ``table``.
 
     Other columns are dropped and absent ones are null. So are markers, NaN and numbers too large
-    for their type. Each file is sorted by the columns that the table is looked up by, which lets
-    Parquet statistics do the work of an index without another shuffle.
+    for their type. The rows are :func:`laid_out` for storing.
     """
     if table.id not in rows.columns:
         raise ValueError(f"the rows for {table.name} have no column {table.id}")
@@ -33,7 +35,25 @@ def aligned(table: Table, rows: DataFrame) -> DataFrame:
     typed = rows.select(*(stored(field).try_cast(field.type).alias(field.name) for field in table.fields))
     if table is PURCHASE_ORDER_LINES:
         typed = typed.withColumn("line_total", F.col("quantity_ordered") * F.col("unit_price"))
-    return typed.sortWithinPartitions(*table.sorted_by or [table.id])
+    return laid_out(table, typed)
+
+
+def laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    """``rows`` with the month that partitions a dated table, and sorted by the columns that it is looked up by.
+
+    Folders and Parquet statistics then do the work of an index, and neither takes a shuffle.
+    """
+    order = table.sorted_by or (table.id,)
+    if table.dated_by:
+        day = day_of(table.dated_by)
+        rows, order = rows.withColumn(MONTH, F.year(day) * 100 + F.month(day)), (MONTH, *order)
+    return rows.sortWithinPartitions(*order)
+
+
+def in_period(table: Table, stored: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The stored rows of a dated table from ``first_day`` through ``last_day``. No other month is read."""
+    months = (day.year * 100 + day.month for day in (first_day, last_day))
+    return stored.where(F.col(MONTH).between(*months) & day_of(table.dated_by).between(first_day, last_day))
 
 
 def record_completed_load(warehouse: TableStore) -> None:

@@ -1,4 +1,5 @@
 import random
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -11,16 +12,17 @@ from millrace.session import run_each
 from millrace.sources.csv import ExportError
 from millrace.sources.exports import open_export
 from millrace.sources.merge_table import MergeTable
-from millrace.sources.plant import open_plant
 from millrace.sources.store import TableStore, Versions
 from millrace.tables import PRODUCTION_LOGS, TABLES
-from millrace.warehouse import backfill_sql, checked_load_sql, load_sql
-from millrace.warehouse.backfill import purchase_order_total_backfill, with_recomputed_totals
+from millrace.warehouse import backfill_sql, checked_load_sql, history_sql, load_sql
+from millrace.warehouse.backfill import purchase_order_total_backfill
 from millrace.warehouse.checked_load import warehouse_checked_load
 from millrace.warehouse.deliveries import delivered_table, merge_delivery
+from millrace.warehouse.history import machine_history, machine_period_history
 from millrace.warehouse.layout import open_warehouse, superseded_folders
 from millrace.warehouse.load import Mode, discover, load_tables, load_warehouse
-from tests.support import assert_matches_sql, assert_same_frames, by_key, query, spread_out
+from millrace.warehouse.purge import purge_warehouse
+from tests.support import assert_matches_sql, assert_same_frames, by_key, query, spread_out, write_exports
 
 
 @pytest.fixture(scope="module")
@@ -103,7 +105,7 @@ def test_checked_load_agrees_with_plain_sql(spark, any_plant, tmp_path):
             for f in table.fields
             if f.name != "quality_rating"
         )
-        loaded = warehouse.read(name).drop("line_total", "quality_rating")
+        loaded = warehouse.read(name).drop("line_total", "quality_rating", "record_month")
         assert_matches_sql(loaded, any_plant.folder, judged(name, typed, "NULL"))
 
 
@@ -118,19 +120,21 @@ def test_backfill_agrees_with_plain_sql_and_is_stable(spark, any_plant, tmp_path
     written = TableStore(spark, str(tmp_path)).read("purchase_orders")
     unchanged = f"SELECT * EXCLUDE (total_amount) FROM {q.PURCHASES}"
     assert_matches_sql(written.drop("total_amount"), any_plant.folder, unchanged)
-    lines = open_plant(spark, any_plant.folder).records(
-        "purchase_order_lines", "purchase_order_id", "quantity_ordered", "unit_price"
-    )
-    assert with_recomputed_totals(written, lines).where("NOT total_amount <=> booked_amount").isEmpty()
+    assert dict(written.dtypes) == TABLES["purchase_orders"].export_types
+
+    again = purchase_order_total_backfill(spark, str(tmp_path), str(tmp_path))
+    assert_same_frames(again.drop("booked_amount"), result.drop("booked_amount"))
+    assert again.where("NOT total_amount <=> booked_amount").isEmpty()
+    assert_same_frames(TableStore(spark, str(tmp_path)).read("purchase_orders"), written)
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.usefixtures("tables_of_any_size")
-def test_deliveries_may_come_in_any_order_twice_or_stopped(spark, awkward_plant, tmp_path, monkeypatch, seed):
+@pytest.mark.parametrize("span", [100, 10**6])
+def test_deliveries_may_come_in_any_order_twice_or_stopped(spark, awkward_plant, tmp_path, monkeypatch, seed, span):
     logs = open_export(spark, awkward_plant, PRODUCTION_LOGS).rows
     parts = [logs.where(F.pmod(F.xxhash64("export_seq", F.lit(seed)), 3) == part) for part in (0, 1, 2, 0, 3)]
     random.Random(seed).shuffle(parts)
-    stored: MergeTable = delivered_table(spark, str(tmp_path), PRODUCTION_LOGS)
+    stored: MergeTable = delivered_table(spark, str(tmp_path), PRODUCTION_LOGS, span)
 
     merge_delivery(stored, parts[0])
     so_far = stored.read().count()
@@ -142,3 +146,71 @@ def test_deliveries_may_come_in_any_order_twice_or_stopped(spark, awkward_plant,
     for part in parts[1:]:
         merge_delivery(stored, part)
     assert_matches_sql(stored.read(), awkward_plant, f"SELECT * FROM {q.LOGS}")
+
+
+def test_the_busiest_machines_history_agrees_with_plain_sql(spark, any_plant, tmp_path):
+    found = machine_period_history(spark, any_plant.folder, str(tmp_path))
+    assert_matches_sql(found, any_plant.folder, history_sql.MACHINE_PERIOD_HISTORY)
+    stored = TableStore(spark, str(tmp_path)).read("sensor_readings").drop("record_month")
+    assert_matches_sql(stored, any_plant.folder, f"SELECT * EXCLUDE (export_seq) FROM {q.READINGS}")
+
+
+def loaded(spark, folder, **tables):
+    raw, warehouse = write_exports(folder / "raw", **tables), TableStore(spark, str(folder / "warehouse"))
+    load_tables(spark, {name: open_export(spark, raw, table).rows for name, table in TABLES.items()}, warehouse.path)
+    return warehouse
+
+
+def test_a_period_is_read_without_any_other_month(spark, tmp_path):
+    times = [None, datetime(2025, 1, 31), datetime(2025, 2, 9, 23, 59), datetime(2025, 2, 10)]
+    times += [datetime(2025, 3, 31, 23, 59), datetime(2025, 4, 1)]
+    readings = [{"reading_id": n, "machine_id": 7, "reading_time": time} for n, time in enumerate(times)]
+    logs = [{"production_log_id": n, "machine_id": n % 2 + 7, "log_date": date(2025, n, 20)} for n in range(1, 5)]
+    warehouse = loaded(spark, tmp_path, sensor_readings=readings, production_logs=logs)
+    others = [file for file in tmp_path.rglob("record_month=*/*.parquet") if file.parent.name[-2:] not in ("02", "03")]
+    for file in others:
+        file.write_text("damaged on purpose, so that reading it would fail")
+    found = machine_history(spark, warehouse.path, 7, date(2025, 2, 10), date(2025, 3, 31)).collect()
+    assert len(others) == 5 and sorted(row[:2] for row in found) == [("log", 2), ("reading", 3), ("reading", 4)]
+
+
+@pytest.mark.parametrize("limits", [LookupLimits(), LookupLimits(0, 1, sample_one_in=1)], ids=["broadcast", "salted"])
+def test_a_purge_cascades_clears_and_is_blocked_as_declared(spark, tmp_path, limits):
+    old, cutoff = date(2023, 12, 31), date(2024, 1, 1)
+    warehouse = loaded(
+        spark,
+        tmp_path,
+        companies=[{"company_id": n, "is_active": flag} for n, flag in enumerate(["0", "0", "0", None], 1)],
+        inventory_items=[{"item_id": 1, "primary_supplier_id": 1}, {"item_id": 2, "primary_supplier_id": 2}],
+        machines=[{"machine_id": n, "machine_status": "Decommissioned"} for n in (1, 2)],
+        operators=[{"operator_id": n, "is_active": "0"} for n in (1, 2)],
+        purchase_orders=[
+            {"purchase_order_id": n, "supplier_id": n, "order_date": day} for n, day in ((1, old), (2, cutoff))
+        ],
+        purchase_order_lines=[{"order_line_id": n, "purchase_order_id": n} for n in (1, 2, 9)],
+        production_orders=[{"production_order_id": n, "customer_id": 1, "scheduled_end_date": old} for n in (1, 2)],
+        sensor_readings=[{"reading_id": n, "machine_id": n} for n in (1, 2)],
+        production_logs=[dict.fromkeys(PRODUCTION_LOGS.key_columns, n) for n in (1, 2)],
+        quality_inspections=[{"inspection_id": 1, "production_order_id": 1, "inspector_id": 1}],
+        maintenance_logs=[{"maintenance_log_id": n, "machine_id": n, "operator_id": 1} for n in (1, 2)],
+        shipments=[{"shipment_id": 1, "production_order_id": 2, "customer_id": 3}],
+    )
+    assert {row[0]: row[1:] for row in purge_warehouse(spark, warehouse.path, cutoff, limits).collect()} == {
+        "companies": (4, 1, 2, 0, 0, 3),
+        "inventory_items": (2, 0, 0, 0, 1, 2),
+        "machines": (2, 1, 1, 0, 0, 1),
+        "operators": (2, 1, 1, 0, 0, 1),
+        "purchase_orders": (2, 1, 0, 0, 0, 1),
+        "purchase_order_lines": (3, 0, 0, 1, 0, 2),
+        "production_orders": (2, 1, 1, 0, 1, 1),
+        "sensor_readings": (2, 0, 0, 1, 0, 1),
+        "production_logs": (2, 0, 0, 1, 0, 1),
+        "quality_inspections": (1, 0, 0, 1, 0, 0),
+        "maintenance_logs": (2, 0, 0, 1, 1, 1),
+        "shipments": (1, 0, 0, 0, 0, 1),
+    }
+    items = open_warehouse(spark, warehouse.path).records("inventory_items", "primary_supplier_id")
+    assert sorted(items.collect()) == [(1, None), (2, 2)]
+    versions = [warehouse.versions(name).current() for name in TABLES]
+    purge_warehouse(spark, warehouse.path, cutoff, limits)
+    assert [warehouse.versions(name).current() for name in TABLES] == versions

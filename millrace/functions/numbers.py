@@ -72,9 +72,14 @@ def whole_mean(value: Column | str) -> Column:
     return whole_quotient(F.sum(value), F.count(value))
 
 
+def quotient(amount: Column, count: Column) -> Column:
+    """An exact amount over a count, as a double; null if the count is 0."""
+    return F.try_divide(amount.cast("double"), count)
+
+
 def mean(value: Column | str) -> Column:
     """Aggregate: the mean as a double. The sum is exact, so partitioning cannot change it."""
-    return F.try_divide(F.sum(value).cast("double"), F.count(value))
+    return quotient(F.sum(value), F.count(value))
 
 
 def rounded_mean(value: Column | str, type_: str = RATIO) -> Column:
@@ -90,6 +95,12 @@ def rounded_stddev(value: Column | str, type_: str) -> Column:
     return F.round(F.stddev_samp(value), 9).cast(type_)
 
 
+def stddev_of_sums(squares: Column, amount: Column, count: Column, type_: str) -> Column:
+    """:func:`rounded_stddev` of ``count`` values, from the exact decimal sums of them and of their squares."""
+    variance = quotient(count * squares - amount * amount, count.cast("double") * (count - 1))
+    return F.round(F.sqrt(variance), 9).cast(type_)
+
+
 def total(name: str) -> Column:
     """Aggregate: the sum of the column ``name`` under that name, 0 if it has no values."""
     return F.zeroifnull(F.sum(name)).alias(name)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from millrace.cleaning.full_run import run_cleaning
 from millrace.functions.numbers import RATIO, share
 from millrace.operators.frames import stacked
+from millrace.quality.processed import check_processed
 from millrace.reports import executive
 from millrace.sources.files import Folder
 from millrace.sources.plant import Source, open_plant
@@ -21,7 +22,7 @@ from millrace.warehouse.load import Mode, load_warehouse
 
 log = logging.getLogger(__name__)
 
-STAGES = ("clean", "load", "report")
+STAGES = ("clean", "check", "load", "report")
 FIGURES_TABLE = "executive_figures"
 
 
@@ -51,7 +52,7 @@ def refresh_plant(
     snapshot: date = SNAPSHOT_DATE,
     stop_after: str | None = None,
 ) -> DataFrame | None:
-    """Clean the exports, reload the warehouse, and write the executive figures from it.
+    """Clean the exports, report the rules they still break, reload the warehouse, and write the executive figures.
 
     The results go to ``processed``, ``warehouse`` and ``reports`` in ``workspace``. Each finished
     stage is recorded under ``run_id``, and a failed one ends the run, so starting again with the
@@ -65,6 +66,7 @@ def refresh_plant(
     reports = TableStore(spark, f"{workspace}/reports")
     work = {
         "clean": lambda: run_cleaning(spark, raw_folder, processed, snapshot),
+        "check": lambda: check_processed(spark, processed),
         "load": lambda: load_warehouse(spark, processed, warehouse, Mode.RELOAD),
         "report": lambda: reports.write(FIGURES_TABLE, executive_figures(spark, open_warehouse(spark, warehouse))),
     }

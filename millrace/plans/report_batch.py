@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators.frames import summary_frame
 from millrace.reports.catalog import REPORTS, Report
 from millrace.session import run_each
+from millrace.sources.plant import SharedPlant
 from millrace.sources.store import Draft, TableStore
 from millrace.tables import SNAPSHOT_DATE
 from millrace.warehouse.layout import open_warehouse
@@ -28,15 +29,15 @@ def run_reports(
     """Write the reports ``names``, or all, each in its reading order, and return their index.
 
     All see the last completed warehouse load and the same ``as_of`` date, even if another load
-    runs meanwhile. They are computed side by side, and replace their earlier results only once
-    all have succeeded.
+    runs meanwhile. They are computed side by side, share their subtotals of readings and logs,
+    and replace their earlier results only once all have succeeded.
     """
     reports = [REPORTS[name] for name in names or REPORTS]
-    plant = open_warehouse(spark, warehouse_folder)
+    plant = SharedPlant(open_warehouse(spark, warehouse_folder).tables)
     output = TableStore(spark, output_folder)
 
     def compute(report: Report) -> Draft:
-        return output.draft(report.name, report.sorted(report.run(spark, plant, as_of)))
+        return output.draft(report.name, report.sorted_for_storing(report.run(spark, plant, as_of)))
 
     drafts = run_each(spark, compute, reports)
     run_each(spark, Draft.publish, drafts)

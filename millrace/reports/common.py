@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import percent, zero_filled
-from millrace.functions.times import clock_units_between, month_of
+from millrace.functions.numbers import percent, share, zero_filled
+from millrace.functions.times import clock_units_between, day_of, month_of
 from millrace.operators.frames import with_share_of_total
 from millrace.sources.plant import Plant
+from millrace.tables import MEASURES
 
 QUANTITY_TOTAL = "decimal(24,3)"
 MONEY_TOTAL = "decimal(26,2)"
@@ -49,12 +50,8 @@ def scrap_pct() -> Column:
     return percent("units_scrapped", handled).alias("scrap_pct")
 
 
-def stability_status(anomaly_pct: Column) -> Column:
-    return (
-        F.when(anomaly_pct > UNSTABLE_ABOVE_PCT, "Unstable")
-        .when(anomaly_pct > WATCH_ABOVE_PCT, "Watch")
-        .otherwise("Stable")
-    )
+def stability_status(pct: Column) -> Column:
+    return F.when(pct > UNSTABLE_ABOVE_PCT, "Unstable").when(pct > WATCH_ABOVE_PCT, "Watch").otherwise("Stable")
 
 
 def over_time(period: str | list[str], *series: str) -> WindowSpec:
@@ -87,3 +84,31 @@ def log_units(plant: Plant, *columns: Column | str) -> DataFrame:
     """The shift logs with their good and scrapped units, and ``columns``."""
     units = zero_filled("units_produced"), zero_filled("units_scrapped")
     return plant.records("production_logs", *units, *columns)
+
+
+def sensor_amounts(plant: Plant) -> DataFrame:
+    """What can be summed over readings by ``machine_id`` and ``reading_date``.
+
+    That is ``readings``, ``anomalies``, and for each measure its ``_count``, ``_sum`` and sum of ``_squares``.
+    """
+    return plant.summable(_amounts_per_reading, "machine_id", "reading_date")
+
+
+def anomaly_counts() -> tuple[Column, Column]:
+    """Aggregates of :func:`sensor_amounts`."""
+    return F.sum("readings").alias("reading_count"), F.sum("anomalies").alias("anomaly_count")
+
+
+def anomaly_pct() -> Column:
+    """An aggregate of :func:`sensor_amounts`."""
+    return share(F.sum("anomalies"), F.sum("readings")).alias("anomaly_pct")
+
+
+def _amounts_per_reading(plant: Plant) -> DataFrame:
+    day = day_of("reading_time").alias("reading_date")
+    amounts = {"readings": F.lit(1), "anomalies": F.col("anomalous").cast("int")}
+    for name in MEASURES:
+        value, is_given = F.col(name), F.col(name).isNotNull().cast("int")
+        amounts |= {f"{name}_count": is_given, f"{name}_sum": value, f"{name}_squares": value * value}
+    readings = plant.records("sensor_readings", "machine_id", day, *MEASURES, anomalous())
+    return readings.withColumns(amounts).select("machine_id", "reading_date", *amounts)

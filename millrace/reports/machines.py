@@ -4,8 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import percent, ratio, total, zero_filled
+from millrace.functions.times import month_of
 from millrace.operators.ordered import Ranking, with_ranks
-from millrace.reports.common import anomalous, monthly, over_time, per_key, shift_minutes
+from millrace.reports.common import (
+    QUANTITY_TOTAL,
+    anomaly_counts,
+    monthly,
+    over_time,
+    per_key,
+    sensor_amounts,
+    shift_minutes,
+)
 from millrace.sources.plant import Plant, Source, open_plant
 
 # Utilization, in percent, from which a machine counts as highly or moderately used.
@@ -22,22 +31,35 @@ _NAMES = ("machine_code", "machine_name")
 _DESCRIPTION = (*_NAMES, "machine_type", "machine_status")
 
 
-def _machine_load(plant: Plant, *extra: Column) -> DataFrame:
-    """The totals of the shift logs of every machine that has any, known to the plant or not."""
-    logs = plant.records(
-        "production_logs",
-        "machine_id",
-        "production_order_id",
-        "units_produced",
-        "downtime_minutes",
-        shift_minutes(),
-    )
+def _log_amounts(plant: Plant, key: Column | str) -> DataFrame:
+    logs = plant.records("production_logs", "machine_id", key, "units_produced", "downtime_minutes", shift_minutes())
+    return logs.drop("production_log_id").withColumn("log_count", F.lit(1))
+
+
+def _logs_with_month(plant: Plant) -> DataFrame:
+    return _log_amounts(plant, month_of("log_date").alias("log_month"))
+
+
+def _logs_with_order(plant: Plant) -> DataFrame:
+    return _log_amounts(plant, "production_order_id")
+
+
+def _load_by_month(plant: Plant) -> DataFrame:
+    return plant.summable(_logs_with_month, "machine_id", "log_month")
+
+
+def _machine_load(plant: Plant, *of_orders: Column) -> DataFrame:
+    """The totals of the shift logs of every machine that has any, known to the plant or not.
+
+    ``of_orders`` are further aggregates, of the set of its orders.
+    """
+    logs = plant.summable(_logs_with_order, "machine_id", "production_order_id") if of_orders else _load_by_month(plant)
     return per_key(logs, "machine_id").agg(
-        F.count("*").alias("log_count"),
-        total("units_produced"),
+        total("log_count"),
+        total("units_produced").cast(QUANTITY_TOTAL).alias("units_produced"),
         total("downtime_minutes"),
         total("shift_minutes"),
-        *extra,
+        *of_orders,
     )
 
 
@@ -102,8 +124,7 @@ def machine_performance_ranking(spark: SparkSession, source: Source) -> DataFram
 def machine_downtime_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each machine's downtime per month, that of its month before, and its rank in the month."""
     plant = open_plant(spark, source)
-    logs = plant.records("production_logs", "machine_id", "log_date", "downtime_minutes")
-    months = monthly(logs, "log_date", "downtime_month", "machine_id").agg(total("downtime_minutes"))
+    months = monthly(_load_by_month(plant), "log_month", "downtime_month", "machine_id").agg(total("downtime_minutes"))
     prior = F.lag("downtime_minutes").over(over_time("downtime_month", "machine_id"))
     trend = months.join(plant.records("machines", *_NAMES), "machine_id").select(
         "machine_id", "downtime_month", *_NAMES, "downtime_minutes", prior.alias("prior_downtime_minutes")
@@ -177,9 +198,7 @@ def machine_risk_classes(spark: SparkSession, source: Source) -> DataFrame:
     its class is still right.
     """
     plant = open_plant(spark, source)
-    readings = per_key(plant.records("sensor_readings", "machine_id", anomalous()), "machine_id").agg(
-        F.count("*").alias("reading_count"), F.count_if("anomalous").alias("anomaly_count")
-    )
+    readings = per_key(sensor_amounts(plant), "machine_id").agg(*anomaly_counts())
     downtime, anomalies = F.col("downtime_minutes"), F.zeroifnull("anomaly_count")
     paired_downtime = downtime.cast("decimal(19,0)") * F.coalesce("reading_count", F.lit(1))
     paired_anomalies = anomalies.cast("decimal(19,0)") * F.col("log_count")

@@ -9,7 +9,7 @@ from millrace.functions.numbers import mean, share, whole_mean, whole_quotient,
 from millrace.functions.times import clock_units_between, day_of, days_between
 from millrace.operators.lookup import lookup
 from millrace.operators.ordered import Ranking, with_previous, with_ranks
-from millrace.reports.common import MONEY_TOTAL, anomalous, completed_service, per_key
+from millrace.reports.common import MONEY_TOTAL, anomalous, anomaly_pct, completed_service, per_key, sensor_amounts
 from millrace.sources.plant import Plant, Source, open_plant
 from millrace.sources.scratch import counted_checkpoint
 from millrace.tables import SNAPSHOT_DATE
@@ -28,9 +28,7 @@ def _services(plant: Plant, *columns) -> DataFrame:
 def predictive_maintenance_risk(spark: SparkSession, source: Source, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Every machine's failure risk, from its anomaly rate and the days since its last service."""
     plant = open_plant(spark, source)
-    rates = per_key(plant.records("sensor_readings", "machine_id", anomalous()), "machine_id").agg(
-        share(F.count_if("anomalous"), F.count("*")).alias("anomaly_pct")
-    )
+    rates = per_key(sensor_amounts(plant), "machine_id").agg(anomaly_pct())
     last = _services(plant).groupBy("machine_id").agg(F.max("serviced_at").alias("last_maintenance_time"))
     rate, days = F.col("anomaly_pct"), F.col("days_since_maintenance")
     tier = (

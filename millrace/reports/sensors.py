@@ -5,11 +5,18 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import mean, ratio, rounded_mean, rounded_stddev, share, zero_filled
-from millrace.functions.times import day_of
+from millrace.functions.numbers import quotient, ratio, stddev_of_sums, zero_filled
 from millrace.operators.intervals import totals_in_intervals
 from millrace.operators.ordered import Ranking, with_ranks
-from millrace.reports.common import anomalous, over_time, per_key, stability_status
+from millrace.reports.common import (
+    anomalous,
+    anomaly_counts,
+    anomaly_pct,
+    over_time,
+    per_key,
+    sensor_amounts,
+    stability_status,
+)
 from millrace.sources.plant import Source, open_plant
 from millrace.tables import MEASURES
 
@@ -21,22 +28,21 @@ VIBRATION_WEIGHT = Decimal("0.5")
 TEMPERATURE_WEIGHT = Decimal("0.1")
 
 
-def _anomaly_pct() -> Column:
-    return share(F.count_if("anomalous"), F.count("*")).alias("anomaly_pct")
+def _sum_and_count(measure: str) -> tuple[Column, Column]:
+    return F.sum(f"{measure}_sum"), F.sum(f"{measure}_count")
 
 
 def process_stability(spark: SparkSession, source: Source) -> DataFrame:
     """The level and spread of each machine's temperature and vibration, and its stability."""
     plant = open_plant(spark, source)
-    readings = plant.records("sensor_readings", "machine_id", "temperature", "vibration", anomalous())
-    statistic = "decimal(10,3)"
-    spread = per_key(readings, "machine_id").agg(
-        F.count("*").alias("reading_count"),
-        rounded_mean("temperature", statistic).alias("avg_temperature"),
-        rounded_stddev("temperature", statistic).alias("temperature_stddev"),
-        rounded_mean("vibration", statistic).alias("avg_vibration"),
-        rounded_stddev("vibration", statistic).alias("vibration_stddev"),
-        _anomaly_pct(),
+
+    def statistics(measure: str) -> tuple[Column, Column]:
+        sums, type_ = _sum_and_count(measure), "decimal(10,3)"
+        stddev = stddev_of_sums(F.sum(f"{measure}_squares"), *sums, type_)
+        return ratio(*sums, type_).alias(f"avg_{measure}"), stddev.alias(f"{measure}_stddev")
+
+    spread = per_key(sensor_amounts(plant), "machine_id").agg(
+        F.sum("readings").alias("reading_count"), *statistics("temperature"), *statistics("vibration"), anomaly_pct()
     )
     return (
         plant.records("machines", "machine_code", "machine_name")
@@ -47,12 +53,7 @@ def process_stability(spark: SparkSession, source: Source) -> DataFrame:
 
 def daily_anomaly_trend(spark: SparkSession, source: Source) -> DataFrame:
     """The plant's anomalies per day, beside those of the days before and after."""
-    readings = open_plant(spark, source).records(
-        "sensor_readings", day_of("reading_time").alias("reading_date"), anomalous()
-    )
-    days = per_key(readings, "reading_date").agg(
-        F.count("*").alias("reading_count"), F.count_if("anomalous").alias("anomaly_count"), _anomaly_pct()
-    )
+    days = per_key(sensor_amounts(open_plant(spark, source)), "reading_date").agg(*anomaly_counts(), anomaly_pct())
     calendar = over_time("reading_date")
     return days.withColumns(
         {
@@ -64,21 +65,20 @@ def daily_anomaly_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 def machine_health_score(spark: SparkSession, source: Source) -> DataFrame:
     """Machines scored and ranked: 100 less a penalty for anomalies, vibration and heat."""
-    readings = open_plant(spark, source).records("sensor_readings", "machine_id", *MEASURES, anomalous())
 
     def precise(amount: Column, count: Column) -> Column:
         return F.try_divide(amount.cast("decimal(18,3)"), count).cast("decimal(30,22)")
 
     penalty = (
-        precise(F.count_if("anomalous"), F.count("*")) * ANOMALY_WEIGHT
-        + precise(F.sum("vibration"), F.count("vibration")) * VIBRATION_WEIGHT
-        + precise(F.sum("temperature"), F.count("temperature")) * TEMPERATURE_WEIGHT
+        precise(F.sum("anomalies"), F.sum("readings")) * ANOMALY_WEIGHT
+        + precise(*_sum_and_count("vibration")) * VIBRATION_WEIGHT
+        + precise(*_sum_and_count("temperature")) * TEMPERATURE_WEIGHT
     )
     # Dropping the last places absorbs the error of the divisions, so that equal scores tie.
     score = (100 - penalty).cast("decimal(28,18)")
-    machines = per_key(readings, "machine_id").agg(
-        *(mean(measure).alias(f"avg_{measure}") for measure in MEASURES),
-        _anomaly_pct(),
+    machines = per_key(sensor_amounts(open_plant(spark, source)), "machine_id").agg(
+        *(quotient(*_sum_and_count(measure)).alias(f"avg_{measure}") for measure in MEASURES),
+        anomaly_pct(),
         score.alias("health_score"),
     )
     ranked = with_ranks(machines, Ranking("health_score", dense_rank="health_rank"), ties=["machine_id"])
@@ -87,13 +87,11 @@ def machine_health_score(spark: SparkSession, source: Source) -> DataFrame:
 
 def rolling_machine_temperature(spark: SparkSession, source: Source) -> DataFrame:
     """Each machine's daily mean temperature, smoothed over its last seven days with readings."""
-    readings = open_plant(spark, source).records(
-        "sensor_readings", "machine_id", day_of("reading_time").alias("reading_date"), "temperature"
-    )
     days = (
-        readings.dropna(subset=["machine_id", "reading_date"])
+        sensor_amounts(open_plant(spark, source))
+        .dropna(subset=["machine_id", "reading_date"])
         .groupBy("machine_id", "reading_date")
-        .agg(rounded_mean("temperature", "decimal(11,6)").alias("daily_mean"))
+        .agg(ratio(*_sum_and_count("temperature"), "decimal(11,6)").alias("daily_mean"))
     )
     week = over_time("reading_date", "machine_id").rowsBetween(1 - ROLLING_DAYS, 0)
     degrees = "decimal(10,2)"

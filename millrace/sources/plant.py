@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Hashable, Mapping
+from concurrent.futures import Future
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.versions import first_versions
 from millrace.sources.exports import open_export, value_of
+from millrace.sources.scratch import scratch_table
 from millrace.tables import CUSTOMER, SEQUENCE, SUPPLIER, TABLES, Table
 
 
@@ -28,6 +31,13 @@ class Plant(ABC):
     def rows(self, table: str) -> DataFrame:
         """The typed rows of ``table`` with any repeats, for a pass that they cannot harm. It needs no shuffle."""
 
+    def summable(self, amounts: Callable[[Plant], DataFrame], *keys: str) -> DataFrame:
+        """The rows that ``amounts`` makes, for a report that only sums their other columns by some of ``keys``.
+
+        A plant may hand over subtotals by ``keys`` in their place.
+        """
+        return amounts(self)
+
     def customers(self, *columns: Column | str) -> DataFrame:
         """``customer_id``, ``customer_name`` and ``columns`` of every customer."""
         return self._companies(CUSTOMER, "customer", columns)
@@ -63,18 +73,51 @@ class ExportedPlant(Plant):
 
 
 class StoredPlant(Plant):
-    """Tables that already hold each id once, so that reading them needs no shuffle."""
+    """Tables that already hold each id once, so that reading them needs no shuffle.
+
+    Cleaning fills a missing reference with 0. Unless the parent table has a record 0, it is shown as
+    null again, so that no report ranks a machine or customer that does not exist. All other fills stay.
+    """
 
     def __init__(self, tables: Mapping[str, DataFrame]):
         self.tables = dict(tables)
+        self._results: dict[Hashable, Future] = {}
 
     def rows(self, table: str) -> DataFrame:
-        numbers = [field.name for field in TABLES[table].fields if field.hand_typed and not field.is_time]
-        return self.tables[table].withColumns({name: F.col(name).cast("double") for name in numbers})
+        fields = TABLES[table].fields
+        numbers = {f.name: F.col(f.name).cast("double") for f in fields if f.hand_typed and not f.is_time}
+        unfilled = {f.name: F.nullifzero(f.name) for f in fields if f.parent and not self._has_zero(f.parent.table)}
+        return self.tables[table].withColumns(numbers | unfilled)
 
     def _records(self, table: Table, columns: tuple[Column | str, ...]) -> DataFrame:
         return self.rows(table.name).select(table.id, *columns)
 
+    def _has_zero(self, table: str) -> bool:
+        rows = self.tables.get(table)
+        return rows is not None and self._once(table, lambda: not rows.where(F.col(TABLES[table].id) == 0).isEmpty())
+
+    def _once(self, key: Hashable, compute: Callable[[], Any]) -> Any:
+        """The result of ``compute``. Of the threads that ask for ``key``, the first runs it and the others wait."""
+        own: Future = Future()
+        if self._results.setdefault(key, own) is own:
+            try:
+                own.set_result(compute())
+            except Exception as failure:
+                own.set_exception(failure)
+        return self._results[key].result()
+
+
+class SharedPlant(StoredPlant):
+    """Stored tables for many reports at once, which share their subtotals instead of each scanning the facts."""
+
+    def summable(self, amounts: Callable[[Plant], DataFrame], *keys: str) -> DataFrame:
+        def subtotals() -> DataFrame:
+            rows = amounts(self)
+            sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
+            return scratch_table(rows.groupBy(*keys).agg(*sums), "subtotals")
+
+        return self._once((amounts, keys), subtotals)
+
 
 Source = Plant | str
 

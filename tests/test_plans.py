@@ -1,17 +1,25 @@
 from datetime import date
+from importlib import import_module
 
+import pyarrow.parquet as pq
 import pytest
 
+from millrace.cleaning.full_run import run_cleaning
+from millrace.cleaning.single_tables_sql import cleaned
+from millrace.functions import fragments_sql as q
 from millrace.plans import refresh, refresh_sql
 from millrace.plans.report_batch import INDEX_TABLE, run_reports
+from millrace.quality import processed_sql
 from millrace.reports.catalog import REPORTS
 from millrace.session import run_each
 from millrace.sources.csv import ExportError
 from millrace.sources.store import TableStore
 from millrace.synthetic.plant import generate_exports
+from millrace.tables import TABLES
 from millrace.warehouse.checked_load import REASONS, warehouse_checked_load
 from millrace.warehouse.layout import open_warehouse
-from tests.support import assert_matches_sql, assert_same, by_key, physical_plan, query
+from millrace.warehouse.load import load_tables, load_warehouse
+from tests.support import assert_matches_sql, assert_same, by_key, executed_plans, frame, physical_plan, query, steps_of
 
 AS_OF = date(2025, 6, 30)
 
@@ -44,6 +52,49 @@ def test_the_batch_gives_what_each_report_gives_on_the_exports(spark, sound_plan
     assert ranks[0].to_pylist() == sorted(ranks[0].to_pylist())
 
 
+def test_dirty_exports_give_right_reports_through_cleaning_and_loading(spark, awkward_plant, tmp_path):
+    """The expected reports are plain SQL over exports in which plain SQL has made the fills, but for references."""
+    processed, warehouse, output, expected = (tmp_path / name for name in ("processed", "warehouse", "out", "expected"))
+    run_cleaning(spark, awkward_plant, str(processed))
+    load_warehouse(spark, str(processed), str(warehouse))
+    run_reports(spark, str(warehouse), str(output))
+
+    def as_exported(field):
+        if field.parent:
+            has_zero = f"0 IN (SELECT {TABLES[field.parent.table].id} FROM {field.parent.table})"
+            return f"CASE WHEN {field.name} <> 0 OR {has_zero} THEN {field.name} END"
+        value = {"string": q.present(field.name), "int": f"trunc({field.name})"}.get(field.type, field.name)
+        typed = f"TRY_CAST(CAST({value} AS VARCHAR) AS {field.type.removesuffix('_ntz')})"
+        return f"CAST({typed} AS VARCHAR)" if field.hand_typed else typed
+
+    expected.mkdir()
+    for name, table in TABLES.items():
+        columns = ", ".join(f"{as_exported(field)} AS {field.name}" for field in table.fields)
+        rows = query(awkward_plant, f"SELECT {columns}, {table.id} AS export_seq FROM {cleaned(name)}")
+        pq.write_table(rows, expected / f"{name}.parquet")
+    for name in REPORTS.keys() - {"orders_served_approx"}:
+        sql = getattr(import_module(REPORTS[name].function.__module__ + "_sql"), name.upper())
+        assert_matches_sql(TableStore(spark, str(output)).read(name), expected, sql)
+
+
+@pytest.mark.parametrize(("known", "ranked"), [([5], [5]), ([0, 5], [0, 5])])
+def test_a_filled_reference_is_no_machine_unless_there_is_a_machine_0(spark, tmp_path, known, ranked):
+    machines = frame(spark, [(number,) for number in known], "machine_id bigint")
+    logs = frame(spark, [(1, 0), (2, 5)], "production_log_id bigint, machine_id bigint")
+    load_tables(spark, {"machines": machines, "production_logs": logs}, str(tmp_path))
+    report = REPORTS["machine_output_efficiency"].run(spark, open_warehouse(spark, str(tmp_path)))
+    assert sorted(row.machine_id for row in report.collect()) == ranked
+
+
+def test_a_batch_sums_the_readings_and_the_logs_once(spark, sound_plant, tmp_path):
+    names = ["process_stability", "daily_anomaly_trend", "rolling_machine_temperature", "predictive_maintenance_risk"]
+    names += ["work_center_performance", *(name for name in REPORTS if name.startswith("machine_"))]
+    with executed_plans(spark) as plans:
+        run_reports(spark, sound_plant[1], str(tmp_path), names=names)
+    scans = steps_of(plans, "Scan parquet")
+    assert [sum(f"/{table}/" in scan for scan in scans) for table in ("sensor_readings", "production_logs")] == [1, 1]
+
+
 def test_reports_on_the_warehouse_read_few_columns_and_drop_no_repeats(spark, sound_plant):
     report = REPORTS["plant_scrap_yield"].run(spark, open_warehouse(spark, sound_plant[1]))
     plan = physical_plan(report)
@@ -60,6 +111,8 @@ def test_a_refresh_resumes_at_its_first_unfinished_stage(spark, awkward_plant, t
         patch.setattr(refresh, "load_warehouse", lambda *_: 1 / 0)
         refresh.refresh_plant(spark, awkward_plant, workspace, "monday")
     assert not (tmp_path / "reports").exists()
+    violations = TableStore(spark, workspace).read("processed/rule_violations")
+    assert_matches_sql(violations, awkward_plant, processed_sql.DQ_PROCESSED_RULES)
 
     for _ in range(2):
         figures = refresh.refresh_plant(spark, awkward_plant, workspace, "monday")

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.anomaly import jobs as anomaly_jobs
 from millrace.anomaly import profile as sensor_statistics
+from millrace.anomaly.classifier import Forest
 from millrace.cleaning.audit import cleaning_audit
+from millrace.cleaning.csv_export import processed_csv_export
 from millrace.cleaning.full_run import run_cleaning
 from millrace.cleaning.single_tables import process_table
 from millrace.plans.refresh import STAGES, refresh_plant
 from millrace.plans.report_batch import run_reports
 from millrace.quality import constraints
+from millrace.quality.processed import check_processed
 from millrace.reports.catalog import REPORTS
 from millrace.session import build_session, run_each
 from millrace.sources.classic_layout import import_classic
@@ -25,7 +28,7 @@ from millrace.sources.csv import write_csv
 from millrace.sources.exports import open_export
 from millrace.sources.merge_table import read_stored
 from millrace.sources.plant import Source
-from millrace.sources.store import TableStore
+from millrace.sources.store import FORMATS, PARQUET, TableStore
 from millrace.streaming.alerts import AnomalyAlerts
 from millrace.streaming.daily_anomalies import DailyAnomalies
 from millrace.streaming.ingest import SensorIngest
@@ -35,8 +38,10 @@ from millrace.tables import MACHINES, SNAPSHOT_DATE, TABLES
 from millrace.warehouse.backfill import purchase_order_total_backfill
 from millrace.warehouse.checked_load import warehouse_checked_load
 from millrace.warehouse.deliveries import delivered_table, merge_delivery
+from millrace.warehouse.history import machine_history
 from millrace.warehouse.layout import is_warehouse, open_warehouse, superseded_folders
 from millrace.warehouse.load import Mode, load_warehouse
+from millrace.warehouse.purge import purge_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -72,8 +77,18 @@ def check(spark: SparkSession, args: Arguments) -> None:
 def clean(spark: SparkSession, args: Arguments) -> DataFrame:
     """Clean and enrich the raw exports; write the processed tables and the KPI summary."""
     if args.table:
-        return process_table(spark, args.raw, args.table, args.processed, args.as_of)
-    return run_cleaning(spark, args.raw, args.processed, args.as_of)
+        return process_table(spark, args.raw, args.table, args.processed, args.as_of, args.format)
+    return run_cleaning(spark, args.raw, args.processed, args.as_of, args.format)
+
+
+def publish_csv(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the processed tables and the KPI summary as CSV, and show control totals read from the files."""
+    return processed_csv_export(spark, args.raw, args.output, args.as_of)
+
+
+def check_cleaned(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the report on the declared rules for the processed tables, and show those that they break."""
+    return check_processed(spark, args.processed).where("violations > 0")
 
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -86,6 +101,16 @@ def load_checked(spark: SparkSession, args: Arguments) -> DataFrame:
     return warehouse_checked_load(spark, args.raw, args.warehouse, args.as_of)
 
 
+def history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show one machine's readings and shift logs of one period."""
+    return machine_history(spark, args.warehouse, args.machine, args.first, args.last).orderBy("record_time")
+
+
+def purge(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Purge old orders and retired master records from the warehouse, with what depends on them."""
+    return purge_warehouse(spark, args.warehouse, args.before)
+
+
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the purchase orders with totals recomputed from their lines."""
     return purchase_order_total_backfill(spark, args.raw, args.output)
@@ -109,7 +134,7 @@ def reports(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def refresh(spark: SparkSession, args: Arguments) -> DataFrame | None:
-    """Clean, load and report in one run, which resumes if started again with the same id."""
+    """Clean, check, load and report in one run, which resumes if started again with the same id."""
     return refresh_plant(spark, args.raw, args.workspace, args.run_id, args.as_of, args.stop_after)
 
 
@@ -123,7 +148,8 @@ def profile(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train and save the anomaly classifier, and show its scores on held-out readings."""
-    return anomaly_jobs.anomaly_model_training(spark, _source(spark, args.source), args.model)
+    forest = Forest(args.trees, args.max_depth, args.max_rows)
+    return anomaly_jobs.anomaly_model_training(spark, _source(spark, args.source), args.model, forest)
 
 
 def score(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -199,12 +225,22 @@ def parser() -> argparse.ArgumentParser:
     sub = command(generate, "raw")
     sub.add_argument("--scale", type=float, default=1.0, help="1 gives about 30,000 rows")
     sub.add_argument("--seed", type=int, default=42)
-    sub.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    sub.add_argument("--format", choices=FORMATS, default=PARQUET)
     command(convert, "classic", "raw")
     command(check, "raw", "output")
-    command(clean, "raw", "processed", dated=True).add_argument("--table", choices=TABLES, help="only this table")
+    sub = command(clean, "raw", "processed", dated=True)
+    sub.add_argument("--table", choices=TABLES, help="only this table")
+    sub.add_argument("--format", choices=FORMATS, default=PARQUET)
+    command(publish_csv, "raw", "output", dated=True)
+    command(check_cleaned, "processed")
     command(load, "processed", "warehouse").add_argument("--mode", choices=[m.value for m in Mode], default=Mode.RELOAD)
     command(load_checked, "raw", "warehouse", dated=True)
+    sub = command(history, "warehouse")
+    sub.add_argument("machine", type=int, help="id of the machine")
+    for day in ("first", "last"):
+        sub.add_argument(day, type=date.fromisoformat, help=f"{day} day of the period")
+    sub = command(purge, "warehouse")
+    sub.add_argument("--before", type=date.fromisoformat, required=True, help="orders before this day go")
     command(backfill, "raw", "output")
     command(merge, "raw", "output").add_argument("--table", choices=TABLES, default="production_logs")
 
@@ -218,7 +254,10 @@ def parser() -> argparse.ArgumentParser:
     sub.add_argument("--stop-after", choices=STAGES)
 
     command(profile, "raw").add_argument("--approximate", action="store_true", help="estimate the quartiles")
-    command(train, "source", "model")
+    sub = command(train, "source", "model")
+    sub.add_argument("--trees", type=int, default=Forest.trees)
+    sub.add_argument("--max-depth", type=int, default=Forest.max_depth, help="up to 30 (default %(default)s)")
+    sub.add_argument("--max-rows", type=int, default=Forest.max_rows, help="to train on (default %(default)s)")
     command(score, "source", "model", "output")
     sub = command(stream)
     sub.add_argument("job", choices=("ingest", "daily", "latest", "alerts"))

@@ -17,13 +17,17 @@ def run(spark, capsys):
 def test_from_generated_csv_to_an_exported_report(run, tmp_path):
     raw, processed, warehouse, reports = (tmp_path / name for name in ("raw", "processed", "warehouse", "reports"))
     run("generate", raw, "--scale", 0.1, "--format", "csv")
-    assert "rows_written" in run("clean", raw, processed, "--as-of", "2025-12-01")
+    assert "rows_written" in run("clean", raw, processed, "--as-of", "2025-12-01", "--format", "csv")
+    assert list(processed.glob("shipments/*/*.csv")) and not list(processed.rglob("*.parquet"))
+    assert "first_violating_id" in run("check-cleaned", processed)
     assert "loaded" in run("load", processed, warehouse)
     assert "skipped" in run("load", processed, warehouse, "--mode", "skip")
     assert run("report", raw, "shift_summary") == run("report", warehouse, "shift_summary")
     run("reports", warehouse, reports, "--only", "shift_summary")
     run("export", reports, "shift_summary", tmp_path / "csv")
     assert next((tmp_path / "csv").glob("*.csv")).read_text().startswith("work_shift,log_count")
+    assert "reading" in run("history", warehouse, 1, "2020-01-01", "2026-01-01")
+    assert "rows_cascaded" in run("purge", warehouse, "--before", "2025-01-01")
 
 
 def test_checking_and_amending_exports(run, awkward_plant, tmp_path):

@@ -16,7 +16,7 @@ Those pieces go through the same steps again with longer anchors, at last as lon
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import Ragged, offsets_of, run_starts
+from millrace.llm.arrays import Ragged, run_starts
 from millrace.llm.frames import balanced_join, spare_name, stored
 from millrace.llm.run_index import RunIndex
 from millrace.llm.tasks import Columns, array_function, map_batches, text_slices
+from millrace.operators.frames import stacked
 
 MIN_BYTES = 200
 
@@ -59,12 +60,7 @@ def with_repeated_spans(
     key = {spare_name("id"): F.zeroifnull("doc_id").cast("bigint"), spare_name("hash"): F.xxhash64("text")}
     keyed = documents.withColumns(key)
     texts = keyed.select(*key, F.col("text").cast("binary"), F.lit(1)).toDF(*_TEXT_KEY, "text", "copies")
-    anchor_lengths = sorted({max(1, min_bytes // 4), max(1, min_bytes * 9 // 10), min_bytes})
-    marks = _marks(texts, min_bytes, anchor_lengths, anchor_bytes)
-
-    merge = array_function(documents.sparkSession, _merge_spans, _SPANS)
-    marked = marks.groupBy(*_TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("marks"))
-    spans = stored(marked.select(*_TEXT_KEY, merge("marks")).toDF(*key, "spans"), "spans")
+    spans = stored(_spans(texts, min_bytes, anchor_bytes).toDF(*key, "spans"), "spans")
     joined = balanced_join(keyed.drop("spans"), spans, list(key), "left").drop(*key)
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
@@ -88,24 +84,49 @@ def kept_text(spark: SparkSession, text: str = "text", spans: str = "spans") ->
     return array_function(spark, join_text, "string")(text, spans)
 
 
-def _marks(texts: DataFrame, window: int, anchor_lengths: Sequence[int], anchor_bytes: int) -> DataFrame:
-    """The repeated stretches of ``texts``, which may overlap, by text key, ``start`` and ``end``."""
-    anchor_length, *longer_anchors = anchor_lengths
-    places = stored(_places(texts, window, anchor_length), "places")
-    recurring = places.groupBy("anchor").agg(F.sum("sightings").alias("sightings")).where(F.col("sightings") > 1)
-    places = stored(balanced_join(places, recurring, ["anchor"], "semi"), "recurring-places")
-    pieces = stored(_distinct_pieces(texts, places), "pieces")
+def _spans(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """The key and the ``spans`` of those ``texts`` that have any."""
+    levels, indexed = [], []
+    for anchor_length in sorted({max(1, window // 4), max(1, window * 9 // 10), window}):
+        levels.append(_recurring(_places(texts, window, anchor_length)))
+        pieces = stored(_distinct_pieces(texts, levels[-1]), "pieces")
+        if anchor_length == window or (crowded := _crowded_anchors(pieces, anchor_bytes)).isEmpty():
+            indexed.append(pieces)
+            break
+        indexed.append(balanced_join(pieces, crowded, ["anchor"], "anti"))
+        again = balanced_join(pieces, crowded, ["anchor"], "semi")
+        texts = again.select(*_PIECE_KEY, "text", "copies").toDF(*texts.columns)
+
+    matches = stored(_long_matches(stacked(indexed), window), "matches")
+    spans = _spans_of_texts(levels.pop(), matches)
+    for places in reversed(levels):
+        spans = _spans_of_texts(places, matches.union(spans.select(*_TEXT_KEY, F.inline("spans"))))
+    return spans
+
 
+def _recurring(places: DataFrame) -> DataFrame:
+    """The places whose anchor is seen more than once."""
+    places = stored(places, "places")
+    anchors = places.groupBy("anchor").agg(F.sum("sightings").alias("sightings")).where(F.col("sightings") > 1)
+    return stored(balanced_join(places.drop("sightings"), anchors, ["anchor"], "semi"), "recurring-places")
+
+
+def _crowded_anchors(pieces: DataFrame, anchor_bytes: int) -> DataFrame:
     loads = pieces.groupBy("anchor").agg(F.sum("size").alias("bytes"))
-    crowded = stored(loads.where(F.col("bytes") > anchor_bytes), "crowded-anchors") if longer_anchors else None
-    if crowded is None or crowded.isEmpty():
-        matches = _long_matches(pieces, window)
-    else:
-        again = balanced_join(pieces, crowded, ["anchor"], "semi").select(*_PIECE_KEY, "text", "copies")
-        finer = _marks(again.toDF(*texts.columns), window, longer_anchors, anchor_bytes)
-        matches = _long_matches(balanced_join(pieces, crowded, ["anchor"], "anti"), window).union(finer)
-    shifted = ((F.col("offset") + F.col(name)).alias(name) for name in ("start", "end"))
-    return balanced_join(places, matches, _PIECE_KEY).select(*_TEXT_KEY, *shifted)
+    return stored(loads.where(F.col("bytes") > anchor_bytes), "crowded-anchors")
+
+
+def _spans_of_texts(places: DataFrame, matches: DataFrame) -> DataFrame:
+    """Carry the matches in pieces to their places, and join those of a text that overlap or touch.
+
+    With starts and ends sorted apart, a gap is an end that lies before the next start.
+    """
+    mark = F.struct(*((F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")))
+    marked = balanced_join(places, matches, _PIECE_KEY).groupBy(*_TEXT_KEY).agg(F.collect_set(mark).alias("marks"))
+    edges = marked.withColumns({"starts": F.sort_array("marks.start"), "ends": F.sort_array("marks.end")})
+    opening = F.filter("starts", lambda start, at: F.coalesce(F.get("ends", at - 1) < start, F.lit(True)))
+    closing = F.filter("ends", lambda end, at: F.coalesce(end < F.get("starts", at + 1), F.lit(True)))
+    return edges.select(*_TEXT_KEY, F.arrays_zip(opening, closing).cast(_SPANS).alias("spans"))
 
 
 def _places(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
@@ -220,18 +241,6 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
-def _merge_spans(marks: pa.ListArray) -> pa.ListArray:
-    """Each row's stretches in order, with those that overlap or touch joined."""
-    # With the row in the high bits, one sort serves all rows.
-    rows = np.asarray(marks.value_parent_indices()).astype(np.int64) << 32
-    starts, ends = (np.sort(rows + np.asarray(edge)) for edge in marks.flatten().flatten())
-    opens = starts > np.append(-1, ends[:-1])
-    starts, ends = starts[opens], ends[np.roll(opens, -1)]
-    spans = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
-    offsets = offsets_of(np.bincount(starts >> 32, minlength=len(marks)))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)
-
-
 def _kept_parts(texts: pa.Array, removed: pa.Array) -> Iterator[list[bytes]]:
     for text, spans in zip(Ragged.of(texts), removed.to_pylist()):
         edges = [0, *(edge for span in spans for edge in span.values()), len(text)]

@@ -202,8 +202,10 @@ def _distinct_pieces(texts: DataFrame, places: DataFrame) -> DataFrame:
             starts = data.offsets[np.asarray(batch["pieces"].value_parent_indices())] + np.asarray(pieces["offset"])
             yield pieces.append_column("text", data.cut(starts, np.asarray(pieces["size"])).to_binary())
 
-    any_place = (F.first(name).alias(name) for name in (*_TEXT_KEY, "offset", "size"))
-    distinct = places.groupBy(*_PIECE_KEY).agg(*any_place, F.least(F.sum("copies"), F.lit(2)).alias("copies"))
+    # Any place would do, but a task that is run again must choose the same, or the piece could get lost.
+    place = F.min(F.struct(*_TEXT_KEY, "offset", "size")).alias("place")
+    counted = places.groupBy(*_PIECE_KEY).agg(place, F.least(F.sum("copies"), F.lit(2)).alias("copies"))
+    distinct = counted.select(*_PIECE_KEY, "place.*", "copies")
     piece = F.struct(*_PIECE_KEY, "offset", "size", "copies")
     wanted = distinct.groupBy(*_TEXT_KEY).agg(F.collect_list(piece).alias("pieces"))
     sources = texts.drop("copies").dropDuplicates(_TEXT_KEY).join(wanted, _TEXT_KEY).select("text", "pieces")

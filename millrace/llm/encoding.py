@@ -73,5 +73,5 @@ def _distribute_lexicon(documents: DataFrame, tokenizer: Broadcast[BpeTokenizer]
     ids = (row.tolist() for row in tokenizer.value.merge(Ragged.of(words)))
     folder = Folder(spark, scratch_folder(spark, "lexicon"))
     folder.write_bytes(name, compile_lexicon(dict(zip(words.to_pylist(), ids))))
-    spark.sparkContext.addFile(f"{folder.path}/{name}")
+    spark.sparkContext.addFile(f"{folder.address}/{name}")
     return name

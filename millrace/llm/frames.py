@@ -49,6 +49,20 @@ def balanced_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str
     return rows.join(other.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
+def one_row_per_id(rows: DataFrame, key: str, by: str) -> DataFrame:
+    """Of the rows that share a ``key`` other than null, keep one that is greatest in ``by``.
+
+    Repeats are sought among the keys alone, so a table that has none is not shuffled.
+    """
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    repeated = counts.where(F.col("count") > 1).select(key)
+    if repeated.isEmpty():
+        return rows
+    rivals = balanced_join(rows, repeated, [key], "semi").groupBy(key)
+    chosen = rivals.agg(F.max_by(F.struct("*"), F.struct(by)).alias("row")).select("row.*")
+    return balanced_join(rows, repeated, [key], "anti").union(chosen)
+
+
 def spare_name(purpose: str) -> str:
     """A name for a working column that no input has."""
     return f"{purpose}_{uuid.uuid4().int % 10**12}"

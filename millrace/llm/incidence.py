@@ -131,8 +131,8 @@ def _merge_columns(ids: np.ndarray, shingles: np.ndarray, hot: pd.Series) -> dic
 
 def _assemble_rows(block: pa.Table) -> Columns:
     """Add up what the column blocks found for each document."""
-    ids, columns, weights, heights = (Ragged.of(block[name]).values for name in ("ids", "columns", "weights", "heights"))
-    order = np.lexsort((columns, heights, ids))
+    ids, columns, weights = (Ragged.of(block[name]).values for name in ("ids", "columns", "weights"))
+    order = np.lexsort((columns, Ragged.of(block["heights"]).values, ids))
     firsts = np.flatnonzero(run_starts(ids[order], columns[order]))
     ids, columns, weights = ids[order[firsts]], columns[order[firsts]], np.add.reduceat(weights[order], firsts)
     rows = Ragged(columns, np.append(np.flatnonzero(run_starts(ids)), len(ids)))

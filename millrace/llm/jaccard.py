@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import Ragged
 from millrace.llm.components import connected_components
-from millrace.llm.frames import balanced_join, stored
+from millrace.llm.frames import balanced_join, one_row_per_id, stored
 from millrace.llm.incidence import HOT_DOCUMENTS, describe_sets, shared_columns
 from millrace.llm.tasks import Columns, map_groups
 
@@ -62,8 +62,8 @@ class JoinSettings:
 def similar_groups(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
-    A text without words, or a null one, has no shingles and links with nothing. Rows are made unique
-    by :func:`one_row_per_id`. A row with a null id takes no part, and has a null component.
+    A text without words, or a null one, has no shingles and links with nothing. Of rows that share an id,
+    the greatest text counts. A row with a null id takes no part, and has a null component.
     """
     members, matrix = _members_and_matrix(documents, settings)
     prefixes = _prefixes(matrix)
@@ -94,25 +94,14 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
 
 def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep the document with the smallest id of each of the :func:`similar_groups`, and rows with a null id."""
-    unique = one_row_per_id(documents)
+    unique = one_row_per_id(documents, "doc_id", "text")
     surplus = similar_groups(unique, settings).where(F.col("component_id") != F.col("doc_id"))
     return balanced_join(unique, stored(surplus.select("doc_id"), "surplus"), ["doc_id"], "anti")
 
 
-def one_row_per_id(documents: DataFrame) -> DataFrame:
-    """Of the rows that share a ``doc_id`` other than null, keep one with the greatest text. Others are not shuffled."""
-    counts = documents.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
-    repeated = counts.where(F.col("count") > 1).select("doc_id")
-    if repeated.isEmpty():
-        return documents
-    rivals = balanced_join(documents, repeated, ["doc_id"], "semi").groupBy("doc_id")
-    chosen = rivals.agg(F.max_by(F.struct("*"), F.struct("text")).alias("row")).select("row.*")
-    return balanced_join(documents, repeated, ["doc_id"], "anti").union(chosen)
-
-
 def _members_and_matrix(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
     """Each document's representative, and the rows of those representatives that can have a link."""
-    documents = one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"))
+    documents = one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text")
     sets = stored(describe_sets(documents, settings.width), "sets")
     has_id = F.col("doc_id").isNotNull()
     linkable = sets.where(has_id & (F.col("n_shingles") > 0))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import Ragged
 from millrace.llm.cross_polytope import CrossPolytopeHash
-from millrace.llm.frames import balanced_join, stored
+from millrace.llm.frames import balanced_join, one_row_per_id, stored
 from millrace.llm.tasks import Columns, array_function, batch_maker, map_batches
 
 _SCORES = "query_id bigint, vec_id bigint, score double"
@@ -80,8 +80,8 @@ def nearest_neighbours(
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
     is_valid = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda number: number != 0)
-    by_id = vectors.where(is_valid).groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-    return by_id.agg(F.max("embedding").alias("embedding"))
+    valid = vectors.where(is_valid).select(F.col("vec_id").cast("bigint"), "embedding")
+    return one_row_per_id(valid, "vec_id", "embedding")
 
 
 def _reachable(vectors: DataFrame, neighbours: int) -> DataFrame:
@@ -104,7 +104,8 @@ def _probes_needed(
     candidates: DataFrame, count: int, queries: DataFrame, hashing: CrossPolytopeHash, settings: SearchSettings
 ) -> int:
     """The probes per table that reach the wanted recall on the sample, measured against all candidates."""
-    sample = queries.orderBy(F.xxhash64("vec_id")).limit(settings.sample_queries).toArrow().sort_by("vec_id")
+    draw, one_in = F.xxhash64("vec_id"), queries.count() // (4 * settings.sample_queries) + 1
+    sample = queries.where(F.pmod(draw, one_in) == 0).orderBy(draw).limit(settings.sample_queries).toArrow()
 
     def scan_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_best(sample, batch, hashing.dimension, settings.neighbours) for batch in batches)
@@ -156,8 +157,8 @@ def _in_parts(index: DataFrame, asked: DataFrame, task_rows: int) -> tuple[DataF
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_part = F.pmod(F.xxhash64("vec_id"), F.greatest(own, F.lit(1)))
         other_parts = F.sequence(F.lit(0).cast("bigint"), F.greatest(other, F.lit(1)) - 1)
-        joined = balanced_join(rows, hot, ["bucket"], "left")
-        return joined.select(*rows.columns, own_part.alias(f"{own}_part"), F.explode(other_parts).alias(f"{other}_part"))
+        placed = own_part.alias(f"{own}_part"), F.explode(other_parts).alias(f"{other}_part")
+        return balanced_join(rows, hot, ["bucket"], "left").select(*rows.columns, *placed)
 
     return dealt(index, "vector", "query"), dealt(asked, "query", "vector")
 

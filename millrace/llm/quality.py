@@ -8,6 +8,7 @@ are shuffled. A fence is no percentile: where nothing is unusual, nothing is rej
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -70,7 +71,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     source is a group like any other, and a repeated row counts each time.
     """
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    counted = with_quality_counts(documents).withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
+    short = F.col("n_words") < rules.min_words
+    counted = with_quality_counts(documents).withColumn("base_failed", short | repetitive)
     fences = spare_name("fences")
     limits = stored(quality_fences(counted.where(~F.col("base_failed")), rules), "fences")
     joined = balanced_join(counted, limits.withColumnRenamed("fences", fences), ["lang", "source"], "left")
@@ -122,7 +124,7 @@ def quality_fences(counted: DataFrame, rules: QualityRules = QualityRules()) ->
     return chosen.groupBy("lang", "source").agg(F.map_from_entries(entries).alias("fences"))
 
 
-def _by_ratio(rules: QualityRules, column_of) -> Column:
+def _by_ratio(rules: QualityRules, column_of: Callable[[Ratio], Column]) -> Column:
     return F.create_map(*(part for ratio in rules.ratios for part in (F.lit(ratio.name), column_of(ratio))))
 
 

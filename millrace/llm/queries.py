@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality counts, and whether it passes the base rules and the fences of its language and source."""
+    """Each document's quality counts, and whether it passes the base rules and its fences."""
     judged = quality.judge_quality(read_table(spark, folder, "documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("outliers", " ").alias("outliers"))
@@ -51,7 +51,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page. The label with a page's id marks it as one to block if it is toxic or of low quality."""
+    """Allow or block each page. Rules are mined from the pages whose id has a label: toxic or poor ones are bad."""
     pages, labels = read_table(spark, folder, "pages").select("page_id", "url"), read_table(spark, folder, "labels")
     blocked = (F.col("toxic") == 1) | (F.col("quality") == 0)
     labelled = pages.join(labels.select(F.col("doc_id").alias("page_id"), blocked.alias("blocked")), "page_id")
@@ -65,9 +65,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
-def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+def document_shards(spark: SparkSession, folder: str, files_folder: str | None = None) -> DataFrame:
     """Write the documents to 64 shards, and give each one's place and size as read from them."""
-    written = sharding.write_shards(read_table(spark, folder, "documents"), scratch_folder(spark, "shards"), SHARDS)
+    shards = files_folder or scratch_folder(spark, "shards")
+    written = sharding.write_shards(read_table(spark, folder, "documents"), shards, SHARDS)
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
     return written.select("doc_id", "slot", "shard", n_bytes.alias("n_bytes"))
 
@@ -85,9 +86,9 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
-def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+def stored_token_ids(spark: SparkSession, folder: str, files_folder: str | None = None) -> DataFrame:
     """Write the documents to a token store, and give each one's place and checksum as read from it."""
-    store = scratch_folder(spark, "token-store")
+    store = files_folder or scratch_folder(spark, "token-store")
     token_store.write_token_store(read_table(spark, folder, "documents"), store, tokenizer_file(BYTE_TOKENIZER), END_ID)
     read = token_store.read_token_store(spark, store)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -39,7 +39,7 @@ class QuantileSketches:
         return QuantileSketches(buckets, keys, self.growth)
 
     def quantiles(self, shares: Mapping[str, float]) -> DataFrame:
-        """Per sketch, its ``count`` and, for each name, the least value that its share of the values does not exceed."""
+        """Per sketch, its ``count`` and, for each name, the value that its share of the values reach up to."""
         sketch = Window.partitionBy(*self.keys)
         middle = 2 * F.pow(F.lit(self.growth), "bucket") / (self.growth + 1)
         counted = self.buckets.withColumns(

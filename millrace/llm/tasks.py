@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
@@ -26,22 +27,27 @@ Columns = Mapping[str, Any]
 # Array code needs some tens of bytes per byte of text, so it takes a batch in slices of this size.
 SLICE_BYTES = 4 << 20
 
+_ARCHIVE = "millrace-tasks.zip"
+_shipping = threading.Lock()
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library even where it is not installed."""
-    context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
+    with _shipping:
+        if spark.sparkContext not in _supplied_contexts:
+            folder = Folder(spark, scratch_folder(spark, "library"))
+            folder.write_bytes(_ARCHIVE, _archived_library())
+            spark.sparkContext.addPyFile(f"{folder.address}/{_ARCHIVE}")
+            _supplied_contexts.add(spark.sparkContext)
+
+
+def _archived_library() -> bytes:
     package, archive = Path(millrace.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(archive, "w") as files:
         for module in sorted(package.rglob("*.py")):
             files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.write_bytes("millrace-tasks.zip", archive.getvalue())
-    context.addPyFile(f"{folder.path}/millrace-tasks.zip")
-    _supplied_contexts.add(context)
+    return archive.getvalue()
 
 
 def array_function(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:

@@ -76,9 +76,10 @@ def judge_urls(
 
 
 def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame:
-    """Rules from all rows of ``url`` and ``blocked``: ``tokens``, rarest first; ``verdict``; ``confidence``; ``support``.
+    """Rules from all rows of ``url`` and ``blocked``.
 
-    Rows with a null in either column are left out, and a repeated row counts once.
+    A rule has its ``tokens``, rarest first, a ``verdict``, its ``confidence`` and its ``support``. Rows
+    with a null in either column are left out, and a repeated row counts once.
     """
     known = labelled.select("url", "blocked").dropna().distinct()
     examples = stored(known.withColumn("tokens", url_tokens()), "labelled-urls")
@@ -101,7 +102,7 @@ def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSetting
 
 
 def url_tokens() -> Column:
-    """The distinct runs of letters and digits in the column ``url``, in lower case, as ``host:x``, ``path:x`` or ``query:x``."""
+    """The distinct runs of letters and digits in ``url``, in lower case and with their part, as in ``host:www``."""
 
     def tokens(part: str) -> Column:
         words = F.regexp_extract_all(F.lower(_part(part)), F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -146,6 +147,6 @@ def _listed_fits(urls: DataFrame, listed: Sequence[ListedRule]) -> DataFrame:
     depths = sorted({rule.host.count(".") + 1 for rule in listed} | {1})
     located = urls.select("url", _host().alias("full_host"), _part("path").alias("full_path"))
     domains = F.array_distinct(F.array(*(F.substring_index("full_host", ".", -depth) for depth in depths)))
-    fitting = located.withColumn("host", F.explode(domains)).join(rules, "host").where(F.startswith("full_path", "path"))
-    name = F.concat("host", "path")
-    return fitting.select("url", F.struct(F.length(name).alias("length"), "verdict", name.alias("name")).alias("listed"))
+    of_domain = located.withColumn("host", F.explode(domains)).join(rules, "host")
+    fitting = of_domain.where(F.startswith("full_path", "path")).withColumn("name", F.concat("host", "path"))
+    return fitting.select("url", F.struct(F.length("name").alias("length"), "verdict", "name").alias("listed"))

@@ -91,7 +91,8 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     odd = with_clashing(documents(spark, [(*row, None, None) for row in rows]), "component_id", "size")
     kept = drop_near_duplicates(odd)
     assert kept.columns == odd.columns
-    assert sorted((row.doc_id or 0, row.text) for row in kept.collect()) == [(0, "a b"), (0, "a b"), (1, "a b"), (3, "c d")]
+    found = sorted((row.doc_id or 0, row.text) for row in kept.collect())
+    assert found == [(0, "a b"), (0, "a b"), (1, "a b"), (3, "c d")]
 
 
 def test_empty_table(spark):

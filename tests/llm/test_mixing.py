@@ -30,7 +30,8 @@ def assert_near_targets(plan):
     ],
 )
 def test_targets_stop_at_their_cap_and_share_the_excess(spark, sources, targets):
-    rows = frame(spark, [(str(n), *row) for n, row in enumerate(sources)], "source string, source_size long, weight double")
+    named = [(str(number), *row) for number, row in enumerate(sources)]
+    rows = frame(spark, named, "source string, source_size bigint, weight double")
     assert [row.target for row in source_targets(rows).orderBy("source").collect()] == pytest.approx(targets)
 
 
@@ -72,7 +73,8 @@ def test_empty_table(spark):
 def test_the_sample(spark, sample_plant):
     result = queries.source_mix(spark, sample_plant)
     plan = result.collect()
-    assert_same(result.select("doc_id", "size", "source_size").toArrow(), sql_result(sample_plant, queries_sql.SOURCE_SIZES))
+    sizes = sql_result(sample_plant, queries_sql.SOURCE_SIZES)
+    assert_same(result.select(*sizes.column_names).toArrow(), sizes)
     assert_near_targets(plan)
     assert sum({row.source: row.target for row in plan}.values()) == pytest.approx(sum(row.size for row in plan))
     assert all(row.taken == row.copies * row.size <= 3 * row.size for row in plan)

@@ -48,7 +48,8 @@ def test_junk_and_then_copies_go(stages):
 
 def test_passages_are_cut_and_clean_texts_left_alone(stages):
     rows = stages["repeated_passages"].collect()
-    assert {row.doc_id: row.text for row in rows} == CLEAN | {103: f"{prose('a', 100)} AB", 104: f"CD {prose('b', 100)}"}
+    cut = {103: f"{prose('a', 100)} AB", 104: f"CD {prose('b', 100)}"}
+    assert {row.doc_id: row.text for row in rows} == CLEAN | cut
     assert all(row.n_chars == len(row.text) for row in rows)
 
 

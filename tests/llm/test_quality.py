@@ -64,7 +64,7 @@ def test_empty_table(spark):
 def test_sketches_keep_their_error_when_merged(spark):
     draw = random.Random(0)
     values = [0.0] * 300 + [draw.lognormvariate(0, 3) for _ in range(1700)]
-    rows = frame(spark, [("all", at % 7, value) for at, value in enumerate([*values, None])], "k string, part int, v double")
+    rows = frame(spark, [("all", at % 7, v) for at, v in enumerate([*values, None])], "k string, part int, v double")
     shares = {"p10": 0.1, "p50": 0.5, "p99": 0.99}
     (found,) = QuantileSketches.of(rows, ["k", "part"], "v").merged(["k"]).quantiles(shares).collect()
     assert found["count"] == 2000

@@ -106,8 +106,9 @@ def test_a_span_that_ends_inside_a_character(spark):
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
-    rows = [(1, "the same row"), (1, "the same row"), (1, "under one id"), (None, "nameless text"), (None, "..less te..")]
-    marked = with_repeated_spans(with_clashing(documents(spark, [(*row, None, None) for row in rows]), "spans", "start"), 6)
+    rows = [(1, "the same row")] * 2 + [(1, "under one id"), (None, "nameless text"), (None, "..less te..")]
+    odd = with_clashing(documents(spark, [(*row, None, None) for row in rows]), "spans", "start")
+    marked = with_repeated_spans(odd, 6)
     found = sorted((row.text, [tuple(span) for span in row.spans], row.start) for row in marked.collect())
     texts = [text for _, text in rows]
     assert found == sorted(zip(texts, spans_by_brute_force(texts, 6), ["mine"] * 5))
@@ -123,4 +124,5 @@ def test_the_sample_equals_brute_force(spark, sample_plant):
         kept = bytearray(data := row["text"].encode())
         for start, end in reversed(spans):
             del kept[start:end]
-        assert found[row["doc_id"]][1:] == (len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        digest = hashlib.sha256(kept).hexdigest()
+        assert found[row["doc_id"]][1:] == (len(data), len(data) - len(kept), len(spans), digest)

@@ -31,7 +31,8 @@ def test_placing_needs_no_shuffle(spark):
 
 
 def test_odd_rows_are_all_written_to_the_shard_of_their_slot(spark, tmp_path):
-    rows = [(n, text, None, None) for n, text in enumerate([*ODD_TEXTS, prose(0, 50_000)])] * 2 + [(None, "", "", "")] * 3
+    rows = [(n, text, None, None) for n, text in enumerate([*ODD_TEXTS, prose(0, 50_000)])] * 2
+    rows += [(None, "", "", "")] * 3
     odd = with_clashing(documents(spark, rows), "shard", "slot")
     written, table = write_shards(odd, f"{tmp_path}/shards", [3, 5, 8], size=101), lookup_table([3, 5, 8], 101)
     assert_same_frames(written.drop("shard", "slot"), odd.drop("shard", "slot"))

@@ -15,6 +15,8 @@ from millrace.llm.token_store import read_token_store, write_token_store
 from tests.llm.corpora import corpus, documents, like_a_cluster, sample_rows, with_clashing
 from tests.llm.test_tokenizing import library_ids, odd_rows
 
+IDS = st.lists(st.sampled_from([0, 0, 0, 1, 2, 70_000]), max_size=300)
+
 
 def table_of(ids):
     return FrequencyTable.from_counts(np.bincount(ids, minlength=1))
@@ -31,7 +33,7 @@ def expected_documents(rows):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([0, 0, 0, 1, 2, 70_000]), max_size=300), st.integers(1, 5), st.integers(1, 9), st.data())
+@given(IDS, st.integers(1, 5), st.integers(1, 9), st.data())
 def test_any_stretch_of_a_frame_decodes_to_its_ids(values, lanes, steps, data):
     ids = np.array(values, np.uint32)
     frame = encode_frame(ids, table := table_of(ids), lanes, steps)

@@ -42,8 +42,9 @@ def test_mined_rules_equal_brute_force(mined):
         for (subset, verdict), count in right.items()
         if count >= 10 and count / fits[subset] >= max(0.8, 1.1 * right[frozenset(), verdict] / 900)
     }
-    assert {(frozenset(rule.tokens), rule.verdict): (rule.confidence, rule.support) for rule in mined.collect()} == expected
-    for rule in mined.collect():
+    rules = mined.collect()
+    assert {(frozenset(rule.tokens), rule.verdict): (rule.confidence, rule.support) for rule in rules} == expected
+    for rule in rules:
         assert fits[frozenset(rule.tokens[:1])] == min(fits[frozenset([token])] for token in rule.tokens)
 
 
@@ -89,10 +90,12 @@ def test_empty_tables(spark):
     nothing = frame(spark, [], LABELLED)
     no_rules = mine_url_rules(nothing)
     assert judge_urls(nothing, URL_RULES, no_rules).collect() == []
-    assert judge_urls(frame(spark, [("http://a.test/",)], "url string"), [], no_rules, "block").first().verdict == "block"
+    page = frame(spark, [("http://a.test/",)], "url string")
+    assert judge_urls(page, [], no_rules, "block").first().verdict == "block"
 
 
 def test_the_sample_agrees_with_plain_sql(spark, sample_plant):
     found = queries.url_verdicts(spark, sample_plant).toArrow()
-    assert_same(found.select(["page_id", "host", "path", "rule"]), sql_result(sample_plant, queries_sql.LISTED_URL_RULES))
+    expected = sql_result(sample_plant, queries_sql.LISTED_URL_RULES)
+    assert_same(found.select(expected.column_names), expected)
     assert set(found["verdict"].to_pylist()) == {"allow", "block"}

@@ -1,7 +1,8 @@
 """From raw documents to a mixed, tokenized training corpus. Part of the package ``millrace.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns of the documents.
+last return the columns of the documents. An empty table stays empty, and other odd rows fare as the
+operator of each stage says. To run it: ``python corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import encoding, jaccard, mixing, quality, repeats
 from millrace.llm.bpe import tokenizer_file
+from millrace.llm.cli import run_job
 from millrace.llm.frames import stored
 from millrace.llm.queries import SOURCE_WEIGHTS, WORD_TOKENIZER, read_table
 from millrace.llm.words import WORD_PATTERN
@@ -47,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id``, ``lang`` and ``source`` with its ``n_tokens``, its ``ids`` and their ``decoded`` text."""
+    """Give each row's token ``ids``, their number, and the text that they decode to. A null text has none."""
     tokenizer = tokenizer_file(WORD_TOKENIZER)
     decoded = encoding.decode(encoding.encode(docs, tokenizer), tokenizer)
     return decoded.select("doc_id", "lang", "source", "n_tokens", "ids", "decoded")
@@ -73,3 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _beside_whole_row(docs: DataFrame, *names: str) -> DataFrame:
     """The named columns, and all as ``row``, where the columns that an operator adds cannot replace them."""
     return docs.select(*names, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    run_job(run)

@@ -279,7 +279,7 @@ CASES = {
         },
         "machine_id",
         {
-            "bottleneck_flag": ["Critical Bottleneck", "Potential Bottleneck", "Normal", "Normal", "Potential Bottleneck"],
+            "bottleneck_flag": ["Critical Bottleneck", "Potential Bottleneck", *["Normal"] * 2, "Potential Bottleneck"],
         },
     ),
     "operator_rank_in_shift": Case(

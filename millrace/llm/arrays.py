@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+# Steps that make many temporary arrays take about so many values at a time, to stay in the processor's cache.
+CACHED_VALUES = 1 << 17
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -33,6 +36,10 @@ class Ragged:
         offsets = np.frombuffer(offsets, np.int64)[array.offset : array.offset + len(array) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def stacked(cls, parts: Sequence[Ragged]) -> Ragged:
+        return cls.with_lengths(*map(np.concatenate, zip(*((part.values, part.lengths) for part in parts))))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -62,7 +69,14 @@ class Ragged:
         return Ragged.with_lengths(self.values[per_value], self.sums(per_value))
 
     def take(self, rows: np.ndarray) -> Ragged:
-        return self.cut(self.offsets[rows], self.lengths[rows])
+        starts = self.offsets[rows]
+        return self.cut(starts, self.offsets[1:][rows] - starts)
+
+    def in_parts(self, size: int = CACHED_VALUES) -> Iterator[Ragged]:
+        """Runs of whole rows with about ``size`` values each. There is always at least one."""
+        for rows in slices(self.offsets, size) or [slice(0, 0)]:
+            offsets = self.offsets[rows.start : rows.stop + 1]
+            yield Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
 
     def cut(self, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
         """New rows, each a stretch of the values."""
@@ -73,13 +87,12 @@ class Ragged:
         """The same rows, but with ``others`` at the places ``rows``."""
         order = np.arange(len(self))
         order[rows] = len(self) + np.arange(len(others))
-        values, lengths = np.concatenate([self.values, others.values]), np.concatenate([self.lengths, others.lengths])
-        return Ragged.with_lengths(values, lengths).take(order)
+        return Ragged.stacked([self, others]).take(order)
 
     def expand(self, meanings: Ragged) -> Ragged:
         """The same rows, with each value replaced by the row of ``meanings`` that it numbers."""
-        expanded = meanings.take(self.values)
-        return Ragged(expanded.values, expanded.offsets[self.offsets])
+        parts = ((part.offsets, meanings.take(part.values.astype(np.intp))) for part in self.in_parts())
+        return Ragged.stacked([Ragged(meant.values, meant.offsets[offsets]) for offsets, meant in parts])
 
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values))

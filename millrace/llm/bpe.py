@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from millrace.llm.arrays import Ragged, offsets_of, run_starts
+from millrace.llm.arrays import CACHED_VALUES, Ragged, offsets_of, run_starts, slices
 from millrace.llm.pretokens import UNSPLIT, WORDS_ONLY_PATTERN, split_segments
 
 _NO_MERGE = np.iinfo(np.uint32).max
@@ -84,6 +84,24 @@ class BpeTokenizer:
         self.spellings = pa.array([spellings.get(number) for number in range(self.size)], pa.binary())
 
     def pre_tokenize(self, texts: pa.Array) -> PreTokens:
+        words, counts = zip(*(self._split(texts[part]) for part in slices(Ragged.of(texts).offsets, 4 * CACHED_VALUES)))
+        coded = pa.concat_arrays(words).dictionary_encode()
+        return PreTokens(coded.dictionary, Ragged.with_lengths(np.asarray(coded.indices), np.concatenate(counts)))
+
+    def merge(self, words: Ragged) -> Ragged:
+        """The ids of pre-tokens."""
+        return Ragged.stacked([self._merge(part) for part in words.in_parts()])
+
+    def decode(self, ids: Ragged) -> pa.Array:
+        """The texts of the library's ``decode`` with special tokens kept. Unknown ids are left out."""
+        ids = ids.where((ids.values >= 0) & (ids.values < self.size))
+        tokens = pa.LargeListArray.from_arrays(ids.offsets, self.spellings.take(ids.values.astype(np.int32)))
+        if not self.decodes_bytes:
+            return pc.binary_join(tokens, b" ").cast(pa.string())
+        return pa.array([text.decode(errors="replace") for text in pc.binary_join(tokens, b"").to_pylist()], pa.string())
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All pre-tokens of ``texts``, and how many each has."""
         parts = [self.special_strings.split(text or "") for text in texts.to_pylist()]
         segments = [
             bytes([UNSPLIT]) + part.encode() if number % 2 else self._normalize(part).encode()
@@ -91,11 +109,10 @@ class BpeTokenizer:
             for number, part in enumerate(own)
         ]
         words, firsts = split_segments(Ragged.of(pa.array(segments, pa.large_binary())), self.keeps_spaces)
-        coded = words.to_binary().dictionary_encode()
-        return PreTokens(coded.dictionary, Ragged(np.asarray(coded.indices), firsts[offsets_of([*map(len, parts)])]))
+        return words.to_binary().cast(pa.binary()), np.diff(firsts[offsets_of([*map(len, parts)])])
 
-    def merge(self, words: Ragged) -> Ragged:
-        """The ids of pre-tokens. In each step, every word that is not finished applies its best merge."""
+    def _merge(self, words: Ragged) -> Ragged:
+        """In each step, every word that is not finished applies its best merge."""
         ids, lasts = self.byte_ids[words.values], words.offsets[1:] - 1
         ids[lasts] = self.last_byte_ids[words.values[lasts]]
         is_alive = np.ones(len(ids), bool)
@@ -126,14 +143,6 @@ class BpeTokenizer:
             places, owners, ranks = places[remaining], owners[remaining], ranks[remaining]
         return Ragged(ids, words.offsets).where(is_alive)
 
-    def decode(self, ids: Ragged) -> pa.Array:
-        """The texts of the library's ``decode`` with special tokens kept. Unknown ids are left out."""
-        ids = ids.where((ids.values >= 0) & (ids.values < self.size))
-        tokens = pa.LargeListArray.from_arrays(ids.offsets, self.spellings.take(ids.values.astype(np.int32)))
-        if not self.decodes_bytes:
-            return pc.binary_join(tokens, b" ").cast(pa.string())
-        return pa.array([text.decode(errors="replace") for text in pc.binary_join(tokens, b"").to_pylist()], pa.string())
-
     def _normalize(self, text: str) -> str:
         if self.only_lowers_latin and (text.isascii() or not _BEYOND_LATIN.search(text)):
             return text.lower()

@@ -62,7 +62,7 @@ def _frequencies(documents: DataFrame, tokenizer: Broadcast[BpeTokenizer], commo
     def join_common(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches, TEXT_BYTES):
             distinct, texts = tokenizer.value.pre_tokenize(batch["text"])
-            found = pc.index_in(distinct.cast(pa.binary()), common.value["pre_token"])
+            found = pc.index_in(distinct, common.value["pre_token"])
             pieces = np.asarray(common.value["pieces"].take(found).fill_null(0))[texts.values]
             yield {
                 "doc_id": batch["doc_id"],

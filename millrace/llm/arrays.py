@@ -72,11 +72,9 @@ class Ragged:
         starts = self.offsets[rows]
         return self.cut(starts, self.offsets[1:][rows] - starts)
 
-    def in_parts(self, size: int = CACHED_VALUES) -> Iterator[Ragged]:
-        """Runs of whole rows with about ``size`` values each. There is always at least one."""
-        for rows in slices(self.offsets, size) or [slice(0, 0)]:
-            offsets = self.offsets[rows.start : rows.stop + 1]
-            yield Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+    def rows(self, run: slice) -> Ragged:
+        offsets = self.offsets[run.start : run.stop + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
 
     def cut(self, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
         """New rows, each a stretch of the values."""
@@ -91,7 +89,8 @@ class Ragged:
 
     def expand(self, meanings: Ragged) -> Ragged:
         """The same rows, with each value replaced by the row of ``meanings`` that it numbers."""
-        parts = ((part.offsets, meanings.take(part.values.astype(np.intp))) for part in self.in_parts())
+        runs = map(self.rows, slices(self.offsets, CACHED_VALUES) or [slice(0, 0)])
+        parts = ((run.offsets, meanings.take(run.values.astype(np.intp))) for run in runs)
         return Ragged.stacked([Ragged(meant.values, meant.offsets[offsets]) for offsets, meant in parts])
 
     def to_lists(self) -> pa.ListArray:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import re
+from collections.abc import Iterable
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,6 +22,7 @@ from millrace.llm.arrays import CACHED_VALUES, Ragged, offsets_of, run_starts, s
 from millrace.llm.pretokens import UNSPLIT, WORDS_ONLY_PATTERN, split_segments
 
 _NO_MERGE = np.iinfo(np.uint32).max
+_LONG_WORD_BYTES = 2048
 
 _LOWER_CASE = [
     {"type": "NFC"},
@@ -25,7 +30,7 @@ _LOWER_CASE = [
     {"type": "Lowercase"},
 ]
 # Below the combining marks, text is composed already and every version of Unicode agrees on its lower case.
-_BEYOND_LATIN = re.compile("[^\x00-˿]")
+_BEYOND_LATIN = re.compile(f"[^\\x00-{chr(0x2FF)}]")
 
 
 class PreTokens(NamedTuple):
@@ -90,7 +95,13 @@ class BpeTokenizer:
 
     def merge(self, words: Ragged) -> Ragged:
         """The ids of pre-tokens."""
-        return Ragged.stacked([self._merge(part) for part in words.in_parts()])
+        is_long = (words.lengths > _LONG_WORD_BYTES) & (words.values[words.offsets[:-1]] != UNSPLIT)
+        firsts = np.flatnonzero(run_starts(words.offsets[:-1] // CACHED_VALUES, is_long) | is_long)
+        merged = [
+            (self._merge_long if is_long[first] else self._merge_short)(words.rows(slice(first, stop)))
+            for first, stop in pairwise([*firsts, len(words)])
+        ]
+        return Ragged.stacked(merged) if merged else Ragged(np.empty(0, np.int32), words.offsets)
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The texts of the library's ``decode`` with special tokens kept. Unknown ids are left out."""
@@ -98,7 +109,8 @@ class BpeTokenizer:
         tokens = pa.LargeListArray.from_arrays(ids.offsets, self.spellings.take(ids.values.astype(np.int32)))
         if not self.decodes_bytes:
             return pc.binary_join(tokens, b" ").cast(pa.string())
-        return pa.array([text.decode(errors="replace") for text in pc.binary_join(tokens, b"").to_pylist()], pa.string())
+        texts = pc.binary_join(tokens, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All pre-tokens of ``texts``, and how many each has."""
@@ -111,7 +123,7 @@ class BpeTokenizer:
         words, firsts = split_segments(Ragged.of(pa.array(segments, pa.large_binary())), self.keeps_spaces)
         return words.to_binary().cast(pa.binary()), np.diff(firsts[offsets_of([*map(len, parts)])])
 
-    def _merge(self, words: Ragged) -> Ragged:
+    def _merge_short(self, words: Ragged) -> Ragged:
         """In each step, every word that is not finished applies its best merge."""
         ids, lasts = self.byte_ids[words.values], words.offsets[1:] - 1
         ids[lasts] = self.last_byte_ids[words.values[lasts]]
@@ -143,6 +155,35 @@ class BpeTokenizer:
             places, owners, ranks = places[remaining], owners[remaining], ranks[remaining]
         return Ragged(ids, words.offsets).where(is_alive)
 
+    def _merge_long(self, word: Ragged) -> Ragged:
+        """One word that would take thousands of such steps is merged pair by pair, from a heap."""
+        ids = np.append(self.byte_ids[word.values[:-1]], self.last_byte_ids[word.values[-1]]).tolist()
+        before, after, heap = list(range(-1, len(ids))), list(range(1, len(ids) + 1)), []
+
+        def rank_at(place: int) -> int | None:
+            is_pair = place >= 0 and ids[place] is not None and after[place] < len(ids)
+            return self._rank_by_pair.get(ids[place] * self.size + ids[after[place]]) if is_pair else None
+
+        def offer(places: Iterable[int]) -> None:
+            for place in places:
+                if (rank := rank_at(place)) is not None:
+                    heapq.heappush(heap, (rank, place))
+
+        offer(range(len(ids)))
+        while heap:
+            rank, place = heapq.heappop(heap)
+            if rank == rank_at(place):
+                second = after[place]
+                ids[place], ids[second] = int(self.merged_ids[rank]), None
+                after[place], before[after[second]] = after[second], place
+                offer((before[place], place))
+        left = np.array([number for number in ids if number is not None], np.int32)
+        return Ragged.with_lengths(left, [len(left)])
+
+    @cached_property
+    def _rank_by_pair(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self.merge_ranks)}
+
     def _normalize(self, text: str) -> str:
         if self.only_lowers_latin and (text.isascii() or not _BEYOND_LATIN.search(text)):
             return text.lower()

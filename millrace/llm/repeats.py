@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import Ragged, run_starts
+from millrace.llm.arrays import Ragged, offsets_of, run_starts, slices
 from millrace.llm.frames import balanced_join, spare_name, stored
 from millrace.llm.run_index import RunIndex
 from millrace.llm.tasks import Columns, array_function, map_batches, text_slices
@@ -200,7 +200,9 @@ def _distinct_pieces(texts: DataFrame, places: DataFrame) -> DataFrame:
         for batch in text_slices(batches, SHARD_BYTES):
             data, pieces = Ragged.of(batch["text"]), pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
             starts = data.offsets[np.asarray(batch["pieces"].value_parent_indices())] + np.asarray(pieces["offset"])
-            yield pieces.append_column("text", data.cut(starts, np.asarray(pieces["size"])).to_binary())
+            sizes = np.asarray(pieces["size"])
+            for some in slices(offsets_of(sizes), 4 * SHARD_BYTES):
+                yield pieces[some].append_column("text", data.cut(starts[some], sizes[some]).to_binary())
 
     # Any place would do, but a task that is run again must choose the same, or the piece could get lost.
     place = F.min(F.struct(*_TEXT_KEY, "offset", "size")).alias("place")

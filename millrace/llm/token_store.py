@@ -114,7 +114,7 @@ def _raw_blocks(
             plain = texts.expand(Ragged(pieces.values.astype(id_type), pieces.offsets))
             ended = Ragged.with_lengths(np.insert(plain.values, plain.offsets[1:], end_id), plain.lengths + 1)
             for rows in slices(ended.offsets, block_tokens):
-                ids = ended.values[ended.offsets[rows.start] : ended.offsets[rows.stop]]
+                ids = ended.rows(rows).values
                 counts = np.bincount(ids)
                 yield {
                     "part": [TaskContext.get().partitionId()],

@@ -22,9 +22,9 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c ",
     "one",
-    "No\xa0break or\x85next\x1cline",
+    "No\xa0break\u2003or\x85next\x1cline",
     "It's  THEY'LL 'tis ''s we'd've\n\n 12 345,6 ½ ",
-    "ΟΔΟΣ İstanbul Straße é 漢字 😀😀 \U00016e40 \x00",
+    "ΟΔΟΣ İstanbul Straße e\u0301 漢字 😀😀 \U00016e40 \x00",
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext",
     "a" * 3001 + " " * 700 + "ab" * 400,
 ]

@@ -36,7 +36,7 @@ def test_targets_stop_at_their_cap_and_share_the_excess(spark, sources, targets)
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
-    names = ["", "Z", "a", *sorted(f"s{number}" for number in range(30)), "é", "￿", "😀", None]
+    names = ["", "Z", "a", *sorted(f"s{number}" for number in range(30)), "é", "\uffff", "😀", None]
     with spread_out(spark):
         weighed = dict(cycled_weights([1, 2, 3])(frame(spark, [(name,) for name in names], "source string")).collect())
     assert [weighed[name] for name in names] == [1 + number % 3 for number in range(len(names))]

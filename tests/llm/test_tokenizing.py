@@ -20,7 +20,7 @@ from tests.support import by_key, frame
 
 both_tokenizers = pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 
-SCRAPS = [*"'stremvldSA1٣.é́Σİ😀 \n\t\xa0　\x1c\x85", "  ", "'ll", "<|endoftext|>", "<|startoftext|>", "aaa"]
+SCRAPS = [*"'stremvldSA1٣.é\u0301Σİ😀 \n\t\xa0\u3000\x1c\x85", "  ", "'ll", "<|endoftext|>", "<|startoftext|>", "aaa"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(SCRAPS)).map("".join), min_size=1, max_size=6)
 
 
@@ -59,6 +59,11 @@ def test_characters_from_all_of_unicode(name):
     assert_like_the_library(name, [f"a{chr(point)}1 {chr(point)}." for point in points])
 
 
+@both_tokenizers
+def test_very_long_words_among_short_ones(name):
+    assert_like_the_library(name, [prose(0, 40_000).replace(" ", ""), f"a {'漢字' * 999} b {'s' * 4097}{'!' * 3000} c"])
+
+
 def test_a_tokenizer_that_would_give_other_results_is_refused(tmp_path):
     definition = json.loads(library(BYTE_TOKENIZER).to_str())
     definition["pre_tokenizer"]["add_prefix_space"] = True

@@ -5,7 +5,8 @@ of vectors. A query probes its likeliest buckets. Queries and vectors meet per b
 scored exactly, and the best of all its buckets are a query's result.
 
 How many probes are enough depends on the data. So a bounded sample of the queries is first answered
-by brute force, and the number of probes is the least that finds enough of those answers.
+by brute force, and the number of probes is the least that finds enough of those answers. A query so far
+from all vectors that these probes do not fill its result is asked again with more.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from millrace.llm.arrays import Ragged
 from millrace.llm.cross_polytope import CrossPolytopeHash
 from millrace.llm.frames import balanced_join, one_row_per_id, stored
 from millrace.llm.tasks import Columns, array_function, batch_maker, map_batches
+from millrace.operators.frames import stacked
 
 _SCORES = "query_id bigint, vec_id bigint, score double"
 
@@ -65,8 +67,21 @@ def nearest_neighbours(
     bits = max(dimension.bit_length(), (count // settings.bucket_rows).bit_length())
     hashing = CrossPolytopeHash(dimension, settings.tables, bits, settings.seed)
 
-    probes = _probes_needed(candidates, count, queries, hashing, settings)
-    index, asked = _in_parts(_hashed(candidates, hashing, 1), _hashed(queries, hashing, probes), settings.task_rows)
+    index, probes = _hashed(candidates, hashing, 1), _probes_needed(candidates, count, queries, hashing, settings)
+    answers = []
+    while probes < 2**bits:
+        ranked = stored(_search(index, _hashed(queries, hashing, probes), dimension, settings), "neighbours")
+        answered = ranked.where(F.col("rank") == settings.neighbours).select("query_id")
+        queries = queries.join(answered.toDF("vec_id"), "vec_id", "anti")
+        if queries.isEmpty():
+            return stacked([*answers, ranked])
+        answers.append(ranked.join(answered, "query_id", "semi"))
+        probes *= 8
+    return stacked([*answers, _search(index, _hashed(queries, hashing, 2**bits), dimension, settings)])
+
+
+def _search(index: DataFrame, asked: DataFrame, dimension: int, settings: SearchSettings) -> DataFrame:
+    index, asked = _in_parts(index, asked, settings.task_rows)
     to_batch = batch_maker(_SCORES)
 
     def rerank_bucket(own_queries, own_vectors):
@@ -113,7 +128,7 @@ def _probes_needed(
     answers = stored(_ranked(map_batches(candidates, scan_all, _SCORES), settings.neighbours), "answers")
     truth = candidates.join(answers, "vec_id").toArrow()
     if not len(truth):
-        return 1
+        return 2**hashing.bits
     homes = hashing.probes(_matrix(truth, hashing.dimension))[:, :, 0]
     homes_by_query = [homes[np.asarray(truth["query_id"]) == query] for query in sample["vec_id"].to_pylist()]
     # In a small table, a query must also expect to see enough vectors to fill its result.

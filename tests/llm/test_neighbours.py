@@ -63,6 +63,13 @@ def test_a_third_of_the_rows_at_one_place(spark):
         assert recall_of(search(spark, vectors, SearchSettings(recall=1, tables=2, task_rows=25)), vectors) == 1
 
 
+def test_a_query_far_from_all_vectors_still_gets_a_full_result(spark):
+    vectors = 1 + 0.01 * np.random.default_rng(3).normal(size=(2000, 16))
+    vectors[0] = -1
+    found = search(spark, vectors, SearchSettings(sample_queries=5))
+    assert recall_of(found, vectors, every=2000) >= 0.9 and len(found) == 100 * 20
+
+
 def test_odd_vectors_ties_and_fewer_candidates_than_wanted(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (1, [-1.0, 0.0, 7.0]), (1, [-9.0])]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -63,6 +65,17 @@ def one_row_per_id(rows: DataFrame, key: str, by: str) -> DataFrame:
     return balanced_join(rows, repeated, [key], "anti").union(chosen)
 
 
+def most_frequent(counts: DataFrame, count: str, limit: int) -> pa.Table:
+    """Collect all rows from some positive ``count`` up: as many as a histogram of the counts shows to fit in ``limit``.
+
+    Sorting with a limit would instead send that many rows of every partition to one task.
+    """
+    step = F.floor(16 * F.log2(count))
+    steps = sorted(counts.groupBy(step).count().collect(), reverse=True)
+    fitting = [number for (number, _), rows in zip(steps, accumulate(rows for _, rows in steps)) if rows <= limit]
+    return counts.where(step >= min(fitting, default=None)).toArrow()
+
+
 def spare_name(purpose: str) -> str:
     """A name for a working column that no input has."""
     return f"{purpose}_{uuid.uuid4().int % 10**12}"

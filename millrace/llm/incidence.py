@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import Ragged, offsets_of, run_starts, scramble, stable_order
-from millrace.llm.frames import by_block, shuffle_partitions
+from millrace.llm.frames import by_block, most_frequent, shuffle_partitions, stored
 from millrace.llm.tasks import Columns, map_batches, map_groups, text_function, text_slices
 from millrace.llm.words import window_hashes, word_hashes
 
@@ -86,7 +86,7 @@ def shared_columns(documents: DataFrame, width: int, entries: int, hot_documents
 def _hot_shingles(documents: DataFrame, width: int, hot_documents: int) -> pd.Series:
     """The estimated number of documents of the commonest shingles.
 
-    A shingle that the bounded list has no room for holds less than one part in ``HOT_SHINGLES`` of
+    A shingle that the bounded list has no room for holds at most about one part in ``HOT_SHINGLES`` of
     all entries, and takes the ordinary way.
     """
 
@@ -97,8 +97,8 @@ def _hot_shingles(documents: DataFrame, width: int, hot_documents: int) -> pd.Se
     sample = documents.where(F.pmod(F.xxhash64("doc_id"), SAMPLE_ONE_IN) == 0).select(shingles("text").alias("set"))
     height = (F.count("*") * SAMPLE_ONE_IN).alias("height")
     heights = sample.select(F.explode("set").alias("shingle")).groupBy("shingle").agg(height)
-    hot = heights.where(F.col("height") >= hot_documents).orderBy(F.desc("height"), "shingle").limit(HOT_SHINGLES)
-    return hot.toArrow().to_pandas().set_index("shingle")["height"]
+    hot = stored(heights.where(F.col("height") >= hot_documents), "hot-shingles")
+    return most_frequent(hot, "height", HOT_SHINGLES).to_pandas().set_index("shingle")["height"]
 
 
 def _packed(blocks: np.ndarray, **entries: np.ndarray) -> Columns:

@@ -27,7 +27,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import Ragged
@@ -66,14 +66,13 @@ def similar_groups(documents: DataFrame, settings: JoinSettings = JoinSettings()
     the greatest text counts. A row with a null id takes no part, and has a null component.
     """
     members, matrix = _members_and_matrix(documents, settings)
-    prefixes = _prefixes(matrix)
-    cells = stored(_cells(prefixes), "cells")
+    cells = stored(_cells(matrix), "cells")
     hubs = cells.groupBy("column").agg(F.min("block").alias("block"), F.min_by("rows", "block").alias("rows"))
     forest = connected_components(_spanning_links(matrix, _within(cells).union(_between(cells, hubs)), settings))
 
-    further = stored(_spanning_links(matrix, _still_apart(prefixes, forest), settings), "links")
-    if not further.isEmpty():
-        forest = connected_components(forest.union(further))
+    contested = stored(_contested(matrix, forest), "contested")
+    if not contested.isEmpty():
+        forest = connected_components(forest.union(_links_of_strays(contested, settings)))
     grouped = balanced_join(members, forest.withColumnRenamed("node", "representative"), ["representative"], "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "representative").alias("component_id"))
 
@@ -87,7 +86,7 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
     links as pairs.
     """
     members, matrix = _members_and_matrix(documents, settings)
-    cells = stored(_cells(_prefixes(matrix)), "cells")
+    cells = stored(_cells(matrix), "cells")
     schema = "left_id bigint, right_id bigint, overlap bigint, similarity double"
     return _multiply(matrix, _within(cells).union(_between(cells, cells)), settings, _all_links, schema), members
 
@@ -115,25 +114,26 @@ def _members_and_matrix(documents: DataFrame, settings: JoinSettings) -> tuple[D
     part, whole = settings.fraction.as_integer_ratio()
     enough = F.filter("remaining", lambda weight: whole * weight.cast("bigint") >= part * F.col("size"))
     with_prefix = sized.withColumn("prefix", F.slice("columns", 1, F.size(enough))).drop("remaining")
-    matrix = stored(with_prefix.where(F.size("prefix") > 0).withColumn("home", F.array_min("prefix")), "rows")
+    matrix = stored(with_prefix.where(F.size("prefix") > 0), "rows")
     return members.select("doc_id", "n_shingles", representative), _in_blocks(matrix, settings)
 
 
-def _in_blocks(matrix: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Add ``block``. Similar rows mostly have one ``home``, a min-hash; a large home is salted into several blocks."""
+def _in_blocks(matrix: DataFrame, settings: JoinSettings, *apart: Column) -> DataFrame:
+    """Add ``block``, which no two rows that differ in ``apart`` share.
+
+    Similar rows mostly have one home, a min-hash of their prefix. A large home is salted into several blocks.
+    """
+    matrix = matrix.withColumn("home", F.xxhash64(F.array_min("prefix"), *apart))
     load = F.greatest(F.count("*") / settings.block_rows, F.sum(F.size("columns")) / settings.block_entries)
     large = stored(matrix.groupBy("home").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1), "large-homes")
     block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts"))
     return balanced_join(matrix, large, ["home"], "left").withColumn("block", block).drop("home", "parts")
 
 
-def _prefixes(matrix: DataFrame) -> DataFrame:
-    return matrix.select("doc_id", "block", F.explode("prefix").alias("column"))
-
-
-def _cells(prefixes: DataFrame) -> DataFrame:
-    """The ``rows`` of each ``block`` that have a ``column`` in their prefix."""
-    return prefixes.groupBy("column", "block").agg(F.collect_list("doc_id").alias("rows"))
+def _cells(matrix: DataFrame, columns: str = "prefix") -> DataFrame:
+    """The ``rows`` of each ``block`` that have a ``column`` among their ``columns``."""
+    entries = matrix.select("doc_id", "block", F.explode(columns).alias("column"))
+    return entries.groupBy("column", "block").agg(F.collect_list("doc_id").alias("rows"))
 
 
 def _within(cells: DataFrame) -> DataFrame:
@@ -149,21 +149,36 @@ def _between(cells: DataFrame, others: DataFrame) -> DataFrame:
     return met.select(left.alias("left"), right.alias("right"), F.concat("rows", "other_rows").alias("rows"))
 
 
-def _still_apart(prefixes: DataFrame, forest: DataFrame) -> DataFrame:
-    """Tiles for all pairs that share a prefix column but not yet a component.
+def _contested(matrix: DataFrame, forest: DataFrame) -> DataFrame:
+    """The rows that share a prefix column with a row of another component, unless one block has them all.
 
-    One row of such a pair lies outside the column's largest component, so only those seek partners.
+    Only such columns stay in their ``prefix``. In those that it is a ``stray`` in, a row lies outside
+    the column's largest component.
     """
-    placed = balanced_join(prefixes, forest.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
-    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-    is_divided = (F.min("component") != F.max("component")) & (F.min("first_block") != F.max("last_block"))
-    shares = placed.groupBy("column", "component").agg(
+    placed = matrix.join(forest.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    component = F.coalesce("component", "doc_id").alias("component")
+    entries = placed.select("doc_id", "block", component, F.explode("prefix").alias("column"))
+    shares = entries.groupBy("column", "component").agg(
         F.count("*").alias("count"), F.min("block").alias("first_block"), F.max("block").alias("last_block")
     )
+    is_divided = (F.count("*") > 1) & (F.min("first_block") != F.max("last_block"))
     largest = F.max(F.struct("count", "component"))["component"]
     divided = shares.groupBy("column").agg(largest.alias("largest"), is_divided.alias("divided")).where("divided")
-    contested = stored(balanced_join(placed, divided, ["column"]), "contested")
-    return _between(_cells(contested), _cells(contested.where(F.col("component") != F.col("largest"))))
+    as_stray = F.when(F.col("component") != F.col("largest"), F.col("column"))
+    lists = F.collect_list("column").alias("prefix"), F.collect_list(as_stray).alias("stray")
+    involved = balanced_join(entries, divided, ["column"]).groupBy("doc_id").agg(*lists)
+    return matrix.drop("prefix", "block").join(involved, "doc_id")
+
+
+def _links_of_strays(contested: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Of two rows that are still apart, one is a stray, so only strays seek partners.
+
+    They get blocks of their own. Left among the rows of a large group, a few would bring all its tiles back.
+    """
+    is_stray = F.size("stray") > 0
+    matrix = _in_blocks(contested, settings, is_stray)
+    tiles = _within(_cells(matrix.where(is_stray))).union(_between(_cells(matrix), _cells(matrix, "stray")))
+    return _spanning_links(matrix, tiles, settings)
 
 
 class _Links(NamedTuple):
@@ -184,7 +199,7 @@ def _multiply(
 
     needed = tiles.groupBy("left", "right").agg(F.array_distinct(F.flatten(F.collect_list("rows"))).alias("rows"))
     places = needed.select("left", "right", F.explode("rows").alias("doc_id"))
-    filled = balanced_join(places, matrix.drop("prefix"), ["doc_id"])
+    filled = balanced_join(places, matrix.select("doc_id", "block", "size", "columns", "weights"), ["doc_id"])
     return map_groups(filled.groupBy("left", "right"), multiply_tile, schema)
 
 

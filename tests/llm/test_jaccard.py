@@ -81,9 +81,11 @@ def test_a_large_group_of_near_copies_needs_few_of_its_tiles(spark, monkeypatch)
         return multiply(matrix, tiles, *rest)
 
     monkeypatch.setattr(jaccard, "_multiply", counted)
-    found = groups_found(spark, [f"{prose(0, 100)} {number}" for number in range(1000)], JoinSettings(block_rows=10))
-    assert {group for _, _, group in found} == {0}
-    assert sum(tiles_used) <= 200
+    copies = [f"{prose(0, 100)} {number}" for number in range(1000)]
+    just_too_far = [f"{prose(0, 100)} {prose(number + 1, 24)}" for number in range(30)]
+    found = groups_found(spark, copies + just_too_far, JoinSettings(block_rows=10))
+    assert [group for _, _, group in found] == [0] * 1000 + list(range(1000, 1030))
+    assert len(tiles_used) == 2 and sum(tiles_used) < 103 * 104 / 2 / 10
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):

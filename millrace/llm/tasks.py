@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import threading
 import weakref
 import zipfile
@@ -55,7 +57,9 @@ def array_function(spark: SparkSession, function: Callable[..., pa.Array], retur
     ship_library(spark)
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        result = function(*arrays)
+        _release_memory()
+        return result
 
     apply.__name__ = function.__name__
     # The mark only keeps Spark from copying the call into every filter on its result.
@@ -89,7 +93,8 @@ def map_batches(
     to_batch = batch_maker(schema)
 
     def apply(batches):
-        return map(to_batch, function(batches))
+        yield from map(to_batch, function(batches))
+        _release_memory()
 
     apply.__name__ = function.__name__
     return rows.mapInArrow(apply, schema)
@@ -101,7 +106,10 @@ def map_groups(groups: GroupedData, function: Callable[[pa.Table], Columns], sch
     to_batch = batch_maker(schema)
 
     def apply(table):
-        return pa.Table.from_batches([to_batch(function(table))])
+        result = pa.Table.from_batches([to_batch(function(table))])
+        if table.nbytes >= SLICE_BYTES:
+            _release_memory()
+        return result
 
     apply.__name__ = function.__name__
     return groups.applyInArrow(apply, schema)
@@ -114,3 +122,10 @@ def batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
     return lambda columns: pa.record_batch([typed(columns[field.name], field.type) for field in fields], schema=fields)
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps idle workers alive, and each would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -12,7 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from millrace.llm.bpe import tokenizer_file
 from tests.support import configured, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -39,6 +42,21 @@ def prose(seed: object, words: int) -> str:
     return " ".join("".join(draw.choices("etaoinshrdlué", k=draw.randint(2, 8))) for _ in range(words))
 
 
+def odd_rows() -> list[tuple]:
+    """Ids and texts: odd and long ones, a repeated row, a repeated id and null ids."""
+    texts = [*ODD_TEXTS, prose("long", 50_000)]
+    return [*enumerate(texts), (3, "one"), (3, "another text"), (None, "no id"), (None, "no id"), (None, None)]
+
+
+@cache
+def library(name: str) -> Tokenizer:
+    return Tokenizer.from_file(str(tokenizer_file(name)))
+
+
+def library_ids(name: str, text: str | None) -> list[int]:
+    return library(name).encode(text or "", add_special_tokens=False).ids
+
+
 def corpus(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts as documents of one language and source, numbered from 0."""
     return documents(spark, ((number, text, "en", "web") for number, text in enumerate(texts)))

@@ -3,8 +3,7 @@ import pytest
 import corpus_pipeline
 from millrace.llm.frames import stored
 from millrace.llm.queries import WORD_TOKENIZER
-from tests.llm.corpora import ODD_TEXTS, corpus, documents, prose, with_clashing
-from tests.llm.test_tokenizing import library_ids
+from tests.llm.corpora import ODD_TEXTS, corpus, documents, library_ids, prose, with_clashing
 
 CLEAN = {number: prose(number, 200) for number in range(60)}
 PASSAGE = prose("passage", 60)

@@ -12,8 +12,7 @@ from millrace.llm.bpe import tokenizer_file
 from millrace.llm.queries import BYTE_TOKENIZER
 from millrace.llm.rans import CorruptFrame, FrequencyTable, decode_frame, encode_frame
 from millrace.llm.token_store import read_token_store, write_token_store
-from tests.llm.corpora import corpus, documents, like_a_cluster, sample_rows, with_clashing
-from tests.llm.test_tokenizing import library_ids, odd_rows
+from tests.llm.corpora import corpus, documents, library_ids, like_a_cluster, odd_rows, sample_rows, with_clashing
 
 IDS = st.lists(st.sampled_from([0, 0, 0, 1, 2, 70_000]), max_size=300)
 

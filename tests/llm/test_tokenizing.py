@@ -6,7 +6,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from millrace.llm import queries
 from millrace.llm.arrays import Ragged
@@ -15,7 +14,17 @@ from millrace.llm.encoding import decode, encode
 from millrace.llm.lexicon import Lexicon, compile_lexicon
 from millrace.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from millrace.llm.token_counts import count_tokens
-from tests.llm.corpora import ODD_TEXTS, corpus, documents, like_a_cluster, prose, sample_rows, with_clashing
+from tests.llm.corpora import (
+    corpus,
+    documents,
+    library,
+    library_ids,
+    like_a_cluster,
+    odd_rows,
+    prose,
+    sample_rows,
+    with_clashing,
+)
 from tests.support import by_key, frame
 
 both_tokenizers = pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
@@ -24,20 +33,11 @@ SCRAPS = [*"'stremvldSA1٣.é\u0301Σİ😀 \n\t\xa0\u3000\x1c\x85", "  ", "'ll"
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(SCRAPS)).map("".join), min_size=1, max_size=6)
 
 
-@cache
-def library(name):
-    return Tokenizer.from_file(str(tokenizer_file(name)))
-
-
 @cache
 def own(name):
     return BpeTokenizer(tokenizer_file(name))
 
 
-def library_ids(name, text):
-    return library(name).encode(text or "", add_special_tokens=False).ids
-
-
 def assert_like_the_library(name, texts):
     distinct, words = own(name).pre_tokenize(pa.array(texts, pa.string()))
     ids = words.expand(own(name).merge(Ragged.of(distinct)))
@@ -95,11 +95,6 @@ def test_words_that_end_alike_share_their_states(tmp_path):
     assert lexicon.states == 10
 
 
-def odd_rows():
-    texts = [*ODD_TEXTS, prose("long", 50_000)]
-    return [*enumerate(texts), (3, "one"), (3, "another text"), (None, "no id"), (None, "no id"), (None, None)]
-
-
 @both_tokenizers
 def test_encoding_and_decoding_of_odd_rows(spark, name):
     rows = with_clashing(documents(spark, [(*row, None, None) for row in odd_rows()]), "ids", "decoded", "pre_token")

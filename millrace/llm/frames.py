@@ -51,6 +51,15 @@ def balanced_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str
     return rows.join(other.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
+def join_back(documents: DataFrame, findings: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`balanced_join` of whole documents with a narrow table of up to one row for each.
+
+    Such a table grows with the corpus, so it is never broadcast. It is hashed in each partition, which
+    spares sorting the documents.
+    """
+    return balanced_join(documents, findings.hint("shuffle_hash"), on, how)
+
+
 def one_row_per_id(rows: DataFrame, key: str, by: str) -> DataFrame:
     """Of the rows that share a ``key`` other than null, keep one that is greatest in ``by``.
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import Ragged
 from millrace.llm.components import connected_components
-from millrace.llm.frames import balanced_join, one_row_per_id, stored
+from millrace.llm.frames import balanced_join, join_back, one_row_per_id, stored
 from millrace.llm.incidence import HOT_DOCUMENTS, describe_sets, shared_columns
 from millrace.llm.tasks import Columns, map_groups
 
@@ -95,7 +95,7 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
     """Keep the document with the smallest id of each of the :func:`similar_groups`, and rows with a null id."""
     unique = one_row_per_id(documents, "doc_id", "text")
     surplus = similar_groups(unique, settings).where(F.col("component_id") != F.col("doc_id"))
-    return balanced_join(unique, stored(surplus.select("doc_id"), "surplus"), ["doc_id"], "anti")
+    return join_back(unique, stored(surplus.select("doc_id"), "surplus"), ["doc_id"], "anti")
 
 
 def _members_and_matrix(documents: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import balanced_join, spare_name, stored
+from millrace.llm.frames import balanced_join, join_back, spare_name, stored
 from millrace.llm.words import WORD_PATTERN
 from millrace.operators.ordered import with_running_totals
 
@@ -88,7 +88,7 @@ def mix(documents: DataFrame, weighing: Weighing, settings: MixSettings = MixSet
     unit, copies = spare_name("unit"), spare_name("copies")
     taken = plan_mix(documents, weighing, settings).where(F.col("copies") > 0).select("source", "unit", "copies")
     plan = stored(taken.distinct().toDF("source", unit, copies), "mix")
-    joined = balanced_join(documents.withColumn(unit, _unit(settings)), plan, [unit, "source"])
+    joined = join_back(documents.withColumn(unit, _unit(settings)), plan, [unit, "source"])
     return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(unit, copies)
 
 

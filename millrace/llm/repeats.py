@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import Ragged, offsets_of, run_starts, slices
-from millrace.llm.frames import balanced_join, spare_name, stored
+from millrace.llm.frames import balanced_join, join_back, spare_name, stored
 from millrace.llm.run_index import RunIndex
 from millrace.llm.tasks import Columns, array_function, map_batches, text_slices
 from millrace.operators.frames import stacked
@@ -61,7 +61,7 @@ def with_repeated_spans(
     keyed = documents.withColumns(key)
     texts = keyed.select(*key, F.col("text").cast("binary"), F.lit(1)).toDF(*_TEXT_KEY, "text", "copies")
     spans = stored(_spans(texts, min_bytes, anchor_bytes).toDF(*key, "spans"), "spans")
-    joined = balanced_join(keyed.drop("spans"), spans, list(key), "left").drop(*key)
+    joined = join_back(keyed.drop("spans"), spans, list(key), "left").drop(*key)
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
 

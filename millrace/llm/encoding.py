@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import Ragged, slices
 from millrace.llm.bpe import BpeTokenizer
-from millrace.llm.frames import valid_text
+from millrace.llm.frames import stored, valid_text
 from millrace.llm.lexicon import Lexicon, compile_lexicon
 from millrace.llm.tasks import array_function, text_function
 from millrace.llm.vocabulary import TEXT_BYTES, commonest, pre_token_counts
@@ -69,7 +69,7 @@ def decode(encoded: DataFrame, tokenizer_path: str | Path) -> DataFrame:
 def _distribute_lexicon(documents: DataFrame, tokenizer: Broadcast[BpeTokenizer], size: int) -> str:
     """Compile the corpus's commonest words, and return the name under which tasks find the file."""
     spark, name = documents.sparkSession, f"lexicon-{uuid.uuid4().hex}.bin"
-    words = commonest(pre_token_counts(documents, tokenizer), size)["pre_token"]
+    words = commonest(stored(pre_token_counts(documents, tokenizer), "vocabulary"), size)["pre_token"]
     ids = (row.tolist() for row in tokenizer.value.merge(Ragged.of(words)))
     folder = Folder(spark, scratch_folder(spark, "lexicon"))
     folder.write_bytes(name, compile_lexicon(dict(zip(words.to_pylist(), ids))))

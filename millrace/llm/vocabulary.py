@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.bpe import BpeTokenizer
-from millrace.llm.frames import valid_text
+from millrace.llm.frames import most_frequent, valid_text
 from millrace.llm.tasks import Columns, map_batches, text_slices
 
 # The longest pre-token on a list of the commonest, so that its length bounds its size.
@@ -35,6 +35,6 @@ def pre_token_counts(documents: DataFrame, tokenizer: Broadcast[BpeTokenizer]) -
 
 
 def commonest(counts: DataFrame, limit: int) -> pa.Table:
-    """The ``limit`` commonest short pre-tokens; of equally common ones, the first in byte order."""
+    """The commonest short pre-tokens of stored ``counts``, no more than ``limit``."""
     short = counts.where(F.octet_length("pre_token") <= COMMON_WORD_BYTES)
-    return short.orderBy(F.desc("occurrences"), "pre_token").limit(limit).drop("occurrences").toArrow()
+    return most_frequent(short, "occurrences", limit).drop_columns("occurrences")

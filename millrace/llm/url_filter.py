@@ -1,8 +1,8 @@
 """Allowing and blocking pages by their URL: by a list of rules first, and else by rules mined from labels.
 
-FP-growth finds the combinations of URL tokens that are frequent among labelled pages. Those that
-predict a label well enough become rules. An inverted index lists each rule under its rarest token,
-so a URL is tested only against rules of which it has that token.
+FP-growth finds the combinations of URL tokens that are frequent among the pages of one label. Those
+that predict the label well enough become rules. An inverted index lists each rule under its rarest
+token, so a URL is tested only against rules of which it has that token.
 """
 
 from __future__ import annotations
@@ -40,15 +40,20 @@ class MiningSettings:
     It must be right for ``min_support`` of the labelled URLs and for ``min_urls`` of them, and for
     ``min_confidence`` of those that it fits, which must be ``min_lift`` times its verdict's share.
 
-    A URL with n frequent tokens has 2 ** n combinations. So in mining, though not in matching, a URL
-    stands for the ``tokens_per_url`` that say most about the label.
+    A rule has up to ``rule_tokens`` tokens. FP-growth gets up to ``basket_tokens`` of a URL at a time,
+    which changes no result.
     """
 
     min_support: float = 0.002
     min_urls: int = 10
     min_confidence: float = 0.8
     min_lift: float = 1.1
-    tokens_per_url: int = 12
+    rule_tokens: int = 3
+    basket_tokens: int = 9
+
+    def __post_init__(self):
+        if not 1 <= self.rule_tokens <= self.basket_tokens:
+            raise ValueError("rule_tokens must be positive and at most basket_tokens")
 
 
 def judge_urls(
@@ -89,16 +94,17 @@ def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSetting
         nothing = {"tokens": "array<string>", "verdict": "string", "confidence": "double", "support": "double"}
         return examples.limit(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in nothing.items()))
 
-    baskets = stored(_baskets(examples, least, blocked / count, settings.tokens_per_url), "baskets")
-    # Spark rounds support times count up, so a hair less keeps rules with exactly the least count.
-    support = (least - 1e-6) / count
-    rules = FPGrowth(minSupport=support, minConfidence=settings.min_confidence).fit(baskets).associationRules
-    verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
-    predicts_label = F.arrays_overlap("consequent", verdicts) & ~F.arrays_overlap("antecedent", verdicts)
-    tokens = F.transform(F.sort_array("antecedent"), lambda item: F.substring_index(item, " ", -1))
-    kept = rules.where(predicts_label & (F.col("lift") >= settings.min_lift))
-    named = kept.select(tokens.alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support")
-    return stored(named, "url-rules")
+    reduced = stored(_frequent_tokens(examples, least), "reduced-urls")
+    candidates = stored(_candidates(stored(_baskets(reduced, settings), "baskets"), least, settings), "candidates")
+    # A combination may lie in several baskets of one URL, so the candidates are counted again on the URLs.
+    fitting = _fitting(reduced.groupBy("held", "label").count(), candidates)
+    right = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count")))
+    rules = fitting.groupBy("tokens", "verdict").agg(right.alias("right"), (right / F.sum("count")).alias("confidence"))
+    share = F.when(F.col("verdict") == BLOCK, blocked).otherwise(count - blocked) / count
+    needed = F.greatest(F.lit(settings.min_confidence), settings.min_lift * share)
+    kept = rules.where((F.col("right") >= least) & (F.col("confidence") >= needed))
+    tokens = F.transform("tokens", lambda item: F.substring_index(item, " ", -1)).alias("tokens")
+    return stored(kept.select(tokens, "verdict", "confidence", (F.col("right") / count).alias("support")), "url-rules")
 
 
 def url_tokens() -> Column:
@@ -119,24 +125,52 @@ def _host() -> Column:
     return F.translate(_part("host"), ascii_uppercase, ascii_lowercase)
 
 
-def _baskets(examples: DataFrame, least: float, blocked_share: float, size: int) -> DataFrame:
-    """Each example's verdict and frequent tokens as ``items``. A token is led by its count, to sort by rarity."""
+def _frequent_tokens(examples: DataFrame, least: float) -> DataFrame:
+    """Each example's ``label``, and all frequent tokens ``held`` by it. A token is led by its count, to sort by it."""
     tokens = examples.select("url", "blocked", F.explode_outer("tokens").alias("token"))
-    urls = F.count("*")
-    telling = F.abs(F.count_if("blocked") - blocked_share * urls) / F.sqrt(urls)
-    item = F.struct(telling.alias("telling"), F.format_string("%019d %s", urls, "token").alias("item"))
-    counted = tokens.dropna().groupBy("token").agg(urls.alias("urls"), item.alias("ranked"))
-    frequent = stored(counted.where(F.col("urls") >= least), "frequent-tokens")
-    ranked = balanced_join(tokens, frequent, ["token"], "left").groupBy("url", "blocked")
-    best = F.slice(F.sort_array(F.collect_list("ranked"), asc=False), 1, size)["item"]
-    verdict = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)
-    return ranked.agg(F.array_append(best, verdict).alias("items")).select("items")
+    counted = tokens.dropna().groupBy("token").count().where(F.col("count") >= least)
+    frequent = stored(counted.select("token", F.format_string("%019d %s", "count", "token").alias("item")), "tokens")
+    items = balanced_join(tokens, frequent, ["token"], "left").groupBy("url", "blocked")
+    label = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW).alias("label")
+    return items.agg(F.sort_array(F.collect_list("item")).alias("held")).select("held", label)
+
+
+def _baskets(reduced: DataFrame, settings: MiningSettings) -> DataFrame:
+    """Short lists of ``items``, one of which has the label and the tokens of any rule that a URL supports.
+
+    FP-growth lists all 2 ** n combinations of n items that are frequent together. So the tokens of a
+    URL are cut into groups, and each choice of as many groups as a rule has tokens is one basket.
+    A URL with few frequent tokens has one such choice.
+    """
+    size = settings.basket_tokens // settings.rule_tokens
+    groups = F.greatest(F.ceil(F.size("held") / size).cast("int"), F.lit(settings.rule_tokens))
+    chosen = reduced.withColumns({"items": F.array("label"), "group": F.lit(-1)})
+    for to_choose in range(settings.rule_tokens, 0, -1):
+        chosen = chosen.withColumn("group", F.explode(F.sequence(F.col("group") + 1, groups - to_choose)))
+        chosen = chosen.withColumn("items", F.concat("items", F.slice("held", F.col("group") * size + 1, size)))
+    return chosen.select("items")
+
+
+def _candidates(baskets: DataFrame, least: float, settings: MiningSettings) -> DataFrame:
+    """The ``tokens`` and ``verdict`` that lie together in the ``least`` number of baskets or more."""
+    # Spark rounds support times count up, so a hair less keeps those with exactly the least count.
+    found = FPGrowth(minSupport=(least - 1e-6) / baskets.count()).fit(baskets).freqItemsets
+    short = found.where(F.size("items").between(2, settings.rule_tokens + 1))
+    # A verdict sorts after all tokens, which begin with a digit.
+    items = F.sort_array("items")
+    tokens, verdict = F.slice(items, 1, F.size(items) - 1), F.element_at(items, -1)
+    return short.where(verdict.isin(ALLOW, BLOCK)).select(tokens.alias("tokens"), verdict.alias("verdict"))
+
+
+def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row beside each rule whose ``tokens`` are all ``held`` by it."""
+    index = rules.withColumn("token", F.col("tokens")[0])
+    listed = rows.withColumn("token", F.explode("held")).join(index, "token")
+    return listed.where(F.size(F.array_except("tokens", "held")) == 0)
 
 
 def _mined_fits(urls: DataFrame, mined: DataFrame) -> DataFrame:
-    index = mined.withColumn("token", F.col("tokens")[0])
-    held = urls.withColumn("held", url_tokens()).withColumn("token", F.explode("held"))
-    fitting = held.join(index, "token").where(F.size(F.array_except("tokens", "held")) == 0)
+    fitting = _fitting(urls.withColumn("held", url_tokens()), mined)
     name = F.array_join("tokens", " ").alias("name")
     return fitting.select("url", F.struct("confidence", "support", "verdict", name).alias("mined"))
 

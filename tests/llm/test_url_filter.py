@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from math import comb
 
 import pytest
 
@@ -31,23 +32,41 @@ def mined(spark):
     return mine_url_rules(frame(spark, [*rows, *rows[:50], (None, True), (rows[0][0], None)], LABELLED))
 
 
-def test_mined_rules_equal_brute_force(mined):
-    fits, right = Counter(), Counter()
-    for _, tokens, _, label in labelled_pages("a", 900):
-        for subset in (frozenset(some) for size in range(4) for some in combinations(tokens, size)):
+def assert_rules_equal_brute_force(mined, examples, longest=3):
+    fits, right, size = Counter(), Counter(), len(examples)
+    for tokens, label in examples:
+        for subset in (frozenset(some) for length in range(longest + 1) for some in combinations(tokens, length)):
             fits[subset] += 1
             right[subset, "block" if label else "allow"] += 1
     expected = {
-        (subset, verdict): pytest.approx((count / fits[subset], count / 900))
+        (subset, verdict): pytest.approx((count / fits[subset], count / size))
         for (subset, verdict), count in right.items()
-        if count >= 10 and count / fits[subset] >= max(0.8, 1.1 * right[frozenset(), verdict] / 900)
+        if count >= 10 and count / fits[subset] >= max(0.8, 1.1 * right[frozenset(), verdict] / size)
     }
     rules = mined.collect()
+    assert len(rules) == len(expected) > 0
     assert {(frozenset(rule.tokens), rule.verdict): (rule.confidence, rule.support) for rule in rules} == expected
     for rule in rules:
         assert fits[frozenset(rule.tokens[:1])] == min(fits[frozenset([token])] for token in rule.tokens)
 
 
+def test_mined_rules_equal_brute_force(mined):
+    assert_rules_equal_brute_force(mined, [(tokens, label) for _, tokens, _, label in labelled_pages("a", 900)])
+
+
+@pytest.mark.parametrize("settings", [MiningSettings(), MiningSettings(rule_tokens=2, basket_tokens=5)])
+def test_every_token_of_a_long_url_is_mined(spark, settings):
+    """Pages are bad if they have just one of the first and the last step, so neither says anything on its own."""
+    draw, rows, examples = random.Random(1), [], []
+    for number in range(200):
+        steps = [f"step{step}" for step in range(30) if draw.random() < 0.55]
+        bad = ("step0" in steps) != ("step29" in steps)
+        rows.append((f"http://test/{'/'.join(steps)}/{number}", bad))
+        examples.append((["host:test", *(f"path:{step}" for step in steps)], bad))
+    rules = mine_url_rules(frame(spark, rows, LABELLED), settings)
+    assert_rules_equal_brute_force(rules, examples, settings.rule_tokens)
+
+
 def test_held_out_pages_get_their_true_verdict(spark, mined):
     pages = frame(spark, [(url, bad) for url, _, bad, _ in labelled_pages("b", 300)], "url string, bad boolean")
     with like_a_cluster(spark):
@@ -82,8 +101,9 @@ def test_listed_rules_and_odd_urls(spark, mined):
 def test_a_common_long_path_does_not_explode_the_mining(spark):
     path = "/".join(f"step{number}" for number in range(60))
     rows = [(f"http://a.test/{path}/{n}", True) for n in range(20)] + [(f"http://b.test/{n}", False) for n in range(20)]
-    rules = mine_url_rules(frame(spark, rows, LABELLED), MiningSettings(tokens_per_url=5))
-    assert rules.where("verdict = 'block'").count() == 2**5 - 1
+    rules = mine_url_rules(frame(spark, rows, LABELLED))
+    # Any one, two or three of the 62 tokens make a rule, but for "test" alone.
+    assert rules.where("verdict = 'block'").count() == sum(comb(62, length) for length in (1, 2, 3)) - 1
 
 
 def test_empty_tables(spark):

@@ -148,7 +148,7 @@ def profile(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train and save the anomaly classifier, and show its scores on held-out readings."""
-    forest = Forest(args.trees, args.max_depth, args.max_rows)
+    forest = Forest(args.trees, args.max_depth, args.max_rows, args.min_leaf_share)
     return anomaly_jobs.anomaly_model_training(spark, _source(spark, args.source), args.model, forest)
 
 
@@ -258,6 +258,7 @@ def parser() -> argparse.ArgumentParser:
     sub.add_argument("--trees", type=int, default=Forest.trees)
     sub.add_argument("--max-depth", type=int, default=Forest.max_depth, help="up to 30 (default %(default)s)")
     sub.add_argument("--max-rows", type=int, default=Forest.max_rows, help="to train on (default %(default)s)")
+    sub.add_argument("--min-leaf-share", type=float, default=Forest.min_leaf_share, help="(default %(default)s)")
     command(score, "source", "model", "output")
     sub = command(stream)
     sub.add_argument("job", choices=("ingest", "daily", "latest", "alerts"))

@@ -139,6 +139,20 @@ def test_a_fine_limit_and_a_mostly_constant_measure_are_learned(spark, tmp_path,
     assert by_key(report, "report_row")["1"].f1_score >= 0.9
 
 
+def test_a_limit_far_in_the_tail_is_learned(spark):
+    measures = (f"double(id * 7919 % 20000) AS {name}" for name in MEASURES)
+    readings = spark.range(20_000).selectExpr("id AS reading_id", *measures, "int(rpm >= 19800) AS is_anomaly")
+    scored = classifier.with_scores(classifier.fit(readings, Forest(trees=5)), readings)
+    assert by_key(classification_report(scored), "report_row")["1"].f1_score >= 0.8
+
+
+def test_the_least_share_of_a_leaf_bounds_a_tree_that_is_grown_on_noise(spark):
+    measures = (f"double(hash(id, '{name}')) AS {name}" for name in MEASURES)
+    readings = spark.range(4000).selectExpr("id AS reading_id", *measures, "int(id % 2) AS is_anomaly")
+    bounded, free = (classifier.fit(readings, Forest(trees=1, min_leaf_share=share)) for share in (0.05, 0.0))
+    assert bounded.stages[-1].totalNumNodes < 2 / 0.05 < free.stages[-1].totalNumNodes
+
+
 def test_a_bound_on_the_training_rows_keeps_the_balance_of_the_classes(spark):
     readings = spark.range(5000).selectExpr("id AS reading_id", "int(id % 25 = 0) AS is_anomaly")
     drawn = classifier.bounded(readings, 5000, Forest(max_rows=500))

@@ -31,7 +31,8 @@ class SensorIngest(FeedJob):
         self._machines, self._machine_count = counted_checkpoint(known)
 
     def apply(self, batch: DataFrame) -> None:
-        stored = self.readings.near(batch).unionByName(self.quarantine.near(batch), allowMissingColumns=True)
+        accepted, refused = (table.near(batch, exact=False) for table in (self.readings, self.quarantine))
+        stored = accepted.unionByName(refused, allowMissingColumns=True)
         changes = checkpoint(self._judged(first_version_changes(stored, batch, SENSOR_READINGS.id).signed, batch))
         # The two commits need not be one: a repeated batch completes whichever is missing.
         self.readings.commit(Changes(changes.where(F.col(REASON).isNull())))

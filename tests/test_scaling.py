@@ -14,6 +14,9 @@ from millrace.quality.constraints import dq_primary_keys
 from millrace.reports.catalog import REPORTS
 from millrace.session import run_each
 from millrace.sources import scratch
+from millrace.sources.merge_table import Changes, MergeTable
+from millrace.streaming.ingest import SensorIngest
+from millrace.tables import SENSOR_READINGS
 from millrace.warehouse.checked_load import warehouse_checked_load
 from millrace.warehouse.deliveries import first_version_changes
 from tests.support import configured, csv_copy, executed_plans, physical_plan, steps_of
@@ -98,3 +101,34 @@ def test_repeated_ids_are_found_without_shuffling_any_text(spark, awkward_plant)
         dq_primary_keys(spark, awkward_plant).collect()
     shuffles = steps_of(plans, "Exchange")
     assert len(shuffles) == 2 and not any("notes#" in shuffle for shuffle in shuffles)
+
+
+def readings(spark, count: int, **values: str):
+    """``count`` readings whose columns are null, or the given expressions of their number ``id``."""
+    values = {"reading_id": "id", "export_seq": "id"} | values
+    types = SENSOR_READINGS.export_types.items()
+    columns = (f"CAST({values.get(name, 'NULL')} AS {type_}) AS {name}" for name, type_ in types)
+    return spark.range(count).selectExpr(*columns)
+
+
+def test_the_keys_of_a_large_lookup_are_not_gathered_in_one_task(spark, tmp_path):
+    table, ids = MergeTable(spark, str(tmp_path), ["id"], "id bigint"), spark.range(600_000)
+    table.commit(Changes.of(ids, spark.range(0)))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    with configured(spark, settings):
+        lengths = [length for _, length in table.near(ids).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(lengths) == 600_000 and max(lengths) < 250_000
+
+
+def test_a_large_batch_is_ingested_without_a_join_on_its_ids(spark, tmp_path):
+    job = SensorIngest(spark, str(tmp_path), spark.range(1).toDF("machine_id"))
+    job.apply(readings(spark, 10, machine_id="id % 2", reading_time="'2025-01-01'"))
+    earlier = {"reading_id": "3 * id", "export_seq": "-1 - id", "machine_id": "0", "reading_time": "'2025-01-02'"}
+    with executed_plans(spark) as plans:
+        job.apply(readings(spark, 260_000, **earlier))
+    assert not any("LeftSemi" in plan for plan in plans)
+    assert sorted(row.reading_id for row in job.quarantine.read().collect()) == [1, 5, 7]
+    assert sorted(job.readings.read().groupBy(F.day("reading_time")).count().collect()) == [(1, 3), (2, 260_000)]

@@ -9,7 +9,7 @@ from millrace.functions.numbers import share
 from millrace.functions.times import day_of
 from millrace.reports.common import anomalous
 from millrace.sources.merge_table import CHANGE, DAYS_PER_PARTITION, Changes, MergeTable
-from millrace.streaming.feed import DerivedFeedJob
+from millrace.streaming.feed import DerivedFeedJob, reading_schema
 
 _KEY = ["reading_date", "machine_id"]
 _SUMS = ("reading_count", "anomaly_count", "temperature_sum", "temperature_count")
@@ -28,7 +28,8 @@ class DailyAnomalies(DerivedFeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         table = MergeTable(spark, f"{folder}/daily", _KEY, _SCHEMA, DAYS_PER_PARTITION)
-        super().__init__(spark, folder, ("machine_id", "reading_time", "temperature", "is_anomaly"), table)
+        ledger_schema = reading_schema("machine_id", "reading_time", "temperature", "is_anomaly")
+        super().__init__(spark, folder, ledger_schema, table)
 
     def derive(self, readings: Changes) -> Changes:
         sign, temperature = F.col(CHANGE), F.col("temperature")

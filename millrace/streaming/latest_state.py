@@ -11,7 +11,7 @@ from millrace.operators.frames import stacked
 from millrace.reports.common import anomalous, stability_status
 from millrace.sources.merge_table import ADDED, CHANGE, DAYS_PER_PARTITION, Changes, MergeTable
 from millrace.sources.scratch import checkpoint, counted_checkpoint, measured_checkpoint
-from millrace.streaming.feed import DerivedFeedJob
+from millrace.streaming.feed import DerivedFeedJob, reading_schema
 
 _READING = ("reading_id", "reading_time", "temperature", "vibration")
 _SCHEMA = (
@@ -35,7 +35,7 @@ class LatestState(DerivedFeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         table = MergeTable(spark, f"{folder}/machines", ["machine_id"], _SCHEMA)
-        super().__init__(spark, folder, ("machine_id", *_READING[1:], "is_anomaly"), table)
+        super().__init__(spark, folder, reading_schema("machine_id", *_READING[1:], "is_anomaly"), table)
         self.history = MergeTable(spark, f"{folder}/history", _HISTORY_KEY, _HISTORY_SCHEMA, span=1)
 
     def take_in(self, commit: int) -> None:

@@ -6,20 +6,25 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.anomaly import classifier
 from millrace.cleaning.full_run import run_cleaning
 from millrace.operators.lookup import LookupLimits
 from millrace.operators.ordered import RANGE_ROWS_SETTING, Ranking, with_previous, with_ranks, with_running_totals
-from millrace.operators.versions import first_versions
+from millrace.operators.versions import RepeatSieve, first_versions
 from millrace.quality.constraints import dq_primary_keys
 from millrace.reports.catalog import REPORTS
 from millrace.session import run_each
 from millrace.sources import scratch
 from millrace.sources.merge_table import Changes, MergeTable
+from millrace.sources.plant import open_plant
+from millrace.streaming.alerts import AnomalyAlerts
+from millrace.streaming.feed import reading_schema
 from millrace.streaming.ingest import SensorIngest
-from millrace.tables import SENSOR_READINGS
+from millrace.tables import MEASURES, SENSOR_READINGS
+from millrace.warehouse import deliveries
 from millrace.warehouse.checked_load import warehouse_checked_load
-from millrace.warehouse.deliveries import first_version_changes
-from tests.support import configured, csv_copy, executed_plans, physical_plan, steps_of
+from millrace.warehouse.deliveries import delivered_table, first_version_changes, merge_delivery
+from tests.support import assert_same_frames, configured, csv_copy, executed_plans, physical_plan, steps_of
 
 # A limit on each group that is applied directly below a shuffle, and so in the input tasks.
 LIMIT_BEFORE_SHUFFLE = re.compile(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*, Partial")
@@ -132,3 +137,44 @@ def test_a_large_batch_is_ingested_without_a_join_on_its_ids(spark, tmp_path):
     assert not any("LeftSemi" in plan for plan in plans)
     assert sorted(row.reading_id for row in job.quarantine.read().collect()) == [1, 5, 7]
     assert sorted(job.readings.read().groupBy(F.day("reading_time")).count().collect()) == [(1, 3), (2, 260_000)]
+
+
+@pytest.mark.parametrize("words, least_single", [(1, 0), (8, 300), (2**19, 890)])
+def test_a_sieve_of_any_size_holds_back_every_repeat(spark, words, least_single):
+    keys = [*range(-500, 500), *range(100), 7, 7, None, None]
+    rows = spark.range(1).select(F.explode(F.lit(keys).cast("array<bigint>")).alias("key"))
+    single, contested = ([row.key for row in side.collect()] for side in RepeatSieve(rows, "key", words).split(rows))
+    assert sorted(single + contested, key=str) == sorted(keys, key=str)
+    assert all(keys.count(key) == 1 for key in single) and len(single) >= least_single
+
+
+def test_wide_records_are_the_records(spark, awkward_plant):
+    plant, wanted = open_plant(spark, awkward_plant), ("sensor_readings", *MEASURES)
+    assert_same_frames(plant.wide_records(*wanted), plant.records(*wanted))
+
+
+def test_a_merge_brings_together_only_the_rows_that_may_share_an_id(spark, tmp_path, monkeypatch):
+    def counted(stored, delivery, key):
+        compared.append(stored.count() + delivery.count())
+        return first_version_changes(stored, delivery, key)
+
+    table, compared = delivered_table(spark, str(tmp_path), SENSOR_READINGS), []
+    monkeypatch.setattr(deliveries, "first_version_changes", counted)
+    merge_delivery(table, readings(spark, 1000, reading_id="2 * id"))
+    merge_delivery(table, readings(spark, 260_000, reading_id="if(id < 5, 2 * id, 2 * id + 1)", export_seq="-1 - id"))
+    assert compared[0] == 0 and 10 <= compared[1] < 20
+    assert table.read().selectExpr("count(*)", "count_if(export_seq >= 0)").first() == (260_995, 995)
+
+
+@pytest.mark.parametrize("stopped_with_measures", [False, True])
+def test_the_alert_ledger_keeps_no_values_of_normal_readings(spark, tmp_path, stopped_with_measures):
+    model, state = str(tmp_path / "model"), str(tmp_path / "state")
+    feed = readings(spark, 200, machine_id="7", is_anomaly="id % 2", **dict.fromkeys(MEASURES, "id % 2"))
+    classifier.save(spark, classifier.fit(feed, classifier.Forest(trees=1)), model, note={})
+    if stopped_with_measures:
+        schema = reading_schema("machine_id", "reading_time", *MEASURES)
+        merge_delivery(MergeTable(spark, f"{state}/ledger", ["reading_id"], schema), feed.where("reading_id < 50"))
+    job = AnomalyAlerts(spark, state, model)
+    job.apply(feed)
+    assert sorted(job.read().collect()) == [(n, 7, None, 1.0) for n in range(1, 200, 2)]
+    assert job.ledger.read().where("reading_id = 100").collect() == [(100, None, None, None, 100)]

@@ -15,7 +15,7 @@ from millrace.cleaning.features import NEEDS, enriched
 from millrace.cleaning.filling import filled
 from millrace.cleaning.kpis import KPI_TABLE, kpi_summary
 from millrace.operators.frames import summary_frame
-from millrace.operators.versions import count_distinct_rows, first_versions
+from millrace.operators.versions import RepeatSieve, count_distinct_rows, first_versions
 from millrace.session import job_pool, run_each
 from millrace.sources.exports import Export, open_export
 from millrace.sources.store import PARQUET, Draft, TableStore
@@ -86,8 +86,9 @@ def run_cleaning(
 def _process(export: Export, store: TableStore, snapshot: date, others: Mapping[str, Future]) -> _Processed:
     table, export = export.table, export.parsed_once()
     audit, complete = column_audit(export).collect(), filled(export)
-    distinct_rows = count_distinct_rows(complete, table.id)
-    firsts = first_versions(complete, table.id).drop(SEQUENCE)
+    single, contested = RepeatSieve(complete, table.id).split(complete)
+    distinct_rows = single.count() + count_distinct_rows(contested, table.id)
+    firsts = single.unionByName(first_versions(contested, table.id)).drop(SEQUENCE)
     rows = enriched(table.name, firsts, lambda name: others[name].result().draft.rows, snapshot)
     draft = store.draft(table.name, rows)
     return _Processed(draft, audit, distinct_rows, draft.rows.count())

@@ -7,6 +7,7 @@ import pytest
 from millrace.cleaning.full_run import run_cleaning
 from millrace.cleaning.single_tables_sql import cleaned
 from millrace.functions import fragments_sql as q
+from millrace.operators.versions import first_versions
 from millrace.plans import refresh, refresh_sql
 from millrace.plans.report_batch import INDEX_TABLE, run_reports
 from millrace.quality import processed_sql
@@ -19,7 +20,17 @@ from millrace.tables import TABLES
 from millrace.warehouse.checked_load import REASONS, warehouse_checked_load
 from millrace.warehouse.layout import open_warehouse
 from millrace.warehouse.load import load_tables, load_warehouse
-from tests.support import assert_matches_sql, assert_same, by_key, executed_plans, frame, physical_plan, query, steps_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same,
+    by_key,
+    executed_plans,
+    frame,
+    physical_plan,
+    query,
+    steps_of,
+    write_exports,
+)
 
 AS_OF = date(2025, 6, 30)
 
@@ -131,3 +142,19 @@ def test_no_stage_starts_after_a_failed_cleaning(spark, tmp_path):
 
 def test_figures_without_a_divisor_are_null(spark, empty_plant):
     assert [row.figure_value for row in refresh.executive_figures(spark, empty_plant).collect()] == [None] * 5
+
+
+def test_cleaning_compares_only_the_rows_whose_id_repeats(spark, tmp_path, monkeypatch):
+    def counted(rows, key):
+        if key == "reading_id":
+            compared.append(rows.count())
+        return first_versions(rows, key)
+
+    readings, compared = [{"reading_id": n, "machine_id": 1} for n in range(300)], []
+    readings += [readings[0], {"reading_id": 1, "machine_id": 2, "export_seq": 0}]
+    raw, workspace = write_exports(tmp_path / "raw", sensor_readings=readings), str(tmp_path / "plant")
+    monkeypatch.setattr("millrace.cleaning.full_run.first_versions", counted)
+    refresh.refresh_plant(spark, raw, workspace, "first", stop_after="clean")
+    cleaned = TableStore(spark, f"{workspace}/processed").read("sensor_readings")
+    assert sorted(cleaned.select("reading_id", "machine_id").collect()) == [(n, 1 + (n == 1)) for n in range(300)]
+    assert compared == [4]

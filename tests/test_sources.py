@@ -262,3 +262,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_stored_and_scratch_tables_take_less_room_than_by_default(spark, tmp_path):
+    def size(table):
+        return sum(Path(file.removeprefix("file:")).stat().st_size for file in table.inputFiles())
+
+    text = spark.range(0, 50_000, 1, 1).selectExpr("string(id) AS id", "string(hash(id)) AS value")
+    text.write.parquet(str(tmp_path / "plain"))
+    for table in (scratch.scratch_table(text, "text"), TableStore(spark, str(tmp_path)).write("t", text)):
+        assert size(table) < 0.7 * size(spark.read.parquet(str(tmp_path / "plain")))
+        assert_same_frames(table, text)
